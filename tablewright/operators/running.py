@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.skew import hot_keys, skew_join
@@ -41,19 +41,21 @@ class Running:
     value: Column
     rows: Literal["before", "through", "after"]
 
-    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        """This aggregate of ``value`` as a window expression."""
-        return _AGGREGATES[self.aggregate][0](value).over(self._window(keys, order))
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as an ordinary window expression."""
+        last_row = Window.currentRow if self.rows == "through" else -1
+        return self._over(self.value, keys, order, last_row)
+
+    def carried(self, slice_total: Column, keys: Sequence[str]) -> Column:
+        """What the other slices of a group contribute to every row of a slice."""
+        return self._over(slice_total, keys, ["_slice"], -1)
 
-    def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    def _over(self, value: Column, keys: Sequence[str], order: Sequence[str], last: int) -> Column:
         # A frame that runs to the end is recomputed for every row, so the order is reversed.
         direction = F.desc if self.rows == "after" else F.asc
-        last_row = Window.currentRow if self.rows == "through" else -1
-        return (
-            Window.partitionBy(*keys)
-            .orderBy(*map(direction, order))
-            .rowsBetween(Window.unboundedPreceding, last_row)
-        )
+        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        aggregate, _ = _AGGREGATES[self.aggregate]
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last))
 
 
 def _with_slices(df: DataFrame, is_hot: Column, position: str, slices: int) -> DataFrame:
@@ -79,7 +81,7 @@ def with_running(
     """
     hot = hot_keys(df, keys)
     if not hot:
-        return df.withColumns({name: c.over(c.value, keys, order) for name, c in columns.items()})
+        return df.withColumns({name: c.within(keys, order) for name, c in columns.items()})
 
     is_hot = F.xxhash64(*keys).isin(list(hot))
     sliced = _with_slices(df, is_hot, order[0], min(sum(hot.values()), _MAX_SLICES))
@@ -88,13 +90,11 @@ def with_running(
     for name, column in columns.items():
         aggregate, combine = _AGGREGATES[column.aggregate]
         totals.append(aggregate(column.value).alias(name))
-        carried.append(column.over(F.col(name), keys, ["_slice"]).alias(f"_carried_{name}"))
+        carried.append(column.carried(F.col(name), keys).alias(f"_carried_{name}"))
         combined.append(combine(F.col(f"_carried_{name}"), F.col(name)).alias(name))
 
     carries = sliced.where(is_hot).groupBy(*slice_key).agg(*totals).select(*slice_key, *carried)
-    within = sliced.withColumns(
-        {name: c.over(c.value, slice_key, order) for name, c in columns.items()}
-    )
+    within = sliced.withColumns({name: c.within(slice_key, order) for name, c in columns.items()})
     return within.join(carries, slice_key, "left").select(*df.columns, *combined)
 
 
