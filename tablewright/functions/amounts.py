@@ -32,8 +32,8 @@ def clean_price(text: Column) -> Column:
     This is lenient, not clever: ``'12abc'`` is 12.00, ``'1,299.00'`` is 1.00, ``'$5'`` is 0.00.
     """
     prefix = _prefix(text, DECIMAL_FORM)
-    # Sizing the number as a double first keeps exponents like 1e-999999999, which would take
-    # very long to round, away from decimal arithmetic.
+    # Exponents like 1e-999999999 stall or crash decimal arithmetic, so anything but a plain
+    # number is sized as a double first.
     magnitude = F.abs(F.coalesce(prefix.try_cast("double"), F.lit(0.0)))
     return (
         F.when(text.isNull() | text.rlike(r"\A[0-9]++\.?[0-9]*+\z"), text.try_cast(PRICE))

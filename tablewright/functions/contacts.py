@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,13 +16,15 @@ NO_EMAIL = ("", "n/a")
 def clean_email(text: Column, null_tokens: Sequence[str] = NO_EMAIL) -> Column:
     """Trim and lowercase an email; ``null_tokens`` become null. The syntax is not checked."""
     email = F.lower(F.trim(text))
-    return F.when(~email.isin(*null_tokens), email)
+    return F.when(reduce(operator.and_, [email != token for token in null_tokens]), email)
 
 
 def clean_phone(text: Column) -> Column:
     """The ten ASCII digits of a phone, less a leading country code 1; null for any other count."""
     digits = F.regexp_replace(text, "[^0-9]+", "")
-    return F.when(digits.rlike(r"\A1?[0-9]{10}\z"), F.substring(digits, -10, 10))
+    count = F.octet_length(digits)
+    is_phone = (count == 10) | ((count == 11) & digits.startswith("1"))
+    return F.when(is_phone, F.substring(digits, -10, 10))
 
 
 def real_phone(phone: Column) -> Column:

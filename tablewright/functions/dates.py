@@ -9,38 +9,38 @@ from pyspark.sql import functions as F
 
 from tablewright.schema import DATE, SENTINEL_DATE, TIMESTAMP
 
-_YEAR = "(?<year>[0-9]{4})"
-_SHORT_YEAR = "(?<year>[0-9]{2})"
-_MONTH = "(?<month>[0-9]{1,2})"
-_DAY = "(?<day>[0-9]{1,2})"
-
-# The accepted layouts. Slashes put the month first; hyphens before a year put the day first.
+# The accepted layouts, each with the order of its fields and its pattern. Slashes put the month
+# first; hyphens before a year put the day first.
 LAYOUTS = {
-    "ymd": f"{_YEAR}-{_MONTH}-{_DAY}",
-    "mdy": f"{_MONTH}/{_DAY}/{_YEAR}",
-    "dmy": f"{_DAY}-{_MONTH}-{_YEAR}",
-    "mdy_short": f"{_MONTH}/{_DAY}/{_SHORT_YEAR}",
+    "ymd": ("ymd", r"(\d{4})-(\d\d?)-(\d\d?)"),
+    "mdy": ("mdy", r"(\d\d?)/(\d\d?)/(\d{4})"),
+    "dmy": ("dmy", r"(\d\d?)-(\d\d?)-(\d{4})"),
+    "mdy_short": ("mdy", r"(\d\d?)/(\d\d?)/(\d\d)"),
 }
 
 # Two-digit years from this one up are 19xx, lower ones 20xx.
 CENTURY_PIVOT = "69"
 
 
-def _whole_text(layout: str) -> str:
-    return rf"\A\s*+{LAYOUTS[layout]}\s*+\z"
+def _whole_text(pattern: str) -> str:
+    return rf"\A\s*+(?:{pattern})\s*+\z"
+
 
+def _year_first(text: Column) -> Column:
+    """The text's digits as year-month-day, or ``--`` if it has none of the layouts.
 
-def _year_first(text: Column, layout: str) -> Column:
-    rewritten = F.regexp_replace(text, _whole_text(layout), "${year}-${month}-${day}")
-    if layout == "mdy_short":
-        century = F.when(rewritten >= CENTURY_PIVOT, "19").otherwise("20")
-        rewritten = F.concat(century, rewritten)
-    return F.when(text.rlike(_whole_text(layout)), rewritten)
+    One expression tries all layouts, and the groups of those that do not match are empty.
+    """
+    any_layout = "|".join(pattern for _, pattern in LAYOUTS.values())
+    groups = list(enumerate("".join(fields for fields, _ in LAYOUTS.values()), start=1))
+    parts = ["".join(f"${n}" for n, field in groups if field == wanted) for wanted in "ymd"]
+    return F.regexp_replace(text, rf"{_whole_text(any_layout)}|\A(?s:.*)", "-".join(parts))
 
 
 def date_layout(text: Column) -> Column:
     """The name of the layout whose digits and separators the text has, real day or not."""
-    return F.coalesce(*[F.when(text.rlike(_whole_text(name)), name) for name in LAYOUTS])
+    fits = {name: text.rlike(_whole_text(pattern)) for name, (_, pattern) in LAYOUTS.items()}
+    return F.coalesce(*[F.when(fit, name) for name, fit in fits.items()])
 
 
 def clean_date(text: Column) -> Column:
@@ -49,8 +49,14 @@ def clean_date(text: Column) -> Column:
     Other text, year 0000 and days that the calendar lacks give null. Day and month are never
     swapped to make a date fit.
     """
-    year_first = F.coalesce(*[_year_first(text, layout) for layout in LAYOUTS])
-    return F.when(~text.contains("0000"), year_first.try_cast(DATE))
+    digits = _year_first(text)
+    century = (
+        F.when(F.substring(digits, 3, 1) != "-", "")
+        .when(digits >= CENTURY_PIVOT, "19")
+        .otherwise("20")
+    )
+    has_year = ~digits.startswith("-") & ~digits.startswith("0000")
+    return F.when(has_year, F.concat(century, digits).try_cast(DATE))
 
 
 def fill_sentinel(date: Column, sentinel: datetime.date = SENTINEL_DATE) -> Column:

@@ -20,6 +20,11 @@ class IncompleteLoad(Exception):
     """The four tables are not the finished work of one and the same run."""
 
 
+def new_run_id() -> str:
+    """An id that no earlier run has."""
+    return uuid.uuid4().hex
+
+
 def _stamp(folder: str, name: str) -> str:
     return f"{folder}/{name}/_RUN"
 
@@ -35,7 +40,7 @@ class RunOutput:
 
     spark: SparkSession
     folder: str
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> RunOutput:

@@ -12,8 +12,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.amounts import total_count
-from tablewright.operators.labelled import as_rows, record, summarize, union_all
+from tablewright.operators.labelled import as_rows, constant, record, union_all
 from tablewright.operators.skew import skew_join
 from tablewright.sources.scratch import materialize
 
@@ -98,56 +97,64 @@ def of_kind(constraints: Sequence[Constraint], kind: type, table: str | None = N
     return [c for c in constraints if isinstance(c, kind) and table in (None, c.table)]
 
 
+def _row_violations(rows: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
+    counts = F.array(*[F.count_if(check.broken()) for check in checks.values()])
+    by_rule = F.map_from_arrays(F.lit(list(checks)), counts)
+    return rows.agg(by_rule.alias("by_rule")).select(F.explode("by_rule").alias("rule", "violations"))
+
+
+def _key_violations(tables: Tables, rules: Mapping[int, Unique | ForeignKey]) -> DataFrame:
+    """Check all keys in one aggregation, where a key's values meet the references to them."""
+    key_of = {c: (getattr(c, "parent", c.table), c.column) for c in rules.values()}
+    keys = list(dict.fromkeys(key_of.values()))
+    references = {number: c for number, c in rules.items() if isinstance(c, ForeignKey)}
+    uses = [(*key, keys.index(key), -1) for key in keys]
+    uses += [(c.table, c.column, keys.index(key_of[c]), number) for number, c in references.items()]
+
+    def values_in(table: str) -> DataFrame:
+        values = [
+            record(key=key, referrer=referrer, value=tables[table][column].cast("string"))
+            for used_in, column, key, referrer in uses
+            if used_in == table
+        ]
+        return tables[table].select(as_rows(values))
+
+    def violations(number: int) -> Column:
+        broken = f"if(held = 0, referred_{number}, 0)" if number in references else "greatest(held - 1, 0)"
+        return F.expr(f"sum({broken}) FILTER (WHERE key = {keys.index(key_of[rules[number]])})")
+
+    tallies = {"held": -1, **{f"referred_{number}": number for number in references}}
+    return (
+        union_all(map(values_in, dict.fromkeys(table for table, *_ in uses)))
+        .dropna(subset="value")
+        .groupBy("key", "value")
+        .agg(*[F.expr(f"count_if(referrer = {who}) AS {name}") for name, who in tallies.items()])
+        .agg(F.map_from_arrays(F.lit(list(rules)), F.array(*map(violations, rules))).alias("by_rule"))
+        .select(F.explode("by_rule").alias("rule", "violations"))
+    )
+
+
 def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """One row per constraint with the number of rows that break it, zeros included.
 
-    For ``Unique`` those are the rows beyond the first per value. Every table is scanned once and
-    all constraints share one aggregation: a key and the references to it meet in the same group,
-    so there is no join, and a hot value is summed up before the shuffle.
+    For ``Unique`` those are the rows beyond the first per value. Row checks take one scan per
+    table and no shuffle. Keys and references share one shuffle and need no join, and a value that
+    many rows refer to is summed up before it.
     """
-    references = of_kind(constraints, ForeignKey)
-    targets = {key: Unique(key.parent, key.column) for key in references}
-    scopes = list(dict.fromkeys(targets.get(c, c) for c in constraints))
-
-    def sighting(constraint: Constraint) -> Column:
-        if isinstance(constraint, RowCheck):
-            value = F.when(constraint.broken(), "")
-        else:
-            value = F.col(constraint.column).cast("string")
-        role = references.index(constraint) if constraint in targets else -1
-        return record(scope=scopes.index(targets.get(constraint, constraint)), role=role, value=value)
-
-    def violations(constraint: Constraint) -> Column:
-        if constraint in targets:
-            rows = F.when(F.col("held") == 0, F.col(f"referred_{references.index(constraint)}"))
-        else:
-            rows = F.greatest(F.col("held") - int(isinstance(constraint, Unique)), F.lit(0))
-        scope = scopes.index(targets.get(constraint, constraint))
-        return total_count(F.when(F.col("scope") == scope, rows))
-
-    watched = [*scopes, *references]
-    sightings = union_all(
-        tables[table].select(as_rows(map(sighting, of_kind(watched, Constraint, table))))
-        for table in dict.fromkeys(c.table for c in watched)
-    )
-    referred = [
-        F.count_if(F.col("role") == role).alias(f"referred_{role}")
-        for role in range(len(references))
+    numbered = dict(enumerate(constraints))
+    counts = [
+        _row_violations(tables[table], checks)
+        for table in tables
+        if (checks := {n: c for n, c in numbered.items() if c in of_kind(constraints, RowCheck, table)})
     ]
-    values = (
-        sightings.where(F.col("value").isNotNull())
-        .groupBy("scope", "value")
-        .agg(F.count_if(F.col("role") < 0).alias("held"), *referred)
-    )
-    return summarize(
-        values,
-        [
-            record(
-                table_name=c.table, rule_name=c.name, column_name=c.column, violations=violations(c)
-            )
-            for c in constraints
-        ],
+    if key_rules := {n: c for n, c in numbered.items() if not isinstance(c, RowCheck)}:
+        counts.append(_key_violations(tables, key_rules))
+    labels = constant(
+        [{"table_name": c.table, "rule_name": c.name, "column_name": c.column} for c in constraints],
+        "array<struct<table_name: string, rule_name: string, column_name: string>>",
     )
+    labelled = union_all(counts).withColumn("label", labels[F.col("rule")])
+    return labelled.select("label.*", "violations").fillna(0)
 
 
 def require(tables: Tables, constraints: Sequence[Constraint]) -> None:

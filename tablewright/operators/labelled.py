@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -9,9 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal of the given type, made in one step however many elements it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def record(**fields: Column | str | int | None) -> Column:
     """A struct of the given fields. Anything but a column is a literal."""
-    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+    return F.named_struct(*[F.lit(part) for field in fields.items() for part in field])
 
 
 def as_rows(records: Iterable[Column]) -> Column:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.labelled import constant
 from tablewright.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def number_rows(
     for index, first_row, rows in sorted(ranges):
         offsets[index] = next_id - first_row
         next_id += rows
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_range")]
+    offset = constant(offsets, "array<bigint>")[F.col("_range")]
     return ranged.select((F.col("_row") + offset).alias(name), *df.columns)
 
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.labelled import constant
 from tablewright.session import setting, shuffle_partitions
 from tablewright.sources.sizing import is_small
 
@@ -47,7 +48,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 def _piece_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
     key = F.xxhash64(*keys)
-    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    pieces = F.map_from_arrays(
+        constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
+    )
     return F.when(key.isin(list(hot)), pieces[key]).otherwise(1)
 
 

@@ -127,7 +127,9 @@ def version_rank() -> Column:
 
 def first_pass(cleaned: DataFrame) -> DataFrame:
     """Keep the earliest row of each sale, dropping re-sent and re-keyed copies."""
-    return survivors.keep_first(cleaned, business_key(), ARRIVAL)
+    # With a hash in front, the sort seldom has to compare the long texts of the key itself.
+    hashed = cleaned.withColumn("_hash", F.xxhash64(*business_key()))
+    return survivors.keep_first(hashed, ["_hash", *business_key()], ARRIVAL).drop("_hash")
 
 
 def second_pass(sales: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs import normalize
@@ -20,10 +22,20 @@ def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.rejoin(read_tables(spark, folder))
 
 
+class _StopsAfterDimensions(RunOutput):
+    """An output that takes customers and products, and stops the run at the tables after them."""
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        if name in ("orders", "order_items", "audit"):
+            raise InterruptedError(f"Stopped before writing {name}.")
+        return super().replace(name, rows)
+
+
 def normalize_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the whole job between its table writes, restart it, and show the finished tables."""
-    output = RunOutput.temporary(spark)
-    normalize.normalize(read_export(spark, data_dir), output, publish=("customers", "products"))
+    output = _StopsAfterDimensions.temporary(spark)
+    with suppress(InterruptedError):
+        normalize.normalize(read_export(spark, data_dir), output)
     normalize.run(spark, input_path(data_dir, "raw_orders"), output.folder, output.run_id)
     return model.rejoin(read_tables(spark, output.folder))
 

@@ -31,9 +31,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
+def read_raw_orders(spark: SparkSession, path: str) -> DataFrame:
+    """A dirty flat export at any location, ready to be cleaned on all cores."""
+    return spread(read_table(spark, path, schema.RAW_ORDERS), "row_seq")
+
+
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dirty flat export, ready to be cleaned on all cores."""
-    return spread(read_input(spark, data_dir, "raw_orders"), "row_seq")
+    """The folder's dirty flat export, as ``read_raw_orders`` reads it."""
+    return read_raw_orders(spark, input_path(data_dir, "raw_orders"))
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

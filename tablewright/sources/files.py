@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -26,14 +28,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The row groups of a Parquet file, named as in ``DataFrame.inputFiles``."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, location = _locate(spark, unquote(uri))
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write one short line to a file, replacing what it held."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(f"{text}\n".encode())
-    finally:
-        stream.close()
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -41,11 +49,8 @@ def read_note(spark: SparkSession, path: str) -> str | None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         content = bytes(stream.readAllBytes())
-    finally:
-        stream.close()
     return content[:-1].decode() if content.endswith(b"\n") else None
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# A Parquet row group is read by one task. This is the size that writers give it by default.
-_ROW_GROUP_BYTES = 128 * 2**20
+from tablewright.sources import files
 
 # Less input than this is not worth a task of its own.
 _MIN_TASK_BYTES = 2**19
 
+# A table above this size has row groups enough, and its files are not worth listing.
+_MAX_SPREAD_BYTES = 2**30
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The size that ``explain("cost")`` shows: true for files, an overestimate after joins."""
@@ -23,13 +25,17 @@ def is_small(df: DataFrame) -> bool:
 
 
 def spread(table: DataFrame, row_id: str) -> DataFrame:
-    """Deal out a table that has too few files and row groups to occupy all cores.
+    """Deal out a Parquet table that has too few row groups to occupy half the cores.
 
-    Any table large enough to be scanned in parallel is returned as it is, without a shuffle.
+    A row group is read by one task. Any table with more of them is returned without a shuffle.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(table)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    if size >= cores * _ROW_GROUP_BYTES or tasks <= max(len(table.inputFiles()), 1):
+    spark, size = table.sparkSession, estimated_bytes(table)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if tasks <= 2 or size > _MAX_SPREAD_BYTES:
         return table
+    row_groups = 0
+    for path in table.inputFiles():
+        row_groups += files.count_row_groups(spark, path)
+        if 2 * row_groups >= tasks:
+            return table
     return table.repartition(tasks, row_id)
