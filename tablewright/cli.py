@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from tablewright.jobs.output import RunOutput
 from tablewright.plans import model, staging
 from tablewright.session import start_session
 from tablewright.sources.data_folder import read_raw_orders
-from tablewright.sources.parquet import replace_table
 from tablewright.sources.scratch import materialize
 from tablewright.streaming import cleaning, duplicates, tables
 from tablewright.streaming.base import read_feed
@@ -117,11 +116,18 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     result = queries.catalog()[args.name](spark, args.input)
     if args.output:
-        replace_table(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
 
+def _spark_setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -132,6 +138,14 @@ def _parser() -> ArgumentParser:
         options.set_defaults(run=run)
         for positional in positionals or ("input", "output"):
             options.add_argument(positional)
+        options.add_argument(
+            "--conf",
+            action="append",
+            default=[],
+            type=_spark_setting,
+            metavar="KEY=VALUE",
+            help="a Spark setting; may be repeated",
+        )
         return options
 
     command(_normalize).add_argument("--run-id", help="use the same id to restart a stopped run")
@@ -139,13 +153,13 @@ def _parser() -> ArgumentParser:
         command(run)
     command(_export_csv)
     command(_make_dirty).add_argument("--seed", type=int, default=42)
-    command(_upsert).add_argument("--start-from", help="the tables that a new warehouse starts with")
+    command(_upsert).add_argument("--start-from", help="the first tables of a new warehouse")
     command(_deliver).add_argument("--delivery-id", required=True, help="an id counts only once")
     stream = command(_stream)
     stream.add_argument("--job", required=True, choices=[*FEED_JOBS, "link", "load-csv"])
     stream.add_argument("--dimensions", help="for link: the folder of the four tables")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
-    command(_query, "name", "input").add_argument("--output", help="store the result as Parquet")
+    command(_query, "name", "input").add_argument("--output", help="a new folder for the result")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser
 
@@ -172,4 +186,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(mistake)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    return args.run(start_session(), args) or 0
+    return args.run(start_session(dict(args.conf)), args) or 0

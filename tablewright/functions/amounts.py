@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.schema import AMOUNT, INTEGER, PRICE
+from tablewright.schema import AMOUNT, ID_LIMIT, INTEGER, PRICE, TEXT
 
 # The forms in which quantities and prices are written.
 INTEGER_FORM = r"[+-]?[0-9]++"
@@ -23,7 +23,10 @@ def is_wholly(text: Column, form: str) -> Column:
 
 def clean_id(text: Column) -> Column:
     """The value of an id of 1 to 18 digits, padded or not; null for anything else."""
-    return F.when(is_wholly(text, "[0-9]{1,18}"), text.try_cast(INTEGER))
+    value = text.try_cast(INTEGER)
+    # Most ids are written just as their value prints, which is quicker to test than a pattern.
+    is_plain = (value.cast(TEXT) == text) & value.between(0, ID_LIMIT - 1)
+    return F.when(is_plain | is_wholly(text, "[0-9]{1,18}"), value)
 
 
 def clean_price(text: Column) -> Column:

@@ -20,7 +20,7 @@ def load_exports(input_folder: str, output: RunOutput) -> DataFrame:
 
     Lines that are not records go to ``malformed_lines``, with the name of their file.
     """
-    lines = csv_exports.read_lines(output.spark.read, input_folder, schema.EXPORT)
+    lines = csv_exports.read_lines_in_order(output.spark, input_folder, schema.EXPORT)
     raw, _ = concurrently(
         output.spark,
         lambda: output.replace("raw_orders", csv_exports.numbered_records(lines, schema.EXPORT)),

@@ -43,7 +43,9 @@ def update_prices(
     return priced.select("product_id", "old_price", "unit_price", "change_id", "effective_date")
 
 
-def merge_duplicate_customers(customers: DataFrame, orders: DataFrame, output: RunOutput) -> DataFrame:
+def merge_duplicate_customers(
+    customers: DataFrame, orders: DataFrame, output: RunOutput
+) -> DataFrame:
     """Write the customers without duplicates and the orders pointing at those who remain.
 
     Returns, for every record, its survivor and the number of orders that it handed over.

@@ -47,14 +47,14 @@ class RunOutput:
         """An output in scratch space, for a run whose tables are only looked at."""
         return cls(spark, scratch_folder(spark, "output"))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Replace one table, unless this run already has, and return it as stored."""
         path, stamp = f"{self.folder}/{name}", _stamp(self.folder, name)
         stamped_by = files.read_note(self.spark, stamp)
         if stamped_by != self.run_id:
             if stamped_by:
                 files.write_note(self.spark, stamp, "")
-            replace_table(rows, path)
+            replace_table(rows, path, **options)
             files.write_note(self.spark, stamp, self.run_id)
         return read_table(self.spark, path, rows.schema)
 
@@ -70,5 +70,6 @@ def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     if not all(stamps.values()) or len(set(stamps.values())) > 1:
         raise IncompleteLoad(f"The tables in {folder} were last finished by these runs: {stamps}")
     return {
-        name: read_table(spark, f"{folder}/{name}", columns) for name, columns in schema.TABLES.items()
+        name: read_table(spark, f"{folder}/{name}", columns)
+        for name, columns in schema.TABLES.items()
     }

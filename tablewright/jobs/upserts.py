@@ -1,8 +1,8 @@
 """Merging an export into existing tables while every id in use keeps its meaning.
 
-Each merge writes only the rows that it inserts or updates, and returns them with their
-``merge_action``. Merging the same export again changes nothing, so a run that stopped between two
-tables is simply repeated. Parents are merged first, so no merged row is ever an orphan.
+Each merge returns the rows that it inserted or updated, with their ``merge_action``. Merging the
+same export again changes nothing, so a run that stopped between two tables is simply repeated.
+Parents are merged first, so no merged row is ever an orphan.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright import schema
 from tablewright.operators import merge
@@ -20,7 +19,6 @@ from tablewright.plans import model
 from tablewright.session import concurrently
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.parquet import conform
-from tablewright.sources.scratch import materialize_if_large
 
 
 @dataclass(frozen=True)
@@ -42,14 +40,12 @@ class Warehouse:
     def start_from(self, tables: Tables) -> None:
         """Give tables their first content. A table that has been written before is left alone."""
         new = [name for name in tables if self.table(name).next_step() == 0]
-        rows = {name: conform(tables[name], schema.TABLES[name]) for name in new}
-        concurrently(self.spark, *[partial(self.table(n).replace, rows[n], step=0) for n in new])
+        self.merge({name: conform(tables[name], schema.TABLES[name]) for name in new}, step=0)
 
-    def with_actions(self, name: str, changes: DataFrame) -> DataFrame:
-        """A whole table, with what the merge that returned ``changes`` did to each row."""
-        table = self.table(name)
-        actions = changes.select(*table.keys, "merge_action")
-        return table.read().join(actions, table.keys, "left").fillna(merge.UNCHANGED, "merge_action")
+    def merge(self, changes: Tables, step: int) -> None:
+        """Write one step of several tables side by side."""
+        merges = [partial(self.table(name).merge, rows, step) for name, rows in changes.items()]
+        concurrently(self.spark, *merges)
 
 
 def upsert_customers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -82,7 +78,7 @@ def upsert_order_items(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     upsert_products(warehouse, staged)
     products = model.lowest_ids(warehouse.table("products").read(), "product_key")
     table = warehouse.table("order_items")
-    records = model.item_records(staged, materialize_if_large(products))
+    records = model.link_products(model.order_lines(staged), products)
     line = ["order_id", "product_id"]
     changes = merge.upserts_with_ids(table.read(), records, line, order=["row_seq"])
     return table.merge(changes, table.next_step())

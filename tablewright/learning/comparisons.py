@@ -21,10 +21,19 @@ from tablewright.plans import staging
 from tablewright.schema import EXPORT_FIELDS
 from tablewright.sources.scratch import materialize
 
-# A comparison is a list of tests. A pair's level is the first that it passes, else the list's length.
+# A comparison is a list of tests. A pair's level is the first that it passes, else their number.
 Comparisons = Mapping[str, Sequence[Column]]
 
-# Every this-many-th example is held out of training.
+# The cleaned columns that say what was sold.
+SALE_FIELDS = (
+    "product_key",
+    "clean_unit_price",
+    "clean_quantity",
+    "clean_order_date",
+    "clean_status",
+)
+
+# One example in this many is held out of training.
 HOLD_OUT_EVERY = 5
 
 # What says nothing about who is meant: generational suffixes, nicknames in quotes, and accented
@@ -51,7 +60,7 @@ def contact_keys() -> dict[str, Column]:
 
 
 def with_both_rows(pairs: DataFrame, raw: DataFrame) -> DataFrame:
-    """The pairs whose two rows exist, with those rows prepared as structs ``left`` and ``right``."""
+    """The pairs whose two rows exist, with those rows as the structs ``left`` and ``right``."""
     ends = pairs.select(F.explode(F.array("left_seq", "right_seq")).alias("row_seq"))
     verbatim = F.array(*[F.xxhash64(field) for field in EXPORT_FIELDS[1:]]).alias("verbatim")
     rows = materialize(
@@ -59,11 +68,7 @@ def with_both_rows(pairs: DataFrame, raw: DataFrame) -> DataFrame:
             "row_seq",
             *[key.alias(name) for name, key in contact_keys().items()],
             "order_id",
-            "product_key",
-            "clean_unit_price",
-            "clean_quantity",
-            "clean_order_date",
-            "clean_status",
+            *SALE_FIELDS,
             "verbatim",
         ),
         "compared",
@@ -118,10 +123,9 @@ def sale_comparisons() -> Comparisons:
     """
     id_gap = F.abs(operator.sub(*_sides("order_id")))
     retyped = F.size(F.filter(F.zip_with(*_sides("verbatim"), lambda a, b: a != b), lambda x: x))
-    fields = ("product_key", "clean_unit_price", "clean_quantity", "clean_order_date", "clean_status")
     return {
         **contact_comparisons(),
-        **{field: [equal(field), differs(field)] for field in fields},
+        **{field: [equal(field), differs(field)] for field in SALE_FIELDS},
         "order_id": [*[id_gap <= gap for gap in (0, 1, 2, 5, 20, 100)], id_gap.isNotNull()],
         "retyped_fields": [retyped <= count for count in (0, 1, 2, 3, 5, 7)],
     }
@@ -129,10 +133,12 @@ def sale_comparisons() -> Comparisons:
 
 def levels(comparisons: Comparisons) -> list[Column]:
     """One integer column per comparison: the level of each pair."""
-    return [
-        F.coalesce(*[F.when(t, level) for level, t in enumerate(tests)], F.lit(len(tests))).alias(name)
-        for name, tests in comparisons.items()
-    ]
+
+    def first_passed(tests: Sequence[Column]) -> Column:
+        passed = [F.when(test, level) for level, test in enumerate(tests)]
+        return F.coalesce(*passed, F.lit(len(tests)))
+
+    return [first_passed(tests).alias(name) for name, tests in comparisons.items()]
 
 
 def belief(prior: float, weights: Mapping[str, Sequence[float]]) -> Column:

@@ -54,7 +54,9 @@ def fit_with_verdicts(
     return MatchModel(fitted.intercept, {name: w.tolist() for name, w in zip(sizes, weights)})
 
 
-def fit_without_verdicts(pairs: DataFrame, comparisons: Comparisons, steps: int = 200) -> MatchModel:
+def fit_without_verdicts(
+    pairs: DataFrame, comparisons: Comparisons, steps: int = 200
+) -> MatchModel:
     """Fit a mixture of matches and non-matches to the pairs' levels by expectation maximization.
 
     This is the model of Fellegi and Sunter ("A theory for record linkage", 1969). It starts from

@@ -10,18 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.learning.comparisons import contact_keys, equal, split_of, with_both_rows
 from tablewright.operators.components import star_edges, with_clusters
-from tablewright.operators.labelled import as_rows, record
 from tablewright.operators.skew import skew_join
 from tablewright.plans import staging
 from tablewright.sources.scratch import materialize
 
 Rule = tuple[str, ...]
 
+# The cleaned columns that say who placed an order.
+CONTACT_FIELDS = ("raw_name", "clean_email", "clean_phone", "clean_city", "clean_state")
+
 # Judged pairs are look-alikes, so they cannot show that strangers share a city or a first name.
 # Every rule must therefore contain one of these combinations, which strangers seldom share.
 ANCHORS = (("email",), ("phone",), ("mailbox_number", "family_name"), ("name", "city"))
@@ -73,32 +75,38 @@ def learn_rules(
     return rules or [FALLBACK_RULE]
 
 
+def _signature(rule: Rule) -> Column:
+    """The rule's keys as one text, or null unless all are known. No key holds a line break."""
+    return F.concat(*[F.concat(F.col(key), F.lit("\n")) for key in rule])
+
+
 def resolve_people(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per raw row, with the person that the rules, followed through chains, make of it.
 
     ``person_id`` is the person's earliest ``row_seq`` and ``person_rows`` their number of rows.
     ``identity_key`` is the fixed key, for comparison. A row that no rule applies to stands alone.
     """
-    keys = contact_keys()
-    described = staging.with_identity(staging.standardize(raw)).select(
-        "row_seq", "identity_key", *[key.alias(name) for name, key in keys.items()]
+    cleaned = staging.with_identity(staging.standardize(raw))
+    contact = F.struct(*[F.lower(name).alias(name) for name in CONTACT_FIELDS]).alias("contact")
+    rows = materialize(cleaned.select("row_seq", "identity_key", contact), "contacts")
+
+    # Rules are applied to each different contact once, however many rows have it.
+    contacts = rows.groupBy("contact").agg(
+        F.min("row_seq").alias("node"), F.count("*").alias("rows")
     )
-    # A row's signature under a rule is null unless it has all the rule's keys. No key holds a
-    # line break, so joining them with one is unambiguous.
-    signatures = [F.concat(*[F.concat(F.col(key), F.lit("\n")) for key in rule]) for rule in rules]
-    matchable = F.when(F.coalesce(*signatures).isNotNull(), F.array(*signatures))
-    rows = materialize(described.select("row_seq", "identity_key", matchable.alias("profile")))
-
-    profiles = materialize(
-        rows.dropna(subset="profile")
-        .groupBy("profile")
-        .agg(F.min("row_seq").alias("node"), F.count("*").alias("rows")),
-        "profiles",
+    described = contacts.select("*", "contact.*").withColumns(contact_keys())
+    signatures = F.array(*map(_signature, rules)).alias("signatures")
+    signed = materialize(described.select(*contacts.columns, signatures), "signatures")
+
+    marks = signed.select("node", F.posexplode("signatures").alias("rule", "signature"))
+    people = with_clusters(
+        signed.where(F.array_max("signatures").isNotNull()).drop("signatures"),
+        "node",
+        star_edges(marks, "node", ["rule", "signature"]),
+        person_id=F.min("node"),
+        person_rows=F.sum("rows"),
     )
-    marks = [record(rule=index, signature=F.col("profile")[index]) for index in range(len(rules))]
-    edges = star_edges(profiles.select("node", as_rows(marks)), "node", ["rule", "signature"])
-    people = with_clusters(profiles, "node", edges, person_id=F.min("node"), person_rows=F.sum("rows"))
-    return skew_join(rows, people, "profile", "left").select(
+    return skew_join(rows, people, "contact", "left").select(
         "row_seq",
         F.coalesce("person_id", "row_seq").alias("person_id"),
         F.coalesce("person_rows", F.lit(1)).alias("person_rows"),

@@ -40,7 +40,7 @@ def star_edges(members: DataFrame, node: str, shared: Sequence[str]) -> DataFram
 
 
 def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
-    """For each ``node``, the ``component`` it merges into: itself or its lowest-ranked neighbour."""
+    """The ``component`` that each ``node`` merges into: itself or its lowest-ranked neighbour."""
 
     def ranked(node: str) -> Column:
         # The first step ranks nodes by value, which folds whole stars into their hubs at once.

@@ -5,6 +5,7 @@ As in SQL, a null breaks only ``NotNull``, and text is compared exactly.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -74,6 +75,11 @@ class Unique(Constraint):
 
     name = "unique"
 
+    @property
+    def key(self) -> tuple[str, str]:
+        """The table and column that hold the key."""
+        return self.table, self.column
+
 
 @dataclass(frozen=True)
 class ForeignKey(Constraint):
@@ -82,6 +88,11 @@ class ForeignKey(Constraint):
     parent: str
     name = "foreign_key"
 
+    @property
+    def key(self) -> tuple[str, str]:
+        """The table and column that are referred to."""
+        return self.parent, self.column
+
 
 class ConstraintViolation(Exception):
     """Raised instead of writing tables that break their constraints."""
@@ -97,64 +108,63 @@ def of_kind(constraints: Sequence[Constraint], kind: type, table: str | None = N
     return [c for c in constraints if isinstance(c, kind) and table in (None, c.table)]
 
 
-def _row_violations(rows: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
-    counts = F.array(*[F.count_if(check.broken()) for check in checks.values()])
-    by_rule = F.map_from_arrays(F.lit(list(checks)), counts)
-    return rows.agg(by_rule.alias("by_rule")).select(F.explode("by_rule").alias("rule", "violations"))
+def _per_rule(df: DataFrame, counts: Mapping[Constraint, Column]) -> DataFrame:
+    """One labelled row per constraint, from an aggregate that counts its violations."""
+    labels = constant(
+        [{"table_name": c.table, "rule_name": c.name, "column_name": c.column} for c in counts],
+        "array<struct<table_name: string, rule_name: string, column_name: string>>",
+    )
+    return (
+        df.agg(F.array(*counts.values()).alias("counts"))
+        .select(F.posexplode("counts").alias("rule", "violations"))
+        .withColumn("label", labels[F.col("rule")])
+        .select("label.*", F.coalesce("violations", F.lit(0)).alias("violations"))
+    )
 
 
-def _key_violations(tables: Tables, rules: Mapping[int, Unique | ForeignKey]) -> DataFrame:
-    """Check all keys in one aggregation, where a key's values meet the references to them."""
-    key_of = {c: (getattr(c, "parent", c.table), c.column) for c in rules.values()}
-    keys = list(dict.fromkeys(key_of.values()))
-    references = {number: c for number, c in rules.items() if isinstance(c, ForeignKey)}
-    uses = [(*key, keys.index(key), -1) for key in keys]
-    uses += [(c.table, c.column, keys.index(key_of[c]), number) for number, c in references.items()]
+def _key_violations(tables: Tables, rules: Sequence[Unique | ForeignKey]) -> DataFrame:
+    """Check keys of one type in one aggregation, where their values meet the references to them."""
+    keys = list(dict.fromkeys(rule.key for rule in rules))
+    # Each column that is read, with the key that it holds or refers to.
+    uses = list(dict.fromkeys([*zip(keys, keys), *[((r.table, r.column), r.key) for r in rules]]))
 
     def values_in(table: str) -> DataFrame:
         values = [
-            record(key=key, referrer=referrer, value=tables[table][column].cast("string"))
-            for used_in, column, key, referrer in uses
+            record(key=keys.index(key), use=number, value=F.col(column))
+            for number, ((used_in, column), key) in enumerate(uses)
             if used_in == table
         ]
         return tables[table].select(as_rows(values))
 
-    def violations(number: int) -> Column:
-        broken = f"if(held = 0, referred_{number}, 0)" if number in references else "greatest(held - 1, 0)"
-        return F.expr(f"sum({broken}) FILTER (WHERE key = {keys.index(key_of[rules[number]])})")
+    held = F.col("held")
+    tallies, counts = [F.count_if(F.col("use") == F.col("key")).alias("held")], {}
+    for rule in rules:
+        use = uses.index(((rule.table, rule.column), rule.key))
+        if isinstance(rule, Unique):
+            counts[rule] = F.sum(F.when((F.col("key") == use) & (held > 1), held - 1))
+        else:
+            tallies.append(F.count_if(F.col("use") == use).alias(f"referring_{use}"))
+            counts[rule] = F.sum(F.when(held == 0, F.col(f"referring_{use}")))
 
-    tallies = {"held": -1, **{f"referred_{number}": number for number in references}}
-    return (
-        union_all(map(values_in, dict.fromkeys(table for table, *_ in uses)))
-        .dropna(subset="value")
-        .groupBy("key", "value")
-        .agg(*[F.expr(f"count_if(referrer = {who}) AS {name}") for name, who in tallies.items()])
-        .agg(F.map_from_arrays(F.lit(list(rules)), F.array(*map(violations, rules))).alias("by_rule"))
-        .select(F.explode("by_rule").alias("rule", "violations"))
-    )
+    values = union_all(map(values_in, dict.fromkeys(table for (table, _), _ in uses)))
+    return _per_rule(values.dropna().groupBy("key", "value").agg(*tallies), counts)
 
 
 def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """One row per constraint with the number of rows that break it, zeros included.
 
     For ``Unique`` those are the rows beyond the first per value. Row checks take one scan per
-    table and no shuffle. Keys and references share one shuffle and need no join, and a value that
-    many rows refer to is summed up before it.
+    table and no shuffle. Keys and references share one shuffle per type and need no join, and a
+    value that many rows refer to is summed up before it.
     """
-    numbered = dict(enumerate(constraints))
-    counts = [
-        _row_violations(tables[table], checks)
-        for table in tables
-        if (checks := {n: c for n, c in numbered.items() if c in of_kind(constraints, RowCheck, table)})
-    ]
-    if key_rules := {n: c for n, c in numbered.items() if not isinstance(c, RowCheck)}:
-        counts.append(_key_violations(tables, key_rules))
-    labels = constant(
-        [{"table_name": c.table, "rule_name": c.name, "column_name": c.column} for c in constraints],
-        "array<struct<table_name: string, rule_name: string, column_name: string>>",
-    )
-    labelled = union_all(counts).withColumn("label", labels[F.col("rule")])
-    return labelled.select("label.*", "violations").fillna(0)
+    reports = []
+    for table, rows in tables.items():
+        if checks := of_kind(constraints, RowCheck, table):
+            reports.append(_per_rule(rows, {c: F.count_if(c.broken()) for c in checks}))
+    keys_by_type = defaultdict(list)
+    for rule in of_kind(constraints, Unique | ForeignKey):
+        keys_by_type[tables[rule.table].schema[rule.column].dataType].append(rule)
+    return union_all([*reports, *[_key_violations(tables, keys) for keys in keys_by_type.values()]])
 
 
 def require(tables: Tables, constraints: Sequence[Constraint]) -> None:
@@ -164,13 +174,6 @@ def require(tables: Tables, constraints: Sequence[Constraint]) -> None:
         raise ConstraintViolation(broken)
 
 
-def _labels(constraint: Constraint) -> list[Column]:
-    return [
-        F.lit(constraint.table).alias("table_name"),
-        F.lit(constraint.column).alias("column_name"),
-    ]
-
-
 def missing_values(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """One row per row id and required column that is null in it, with the number of copies."""
 
@@ -216,20 +219,20 @@ def repeated_values(tables: Tables, constraints: Sequence[Constraint]) -> DataFr
     )
 
 
-def unmatched_values(left: DataFrame, column: str, right: DataFrame, partner: str) -> DataFrame:
-    """Each ``value`` of a column, null too, that an equi-join would lose, with its ``rows``."""
-    values = left.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
-    return values.join(right.select(F.col(partner).alias("value")).distinct(), "value", "left_anti")
-
-
 def orphans(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """One row per value that breaks a ``ForeignKey``, with the number of rows that hold it."""
-    return union_all(
-        unmatched_values(tables[key.table], key.column, tables[key.parent], key.column)
-        .where(F.col("value").isNotNull())
-        .select(*_labels(key), F.col("value").alias("missing_id"), F.col("rows").alias("orphan_rows"))
-        for key in of_kind(constraints, ForeignKey)
-    )
+
+    def missing(key: ForeignKey) -> DataFrame:
+        references = tables[key.table].select(key.column).dropna().groupBy(key.column).count()
+        parents = tables[key.parent].select(key.column).distinct()
+        return references.join(parents, key.column, "left_anti").select(
+            F.lit(key.table).alias("table_name"),
+            F.lit(key.column).alias("column_name"),
+            F.col(key.column).alias("missing_id"),
+            F.col("count").alias("orphan_rows"),
+        )
+
+    return union_all(map(missing, of_kind(constraints, ForeignKey)))
 
 
 def _judge_table(

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.numbering import highest_id, number_rows
+from tablewright.operators.numbering import fill_ids, highest_id
 from tablewright.operators.skew import skew_join
 from tablewright.operators.survivors import keep_first
-from tablewright.sources.scratch import materialize
+from tablewright.sources.sizing import is_small
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
@@ -20,7 +20,10 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
 
     While ``wanted`` is within the broadcast limit, the table is scanned and not shuffled.
     """
-    return skew_join(table, wanted.select(*keys).distinct(), keys, "left_semi").select(table.columns)
+    wanted = wanted.select(*keys)
+    if not is_small(wanted):
+        wanted = wanted.distinct()
+    return skew_join(table, wanted, keys, "left_semi").select(table.columns)
 
 
 def _packed(df: DataFrame, keys: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
@@ -65,25 +68,19 @@ def upserts_with_ids(
     keys: Sequence[str],
     order: Sequence[str],
     after: int | None = None,
-    delete_missing: bool = False,
 ) -> DataFrame:
     """Like ``upserts``, for a target whose first column is a surrogate id that the source lacks.
 
     A matched row keeps its id; of target rows that share a key, only the lowest id is matched.
-    New rows are numbered in ``order``, from ``after`` or else from the target's highest id. With
-    ``delete_missing``, target keys that the source lacks are returned too, as deleted.
+    New rows are numbered in ``order``, from ``after`` or else from the target's highest id.
     """
     row_id = target.columns[0]
     values = [name for name in target.columns[1:] if name not in keys]
     old = keep_first(target, keys, [row_id]).select(*keys, row_id, F.struct(*values).alias("old"))
-    changed = materialize(
-        source.withColumn("new", F.struct(*values))
-        .join(old, list(keys), "full" if delete_missing else "left")
-        .select(row_id, *source.columns, _action(F.col("old"), F.col("new")))
-        .dropna(subset="merge_action"),
-        "changes",
+    changed = (
+        source.join(old, list(keys), "left")
+        .select(row_id, *source.columns, _action(F.col("old"), F.struct(*values)))
+        .dropna(subset="merge_action")
     )
-    is_new = F.col("merge_action") == INSERTED
     last_id = highest_id(target, row_id) if after is None else after
-    inserted = number_rows(changed.where(is_new).drop(row_id), row_id, order, last_id)
-    return changed.where(~is_new).unionByName(inserted).select(*target.columns, "merge_action")
+    return fill_ids(changed, row_id, order, last_id).select(*target.columns, "merge_action")

@@ -2,39 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.labelled import constant
 from tablewright.sources.scratch import materialize
 
 
+def _in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows sorted into ranges and stored, which pins their places against task retries.
+
+    ``_range`` numbers the ranges in order, and ``_row`` counts up by one inside each.
+    """
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumns(places), "numbering")
+
+
+def _of_own_range(values: Mapping[int, int]) -> Column:
+    listed = [values.get(index, 0) for index in range(max(values, default=0) + 1)]
+    return constant(listed, "array<bigint>")[F.col("_range")]
+
+
 def number_rows(
     df: DataFrame, name: str, order: Sequence[Column | str], after: int = 0
 ) -> DataFrame:
     """Add a first column that counts up from ``after + 1`` in the given, tie-free order.
 
-    The rows are sorted in ranges and stored with their position inside the range, which pins the
-    ids against task retries. Only one count per range is collected, to become its offset.
+    Each range of the order is numbered by itself. Only one count per range is collected, to
+    become the offset of those after it.
     """
-    ranged = materialize(
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
-        "numbering",
-    )
+    ranged = _in_ranges(df, order)
     ranges = ranged.groupBy("_range").agg(F.min("_row"), F.count("*")).collect()
-    offsets = [0] * (max((row["_range"] for row in ranges), default=0) + 1)
-    next_id = after + 1
+    offsets, next_id = {}, after + 1
     for index, first_row, rows in sorted(ranges):
         offsets[index] = next_id - first_row
         next_id += rows
-    offset = constant(offsets, "array<bigint>")[F.col("_range")]
-    return ranged.select((F.col("_row") + offset).alias(name), *df.columns)
+    return ranged.select((F.col("_row") + _of_own_range(offsets)).alias(name), *df.columns)
+
+
+def number_blocks(df: DataFrame, name: str, block: Sequence[str], place: str) -> DataFrame:
+    """Like ``number_rows``, for stored rows that already lie in blocks, such as splits of files.
+
+    The ``block`` columns identify and order the blocks, and ``place`` counts up by one inside
+    each. Only one row per block is sorted, never the rows themselves.
+    """
+    blocks = df.groupBy(*block).agg(F.min(place).alias("_first"), F.count("*").alias("_rows"))
+    ranged = _in_ranges(blocks, block)
+    sizes = dict(sorted(ranged.groupBy("_range").sum("_rows").collect()))
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=1)))
+    before = F.sum("_rows").over(Window.partitionBy("_range").orderBy("_row")) - F.col("_rows")
+    offset = _of_own_range(starts) + before - F.col("_first")
+    return df.join(ranged.select(*block, offset.alias("_offset")), list(block)).select(
+        (F.col(place) + F.col("_offset")).alias(name), *df.columns
+    )
+
+
+def fill_ids(df: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
+    """Number the rows whose id is null as ``number_rows`` does. The others keep theirs."""
+    numbered = number_rows(df, "_fresh_id", [F.col(name).asc_nulls_first(), *order], after)
+    return numbered.withColumn(name, F.coalesce(name, "_fresh_id")).drop("_fresh_id")
 
 
 def highest_id(df: DataFrame, name: str) -> int:
     """The highest value of an id column; 0 for an empty table."""
-    return df.agg(F.coalesce(F.max(name), F.lit(0))).first()[0]
+    highest = df.select(name).dropna().orderBy(F.desc(name)).first()
+    return highest[name] if highest else 0

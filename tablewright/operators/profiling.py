@@ -94,17 +94,21 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], min_share: float) -> Da
             F.collect_list(F.struct("key_value", "row_estimate")).alias("candidates"),
         )
         .select("column_name", "rows", F.inline("candidates"))
-        .where(F.col("key_value").isNotNull() & (F.col("row_estimate") / F.col("rows") >= min_share))
+        .dropna(subset="key_value")
+        .where(F.col("row_estimate") / F.col("rows") >= min_share)
         .drop("rows")
     )
 
 
 def drifted_fields(columns: Sequence[str]) -> Column:
-    """An aggregate: the sorted names of the columns that vary in a group, null being a value."""
+    """An aggregate: the sorted names of the columns that vary in a group, null being a value.
+
+    Values are compared by 64-bit hash, and only within their group. That keeps the aggregate's
+    state at a fixed width, so that Spark needs no sort.
+    """
 
     def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) != F.max(name))
+        return F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
 
     return names_where({name: varies(name) for name in sorted(columns)})
 
@@ -136,7 +140,8 @@ def contradictions(df: DataFrame, attributes: Mapping[str, tuple[Column, Column]
 def crosswalk(df: DataFrame, column: str, cleaned: Column) -> DataFrame:
     """Each ``raw_value`` of a column, the ``clean_value`` it is given and its ``row_count``."""
     counts = df.groupBy(column).agg(F.count("*").alias("row_count"))
-    return counts.select(F.col(column).alias("raw_value"), cleaned.alias("clean_value"), "row_count")
+    raw_value = F.col(column).alias("raw_value")
+    return counts.select(raw_value, cleaned.alias("clean_value"), "row_count")
 
 
 def stratified_sample(df: DataFrame, stratum: str, row_id: str, size: int, seed: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,6 +16,9 @@ from tablewright.operators.skew import skew_join
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize
 
+# Beyond this, the added bands cost more than the comparisons that they save.
+_MAX_ROWS_PER_BAND = 7
+
 
 def one_edit_edges(df: DataFrame, node: str, text: str) -> DataFrame:
     """Edges that connect texts which differ by one inserted, deleted or replaced code point.
@@ -73,9 +77,23 @@ def _jaccard(left: Column, right: Column) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
-def _bands_for(threshold: float, rows_per_band: int, miss_rate: float) -> int:
+def _banding(block_size: float, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The number of bands and the rows per band for blocks of that many spellings.
+
+    Each further row keeps about nine in ten unrelated spellings out of a bucket, so the rows grow
+    with the logarithm of the block size. The bands then make up for the similar ones kept out.
+    """
+    rows_per_band = min(max(math.ceil(math.log10(block_size)), 2), _MAX_ROWS_PER_BAND)
     agreement = threshold**rows_per_band
-    return 1 if agreement == 1 else int(np.ceil(np.log(miss_rate) / np.log1p(-agreement)))
+    bands = 1 if agreement == 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))
+    return bands, rows_per_band
+
+
+def _typical_block_size(spellings: DataFrame, within: Sequence[str]) -> float:
+    """The size of the block that an average spelling lies in."""
+    size = F.col("count").cast("double")
+    blocks = spellings.groupBy(*within).count()
+    return blocks.agg(F.try_divide(F.sum(size * size), F.sum(size))).first()[0] or 1.0
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
@@ -94,7 +112,6 @@ def similar_pairs(
     within: Sequence[str],
     threshold: float,
     gram_size: int = 3,
-    rows_per_band: int = 5,
     miss_rate: float = 0.005,
 ) -> DataFrame:
     """Pairs ``(left_id, right_id, similarity)`` whose character grams overlap by ``threshold``.
@@ -107,7 +124,7 @@ def similar_pairs(
     rows = df.where(F.length(text) >= gram_size).select(row_id, *within, text).dropna()
     spellings = materialize(rows.groupBy(*within, text).agg(F.min(row_id).alias("spelling")))
 
-    bands = _bands_for(threshold, rows_per_band, miss_rate)
+    bands, rows_per_band = _banding(_typical_block_size(spellings, within), threshold, miss_rate)
     band_hashes = _min_hash_bands(character_grams(F.col(text), gram_size), bands, rows_per_band)
     buckets = (
         spellings.repartition(shuffle_partitions(df.sparkSession), "spelling")

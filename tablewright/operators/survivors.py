@@ -6,7 +6,10 @@ at most one row per task into the shuffle, however many copies it has.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,18 +43,24 @@ def keep_most_complete(
     return keep_first(df, keys, [completeness(prefer, arrival).desc()])
 
 
+def most_complete_arrival(prefer: Sequence[str], arrival: str) -> Column:
+    """An aggregate that finds the ``arrival`` of a group's most complete row without a sort."""
+    latest_by_class = []
+    for filled in product([True, False], repeat=len(prefer)):
+        in_class = [F.col(name).isNotNull() == wanted for name, wanted in zip(prefer, filled)]
+        latest_by_class.append(F.max(F.when(reduce(operator.and_, in_class), F.col(arrival))))
+    return F.coalesce(*latest_by_class)
+
+
 def keep_latest(df: DataFrame, keys: Columns, version: Sequence[str]) -> DataFrame:
     """The row of each group with the highest version. The whole row wins, nulls included."""
     return keep_first(df, keys, [F.desc(name) for name in version])
 
 
-def count_variants(df: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """How many rows of each key have each combination of attributes, in ``variant_rows``."""
-    return df.groupBy(*keys, *attributes).agg(F.count("*").alias("variant_rows"))
-
+def most_frequent_variant(df: DataFrame, keys: Columns, attributes: Sequence[str]) -> DataFrame:
+    """Each key's most frequent combination of attributes, and its count in ``variant_rows``.
 
-def keep_most_frequent(
-    variants: DataFrame, keys: Sequence[str], attributes: Sequence[str]
-) -> DataFrame:
-    """Each key's most frequent combination in ``count_variants``; ties go to the lowest one."""
+    Whole combinations are counted, not each column alone. Ties go to the lowest one.
+    """
+    variants = df.groupBy(*keys, *attributes).agg(F.count("*").alias("variant_rows"))
     return keep_first(variants, keys, [F.desc("variant_rows"), *attributes])

@@ -9,8 +9,8 @@ from tablewright import schema
 from tablewright.functions import amounts
 from tablewright.functions.amounts import total_count
 from tablewright.functions.text import map_vocabulary
-from tablewright.operators import profiling
-from tablewright.operators.constraints import Tables, unmatched_values
+from tablewright.operators import profiling, survivors
+from tablewright.operators.constraints import Tables
 from tablewright.operators.labelled import (
     as_rows,
     record,
@@ -20,7 +20,6 @@ from tablewright.operators.labelled import (
     union_all,
 )
 from tablewright.plans import model, staging
-from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize
 
 
@@ -107,10 +106,11 @@ def spelling_profile(raw: DataFrame, staged: DataFrame) -> DataFrame:
     written = {"email": raw.email, "phone": raw.phone, "product": product, "status": raw.status}
     before = profiling.distinct_counts(raw, written, "spellings_before")
 
-    staged = materialize(staged.select(*model.CUSTOMER_SOURCE, "product_key", "clean_status"))
-    contacts = {"email": F.col("email"), "phone": F.col("phone")}
+    contacts = {"email": F.col("clean_email"), "phone": F.col("clean_phone")}
     others = {"product": F.col("product_key"), "status": F.col("clean_status")}
-    after = profiling.distinct_counts(model.customer_records(staged), contacts, "spellings_after")
+    needed = ["order_id", "identity_key", *contacts.values(), *others.values()]
+    staged = materialize(staged.select(*needed))
+    after = profiling.distinct_counts(model.latest_orders(staged), contacts, "spellings_after")
     after = after.union(profiling.distinct_counts(staged, others, "spellings_after"))
     return before.join(after, "field_name")
 
@@ -157,32 +157,38 @@ def identity_breakdown(staged: DataFrame) -> DataFrame:
 
 
 def join_loss(staged: DataFrame) -> DataFrame:
-    """The staged rows that find no customer or product under each candidate join key."""
-    staged = materialize(staged.select(*model.CUSTOMER_SOURCE, "product_key", *model.PRODUCT_VARIANT))
-    customers, products = concurrently(
-        staged.sparkSession,
-        lambda: materialize(model.customer_records(staged).select("email", "identity_key")),
-        lambda: materialize(model.product_records(staged).select("product_name", "product_key")),
+    """The staged rows that find no customer or product under each candidate join key.
+
+    All four joins are tried in one aggregation, where the values of both sides meet.
+    """
+    customer_keys = {"email": "clean_email", "identity_key": "identity_key"}
+    product_keys = {"product_name": "raw_product_name", "product_key": "product_key"}
+    staged = materialize(
+        staged.select("order_id", *customer_keys.values(), "product_key", *model.PRODUCT_VARIANT)
     )
-    joins = {
-        "product_name": ("raw_product_name", products),
-        "product_key": ("product_key", products),
-        "email": ("clean_email", customers),
-        "identity_key": ("identity_key", customers),
-    }
-    counts = [staged.agg(F.count("*").alias("rows"), F.lit("staged").alias("counted"))] + [
-        unmatched_values(staged, column, partners, key).select("rows", F.lit(key).alias("counted"))
-        for key, (column, partners) in joins.items()
-    ]
 
-    def rows_of(counted: str) -> Column:
-        return total_count(F.when(F.col("counted") == counted, F.col("rows")))
+    def values(df: DataFrame, keys: dict[str, str], is_partner: bool) -> DataFrame:
+        candidates = [record(join_key=key, value=F.col(column)) for key, column in keys.items()]
+        return df.select(as_rows(candidates), F.lit(is_partner).alias("is_partner"))
 
-    return summarize(
-        union_all(counts),
-        [record(join_key=key, staged_rows=rows_of("staged"), lost_rows=rows_of(key)) for key in joins],
+    sides = [
+        values(staged, customer_keys | product_keys, is_partner=False),
+        values(model.latest_orders(staged), customer_keys, is_partner=True),
+        values(model.usual_variants(staged), product_keys, is_partner=True),
+    ]
+    meetings = (
+        union_all(sides)
+        .groupBy("join_key", "value")
+        .agg(F.count_if(~F.col("is_partner")).alias("rows"), F.bool_or("is_partner").alias("met"))
     )
 
+    def loss(key: str) -> Column:
+        rows = F.when(F.col("join_key") == key, F.col("rows"))
+        lost = F.when(F.col("value").isNull() | ~F.col("met"), rows)
+        return record(join_key=key, staged_rows=total_count(rows), lost_rows=total_count(lost))
+
+    return summarize(meetings, map(loss, product_keys | customer_keys))
+
 
 def key_conflicts(sales: DataFrame) -> DataFrame:
     """The order ids that still repeat after the first pass, and the fields that drifted."""
@@ -192,7 +198,7 @@ def key_conflicts(sales: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             profiling.drifted_fields(compared).alias("drifted_fields"),
-            F.max(staging.version_rank())["row_seq"].alias("kept_seq"),
+            survivors.most_complete_arrival(staging.PREFERRED_FIELDS, "row_seq").alias("kept_seq"),
         )
         .where(F.col("row_count") > 1)
     )

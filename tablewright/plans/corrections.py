@@ -46,7 +46,7 @@ def usable_price_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_price_changes(products: DataFrame, changes: DataFrame, day: datetime.date) -> DataFrame:
-    """The products at their list price of a given day, with the old price and the deciding entry."""
+    """The products at a given day's list price, with the old price and the deciding entry."""
     in_force = usable_price_changes(changes).where(F.col("effective_date") <= F.lit(day))
     winners = keep_latest(in_force, ["product_id"], ["effective_date", "change_id"])
     prices = {"old_price": F.col("unit_price"), "unit_price": F.coalesce("new_price", "unit_price")}

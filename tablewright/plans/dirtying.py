@@ -19,7 +19,7 @@ from tablewright.operators.constraints import Tables
 from tablewright.operators.labelled import record, summarize, union_all
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.survivors import keep_first
-from tablewright.plans import lineage, model
+from tablewright.plans import lineage, model, staging
 from tablewright.sources.scratch import materialize
 
 ORIGINAL, RESEND, REKEYED = COPY_KINDS = ("original", "resend", "rekeyed")
@@ -31,9 +31,6 @@ REKEYED_SHARE = 0.04
 # The fields that go missing, with what is left in their place and the share of rows hit.
 GAPS = {"phone": ("", 0.03), "email": ("N/A", 0.02), "quantity": ("", 0.015)}
 
-# An order id has at most eighteen digits.
-_ID_LIMIT = 10**18
-
 
 def _remainder(column: str, modulus: int) -> Column:
     return F.pmod(F.col(column), F.lit(modulus))
@@ -104,7 +101,7 @@ def first_free_id(orders: DataFrame, needed: int) -> int:
         used.select(F.col("block") + 1)
         .union(orders.sparkSession.range(1, 2, numPartitions=1))
         .toDF("block")
-        .where(F.col("block").between(1, _ID_LIMIT // size - 1))
+        .where(F.col("block").between(1, schema.ID_LIMIT // size - 1))
         .join(used, "block", "left_anti")
         .agg(F.max("block"))
         .first()[0]
@@ -123,7 +120,7 @@ def resends(flat: DataFrame, picked: Column | None = None) -> DataFrame:
 def rekeyed(flat: DataFrame, orders: DataFrame, picked: Column | None = None) -> DataFrame:
     """Copies of the picked rows, by default 25 in 625, each under an id that ``orders`` lacks."""
     copies = flat.where(_remainder("order_item_id", 625) < 25 if picked is None else picked)
-    in_range = orders.where(F.col("order_id").between(0, _ID_LIMIT))
+    in_range = orders.where(F.col("order_id").between(0, schema.ID_LIMIT))
     start = first_free_id(in_range, copies.count())
     numbered = number_rows(copies, "fresh_id", ["order_item_id"], after=start - 1)
     return _label(numbered, REKEYED, F.col("fresh_id").cast("string"))
@@ -209,4 +206,5 @@ def recovery_drill(tables: Tables) -> DataFrame:
         fates = {f"{f}_rows": F.count_if(of_kind & (F.col("fate") == f)) for f in lineage.FATES}
         return record(copy_kind=kind, planted_rows=F.count_if(of_kind), **fates)
 
-    return summarize(lineage.trace(raw, ["copy_kind"]), map(outcome, COPY_KINDS))
+    traced = lineage.trace(staging.standardize(raw, ["copy_kind"]), ["copy_kind"])
+    return summarize(traced, map(outcome, COPY_KINDS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.amounts import total
@@ -12,50 +12,63 @@ from tablewright.operators.labelled import record, summarize
 from tablewright.operators.profiling import stratified_sample
 from tablewright.operators.skew import skew_join
 from tablewright.plans import staging
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, materialize_if_large
 
 FATES = ("quarantined", "first_pass", "second_pass", "kept")
 QUARANTINED, FIRST_PASS, SECOND_PASS, KEPT = FATES
 
 
-def trace(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per raw row, with its ``fate`` and the rows that stand for it after each pass.
+def _with_winners(rows: DataFrame, key: str, competes: Column, **results: Column) -> DataFrame:
+    """Add aggregates over the competing rows of each row's ``key``, or nulls if only one competes.
+
+    Most keys are uncontested, so what is joined back is a fraction of the stored ``rows``.
+    """
+    contests = (
+        rows.where(competes)
+        .groupBy(key)
+        .agg(F.count("*").alias("rivals"), *[agg.alias(name) for name, agg in results.items()])
+        .where(F.col("rivals") > 1)
+        .drop("rivals")
+    )
+    return skew_join(rows, materialize_if_large(contests, "contests"), key, "left")
+
+
+def trace(cleaned: DataFrame, carry: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per cleaned row, with its ``fate`` and the rows that stand for it after each pass.
 
     ``sale_seq`` and ``final_order_id`` belong to the earliest row of its sale, and ``survivor_seq``
     to the row kept for that order id. They are null for quarantined rows.
     """
-    rows = materialize(
-        staging.standardize(raw, carry).select(
-            "row_seq",
-            "order_id",
-            *carry,
-            staging.sale(),
-            staging.version_rank().alias("rank"),
-            staging.sale_value().alias("amount"),
-            staging.is_unloadable().alias("unloadable"),
-        ),
-        "lineage",
-    )
-    loadable = rows.where(~F.col("unloadable"))
-    sales = materialize(
-        loadable.groupBy("sale")
-        .agg(F.min(F.struct("row_seq", "order_id", "rank")).alias("earliest"))
-        .select("sale", "earliest.*")
-        .toDF("sale", "sale_seq", "final_order_id", "rank"),
-        "sales",
+    row_seq, loadable = F.col("row_seq"), F.col("sale").isNotNull()
+    sale = F.when(~staging.is_unloadable(), staging.sale()).alias("sale")
+    rows = cleaned.select("row_seq", "order_id", *carry, sale, staging.version_rank().alias("rank"))
+
+    first = _with_winners(
+        materialize(rows, "lineage"),
+        "sale",
+        competes=loadable,
+        sale_seq=F.min("row_seq"),
+        final_order_id=F.min_by("order_id", "row_seq"),
+    ).withColumns(
+        {
+            "sale_seq": F.when(loadable, F.coalesce("sale_seq", "row_seq")),
+            "final_order_id": F.when(loadable, F.coalesce("final_order_id", "order_id")),
+        }
     )
-    kept = sales.groupBy("final_order_id").agg(F.max("rank")["row_seq"].alias("survivor_seq"))
-    outcomes = skew_join(sales.drop("rank"), kept, "final_order_id")
+    second = _with_winners(
+        materialize(first.drop("sale"), "lineage"),
+        "final_order_id",
+        competes=row_seq == F.col("sale_seq"),
+        survivor_seq=F.max("rank")["row_seq"],
+    ).withColumn("survivor_seq", F.coalesce("survivor_seq", "sale_seq"))
 
-    own = ["row_seq", "order_id", *carry, "amount"]
     fate = (
-        F.when(F.col("row_seq") != F.col("sale_seq"), FIRST_PASS)
-        .when(F.col("row_seq") != F.col("survivor_seq"), SECOND_PASS)
+        F.when(F.col("sale_seq").isNull(), QUARANTINED)
+        .when(row_seq != F.col("sale_seq"), FIRST_PASS)
+        .when(row_seq != F.col("survivor_seq"), SECOND_PASS)
         .otherwise(KEPT)
     )
-    traced = skew_join(loadable.select("sale", *own), outcomes, "sale").withColumn("fate", fate)
-    set_aside = rows.where("unloadable").select(*own, F.lit(QUARANTINED).alias("fate"))
-    return traced.drop("sale").unionByName(set_aside, allowMissingColumns=True)
+    return second.drop("rank").withColumn("fate", fate)
 
 
 def row_lineage(raw: DataFrame) -> DataFrame:
@@ -63,7 +76,7 @@ def row_lineage(raw: DataFrame) -> DataFrame:
     beaten_by = F.when(F.col("fate") == FIRST_PASS, F.col("sale_seq")).when(
         F.col("fate") == SECOND_PASS, F.col("survivor_seq")
     )
-    return trace(raw).select(
+    return trace(staging.standardize(raw)).select(
         "row_seq", "fate", beaten_by.alias("beaten_by"), "survivor_seq", "final_order_id"
     )
 
@@ -79,7 +92,7 @@ def revenue_reconciliation(raw: DataFrame) -> DataFrame:
         "kept": fate == KEPT,
     }
     return summarize(
-        trace(raw),
+        trace(staging.standardize(raw), [staging.sale_value().alias("amount")]),
         [
             record(
                 bucket=name,
@@ -93,7 +106,7 @@ def revenue_reconciliation(raw: DataFrame) -> DataFrame:
 
 def review_sample(raw: DataFrame, size: int = 50, seed: int = 42) -> DataFrame:
     """A repeatable random sample of ``size`` raw rows from each fate, for checking by eye."""
-    fates = materialize(trace(raw).select("row_seq", "fate"), "fates")
+    fates = materialize(trace(staging.standardize(raw)).select("row_seq", "fate"), "fates")
     sizes = fates.groupBy("fate").agg(F.count("*").alias("fate_rows"))
     drawn = materialize(stratified_sample(fates, "fate", "row_seq", size, seed).join(sizes, "fate"))
     return drawn.join(raw, "row_seq")

@@ -136,8 +136,8 @@ def duplicate_clusters(loadable: DataFrame) -> DataFrame:
         "cluster_size": F.sum("rows"),
         "kept_rows": F.count_if("kept"),
     }
-    clusters = with_clusters(ids, "order_id", edges.distinct(), **totals).select("order_id", *totals)
-    return skew_join(rows.drop("sale"), clusters, "order_id").drop("order_id")
+    clusters = with_clusters(ids, "order_id", edges.distinct(), **totals)
+    return skew_join(rows.drop("sale"), clusters, "order_id").select("row_seq", *totals)
 
 
 def product_typo_clusters(staged: DataFrame) -> DataFrame:

@@ -68,9 +68,14 @@ def as_customers(staged: DataFrame) -> DataFrame:
     )
 
 
+def latest_orders(staged: DataFrame) -> DataFrame:
+    """Each identity's staged row with the highest order id, whatever its date."""
+    return survivors.keep_latest(staged, ["identity_key"], ["order_id"])
+
+
 def customer_records(staged: DataFrame) -> DataFrame:
-    """One record per identity, without an id yet, from its row with the highest order id."""
-    return as_customers(survivors.keep_latest(staged, ["identity_key"], ["order_id"]))
+    """One record per identity, without an id yet, from its latest order."""
+    return as_customers(latest_orders(staged))
 
 
 def build_customers(staged: DataFrame) -> DataFrame:
@@ -78,14 +83,14 @@ def build_customers(staged: DataFrame) -> DataFrame:
     return number_rows(customer_records(staged), "customer_id", ["row_seq"]).drop("row_seq")
 
 
-def product_variants(staged: DataFrame) -> DataFrame:
-    """How often each product key came with each combination of name, category and price."""
-    return survivors.count_variants(staged, ["product_key"], PRODUCT_VARIANT)
+def usual_variants(staged: DataFrame) -> DataFrame:
+    """Each product key's most frequent combination of name, category and price, with its count."""
+    return survivors.most_frequent_variant(staged, ["product_key"], PRODUCT_VARIANT)
 
 
-def usual_variants(variants: DataFrame) -> DataFrame:
-    """One product record per key, without an id yet: its most frequent combination."""
-    return survivors.keep_most_frequent(variants, ["product_key"], PRODUCT_VARIANT).select(
+def product_records(staged: DataFrame) -> DataFrame:
+    """One record per product key, without an id yet, from its usual variant."""
+    return usual_variants(staged).select(
         F.col("raw_product_name").alias("product_name"),
         F.col("clean_category").alias("category"),
         F.col("clean_unit_price").alias("unit_price"),
@@ -93,11 +98,6 @@ def usual_variants(variants: DataFrame) -> DataFrame:
     )
 
 
-def product_records(staged: DataFrame) -> DataFrame:
-    """One record per product key among the staged rows, without an id yet."""
-    return usual_variants(product_variants(staged))
-
-
 def build_products(staged: DataFrame) -> DataFrame:
     """The product table. Ids follow the order of the product keys."""
     return number_rows(product_records(staged), "product_id", ["product_key"])
@@ -119,23 +119,27 @@ def build_orders(staged: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(order_headers(staged), ids, "identity_key").select(schema.ORDERS.names)
 
 
-def item_records(staged: DataFrame, products: DataFrame) -> DataFrame:
-    """The item that each staged row describes, at the price paid and without an id yet."""
-    lines = staged.select(
+def order_lines(staged: DataFrame) -> DataFrame:
+    """The item that each staged row describes, at the price paid and still keyed by product key."""
+    return staged.select(
         "row_seq",
         "order_id",
         "product_key",
         F.col("clean_quantity").alias("quantity"),
         F.col("clean_unit_price").alias("unit_price"),
     )
+
+
+def link_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Swap each line's product key for its id. ``products`` has one row per product key."""
     ids = products.select("product_key", "product_id")
     return skew_join(lines, ids, "product_key").drop("product_key")
 
 
 def build_order_items(staged: DataFrame, products: DataFrame) -> DataFrame:
-    """The item table. Ids follow arrival order. ``products`` has one row per product key."""
-    items = number_rows(item_records(staged, products), "order_item_id", ["row_seq"])
-    return items.select(schema.ORDER_ITEMS.names)
+    """The item table. Ids follow arrival order."""
+    lines = link_products(order_lines(staged), products)
+    return number_rows(lines, "order_item_id", ["row_seq"]).select(schema.ORDER_ITEMS.names)
 
 
 def split(staged: DataFrame) -> dict[str, DataFrame]:
@@ -180,5 +184,8 @@ def rejoin(tables: Tables) -> DataFrame:
 
 
 def without_replays(tables: Tables) -> dict[str, DataFrame]:
-    """The tables with each order once, where a replayed load has written some of them twice."""
-    return {**tables, "orders": tables["orders"].distinct()}
+    """The tables with each order once, where a replayed load has written some of them twice.
+
+    Such copies are equal in all columns. They are dropped by id, so a join on it needs no shuffle.
+    """
+    return {**tables, "orders": tables["orders"].dropDuplicates(["order_id"])}

@@ -82,6 +82,7 @@ def broken_rules() -> dict[str, Column]:
     }
 
 
+@cache
 def is_unloadable() -> Column:
     """Whether a cleaned row breaks any rule."""
     return reduce(operator.or_, broken_rules().values())
@@ -89,17 +90,33 @@ def is_unloadable() -> Column:
 
 def loadable(cleaned: DataFrame) -> DataFrame:
     """The cleaned rows that break no rule."""
-    return cleaned.where(~is_unloadable())
+    # A filter would be pushed below the cleaning and parse every id and amount a second time.
+    once_if_sound = F.explode(F.when(~is_unloadable(), F.array(F.lit(True))))
+    return cleaned.withColumn("_sound", once_if_sound).drop("_sound")
+
+
+def _with_original(raw: DataFrame) -> DataFrame:
+    fields = [name for name in raw.columns if name != "row_seq"]
+    return standardize(raw, [F.struct(*fields).alias("original")])
+
+
+def standardize_keeping_rejects(raw: DataFrame) -> DataFrame:
+    """Like ``standardize``; rows that cannot be loaded keep their raw fields in ``original``.
+
+    Stored, this yields both the loadable rows and the ``rejects`` without reading the export again.
+    """
+    return _with_original(raw).withColumn("original", F.when(is_unloadable(), F.col("original")))
+
+
+def rejects(cleaned: DataFrame) -> DataFrame:
+    """The ``original`` fields of the unloadable rows, with their broken rules in ``reasons``."""
+    reasons = text.names_where(broken_rules()).alias("reasons")
+    return cleaned.where(is_unloadable()).select("row_seq", reasons, "original.*")
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """The raw rows that cannot be loaded, untouched, with their broken rules in ``reasons``."""
-    original = F.struct(*[name for name in raw.columns if name != "row_seq"]).alias("original")
-    return (
-        standardize(raw, [original])
-        .where(is_unloadable())
-        .select("row_seq", text.names_where(broken_rules()).alias("reasons"), "original.*")
-    )
+    return rejects(_with_original(raw))
 
 
 def business_key() -> list[Column]:
@@ -110,16 +127,19 @@ def business_key() -> list[Column]:
     return [F.coalesce("clean_email", "raw_name").alias("buyer"), *map(F.col, SALE.names[1:])]
 
 
+@cache
 def sale() -> Column:
     """The business key as one value, so that rows with null members find each other in joins."""
     return F.struct(*business_key()).alias("sale")
 
 
+@cache
 def sale_value() -> Column:
     """What a cleaned row is worth."""
     return amounts.line_value("clean_quantity", "clean_unit_price")
 
 
+@cache
 def version_rank() -> Column:
     """The rank by which ``second_pass`` chooses, highest being best."""
     return survivors.completeness(PREFERRED_FIELDS, ARRIVAL)

@@ -24,12 +24,13 @@ def _restored_exports(spark: SparkSession, data_dir: str) -> str:
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the records of the archived CSV exports as text, keeping blanks and padding."""
     lines = csv_exports.read_lines(spark.read, _restored_exports(spark, data_dir), schema.EXPORT)
-    return csv_exports.records(lines.drop("position"), schema.EXPORT)
+    return csv_exports.records(lines, schema.EXPORT)
 
 
 def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each CSV record its arrival position, by which even identical rows can be told apart."""
-    lines = csv_exports.read_lines(spark.read, _restored_exports(spark, data_dir), schema.EXPORT)
+    folder = _restored_exports(spark, data_dir)
+    lines = csv_exports.read_lines_in_order(spark, folder, schema.EXPORT)
     numbered = csv_exports.numbered_records(lines, schema.EXPORT)
     return numbered.select("row_seq", "file_name", "order_id")
 

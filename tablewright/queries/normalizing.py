@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs import normalize
 from tablewright.jobs.output import RunOutput, read_tables
-from tablewright.operators import survivors
 from tablewright.operators.numbering import number_rows
 from tablewright.plans import model, staging
 from tablewright.sources.data_folder import input_path, read_export
@@ -25,10 +24,10 @@ def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 class _StopsAfterDimensions(RunOutput):
     """An output that takes customers and products, and stops the run at the tables after them."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         if name in ("orders", "order_items", "audit"):
             raise InterruptedError(f"Stopped before writing {name}.")
-        return super().replace(name, rows)
+        return super().replace(name, rows, **options)
 
 
 def normalize_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,8 @@ def run_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every stage from the cleaned export to one row per order, and return the last."""
-    return normalize.rebuild_staging(read_export(spark, data_dir), RunOutput.temporary(spark)).staged
+    stages = normalize.rebuild_staging(read_export(spark, data_dir), RunOutput.temporary(spark))
+    return stages.staged
 
 
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +78,12 @@ def dedup_keep_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's staged row with the highest order id."""
-    staged = staging.stage(read_export(spark, data_dir))
-    return survivors.keep_latest(staged, ["identity_key"], ["order_id"])
+    return model.latest_orders(staging.stage(read_export(spark, data_dir)))
 
 
 def most_frequent_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each product's most frequent name, category and price, and how often it occurs."""
-    variants = model.product_variants(staging.stage(read_export(spark, data_dir)))
-    return survivors.keep_most_frequent(variants, ["product_key"], model.PRODUCT_VARIANT)
+    return model.usual_variants(staging.stage(read_export(spark, data_dir)))
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

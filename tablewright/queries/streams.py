@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.data_folder import read_input
+from tablewright.sources.data_folder import read_feed_archive, read_input
 from tablewright.sources.scratch import scratch_folder
 from tablewright.streaming.backfill import backfill_exports, backfill_feed
 from tablewright.streaming.base import StreamJob
@@ -16,7 +16,7 @@ from tablewright.streaming.tables import CustomerUpsert, DailyRevenue, QualityMo
 def _run_on_feed(
     spark: SparkSession, data_dir: str, job: type[StreamJob], *lookups: DataFrame
 ) -> DataFrame:
-    feed = read_input(spark, data_dir, "order_feed")
+    feed = read_feed_archive(spark, data_dir)
     return backfill_feed(job(spark, scratch_folder(spark, "stream"), *lookups), feed)
 
 

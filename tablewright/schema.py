@@ -27,6 +27,9 @@ AMOUNT = DecimalType(38, 2)
 STATUSES = ("Pending", "Shipped", "Delivered", "Cancelled")
 DEFAULT_STATUS = "Pending"
 
+# An order id has at most eighteen digits.
+ID_LIMIT = 10**18
+
 # Stands in the order table for a date that could not be read.
 SENTINEL_DATE = datetime.date(1900, 1, 1)
 

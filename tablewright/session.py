@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+
 SETTING_PREFIX = "spark.tablewright."
 
 # Settings change how work is spread over tasks, never a result.
@@ -21,13 +23,10 @@ DEFAULT_SETTINGS = {
 }
 
 
-def start_session(app_name: str = "tablewright") -> SparkSession:
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session or start one. Sizing is left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    settings = {**SESSION_DEFAULTS, **(settings or {})}
+    return SparkSession.builder.appName("tablewright").config(map=settings).getOrCreate()
 
 
 def setting(spark: SparkSession, name: str) -> int:

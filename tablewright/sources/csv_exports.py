@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -9,7 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tablewright.functions.csv_text import is_record, join_record, split_record
-from tablewright.operators.numbering import number_rows
+from tablewright.operators.labelled import record
+from tablewright.operators.numbering import number_blocks
+from tablewright.sources.scratch import materialize
 
 LINE_END = "\r\n"
 
@@ -21,47 +25,58 @@ _ROWS_PER_TASK = 2**33
 
 
 def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def _export_name(path: Column, part: Column) -> Column:
     """An export is one file, or the parts in a folder ``file_name=<name>``."""
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    escaped = F.nullif(F.substring_index(folder, "=", -1), F.lit(_EMPTY_PARTITION))
-    of_folder = F.coalesce(_unescape(_unescape(escaped)), F.lit(""))
-    return F.when(folder.startswith("file_name="), of_folder).otherwise(_unescape(part))
+    escaped = F.replace(F.substring_index(folder, "=", -1), F.lit(_EMPTY_PARTITION))
+    # A folder's name is escaped twice: as a partition value, and again as part of a URI.
+    in_folder = F.when(folder.startswith("file_name="), _unescape(escaped))
+    return _unescape(in_folder.otherwise(part))
 
 
 def read_lines(
-    reader: DataFrameReader | DataStreamReader, folder: str, columns: StructType
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    columns: StructType,
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
     """The lines of the UTF-8 CSV files in a folder, less empty ones and headers.
 
     ``reader`` is ``spark.read`` or ``spark.readStream``. No record may span lines, so large files
     are split over tasks and a broken quote cannot swallow its neighbours. Each line has its
-    ``file_name``, ``line_text`` and ``is_record``, and in a batch a ``position`` to sort it by.
+    ``file_name``, ``line_text`` and ``is_record``, and whatever ``carry`` takes from the scan.
     """
-    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    part = F.col("_metadata.file_name")
-    found = [
-        _export_name(F.col("_metadata.file_path"), part).alias("file_name"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    ]
-    if not lines.isStreaming:
-        position = F.struct(
-            F.length(part).alias("part_width"),
-            part.alias("part"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-        found.append(position.alias("position"))
+    name = _export_name(F.col("_metadata.file_path"), F.col("_metadata.file_name"))
+    line = F.col("value")
+    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    skipped = [text + end for text in ("", ",".join(columns.names)) for end in ("", "\r")]
     return (
-        lines.select(*found)
-        .where(~F.col("line_text").isin("", ",".join(columns.names)))
+        reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .where(~line.isin(skipped))
+        .select(name.alias("file_name"), without_line_end.alias("line_text"), *carry)
         .withColumn("is_record", is_record(F.col("line_text"), len(columns)))
     )
 
 
+def read_lines_in_order(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+    """``read_lines``, scanned once and stored with the positions that ``numbered_records`` needs.
+
+    Each ``split`` of a file is read by one task from start to end, so counting its records there
+    gives their ``place`` in it.
+    """
+    part = F.col("_metadata.file_name")
+    # Part numbers are not padded beyond five digits, so shorter names come first.
+    split = record(width=F.length(part), part=part, start=F.col("_metadata.file_block_start"))
+    position = [split.alias("split"), F.monotonically_increasing_id().alias("place")]
+    lines = read_lines(spark.read, folder, columns, position)
+    records_together = lines.sortWithinPartitions(F.when(F.col("is_record"), F.col("place")))
+    return materialize(records_together.withColumn("place", F.monotonically_increasing_id()))
+
+
 def records(lines: DataFrame, columns: StructType) -> DataFrame:
     """The well-formed lines, split into the declared text columns. Blanks and padding are kept."""
     fields = [F.col("fields")[index].alias(name) for index, name in enumerate(columns.names)]
@@ -72,8 +87,8 @@ def records(lines: DataFrame, columns: StructType) -> DataFrame:
 
 def numbered_records(lines: DataFrame, columns: StructType) -> DataFrame:
     """The records with their arrival order in ``row_seq``: from 1, by file name and then line."""
-    numbered = number_rows(lines.where("is_record"), "row_seq", ["file_name", "position"])
-    return records(numbered.drop("position"), columns)
+    numbered = number_blocks(lines.where("is_record"), "row_seq", ["file_name", "split"], "place")
+    return records(numbered.drop("split", "place"), columns)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

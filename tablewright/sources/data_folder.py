@@ -41,6 +41,11 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_orders(spark, input_path(data_dir, "raw_orders"))
 
 
+def read_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's archive of the live feed, ready to be cleaned on all cores."""
+    return spread(read_input(spark, data_dir, "order_feed"), "row_seq")
+
+
 def read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four normalized tables as earlier loads left them. They may break any constraint."""
     return {name: read_input(spark, data_dir, STORED_PREFIX + name) for name in schema.TABLES}

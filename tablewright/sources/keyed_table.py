@@ -6,21 +6,22 @@ rewrites that folder, so it counts once, and a step can read the table as it was
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.merge import DELETED, UPDATED
+from tablewright.operators.labelled import union_all
+from tablewright.operators.merge import DELETED, UNCHANGED, UPDATED
 from tablewright.operators.survivors import keep_latest
 from tablewright.schema import INTEGER, TEXT, table
 from tablewright.sources import files
-from tablewright.sources.parquet import empty_table, read_table
+from tablewright.sources.parquet import empty_table, read_table, replace_table
+from tablewright.sources.sizing import estimated_bytes, is_small
 
 _STEP_PREFIX = "step="
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, step: int) -> DataFrame:
         """Store the rows of one step and return them as stored."""
-        folder = f"{self.path}/{_STEP_PREFIX}{step}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
-        return read_table(self.spark, folder, self.schema)
+        return replace_table(rows.select(*self.schema.names), f"{self.path}/{_STEP_PREFIX}{step}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the steps before a given one."""
@@ -47,31 +46,31 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with unique, non-null keys, kept as a snapshot and the changes made since.
+    """A table with unique, non-null keys, kept as a snapshot and one overlay of later changes.
 
-    A merge writes only the rows that it changes. After ``max_change_sets`` of those, the next one
-    writes a new snapshot, which bounds the cost of reading. Nothing is changed in place, so a job
-    that stops midway leaves the previous state readable.
+    A merge into a large table rewrites only the overlay, until all those rewrites have cost as
+    much as a new snapshot would. Nothing is changed in place, so a job that stops midway leaves
+    the previous state readable.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    max_change_sets: int = 16
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a given step."""
-        return self._combine(*self._live_steps(before))
+        return self._current(before).select(*self.schema.names)
+
+    def read_with_actions(self) -> DataFrame:
+        """The table as it is, with what the last step did to each row in ``merge_action``."""
+        is_recent = F.col("merge_step") == self.next_step() - 1
+        action = F.when(is_recent, F.col("merge_action")).otherwise(UNCHANGED)
+        return self._current(None).select(*self.schema.names, action.alias("merge_action"))
 
     def next_step(self) -> int:
         """The number after that of the last finished step; 0 for a new table."""
-        return next((step + 1 for step, _ in self._finished_steps(None)), 0)
-
-    def replace(self, rows: DataFrame, step: int) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows.select(*self.schema.names), step, _SNAPSHOT)
-        files.write_note(self.spark, self._marker(step), _SNAPSHOT)
+        return max(self._live_steps(None), default=-1) + 1
 
     def merge(self, changes: DataFrame, step: int) -> DataFrame:
         """Insert or update rows by key, and return them as stored.
@@ -80,67 +79,72 @@ class KeyedTable:
         """
         if "merge_action" not in changes.columns:
             changes = changes.withColumn("merge_action", F.lit(UPDATED))
-        stamped = changes.withColumn("merge_step", F.lit(step).cast("long"))
-        self._write(stamped.select(*self._change_schema().names), step, _CHANGES)
+        stamp = F.lit(step).cast(INTEGER).alias("merge_step")
+        rows = changes.select(*self.schema.names, "merge_action", stamp)
 
-        snapshot, change_sets = self._live_steps(step)
-        if len(change_sets) >= self.max_change_sets:
-            self.replace(self._combine(snapshot, [*change_sets, step]), step)
-        else:
-            files.write_note(self.spark, self._marker(step), _CHANGES)
-        return self._read_changes([step]).drop("merge_step")
+        layers = {live: self._layer(live) for live in self._live_steps(step)}
+        snapshot = step if _is_snapshot_due(layers, step) else min(layers)
+        if absorbed := [layer for live, layer in layers.items() if live != snapshot]:
+            rows = keep_latest(union_all([rows, *absorbed]), self.keys, ["merge_step"])
+        self._write(rows.where(_exists()) if snapshot == step else rows, step, snapshot)
+        return self._layer(step).where(_exists() & (F.col("merge_step") == step)).drop("merge_step")
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a read nor a repeat of the last step needs any more."""
-        snapshot, _ = self._live_steps(self.next_step() - 1)
-        return [self._folder(step) for step in self._steps() if step < (snapshot or 0)]
+        last = self.next_step() - 1
+        needed = {*self._live_steps(None), *self._live_steps(last)}
+        return [self._folder(step) for step in self._steps() if step < last and step not in needed]
 
     def _folder(self, step: int) -> str:
         return f"{self.path}/{_STEP_PREFIX}{step}"
 
     def _marker(self, step: int) -> str:
+        """The file that ends a step. It names the step of the snapshot that this one rests on."""
         return f"{self._folder(step)}/_FINISHED"
 
-    def _write(self, rows: DataFrame, step: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, step: int, snapshot: int) -> None:
         if files.exists(self.spark, self._marker(step)):
             files.write_note(self.spark, self._marker(step), "")
-        rows.write.mode("overwrite").parquet(f"{self._folder(step)}/{kind}")
+        rows.write.mode("overwrite").parquet(self._folder(step))
+        files.write_note(self.spark, self._marker(step), str(snapshot))
 
     def _steps(self) -> list[int]:
         names = [n for n in files.children(self.spark, self.path) if n.startswith(_STEP_PREFIX)]
         return sorted(int(name.removeprefix(_STEP_PREFIX)) for name in names)
 
-    def _finished_steps(self, before: int | None):
-        """The finished steps with their kind, latest first."""
+    def _live_steps(self, before: int | None) -> list[int]:
+        """The steps of the snapshot and of its overlay, as far as they exist."""
         for step in reversed(self._steps()):
             if before is None or step < before:
-                if kind := files.read_note(self.spark, self._marker(step)):
-                    yield step, kind
-
-    def _live_steps(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The step of the latest snapshot, if any, and the steps that changed it."""
-        change_sets = []
-        for step, kind in self._finished_steps(before):
-            if kind == _SNAPSHOT:
-                return step, change_sets
-            change_sets.append(step)
-        return None, change_sets
-
-    def _change_schema(self) -> StructType:
+                if snapshot := files.read_note(self.spark, self._marker(step)):
+                    return sorted({int(snapshot), step})
+        return []
+
+    def _stored_schema(self) -> StructType:
         return table(*self.schema, merge_action=TEXT, merge_step=INTEGER)
 
-    def _read_changes(self, steps: Sequence[int]) -> DataFrame:
-        folders = [f"{self._folder(step)}/{_CHANGES}" for step in steps]
-        return self.spark.read.schema(self._change_schema()).parquet(*folders)
-
-    def _combine(self, snapshot: int | None, change_sets: Sequence[int]) -> DataFrame:
-        if snapshot is None:
-            base = empty_table(self.spark, self.schema)
-        else:
-            base = read_table(self.spark, f"{self._folder(snapshot)}/{_SNAPSHOT}", self.schema)
-        if not change_sets:
-            return base
-        changes = self._read_changes(change_sets)
-        latest = keep_latest(changes, self.keys, ["merge_step"]) if change_sets[1:] else changes
-        changed = latest.where(F.col("merge_action") != DELETED).select(*self.schema.names)
-        return changed.unionByName(base.join(changes, list(self.keys), "left_anti"))
+    def _layer(self, step: int) -> DataFrame:
+        return read_table(self.spark, self._folder(step), self._stored_schema())
+
+    def _current(self, before: int | None) -> DataFrame:
+        match [self._layer(step) for step in self._live_steps(before)]:
+            case [snapshot, overlay]:
+                untouched = snapshot.join(overlay, list(self.keys), "left_anti")
+                return overlay.where(_exists()).unionByName(untouched)
+            case [snapshot]:
+                return snapshot
+        return empty_table(self.spark, self._stored_schema())
+
+
+def _exists() -> Column:
+    return F.col("merge_action") != DELETED
+
+
+def _is_snapshot_due(layers: Mapping[int, DataFrame], step: int) -> bool:
+    """Whether a step should rewrite the whole table, given its snapshot and overlay by step."""
+    if not layers:
+        return True
+    snapshot, *overlay = layers.values()
+    # The overlay grew from nothing, so on average each step since the snapshot wrote half of it.
+    spent = sum(map(estimated_bytes, overlay)) * (step - min(layers)) / 2
+    return is_small(snapshot) or spent >= estimated_bytes(snapshot)

@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# For tables that are only ever scanned whole, dictionaries and statistics cost more than they save.
+FOR_SCANNING = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table by its declared schema, without opening files to infer one."""
@@ -23,7 +30,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the table at ``path`` and return the stored rows. A rerun leaves the same table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.options(**options).mode("overwrite").parquet(path)
     return read_table(df.sparkSession, path, df.schema)

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.files import TemporaryFolder
+from tablewright.sources.parquet import FOR_SCANNING, read_table
 from tablewright.sources.sizing import is_small
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
@@ -29,7 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts as long as the current ``scratch_scope`` or the application."""
+    """A new folder that lasts as long as the current ``scratch_scope`` or the application."""
     folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
@@ -55,8 +56,8 @@ def scratch_scope() -> Iterator[None]:
 def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
     """Compute a DataFrame once and return it with its lineage cut."""
     path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.options(**FOR_SCANNING).parquet(path)
+    return read_table(df.sparkSession, path, df.schema)
 
 
 def materialize_if_large(df: DataFrame, purpose: str = "step") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.noise import draw
 from tablewright.sources import csv_exports
+from tablewright.sources.parquet import FOR_SCANNING
 from tablewright.streaming.base import StreamJob, read_feed
 from tablewright.streaming.cleaning import read_export_folder
 
@@ -36,7 +37,7 @@ def backfill_feed(job: StreamJob, feed: DataFrame, deliveries: int = 2) -> DataF
     """Send an archived order feed through a new job in ``row_seq`` order; return its result."""
     inbox = f"{job.folder}/inbox"
     for number, rows in enumerate(cut_into_deliveries(feed, "row_seq", deliveries)):
-        rows.write.parquet(f"{inbox}/{number}")
+        rows.write.options(**FOR_SCANNING).parquet(f"{inbox}/{number}")
         job.catch_up(read_feed(job.spark, inbox))
     return job.result()
 

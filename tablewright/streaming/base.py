@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tablewright import schema
 from tablewright.sources.keyed_table import AppendTable, KeyedTable
-from tablewright.sources.parquet import read_table
+from tablewright.sources.parquet import FOR_SCANNING, read_table
 from tablewright.sources.scratch import scratch_folder, scratch_scope
 
 # State without a watermark outgrows the heap, so it lives in RocksDB unless the session says
@@ -94,5 +94,5 @@ class StreamJob:
         """
         with scratch_scope():
             path = f"{scratch_folder(self.spark, 'batch')}/rows"
-            batch.write.parquet(path)
+            batch.write.options(**FOR_SCANNING).parquet(path)
             yield read_table(self.spark, path, batch.schema)

@@ -80,9 +80,10 @@ class LinkDimensions(StreamJob):
         return staging.with_identity(staging.loadable(staging.standardize(stream)))
 
     def write(self, batch: DataFrame, step: int) -> None:
+        dimensions = {"identity_key": self.customers, "product_key": self.products}
         with self.stored(batch) as arrived:
             lines = arrived
-            for key, dimension in (("identity_key", self.customers), ("product_key", self.products)):
+            for key, dimension in dimensions.items():
                 ids = model.lowest_ids(rows_with_keys(dimension, arrived, [key]), key)
                 lines = skew_join(lines, ids, key, "left", probe=arrived)
             lines = materialize(lines, "lines")
@@ -132,9 +133,8 @@ class LoadExports(StreamJob):
             lambda: self.malformed.append(csv_exports.malformed_lines(batch), step),
         )
         cleaned = staging.standardize(records.withColumn("row_seq", F.lit(None)), ["file_name"])
-        lines = cleaned.select("file_name", staging.is_unloadable().alias("unloadable")).unionByName(
-            malformed.select("file_name"), allowMissingColumns=True
-        )
+        judged = cleaned.select("file_name", staging.is_unloadable().alias("unloadable"))
+        lines = judged.unionByName(malformed.select("file_name"), allowMissingColumns=True)
         counts = lines.groupBy("file_name").agg(
             F.count("unloadable").alias("record_count"),
             F.count_if(F.col("unloadable").isNull()).alias("malformed_lines"),

@@ -14,7 +14,7 @@ from tests.support import export, sample_data
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "start_session", lambda: spark)
+    monkeypatch.setattr(cli, "start_session", lambda settings: spark)
     rows = [{}, {"order_id": "2"}, {"order_id": "3", "quantity": "2"}, {"order_id": "4", "quantity": "0"}]
     export(spark, *rows).write.parquet(f"{tmp_path}/raw")
     return lambda line: cli.main([word.replace("~", str(tmp_path)) for word in line.split()])
@@ -54,7 +54,13 @@ def test_queries_are_listed_and_run(spark, tmp_path, run, capsys):
 
 
 @pytest.mark.parametrize(
-    "line", ["query nonsense ~", "normalize ~/raw ~", "stream ~/raw ~/out --job link"]
+    "line",
+    [
+        "query nonsense ~",
+        "normalize ~/raw ~",
+        "normalize ~/raw ~/out --conf spark.master",
+        "stream ~/raw ~/out --job link",
+    ],
 )
 def test_mistakes_are_reported_before_anything_runs(run, line):
     with pytest.raises(SystemExit, match="2"):

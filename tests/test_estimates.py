@@ -97,6 +97,25 @@ def test_the_review_sample_is_even_and_repeatable(spark, data_dir):
         assert len(members) < 200 or 10 <= len(drawn & set(members[: len(members) // 2])) <= 40
 
 
+@pytest.mark.parametrize("width", [1, 2])
+def test_screening_never_overstates_violations(spark, width):
+    rng = random.Random(width)
+    rows = [[rng.choice([None, *range(size)]) for size in (2, 5, 40, 300)] for _ in range(500)]
+    df = frame(spark, rows, "a long, b long, c long, d long")
+    screened = dependencies.screen_dependencies(df, width)
+    assert len(screened) == 12
+    for (determinant, dependent), evidence in screened.items():
+        groups = defaultdict(Counter)
+        for row in rows:
+            *key, value = values = [row["abcd".index(name)] for name in (*determinant, dependent)]
+            if None not in values:
+                groups[tuple(key)][value] += 1
+        assert evidence.compared_rows == sum(group.total() for group in groups.values())
+        assert evidence.determinant_values == len(groups)
+        violating = evidence.compared_rows - sum(max(group.values()) for group in groups.values())
+        assert evidence.violating_rows <= violating
+
+
 def test_a_known_design_is_found_despite_noise(spark):
     rng = random.Random(0)
     rows = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from tablewright.jobs.output import RunOutput
 from tablewright.session import concurrently
 from tablewright.sources import csv_exports
 from tablewright.sources.keyed_table import AppendTable, KeyedTable
-from tablewright.sources.scratch import scratch_folder, scratch_scope
+from tablewright.sources.scratch import materialize, scratch_folder, scratch_scope
 from tablewright.sources.sizing import spread
 from tests.support import assert_same_rows, frame, settings
 
@@ -89,29 +90,62 @@ def test_a_repeated_append_counts_once(spark, tmp_path):
     assert_same_rows(table.read(before=1), [(0, "x")])
 
 
+@pytest.mark.usefixtures("either_size")
 def test_a_keyed_table_follows_its_merges_through_new_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_change_sets=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     states = [{}]
     for step in range(7):
-        changes = [(step, "new", "inserted"), (0, f"v{step}", "updated"), (step - 3, None, "deleted")]
-        changes = list({key: (key, value, action) for key, value, action in changes}.values())
+        edits = {step: "new", 0: f"v{step}", step - 3: None}
+        changes = [(key, value, "updated" if value else "deleted") for key, value in edits.items()]
         table.merge(frame(spark, changes, "key long, value string, merge_action string"), step)
-        merged = {**states[-1], **{key: value for key, value, _ in changes}}
-        states.append({key: value for key, value in merged.items() if value})
+        states.append({key: value for key, value in (states[-1] | edits).items() if value})
     for step, state in enumerate(states):
         assert_same_rows(table.read(before=step), state.items())
-    assert table.superseded_folders() == [f"{tmp_path}/step={step}" for step in range(5)]
+    changed = table.read_with_actions().where("merge_action != 'unchanged'")
+    assert_same_rows(changed, [(6, "new", "updated"), (0, "v6", "updated")])
+
+    superseded = [Path(folder).name for folder in table.superseded_folders()]
+    assert len(superseded) >= 4
+    shutil.copytree(tmp_path, f"{tmp_path}-tidied", ignore=shutil.ignore_patterns(*superseded))
+    tidied = KeyedTable(spark, f"{tmp_path}-tidied", PAIRS, ["key"])
+    assert_same_rows(tidied.read(), states[7].items())
+    assert_same_rows(tidied.read(before=6), states[6].items())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_small_merges_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.merge(frame(spark, [(key, f"value {key}") for key in range(5_000)], PAIRS), 0)
+    for step in (1, 2, 3):
+        table.merge(frame(spark, [(step, "changed")], PAIRS), step)
+    assert spark.read.parquet(f"{tmp_path}/step=3").count() == 3
+    assert table.read().count() == 5_000
 
 
 def test_an_unfinished_merge_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
-    table.replace(frame(spark, [(1, "old")], PAIRS), 0)
+    table.merge(frame(spark, [(1, "old")], PAIRS), 0)
+    failing = spark.range(3).toDF("key").withColumn("value", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
-        table.merge(spark.range(3).toDF("key").withColumn("value", F.raise_error("lost").cast("string")), 1)
+        table.merge(failing, 1)
     assert table.next_step() == 1
     assert_same_rows(table.read(), [(1, "old")])
 
 
+def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            stored = materialize(spark.range(10))
+    assert stored.count() == 10
+    assert all(str(tmp_path) in path for path in stored.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        materialize(spark.range(10))
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     outside = Path(scratch_folder(spark, "test"))
     with scratch_scope():

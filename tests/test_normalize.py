@@ -106,11 +106,11 @@ class DiesWhileWriting(RunOutput):
 
     fatal: str = ""
 
-    def replace(self, name, rows):
+    def replace(self, name, rows, **options):
         if name == self.fatal:
             rows.limit(1).write.mode("overwrite").parquet(f"{self.folder}/{name}")
             raise InterruptedError
-        return super().replace(name, rows)
+        return super().replace(name, rows, **options)
 
 
 @pytest.mark.parametrize("fatal", ["staging/sales", "orders"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import survivors
 from tablewright.operators.components import connected_components, star_edges
-from tablewright.operators.numbering import number_rows
+from tablewright.operators.numbering import fill_ids, number_blocks, number_rows
 from tablewright.operators.quantiles import approx_quantiles, lower_median
 from tablewright.operators.rivals import earliest_rival
 from tablewright.operators.running import Running, with_running
@@ -75,26 +75,51 @@ class TestHotKeys:
 
 
 def test_completeness_is_a_priority_and_not_a_count(spark):
-    rows = [(1, 1, "e", None, None), (1, 2, None, "p", "c"), (None, 3, *[None] * 3), (None, 4, *[None] * 3)]
+    rows = [
+        (1, 1, "email", None, None),
+        (1, 2, None, "phone", "city"),
+        (None, 3, None, None, None),
+        (None, 4, None, None, None),
+    ]
     df = frame(spark, rows, "key int, seq int, email string, phone string, city string")
-    kept = survivors.keep_most_complete(df, ["key"], ["email", "phone", "city"], ["seq"])
-    assert_same_rows(kept, [rows[0], rows[3]])
+    prefer = ["email", "phone", "city"]
+    assert_same_rows(survivors.keep_most_complete(df, ["key"], prefer, ["seq"]), [rows[0], rows[3]])
+    arrivals = df.groupBy("key").agg(survivors.most_complete_arrival(prefer, "seq"))
+    assert_same_rows(arrivals, [(1, 1), (None, 4)])
 
 
 def test_the_most_frequent_variant_is_a_whole_combination(spark):
-    rows = [(1, "z", 9), (1, "z", 9), (1, "a", 1), (1, "a", 2), (1, "a", 3), (2, "b", 1), (2, "B", 2)]
-    df, attributes = frame(spark, rows, "key int, name string, price int"), ["name", "price"]
-    variants = survivors.count_variants(df, ["key"], attributes)
-    kept = survivors.keep_most_frequent(variants, ["key"], attributes)
+    rows = [(1, "z", 9), (1, "z", 9), (1, "a", 1), (1, "a", 2), (1, "a", 3)]
+    df = frame(spark, [*rows, (2, "b", 1), (2, "B", 2)], "key int, name string, price int")
+    kept = survivors.most_frequent_variant(df, ["key"], ["name", "price"])
     assert_same_rows(kept, [(1, "z", 9, 2), (2, "B", 2, 1)])
 
 
-def test_ids_are_gapless_and_ordered_across_many_ranges(spark):
-    words = ["", "～", "\U0001f375", *{str(random.Random(n).random()) for n in range(2_000)}]
-    with settings(spark, UNMERGED_PARTITIONS):
-        numbered = number_rows(frame(spark, [(w,) for w in words], "word string"), "id", ["word"], 10)
-    assert len(numbered.inputFiles()) == 16
-    assert_same_rows(numbered, enumerate(sorted(words), start=11))
+class TestNumbering:
+    @pytest.fixture(autouse=True)
+    def many_ranges(self, spark):
+        with settings(spark, UNMERGED_PARTITIONS):
+            yield
+
+    def test_ids_are_gapless_and_ordered(self, spark):
+        words = ["", "～", "\U0001f375", *{str(random.Random(n).random()) for n in range(2_000)}]
+        numbered = number_rows(frame(spark, zip(words), "word string"), "id", ["word"], after=10)
+        assert len(numbered.inputFiles()) == 16
+        assert_same_rows(numbered, enumerate(sorted(words), start=11))
+
+    def test_only_missing_ids_are_filled(self, spark):
+        rows = [(None if n % 3 else -n, n) for n in range(600)]
+        filled = fill_ids(frame(spark, rows, "id long, n int"), "id", ["n"], after=50)
+        fresh = itertools.count(51)
+        assert_same_rows(filled, [(next(fresh) if old is None else old, n) for old, n in rows])
+
+    def test_blocks_of_any_size_are_numbered_like_their_rows(self, spark):
+        rng = random.Random(0)
+        starts = [rng.randrange(-(2**40), 2**40) for _ in range(200)]
+        rows = [(block, at + n) for block, at in enumerate(starts) for n in range(block % 7 * 5)]
+        df = frame(spark, rng.sample(rows, len(rows)), "block int, place long")
+        numbered = number_blocks(df, "id", ["block"], "place")
+        assert_same_rows(numbered, [(n, *row) for n, row in enumerate(rows, start=1)])
 
 
 @pytest.mark.usefixtures("either_size")
