@@ -52,17 +52,19 @@ def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
 
 
-def _relabel(df: DataFrame, column: str, merges: DataFrame, probe: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they merged into, if anything."""
-    targets = merges.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    joined = skew_join(df, targets, column, "left", probe)
-    return joined.withColumn(column, F.coalesce("_target", column)).select(*df.columns)
+def _relabel(df: DataFrame, columns: Sequence[str], merges: DataFrame) -> DataFrame:
+    """Replace the nodes in the columns of a stored table by what they merged into, if anything."""
+    joined = df
+    for column in columns:
+        joined = skew_join(joined, merges.toDF(column, f"_new_{column}"), column, "left", probe=df)
+    relabelled = joined.withColumns({c: F.coalesce(f"_new_{c}", c) for c in columns})
+    return relabelled.select(*df.columns)
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = _relabel(_relabel(edges, "src", merges, edges), "dst", merges, edges)
     return (
-        moved.where(F.col("src") != F.col("dst"))
+        _relabel(edges, ["src", "dst"], merges)
+        .where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
     )
@@ -106,7 +108,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = materialize(_solve_remainder(edges), "components")
     for merges in reversed(history):
-        labels = materialize(_relabel(merges, "component", labels, merges), "components")
+        labels = materialize(_relabel(merges, ["component"], labels), "components")
     return labels
 
 

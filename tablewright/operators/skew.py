@@ -19,7 +19,7 @@ MAX_HOT_KEYS = 1_000
 _SIGHTINGS = 200
 
 # A hot key is cut into pieces of this fraction of an even shuffle partition.
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 8
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -64,9 +64,9 @@ def skew_join(
     """An equi-join in which one key, null included, may hold any share of ``left``.
 
     A ``right`` side within the broadcast limit is joined as it is, and ``left`` is not shuffled.
-    Otherwise the rows of each hot key are salted into pieces by a hash of the whole row, and
-    their partners are repeated once per piece. ``left`` should therefore carry a row id or have
-    been aggregated, so that its rows differ.
+    Otherwise the rows of each hot key are salted into pieces, and their partners are repeated once
+    per piece. The salt comes from a row's values and partition, so even exact copies are spread,
+    and a task that is run again sends every row to the same place.
 
     Hot keys are looked for in ``left``, or in ``probe`` if the same keys are cheaper to read there.
     """
@@ -79,7 +79,8 @@ def skew_join(
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"The join keys {keys} must have the same types on both sides.")
     pieces = _piece_count(keys, hot)
-    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), pieces))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), pieces)
+    salted = left.withColumn("_salt", F.when(pieces > 1, salt).otherwise(0))
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

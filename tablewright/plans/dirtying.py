@@ -60,19 +60,14 @@ def respell(flat: DataFrame, seed: int | None = None) -> DataFrame:
 
 
 def relayout(flat: DataFrame, seed: int) -> DataFrame:
-    """Write phones and dates in layouts drawn under a seed."""
+    """Write phones and dates in layouts drawn evenly under a seed."""
 
     def selector(purpose: str) -> Column:
         return noise.draw(seed, purpose, "order_item_id")
 
     phone = noise.vary_phone(F.col("phone"), selector("phone"))
-    punctuation = (noise.unchanged, noise.strip_phone)
-    return flat.withColumns(
-        {
-            "phone": noise.vary_text(phone, selector("phone punctuation"), punctuation),
-            "order_date": noise.vary_date(flat.order_date.try_cast("date"), selector("order_date")),
-        }
-    )
+    date = noise.vary_date(F.col("order_date").try_cast("date"), selector("order_date"))
+    return flat.withColumns({"phone": phone, "order_date": date})
 
 
 def varied_phones(customers: DataFrame) -> DataFrame:

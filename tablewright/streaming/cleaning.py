@@ -79,21 +79,29 @@ class LinkDimensions(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return staging.with_identity(staging.loadable(staging.standardize(stream)))
 
+    def _with_ids(self, lines: DataFrame) -> DataFrame:
+        """Look up both ids of stored lines, and say whether they were ``found``."""
+        linked = lines
+        for key, dimension in (("identity_key", self.customers), ("product_key", self.products)):
+            ids = model.lowest_ids(rows_with_keys(dimension, lines, [key]), key)
+            linked = skew_join(linked, ids, key, "left", probe=lines)
+        found = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+        return linked.withColumn("found", found)
+
     def write(self, batch: DataFrame, step: int) -> None:
-        dimensions = {"identity_key": self.customers, "product_key": self.products}
         with self.stored(batch) as arrived:
-            lines = arrived
-            for key, dimension in dimensions.items():
-                ids = model.lowest_ids(rows_with_keys(dimension, arrived, [key]), key)
-                lines = skew_join(lines, ids, key, "left", probe=arrived)
-            lines = materialize(lines, "lines")
-            found = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+            lines = materialize(self._with_ids(arrived), "lines")
             concurrently(
                 self.spark,
-                lambda: self.linked.append(lines.where(found), step),
-                lambda: self.held.append(lines.where(~found), step),
+                lambda: self.linked.append(lines.where("found"), step),
+                lambda: self.held.append(lines.where("not found"), step),
             )
 
+    def releasable(self) -> DataFrame:
+        """The held lines that the job's dimensions can link by now, with their ids."""
+        waiting = self.held.read().drop("customer_id", "product_id")
+        return self._with_ids(waiting).where("found").select(*self.linked.schema.names)
+
     def result(self) -> DataFrame:
         """The keys and ids of every line so far, and whether it was ``linked``."""
         linked = self.linked.read().select(*self.LINES.names, F.lit(True).alias("linked"))

@@ -1,7 +1,7 @@
 """A small data folder that is as awkward as its schemas allow.
 
 All values are made up for the tests, and many are corrupted on purpose. They come from small
-pools, so that keys collide and tie often, and the first of each pool holds about a third of the rows.
+pools, so that keys collide and tie often. The first of each pool holds about a third of the rows.
 """
 
 from __future__ import annotations
@@ -30,29 +30,32 @@ FIELD_VALUES = {
         "2125550101", "none", "\xa0", *["N/A", " n/a ", "", None] * 5,
     ],
     "phone": [
-        "(212) 555-0101", "+12125550101", *[f"212.555.01{n:02}" for n in range(2, 25)], "0000000000",
-        "11111111111", "555-0101", "212-555-0101 x12", "２１２５５５０１０１", "N/A", *["", None] * 6,
+        "(212) 555-0101", "+12125550101", *[f"212.555.01{n:02}" for n in range(2, 25)],
+        "0000000000", "11111111111", "555-0101", "212-555-0101 x12", "２１２５５５０１０１", "N/A",
+        *["", None] * 6,
     ],
     "city": ["Austin", "austin ", "Reno", "RENO", "Mesa", "Zürich", "", " ", None],
     "state": ["TX", " tx", "NV", "az", "", None],
     "product_name": [
-        "Tea Pot", "tea  pot", "TEA   POT", "Tea Pots", "Tea Pods", "Sea Pods", "Ink Pen", "Ink Pin",
-        "nk Pin", 'Rod 14", teal', "a", "b", "ab", "\U0001f375", "～", "back\\slash", "", " ",
-        LONG_NOTE, LONG_NOTE + "x", None,
+        "Tea Pot", "tea  pot", "TEA   POT", "Tea Pots", "Tea Pods", "Sea Pods", "Ink Pen",
+        "Ink Pin", "nk Pin", 'Rod 14", teal', "a", "b", "ab", "\U0001f375", "～", "back\\slash", "",
+        " ", LONG_NOTE, LONG_NOTE + "x", None,
+    ],
+    "category": [
+        "Kitchen", " kitchen", "ART SUPPLIES", "art supplies", "décor", "Bath", "", " ", None,
     ],
-    "category": ["Kitchen", " kitchen", "ART SUPPLIES", "art supplies", "décor", "Bath", "", " ", None],
     "unit_price": [
         "12.50", "12.5", "12.50", "13", "3.25", "1250", "0.005", "-2.345", ".5", "5.", "1e2", "1e",
         "4e30", "9" * 16, "9" * 17, " 7 ", "\t7", "1,299.00", "$5", "call", "", None,
     ],
     "quantity": [
-        "1", *"1112222333", "+3", " 2 ", "3.7", "1 pcs", "9" * 12, "9" * 22, "", " ", "\t", "0", "-1",
-        None,
+        "1", *"1112222333", "+3", " 2 ", "3.7", "1 pcs", "9" * 12, "9" * 22, "", " ", "\t", "0",
+        "-1", None,
     ],
     "order_date": [
-        "2024-03-04", "3/4/2024", "04-03-2024", " 3/4/24\t", "5/5/24", "12/31/99", "1/2/68", "1/2/69",
-        "13-01-2024", "1900-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "2/29/00", "2/30/2024",
-        "0000-01-01", "2024/03/04", "2024-03-04 10:00", "\xa03/4/24", "\t", "", None,
+        "2024-03-04", "3/4/2024", "04-03-2024", " 3/4/24\t", "5/5/24", "12/31/99", "1/2/68",
+        "1/2/69", "13-01-2024", "1900-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "2/29/00",
+        "2/30/2024", "0000-01-01", "2024/03/04", "2024-03-04 10:00", "\xa03/4/24", "\t", "", None,
     ],
     "status": ["Shipped", " SHIPPED", "delivered", "Cancelled", "canceled", "pending", "", None],
 }
@@ -93,9 +96,12 @@ class _Maker(random.Random):
         for row in self.export_rows(count):
             text = io.StringIO()
             quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-            csv.writer(text, lineterminator="", quoting=quoting).writerow(map(row.get, EXPORT_FIELDS))
+            writer = csv.writer(text, lineterminator="", quoting=quoting)
+            writer.writerow(map(row.get, EXPORT_FIELDS))
             line = text.getvalue()
-            damaged = ["", header, " ", line[: len(line) // 2], line + ",", 'x"' + line, line + "\r"]
+            damaged = [
+                "", header, " ", line[: len(line) // 2], line + ",", 'x"' + line, line + "\r"
+            ]
             files[self.pick(list(files)[:-1])] += [line, *self.sample(damaged, self.randrange(2))]
         lines = [(name, n, text) for name in files for n, text in enumerate(files[name], 1)]
         return self.sample(lines, len(lines))
@@ -112,14 +118,32 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     customer_ids = [*range(1, 60), -7, 10**15]
     product_ids = [*range(1, 25), -2]
     order_ids = [7, *range(90, 200), -5, 0, 10**18 - 1, 2**62]
-    customers, products, orders = ([*ids, 999, None] for ids in (customer_ids, product_ids, order_ids))
-    names = ["Ana ruiz", "Ana ruis", "Anna ruiz", "Bo lee", "Bo leee", 'Di "d", jr', "a\nb", "c\r\nd", " pad "]
+    customers, products, orders = (
+        [*ids, 999, None] for ids in (customer_ids, product_ids, order_ids)
+    )
+    names = [
+        "Ana ruiz",
+        "Ana ruis",
+        "Anna ruiz",
+        "Bo lee",
+        "Bo leee",
+        'Di "d", jr',
+        "a\nb",
+        "c\r\nd",
+        " pad ",
+    ]
     keys = [None, *[f"user{n}@example.com" for n in range(70)], "shop@example.com", "cy oz", ""]
-    phones = [None, "2125550101", *[f"21255502{n:02}" for n in range(15)], "+1 (555)", "1234567890", ""]
+    phones = [
+        None, "2125550101", *[f"21255502{n:02}" for n in range(15)], "+1 (555)", "1234567890", ""
+    ]
     prices = [*map(Decimal, ["12.50", "3.25", "13.00", "0.00", "-1.10", "9" * 16 + ".99"]), None]
-    days = [date(2023, 3, 4), date(2023, 3, 5), date(2025, 12, 31), date(2026, 1, 1), date(1900, 1, 1)]
+    days = [
+        date(2023, 3, 4), date(2023, 3, 5), date(2025, 12, 31), date(2026, 1, 1), date(1900, 1, 1)
+    ]
     days += [date(1968, 12, 31), date(2069, 1, 1), date(1899, 1, 1), None]
-    statuses = ["Shipped", "Pending", "Delivered", "Cancelled", "Shipped", " shipped", "lost", "", None]
+    statuses = [
+        "Shipped", "Pending", "Delivered", "Cancelled", "Shipped", " shipped", "lost", "", None
+    ]
     product_keys = [None, "tea pot", "tea pot", "ink pen", "", *[f"thing {n}" for n in range(20)]]
     hours = [datetime(2024, 5, 1, hour) for hour in range(3)]
     raw_orders = make.export_rows(700)

@@ -69,7 +69,9 @@ def _arrow_table(rows: Iterable[tuple | dict], columns: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(columns))
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple | dict], columns: StructType | str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[tuple | dict], columns: StructType | str
+) -> DataFrame:
     """A DataFrame of rows given as tuples or dicts."""
     columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     return spark.createDataFrame(_arrow_table(rows, columns), columns)
@@ -104,7 +106,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     actual, expected = bag(actual), bag(expected)
     surplus, missing = list(actual - expected), list(expected - actual)
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(surplus)} surplus, such as {surplus[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 

@@ -15,7 +15,12 @@ from tests.support import export, sample_data
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda settings: spark)
-    rows = [{}, {"order_id": "2"}, {"order_id": "3", "quantity": "2"}, {"order_id": "4", "quantity": "0"}]
+    rows = [
+        {},
+        {"order_id": "2"},
+        {"order_id": "3", "quantity": "2"},
+        {"order_id": "4", "quantity": "0"},
+    ]
     export(spark, *rows).write.parquet(f"{tmp_path}/raw")
     return lambda line: cli.main([word.replace("~", str(tmp_path)) for word in line.split()])
 

@@ -24,7 +24,9 @@ def assert_about(count: int, expected: float) -> None:
 def test_rekeyed_copies_differ_only_by_a_fresh_id(spark, awkward_data):
     planted = queries.inject_duplicates(spark, awkward_data)
     assert_matches_sql(planted.where("copy_kind != 'rekeyed'"), "inject_resends", awkward_data)
-    assert_same_rows(planted.where("copy_kind != 'resend'"), queries.inject_rekeyed(spark, awkward_data))
+    assert_same_rows(
+        planted.where("copy_kind != 'resend'"), queries.inject_rekeyed(spark, awkward_data)
+    )
 
     copies = planted.where("copy_kind = 'rekeyed'")
     sources = planted.where("copy_kind = 'original' and pmod(order_item_id, 625) < 25")
@@ -55,10 +57,15 @@ def test_a_dirty_export_has_its_defects_in_the_stated_shares(clean_tables, tmp_p
     assert_about(kinds["resend"], 0.08 * len(flat))
     assert_about(kinds["rekeyed"], 0.04 * len(flat))
     assert_about(sum(row.email == "N/A" for row in dirty), 0.02 * len(dirty))
+    with_phone = [row.phone for row in dirty if flat[row.order_item_id].phone]
+    for mark in "(.+":
+        assert_about(sum(mark in phone for phone in with_phone), 0.97 / 6 * len(with_phone))
     for field, share in (("quantity", 0.015), ("phone", 1 - 0.97 * 5 / 6)):
         filled = [row[field] for row in dirty if flat[row.order_item_id][field]]
         assert_about(filled.count(""), share * len(filled))
-    assert all(None not in row and row.unit_price == flat[row.order_item_id].unit_price for row in dirty)
+    assert all(
+        None not in row and row.unit_price == flat[row.order_item_id].unit_price for row in dirty
+    )
 
     written = []
     for part in sorted(tmp_path.glob("export/part-*")):
@@ -70,7 +77,8 @@ def test_a_dirty_export_has_its_defects_in_the_stated_shares(clean_tables, tmp_p
 def test_a_dirty_export_depends_on_the_seed_alone(clean_tables):
     reshuffled = {name: table.repartition(5) for name, table in clean_tables.items()}
     first = bag(dirtying.dirty_export(clean_tables, 42))
-    assert first == bag(dirtying.dirty_export(reshuffled, 42)) != bag(dirtying.dirty_export(reshuffled, 7))
+    assert first == bag(dirtying.dirty_export(reshuffled, 42))
+    assert first != bag(dirtying.dirty_export(reshuffled, 7))
 
 
 def test_cleaning_undoes_respelling(clean_tables):

@@ -25,7 +25,9 @@ PAIRS = schema.table(key=schema.INTEGER, value=schema.TEXT)
 
 def test_loading_keeps_blanks_and_padding_and_sets_broken_lines_aside(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    lines = [HEADER, '1," Ana ""A"", Jr",N/A,,,,a\\,,,,, x ', '2,"cut off', "", HEADER, "3" + "," * 11]
+    lines = [
+        HEADER, '1," Ana ""A"", Jr",N/A,,,,a\\,,,,, x ', '2,"cut off', "", HEADER, "3" + "," * 11
+    ]
     (tmp_path / "in" / "may 1+2.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     (tmp_path / "in" / "June.csv").write_text(f"{HEADER}\n4{',' * 11}\n5;6\n")
 
@@ -34,7 +36,22 @@ def test_loading_keeps_blanks_and_padding_and_sets_broken_lines_aside(spark, tmp
         raw,
         [
             (1, "June.csv", "4", *[""] * 11),
-            (2, "may 1+2.csv", "1", ' Ana "A", Jr', "N/A", "", "", "", "a\\", "", "", "", "", " x "),
+            (
+                2,
+                "may 1+2.csv",
+                "1",
+                ' Ana "A", Jr',
+                "N/A",
+                "",
+                "",
+                "",
+                "a\\",
+                "",
+                "",
+                "",
+                "",
+                " x ",
+            ),
             (3, "may 1+2.csv", "3", *[""] * 11),
         ],
     )
@@ -53,7 +70,9 @@ def test_arrival_order_survives_splitting_a_file_over_tasks(spark, tmp_path, fro
     with settings(spark, many_tasks):
         if from_archive:
             archive = [("a.csv", number, line) for number, line in enumerate(lines)]
-            csv_exports.restore_files(frame(spark, archive[::-1], schema.EXPORT_LINES), f"{tmp_path}/in")
+            csv_exports.restore_files(
+                frame(spark, archive[::-1], schema.EXPORT_LINES), f"{tmp_path}/in"
+            )
         else:
             (tmp_path / "in" / "a.csv").write_text("\n".join(lines))
         raw = csv_files.load_exports(f"{tmp_path}/in", RunOutput(spark, f"{tmp_path}/out"))
@@ -68,7 +87,8 @@ def test_another_tool_reads_an_export_back_without_loss(spark, tmp_path):
 
     records = []
     for part in Path(path).glob("part-*"):
-        assert part.read_bytes().startswith(b"key,value\r\n") and part.read_bytes().endswith(b"\r\n")
+        assert part.read_bytes().startswith(b"key,value\r\n")
+        assert part.read_bytes().endswith(b"\r\n")
         with part.open(newline="", encoding="utf-8") as file:
             records += list(csv.reader(file))[1:]
     assert_same_rows(records, [(str(key), value or "") for key, value in enumerate(values)])
@@ -157,7 +177,9 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
 def test_only_a_table_with_too_few_row_groups_is_dealt_out(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for files in (1, cores):
-        rows = spark.range(0, 100_000, numPartitions=files).withColumn("x", F.md5(F.expr("string(id)")))
+        rows = spark.range(0, 100_000, numPartitions=files).withColumn(
+            "x", F.md5(F.expr("string(id)"))
+        )
         rows.write.mode("overwrite").parquet(f"{tmp_path}/a table")
         table = spark.read.parquet(f"{tmp_path}/a table")
         assert (spread(table, "id") is table) == (2 * files >= cores)

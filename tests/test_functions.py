@@ -61,7 +61,9 @@ CASES = {
         **dict.fromkeys(["9" * 16 + ".995", "4e30", "1e2147483647", "1e99999999999", None]),
     },
     dates.clean_date: {
-        **dict.fromkeys(["2024-03-04", "2024-3-4", "3/4/2024", "04-03-2024", " 3/4/24\r\n"], MARCH_4),
+        **dict.fromkeys(
+            ["2024-03-04", "2024-3-4", "3/4/2024", "04-03-2024", " 3/4/24\r\n"], MARCH_4
+        ),
         "1/2/68": date(2068, 1, 2),
         "1/2/69": date(1969, 1, 2),
         "2/29/00": date(2000, 2, 29),
@@ -95,14 +97,20 @@ def test_dates_agree_with_the_standard_library(spark):
                 pass
         return None
 
-    numbers = ["0", "2", "02", "12", "13", "29", "31", "00", "68", "69", "123", "0001", "2023", "2024"]
+    numbers = [
+        "0", "2", "02", "12", "13", "29", "31", "00", "68", "69", "123", "0001", "2023", "2024"
+    ]
     values = [mark.join(n) for n in itertools.product(numbers, repeat=3) for mark in "-/"]
     assert apply(spark, dates.clean_date, values) == {value: parse(value) for value in values}
 
 
 def test_character_grams_count_code_points(spark):
-    found = apply(spark, lambda value: text.character_grams(value, 3), ["aaaa", "a\U0001f375\nb", "ab"])
-    assert found == {"aaaa": ["aaa"], "a\U0001f375\nb": ["a\U0001f375\n", "\U0001f375\nb"], "ab": []}
+    found = apply(
+        spark, lambda value: text.character_grams(value, 3), ["aaaa", "a\U0001f375\nb", "ab"]
+    )
+    assert found == {
+        "aaaa": ["aaa"], "a\U0001f375\nb": ["a\U0001f375\n", "\U0001f375\nb"], "ab": []
+    }
 
 
 def test_csv_lines_are_judged_and_split_like_a_strict_reader(spark):
@@ -112,7 +120,9 @@ def test_csv_lines_are_judged_and_split_like_a_strict_reader(spark):
 
     lines = ["".join(chars) for n in range(8) for chars in itertools.product('",\\', repeat=n)]
     lines += [' a ,"' + 'x""' * 20_000 + '",é\t', '"a" ,b,c']
-    found = apply(spark, lambda v: F.when(csv_text.is_record(v, 3), csv_text.split_record(v)), lines)
+    found = apply(
+        spark, lambda v: F.when(csv_text.is_record(v, 3), csv_text.split_record(v)), lines
+    )
     assert found == {line: fields(line) for line in lines}
 
 

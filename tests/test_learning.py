@@ -43,7 +43,9 @@ def test_scores_ignore_sides_and_held_out_verdicts(spark):
     pairs = read_input(spark, sample_data("sf0.01"), "reviewed_pairs")
     flipped = F.when(pairs.pair_id % 5 == 0, 1 - pairs.same_sale).otherwise(pairs.same_sale)
     original, altered = (
-        scores(matching.score_from_verdicts(raw, version, comparisons.sale_comparisons(), "same_sale"))
+        scores(
+            matching.score_from_verdicts(raw, version, comparisons.sale_comparisons(), "same_sale")
+        )
         for version in (pairs, swapped(pairs).withColumn("same_sale", flipped).repartition(3))
     )
     assert altered == pytest.approx(original, abs=1e-9)
@@ -54,7 +56,8 @@ def test_matches_outscore_other_pairs_without_any_verdict(spark):
     pairs = read_input(spark, data_dir, "reviewed_pairs")
     scored = learned.learn_match_without_labels(spark, data_dir)
     blind = swapped(pairs).drop("same_customer", "same_sale")
-    assert scores(matching.score_without_verdicts(read_export(spark, data_dir), blind)) == scores(scored)
+    scored_blind = matching.score_without_verdicts(read_export(spark, data_dir), blind)
+    assert scores(scored_blind) == scores(scored)
 
     judged = scored.join(pairs, "pair_id").dropna().toPandas()
     is_match = judged.same_customer == 1
@@ -67,7 +70,9 @@ def test_every_pair_of_existing_rows_gets_a_score(spark, awkward_data, query):
     known = {row.row_seq for row in read_export(spark, awkward_data).collect()}
     pairs = read_input(spark, awkward_data, "reviewed_pairs").collect()
     found = scores(query(spark, awkward_data))
-    assert found.keys() == {pair.pair_id for pair in pairs if {pair.left_seq, pair.right_seq} <= known}
+    assert found.keys() == {
+        pair.pair_id for pair in pairs if {pair.left_seq, pair.right_seq} <= known
+    }
     assert all(0 <= score <= 1 for score in found.values())
 
 
@@ -93,18 +98,23 @@ def test_categories_come_from_training_products_only(spark):
     found = categories.predicted_categories(products).select("product_key", "predicted_category")
     predicted = dict(found.collect())
     assert set(predicted.values()) == {"Kitchen", "Art"}
-    assert (predicted["blue pen"], predicted[""], predicted["tent"]) == ("Art", "Kitchen", "Kitchen")
+    assert [predicted[key] for key in ("blue pen", "", "tent")] == ["Art", "Kitchen", "Kitchen"]
 
 
 def test_resolved_people_beat_the_fixed_key_on_held_out_pairs(spark):
     data_dir = sample_data("sf0.1")
-    people = {row.row_seq: row for row in learned.resolve_customers_learned(spark, data_dir).collect()}
+    people = {
+        row.row_seq: row for row in learned.resolve_customers_learned(spark, data_dir).collect()
+    }
     assert len(people) == read_export(spark, data_dir).count()
-    pairs = read_input(spark, data_dir, "reviewed_pairs").dropna().where("pair_id % 5 = 0").collect()
+    judged = read_input(spark, data_dir, "reviewed_pairs").dropna()
+    pairs = judged.where("pair_id % 5 = 0").collect()
     pairs = [pair for pair in pairs if pair.left_seq in people and pair.right_seq in people]
 
     def accuracy(key):
-        right = [(people[p.left_seq][key] == people[p.right_seq][key]) == p.same_customer for p in pairs]
+        right = [
+            (people[p.left_seq][key] == people[p.right_seq][key]) == p.same_customer for p in pairs
+        ]
         return sum(right) / len(right)
 
     assert accuracy("person_id") > max(accuracy("identity_key"), 0.95)

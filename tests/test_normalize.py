@@ -134,7 +134,9 @@ def test_tables_of_different_runs_are_not_read_together(spark, loaded_folder, wo
 
 def test_a_violation_stops_the_load(spark, loaded_folder, monkeypatch):
     monkeypatch.setattr(staging, "loadable", lambda cleaned: cleaned)
-    with pytest.raises(constraints.ConstraintViolation, match="order_items.quantity breaks positive"):
+    with pytest.raises(
+        constraints.ConstraintViolation, match="order_items.quantity breaks positive"
+    ):
         normalize.normalize(export(spark, {"quantity": "0"}), RunOutput(spark, loaded_folder))
     assert_holds_worked_tables(spark, loaded_folder)
 
@@ -149,7 +151,9 @@ def test_the_strict_job_leaves_the_targets_alone_if_a_bad_row_survives(spark, lo
 def test_the_strict_job_loads_if_the_bad_row_is_only_a_copy(spark, loaded_folder):
     raw = export(spark, {}, {"order_id": "x"})
     assert normalize.normalize_or_refuse(raw, RunOutput(spark, loaded_folder)).first().loaded
-    assert_same_rows(read_tables(spark, loaded_folder)["orders"], [(1, 1, date(2024, 3, 4), "Shipped")])
+    assert_same_rows(
+        read_tables(spark, loaded_folder)["orders"], [(1, 1, date(2024, 3, 4), "Shipped")]
+    )
 
 
 def test_a_checked_load_gives_sound_tables_their_types(spark, tmp_path, worked_tables):
@@ -177,7 +181,9 @@ def test_setting_rows_aside_loses_none_and_leaves_sound_tables(spark, tmp_path,
     for name, table in loaded.items():
         row_id = table.columns[0]
         set_aside = quarantine.where(F.col("table_name") == name).select("row_id")
-        assert_same_rows(table.select(row_id).union(set_aside), stored[name].select(row_id).distinct())
+        assert_same_rows(
+            table.select(row_id).union(set_aside), stored[name].select(row_id).distinct()
+        )
 
 
 def test_the_tables_do_not_depend_on_how_the_input_is_stored(spark, tmp_path, awkward_data):

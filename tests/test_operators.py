@@ -63,6 +63,12 @@ class TestHotKeys:
             assert largest_partition_share(facts.join(right, "key", "left")) > 0.33
             assert largest_partition_share(skew_join(facts, right, "key", "left")) < 0.15
 
+    def test_a_join_spreads_exact_copies_too(self, spark):
+        copies = spark.range(9_000, numPartitions=64).select((F.col("id") % 2).alias("key"))
+        right = spark.range(1_000).toDF("key")
+        with settings(spark, UNMERGED_PARTITIONS):
+            assert largest_partition_share(skew_join(copies, right, "key")) < 0.2
+
     def test_a_running_total_spreads_them_over_tasks(self, spark):
         with settings(spark, UNMERGED_PARTITIONS):
             count = Running("sum", F.lit(1), "through")
@@ -138,8 +144,12 @@ class TestAgainstBruteForce:
             known = [value for value in others if value is not None]
             return aggregate(known) if known else None
 
-        columns = {f"{f.__name__}_{span}": Running(f.__name__, F.col("v"), span) for f, span in wanted}
-        found = with_running(frame(spark, rows, "key int, at long, v long"), ["key"], ["at"], **columns)
+        columns = {
+            f"{f.__name__}_{span}": Running(f.__name__, F.col("v"), span) for f, span in wanted
+        }
+        found = with_running(
+            frame(spark, rows, "key int, at long, v long"), ["key"], ["at"], **columns
+        )
         assert_same_rows(found, [(*row, *[expected(row, *w) for w in wanted]) for row in rows])
 
     def test_lower_median(self, spark):
@@ -147,7 +157,9 @@ class TestAgainstBruteForce:
         values = {key: [rng.randrange(-50, 200) for _ in range(key or 600)] for key in range(9)}
         rows = [(0, None), *[(key, value) for key in values for value in values[key]]]
         expected = [(key, statistics.median_low(own), len(own)) for key, own in values.items()]
-        assert_same_rows(lower_median(frame(spark, rows, "key int, v long"), ["key"], "v"), expected)
+        assert_same_rows(
+            lower_median(frame(spark, rows, "key int, v long"), ["key"], "v"), expected
+        )
 
     @pytest.mark.parametrize("kind", [int, str])
     def test_components_of_a_long_chain_a_star_and_a_random_graph(self, spark, kind):
@@ -198,21 +210,34 @@ class TestAgainstBruteForce:
     def test_earliest_rival(self, spark):
         rng = random.Random(6)
         rows = [
-            (rng.choice([0, 0, rng.randrange(30)]), rng.randrange(-90, 90), rng.choice([1, 1, 1, 2, 3]), n)
+            (
+                rng.choice([0, 0, rng.randrange(30)]),
+                rng.randrange(-90, 90),
+                rng.choice([1, 1, 1, 2, 3]),
+                n,
+            )
             for n in range(600)
         ]
         expected = []
         for key, time, owner, seq in rows[300:]:
-            rivals = [(n, o) for k, t, o, n in rows[:seq] if k == key and o != owner and abs(t - time) <= 20]
+            rivals = [
+                (n, o)
+                for k, t, o, n in rows[:seq]
+                if k == key and o != owner and abs(t - time) <= 20
+            ]
             if rivals:
                 expected.append((key, time, owner, seq, rivals[0]))
         events = frame(spark, rows, "key int, time long, owner int, seq long")
-        found = earliest_rival(events.where("seq >= 300"), events, "key", "time", "owner", "seq", 20)
+        found = earliest_rival(
+            events.where("seq >= 300"), events, "key", "time", "owner", "seq", 20
+        )
         assert_same_rows(found, expected)
 
 
 def test_a_shared_value_gives_one_edge_per_member_and_no_pairs(spark):
-    members = frame(spark, [(n, "x") for n in range(500)] + [(7, None), (8, None)], "id int, v string")
+    members = frame(
+        spark, [(n, "x") for n in range(500)] + [(7, None), (8, None)], "id int, v string"
+    )
     assert_same_rows(star_edges(members, "id", ["v"]), [(n, 0) for n in range(1, 500)])
 
 

@@ -11,7 +11,7 @@ from tablewright.sources.data_folder import read_input, read_stored
 from tablewright.streaming import cleaning, duplicates, tables
 from tablewright.streaming.backfill import cut_into_deliveries
 from tablewright.streaming.base import read_feed
-from tests.support import assert_matches_sql, assert_same_rows, export, sample_data
+from tests.support import assert_matches_sql, assert_same_rows, export, frame, sample_data
 
 FEED_JOBS = {
     "stream_clean_orders": cleaning.CleanOrders,
@@ -84,6 +84,20 @@ def test_a_sale_is_written_once_even_if_the_feed_is_out_of_order(spark, tmp_path
     assert [row.row_seq for row in job.result().collect()] == [5]
 
 
+def test_a_held_line_is_released_once_its_product_is_known(spark, tmp_path):
+    def job_with(*product_keys):
+        customers = frame(spark, [(7, "ana@example.com")], "customer_id long, identity_key string")
+        products = frame(spark, enumerate(product_keys), "product_id long, product_key string")
+        return cleaning.LinkDimensions(spark, str(tmp_path), customers, products)
+
+    lines = export(spark, {}, {"product_name": "Ink Pen"}, {"product_name": "Tent"})
+    lines.write.parquet(f"{tmp_path}/inbox")
+    job_with("tea pot").catch_up(read_feed(spark, f"{tmp_path}/inbox"))
+    assert job_with("tea pot").releasable().isEmpty()
+    released = job_with("tea pot", "ink pen").releasable()
+    assert_same_rows(released.select("row_seq", "customer_id", "product_id"), [(2, 7, 1)])
+
+
 def test_no_file_is_loaded_twice(spark, tmp_path, awkward_data, monkeypatch):
     job, inbox = cleaning.LoadExports(spark, str(tmp_path)), f"{tmp_path}/inbox"
     archive = read_input(spark, awkward_data, "export_lines")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewright.jobs import maintenance, upserts
 from tablewright.jobs.incremental import IncrementalLoad
@@ -43,7 +42,9 @@ def test_merging_the_same_export_again_changes_nothing(spark, tmp_path, awkward_
 
 def test_the_export_and_two_deliveries_equal_a_full_rebuild(spark):
     data_dir = sample_data("sf0.01")
-    assert_equals_rebuild(updating.incremental_normalize(spark, data_dir), "rebuilt_with_feed", data_dir)
+    assert_equals_rebuild(
+        updating.incremental_normalize(spark, data_dir), "rebuilt_with_feed", data_dir
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -53,7 +54,9 @@ def test_ids_stay_and_cuts_do_not_matter(spark, tmp_path, awkward_data):
     for rows in ("row_seq < 500", "row_seq between 500 and 2999", "row_seq >= 3000"):
         load.apply(raw.where(rows), rows)
         orders = model.rejoin(load.tables())
-        now = {(key, row[key]): row[row_id] for row in orders.collect() for row_id, key in IDS.items()}
+        now = {
+            (key, row[key]): row[row_id] for row in orders.collect() for row_id, key in IDS.items()
+        }
         assert all(now[key] == given[key] for key in now.keys() & given.keys())
         given = now
     assert_equals_rebuild(orders, "normalize_orders", awkward_data)
@@ -76,19 +79,26 @@ def test_a_delivery_counts_once_after_a_stop_or_a_repeat(spark, tmp_path, monkey
     assert load.apply(corrected, "tuesday")
     assert not load.apply(corrected, "tuesday")
     tables = load.tables()
-    assert_same_rows(tables["customers"].select("customer_id", "identity_key"), [(2, "ana@example.com")])
+    assert_same_rows(
+        tables["customers"].select("customer_id", "identity_key"), [(2, "ana@example.com")]
+    )
     assert_same_rows(tables["products"].select("product_id", "product_key"), [(2, "tea pot")])
     assert_same_rows(tables["order_items"].select("order_item_id", "product_id"), [(1, 2)])
     assert load.quarantine().count() == 1
 
 
 def test_applying_the_logs_again_changes_nothing(spark, tmp_path, awkward_data):
-    stored, output, day = read_stored(spark, awkward_data), RunOutput(spark, str(tmp_path)), date(2025, 1, 1)
-    fixes, prices = (read_input(spark, awkward_data, log) for log in ("contact_fixes", "price_changes"))
+    stored, output = read_stored(spark, awkward_data), RunOutput(spark, str(tmp_path))
+    day = date(2025, 1, 1)
+    fixes, prices = (
+        read_input(spark, awkward_data, log) for log in ("contact_fixes", "price_changes")
+    )
     maintenance.fix_contacts(stored["customers"], fixes, output)
     maintenance.update_prices(stored["products"], prices, day, output)
 
-    customers, products = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("customers", "products"))
+    customers, products = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("customers", "products")
+    )
     assert bag(customers) != bag(stored["customers"]) and bag(products) != bag(stored["products"])
     assert corrections.apply_contact_fixes(customers, fixes).where("fields_changed > 0").isEmpty()
     repriced = corrections.apply_price_changes(products, prices, day)
@@ -104,7 +114,9 @@ def test_merging_customers_loses_no_order_and_makes_no_orphan(spark, tmp_path, a
     merged = maintenance.merge_duplicate_customers(before["customers"], before["orders"], output)
     after = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("customers", "orders")}
 
-    assert_same_rows(after["customers"].select("customer_id"), merged.select("surviving_id").distinct())
+    assert_same_rows(
+        after["customers"].select("customer_id"), merged.select("surviving_id").distinct()
+    )
     assert_same_rows(after["orders"].drop("customer_id"), before["orders"].drop("customer_id"))
     assert_same_rows(orphans(after), orphans(before))
 
@@ -112,5 +124,5 @@ def test_merging_customers_loses_no_order_and_makes_no_orphan(spark, tmp_path, a
 def test_the_dead_letter_table_keeps_the_raw_fields(spark, tmp_path):
     raw = export(spark, {"order_date": " 2/30/2024", "city": " austin"})
     maintenance.queue_unreadable_dates(raw, RunOutput(spark, str(tmp_path)))
-    stored = spark.read.parquet(f"{tmp_path}/dead_letter_dates").where(F.col("reason") == "impossible")
+    stored = spark.read.parquet(f"{tmp_path}/dead_letter_dates").where("reason = 'impossible'")
     assert_same_rows(stored.select("row_seq", "original.*"), raw)
