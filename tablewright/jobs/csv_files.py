@@ -13,6 +13,7 @@ from tablewright.operators.constraints import Tables
 from tablewright.plans import dirtying, staging
 from tablewright.session import concurrently
 from tablewright.sources import csv_exports
+from tablewright.sources.scratch import scratch_scope
 
 
 def load_exports(input_folder: str, output: RunOutput) -> DataFrame:
@@ -20,13 +21,13 @@ def load_exports(input_folder: str, output: RunOutput) -> DataFrame:
 
     Lines that are not records go to ``malformed_lines``, with the name of their file.
     """
-    lines = csv_exports.read_lines_in_order(output.spark, input_folder, schema.EXPORT)
-    raw, _ = concurrently(
-        output.spark,
-        lambda: output.replace("raw_orders", csv_exports.numbered_records(lines, schema.EXPORT)),
-        lambda: output.replace("malformed_lines", csv_exports.malformed_lines(lines)),
-    )
-    return raw
+    with scratch_scope():
+        lines = csv_exports.read_lines_in_order(output.spark, input_folder, schema.EXPORT)
+        tables = {
+            "raw_orders": csv_exports.numbered_records(lines, schema.EXPORT),
+            "malformed_lines": csv_exports.malformed_lines(lines),
+        }
+        return output.replace_all(tables)["raw_orders"]
 
 
 def export_tables(tables: Tables, folder: str) -> None:
@@ -51,12 +52,13 @@ def normalize_folder(spark: SparkSession, input_folder: str, output_folder: str)
     """
     output = RunOutput(spark, output_folder)
     raw = load_exports(input_folder, output)
-    _, tables = concurrently(
-        spark,
-        lambda: normalize.write_quarantine(raw, output),
-        lambda: normalize.validated_tables(output.replace("staging/staged", staging.stage(raw))),
-    )
-    export_tables(tables, output_folder)
+
+    def build() -> Tables:
+        return normalize.validated_tables(output.replace("staging/staged", staging.stage(raw)))
+
+    with scratch_scope():
+        tables, _ = concurrently(spark, build, lambda: normalize.write_quarantine(raw, output))
+        export_tables(tables, output_folder)
 
 
 def make_dirty_export(tables: Tables, output_folder: str, seed: int = 42) -> DataFrame:

@@ -40,12 +40,8 @@ class Warehouse:
     def start_from(self, tables: Tables) -> None:
         """Give tables their first content. A table that has been written before is left alone."""
         new = [name for name in tables if self.table(name).next_step() == 0]
-        self.merge({name: conform(tables[name], schema.TABLES[name]) for name in new}, step=0)
-
-    def merge(self, changes: Tables, step: int) -> None:
-        """Write one step of several tables side by side."""
-        merges = [partial(self.table(name).merge, rows, step) for name, rows in changes.items()]
-        concurrently(self.spark, *merges)
+        rows = {name: conform(tables[name], schema.TABLES[name]) for name in new}
+        concurrently(self.spark, *[partial(self.table(n).merge, rows[n], step=0) for n in new])
 
 
 def upsert_customers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.contacts import real_phone
 from tablewright.functions.text import filled
-from tablewright.operators.merge import rows_with_keys
+from tablewright.operators.lookup import rows_with_keys
 from tablewright.operators.skew import skew_join
 from tablewright.plans import staging
 from tablewright.schema import EXPORT_FIELDS

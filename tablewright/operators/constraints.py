@@ -6,20 +6,29 @@ As in SQL, a null breaks only ``NotNull``, and text is compared exactly.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.operators.labelled import as_rows, constant, record, union_all
+from tablewright.operators.lookup import narrowed_to_keys
+from tablewright.operators.merge import is_kept
 from tablewright.operators.skew import skew_join
 from tablewright.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
 
+class Place(NamedTuple):
+    """A column of a table."""
+
+    table: str
+    column: str
+
+
 @dataclass(frozen=True)
 class Constraint:
     """A rule about one column of one table. A table's first column identifies its rows."""
@@ -28,6 +37,11 @@ class Constraint:
     column: str
     name: ClassVar[str]
 
+    @property
+    def place(self) -> Place:
+        """The column that the rule is about."""
+        return Place(self.table, self.column)
+
 
 @dataclass(frozen=True)
 class RowCheck(Constraint):
@@ -76,9 +90,9 @@ class Unique(Constraint):
     name = "unique"
 
     @property
-    def key(self) -> tuple[str, str]:
-        """The table and column that hold the key."""
-        return self.table, self.column
+    def key(self) -> Place:
+        """The column that holds the key."""
+        return self.place
 
 
 @dataclass(frozen=True)
@@ -89,9 +103,9 @@ class ForeignKey(Constraint):
     name = "foreign_key"
 
     @property
-    def key(self) -> tuple[str, str]:
-        """The table and column that are referred to."""
-        return self.parent, self.column
+    def key(self) -> Place:
+        """The column that is referred to."""
+        return Place(self.parent, self.column)
 
 
 class ConstraintViolation(Exception):
@@ -122,32 +136,51 @@ def _per_rule(df: DataFrame, counts: Mapping[Constraint, Column]) -> DataFrame:
     )
 
 
-def _key_violations(tables: Tables, rules: Sequence[Unique | ForeignKey]) -> DataFrame:
-    """Check keys of one type in one aggregation, where their values meet the references to them."""
-    keys = list(dict.fromkeys(rule.key for rule in rules))
-    # Each column that is read, with the key that it holds or refers to.
-    uses = list(dict.fromkeys([*zip(keys, keys), *[((r.table, r.column), r.key) for r in rules]]))
+def _row_violations(tables: Tables, constraints: Sequence[Constraint]) -> Iterator[DataFrame]:
+    for table, rows in tables.items():
+        if checks := of_kind(constraints, RowCheck, table):
+            yield _per_rule(rows, {check: F.count_if(check.broken()) for check in checks})
+
+
+def _key_values(tables: Tables, key_of: Mapping[Place, Place]) -> DataFrame:
+    """Every ``value`` in the given columns, with the numbers of its ``column`` and its ``key``."""
+    number = list(key_of).index
 
     def values_in(table: str) -> DataFrame:
         values = [
-            record(key=keys.index(key), use=number, value=F.col(column))
-            for number, ((used_in, column), key) in enumerate(uses)
-            if used_in == table
+            record(column=number(place), key=number(key), value=F.col(place.column))
+            for place, key in key_of.items()
+            if place.table == table
         ]
         return tables[table].select(as_rows(values))
 
-    held = F.col("held")
-    tallies, counts = [F.count_if(F.col("use") == F.col("key")).alias("held")], {}
-    for rule in rules:
-        use = uses.index(((rule.table, rule.column), rule.key))
-        if isinstance(rule, Unique):
-            counts[rule] = F.sum(F.when((F.col("key") == use) & (held > 1), held - 1))
-        else:
-            tallies.append(F.count_if(F.col("use") == use).alias(f"referring_{use}"))
-            counts[rule] = F.sum(F.when(held == 0, F.col(f"referring_{use}")))
+    return union_all(map(values_in, dict.fromkeys(place.table for place in key_of))).dropna()
 
-    values = union_all(map(values_in, dict.fromkeys(table for (table, _), _ in uses)))
-    return _per_rule(values.dropna().groupBy("key", "value").agg(*tallies), counts)
+
+def _key_violations(
+    tables: Tables, constraints: Sequence[Constraint], edits: Tables | None = None
+) -> Iterator[DataFrame]:
+    """Check all keys of a type in one aggregation, where their values meet the references."""
+    rules_by_type = defaultdict(list)
+    for rule in of_kind(constraints, Unique | ForeignKey):
+        rules_by_type[tables[rule.table].schema[rule.column].dataType].append(rule)
+
+    for rules in rules_by_type.values():
+        key_of = {rule.key: rule.key for rule in rules} | {rule.place: rule.key for rule in rules}
+        values = _key_values(tables, key_of)
+        if edits:
+            values = narrowed_to_keys(values, _key_values(edits, key_of), ["key", "value"])
+
+        holders = F.col("holders")
+        tallies, counts = [F.count_if(F.col("column") == F.col("key")).alias("holders")], {}
+        for rule in rules:
+            number = list(key_of).index(rule.place)
+            if isinstance(rule, Unique):
+                counts[rule] = F.sum(F.when((F.col("key") == number) & (holders > 1), holders - 1))
+            else:
+                tallies.append(F.count_if(F.col("column") == number).alias(f"referring_{number}"))
+                counts[rule] = F.sum(F.when(holders == 0, F.col(f"referring_{number}")))
+        yield _per_rule(values.groupBy("key", "value").agg(*tallies), counts)
 
 
 def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
@@ -157,20 +190,18 @@ def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> DataF
     table and no shuffle. Keys and references share one shuffle per type and need no join, and a
     value that many rows refer to is summed up before it.
     """
-    reports = []
-    for table, rows in tables.items():
-        if checks := of_kind(constraints, RowCheck, table):
-            reports.append(_per_rule(rows, {c: F.count_if(c.broken()) for c in checks}))
-    keys_by_type = defaultdict(list)
-    for rule in of_kind(constraints, Unique | ForeignKey):
-        keys_by_type[tables[rule.table].schema[rule.column].dataType].append(rule)
-    return union_all([*reports, *[_key_violations(tables, keys) for keys in keys_by_type.values()]])
+    return union_all([*_row_violations(tables, constraints), *_key_violations(tables, constraints)])
 
 
-def require(tables: Tables, constraints: Sequence[Constraint]) -> None:
-    """Raise ``ConstraintViolation`` unless the tables keep every constraint."""
-    broken = [row for row in count_violations(tables, constraints).collect() if row.violations]
-    if broken:
+def require(tables: Tables, constraints: Sequence[Constraint], edits: Tables | None = None) -> None:
+    """Raise ``ConstraintViolation`` unless the tables keep every constraint.
+
+    For tables that were sound until ``edits`` were merged into them, pass those edits, deleted
+    rows included. Only the rows that they wrote and the key values that they name are checked.
+    """
+    written = {name: rows.where(is_kept()) for name, rows in edits.items()} if edits else tables
+    reports = [*_row_violations(written, constraints), *_key_violations(tables, constraints, edits)]
+    if broken := [row for row in union_all(reports).collect() if row.violations]:
         raise ConstraintViolation(broken)
 
 

@@ -8,22 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.numbering import fill_ids, highest_id
-from tablewright.operators.skew import skew_join
 from tablewright.operators.survivors import keep_first
-from tablewright.sources.sizing import is_small
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key is in ``wanted``.
-
-    While ``wanted`` is within the broadcast limit, the table is scanned and not shuffled.
-    """
-    wanted = wanted.select(*keys)
-    if not is_small(wanted):
-        wanted = wanted.distinct()
-    return skew_join(table, wanted, keys, "left_semi").select(table.columns)
+def is_kept() -> Column:
+    """Whether a row with a ``merge_action`` is in the table after the merge."""
+    return F.col("merge_action") != DELETED
 
 
 def _packed(df: DataFrame, keys: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
@@ -84,3 +76,21 @@ def upserts_with_ids(
     )
     last_id = highest_id(target, row_id) if after is None else after
     return fill_ids(changed, row_id, order, last_id).select(*target.columns, "merge_action")
+
+
+def replacements(
+    known: DataFrame, records: DataFrame, keys: Sequence[str], order: Sequence[str], after: int
+) -> DataFrame:
+    """The edits that replace the ``known`` rows of a table by ``records``, with ``merge_action``.
+
+    Keys are unique on both sides. A record gets the surrogate id in the first column of its known
+    row, or else a new one, counted in ``order`` from ``after``. Other known rows are deleted.
+    """
+    row_id = known.columns[0]
+    action = F.when(F.col(row_id).isNull(), INSERTED).when(F.col("_remains"), UPDATED)
+    edits = (
+        records.withColumn("_remains", F.lit(True))
+        .join(known.select(row_id, *keys), list(keys), "full")
+        .select(row_id, *records.columns, action.otherwise(DELETED).alias("merge_action"))
+    )
+    return fill_ids(edits, row_id, order, after)

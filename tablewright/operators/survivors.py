@@ -57,10 +57,16 @@ def keep_latest(df: DataFrame, keys: Columns, version: Sequence[str]) -> DataFra
     return keep_first(df, keys, [F.desc(name) for name in version])
 
 
-def most_frequent_variant(df: DataFrame, keys: Columns, attributes: Sequence[str]) -> DataFrame:
-    """Each key's most frequent combination of attributes, and its count in ``variant_rows``.
+def count_variants(df: DataFrame, keys: Columns, attributes: Sequence[str]) -> DataFrame:
+    """How many rows of each key have each combination of attributes, in ``variant_rows``."""
+    return df.groupBy(*keys, *attributes).agg(F.count("*").alias("variant_rows"))
 
-    Whole combinations are counted, not each column alone. Ties go to the lowest one.
-    """
-    variants = df.groupBy(*keys, *attributes).agg(F.count("*").alias("variant_rows"))
+
+def keep_most_frequent(variants: DataFrame, keys: Columns, attributes: Sequence[str]) -> DataFrame:
+    """Each key's most frequent combination in ``count_variants``; ties go to the lowest one."""
     return keep_first(variants, keys, [F.desc("variant_rows"), *attributes])
+
+
+def most_frequent_variant(df: DataFrame, keys: Columns, attributes: Sequence[str]) -> DataFrame:
+    """Each key's most frequent attributes, counted as whole combinations and not one by one."""
+    return keep_most_frequent(count_variants(df, keys, attributes), keys, attributes)

@@ -174,7 +174,7 @@ def join_loss(staged: DataFrame) -> DataFrame:
     sides = [
         values(staged, customer_keys | product_keys, is_partner=False),
         values(model.latest_orders(staged), customer_keys, is_partner=True),
-        values(model.usual_variants(staged), product_keys, is_partner=True),
+        values(model.usual_variants(model.product_variants(staged)), product_keys, is_partner=True),
     ]
     meetings = (
         union_all(sides)

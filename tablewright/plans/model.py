@@ -55,10 +55,11 @@ PRODUCT_VARIANT = ("raw_product_name", "clean_category", "clean_unit_price")
 ITEM_SOURCE = ("row_seq", "order_id", "product_key", *PRODUCT_VARIANT, "clean_quantity")
 
 
-def as_customers(staged: DataFrame) -> DataFrame:
-    """The customer that each staged row describes, with the row's ``row_seq``."""
+def as_customers(staged: DataFrame, *carry: str) -> DataFrame:
+    """The customer that each staged row describes, with the row's ``row_seq`` and ``carry``."""
     return staged.select(
         "row_seq",
+        *carry,
         sentence_case(F.col("raw_name")).alias("full_name"),
         F.col("clean_email").alias("email"),
         F.col("clean_phone").alias("phone"),
@@ -83,14 +84,19 @@ def build_customers(staged: DataFrame) -> DataFrame:
     return number_rows(customer_records(staged), "customer_id", ["row_seq"]).drop("row_seq")
 
 
-def usual_variants(staged: DataFrame) -> DataFrame:
-    """Each product key's most frequent combination of name, category and price, with its count."""
-    return survivors.most_frequent_variant(staged, ["product_key"], PRODUCT_VARIANT)
+def product_variants(staged: DataFrame) -> DataFrame:
+    """How often each product key came with each combination of name, category and price."""
+    return survivors.count_variants(staged, ["product_key"], PRODUCT_VARIANT)
 
 
-def product_records(staged: DataFrame) -> DataFrame:
+def usual_variants(variants: DataFrame) -> DataFrame:
+    """The most frequent of each product key's variants."""
+    return survivors.keep_most_frequent(variants, ["product_key"], PRODUCT_VARIANT)
+
+
+def as_products(variants: DataFrame) -> DataFrame:
     """One record per product key, without an id yet, from its usual variant."""
-    return usual_variants(staged).select(
+    return usual_variants(variants).select(
         F.col("raw_product_name").alias("product_name"),
         F.col("clean_category").alias("category"),
         F.col("clean_unit_price").alias("unit_price"),
@@ -98,6 +104,11 @@ def product_records(staged: DataFrame) -> DataFrame:
     )
 
 
+def product_records(staged: DataFrame) -> DataFrame:
+    """One record per product key among the staged rows, without an id yet."""
+    return as_products(product_variants(staged))
+
+
 def build_products(staged: DataFrame) -> DataFrame:
     """The product table. Ids follow the order of the product keys."""
     return number_rows(product_records(staged), "product_id", ["product_key"])

@@ -83,7 +83,7 @@ def latest_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_frequent_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each product's most frequent name, category and price, and how often it occurs."""
-    return model.usual_variants(staging.stage(read_export(spark, data_dir)))
+    return model.usual_variants(model.product_variants(staging.stage(read_export(spark, data_dir))))
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

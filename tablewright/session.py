@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "hotKeyRows": 20_000,
     # The most graph edges that one task is trusted to hold in memory.
     "edgesPerTask": 250_000,
+    # A table of this size is thinned out with a Bloom filter before it is shuffled for a lookup.
+    "bloomFilterBytes": 2**30,
 }
 
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators.labelled import union_all
-from tablewright.operators.merge import DELETED, UNCHANGED, UPDATED
+from tablewright.operators.lookup import rows_without_keys
+from tablewright.operators.merge import UNCHANGED, UPDATED, is_kept
 from tablewright.operators.survivors import keep_latest
 from tablewright.schema import INTEGER, TEXT, table
 from tablewright.sources import files
@@ -86,8 +87,8 @@ class KeyedTable:
         snapshot = step if _is_snapshot_due(layers, step) else min(layers)
         if absorbed := [layer for live, layer in layers.items() if live != snapshot]:
             rows = keep_latest(union_all([rows, *absorbed]), self.keys, ["merge_step"])
-        self._write(rows.where(_exists()) if snapshot == step else rows, step, snapshot)
-        return self._layer(step).where(_exists() & (F.col("merge_step") == step)).drop("merge_step")
+        self._write(rows.where(is_kept()) if snapshot == step else rows, step, snapshot)
+        return self._layer(step).where(is_kept() & (F.col("merge_step") == step)).drop("merge_step")
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a read nor a repeat of the last step needs any more."""
@@ -129,17 +130,13 @@ class KeyedTable:
     def _current(self, before: int | None) -> DataFrame:
         match [self._layer(step) for step in self._live_steps(before)]:
             case [snapshot, overlay]:
-                untouched = snapshot.join(overlay, list(self.keys), "left_anti")
-                return overlay.where(_exists()).unionByName(untouched)
+                untouched = rows_without_keys(snapshot, overlay, self.keys)
+                return overlay.where(is_kept()).unionByName(untouched)
             case [snapshot]:
                 return snapshot
         return empty_table(self.spark, self._stored_schema())
 
 
-def _exists() -> Column:
-    return F.col("merge_action") != DELETED
-
-
 def _is_snapshot_due(layers: Mapping[int, DataFrame], step: int) -> bool:
     """Whether a step should rewrite the whole table, given its snapshot and overlay by step."""
     if not layers:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import schema
-from tablewright.operators.merge import rows_with_keys
+from tablewright.operators.lookup import rows_with_keys
 from tablewright.operators.skew import skew_join
 from tablewright.plans import model, staging
 from tablewright.schema import INTEGER, TEXT, TIMESTAMP

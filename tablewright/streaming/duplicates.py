@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright import schema
 from tablewright.functions.dates import epoch_micros
-from tablewright.operators.merge import rows_with_keys
+from tablewright.operators.lookup import rows_with_keys
 from tablewright.operators.rivals import earliest_rival
 from tablewright.plans import staging
 from tablewright.schema import INTEGER

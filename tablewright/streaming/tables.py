@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright import schema
 from tablewright.functions.dates import fill_sentinel
 from tablewright.operators import merge
+from tablewright.operators.lookup import rows_with_keys
 from tablewright.operators.numbering import highest_id
 from tablewright.plans import changes, model, staging
 from tablewright.schema import AMOUNT, DATE, INTEGER, TEXT, TIMESTAMP
@@ -39,7 +40,7 @@ class CustomerUpsert(StreamJob):
     def write(self, batch: DataFrame, step: int) -> None:
         known, key = self.customers.read(step), ["identity_key"]
         with self.stored(batch) as records:
-            touched = merge.rows_with_keys(known, records, key)
+            touched = rows_with_keys(known, records, key)
             last_id = highest_id(known, "customer_id")
             edits = merge.upserts_with_ids(touched, records, key, ["row_seq"], last_id)
             self.customers.merge(edits, step)
@@ -90,7 +91,7 @@ class DailyRevenue(StreamJob):
         )
         action = F.when(F.col("line_items") > 0, merge.UPDATED).otherwise(merge.DELETED)
         return (
-            merge.rows_with_keys(self.revenue.read(step), deltas, self.GROUP)
+            rows_with_keys(self.revenue.read(step), deltas, self.GROUP)
             .unionByName(deltas)
             .groupBy(*self.GROUP)
             .agg(F.sum("revenue").alias("revenue"), F.sum("line_items").alias("line_items"))

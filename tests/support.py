@@ -19,11 +19,12 @@ from tablewright.queries import sql
 from tablewright.sources.data_folder import INPUT_TABLES, input_path
 
 # Makes small inputs take the paths meant for large ones: no broadcasts, salted and sliced hot
-# keys, and graph contraction.
+# keys, graph contraction and Bloom filters.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.tablewright.hotKeyRows": "8",
     "spark.tablewright.edgesPerTask": "12",
+    "spark.tablewright.bloomFilterBytes": "0",
 }
 
 # An export row that breaks nothing. Like all people and products in the tests, it is made up.

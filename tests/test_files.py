@@ -162,6 +162,8 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path)
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         materialize(spark.range(10))
 

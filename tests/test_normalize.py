@@ -141,6 +141,27 @@ def test_a_violation_stops_the_load(spark, loaded_folder, monkeypatch):
     assert_holds_worked_tables(spark, loaded_folder)
 
 
+@pytest.mark.usefixtures("either_size")
+def test_checking_only_the_edits_finds_all_that_they_broke(spark, worked_tables):
+    rows = {
+        "customers": [(5, "Al", "ana@example.com", *[None] * 3, "al", "inserted")],
+        "products": [(1, None, None, None, "ink pen", "deleted")],
+        "orders": [(16, 99, date(2024, 1, 1), "lost", "inserted")],
+        "order_items": [(1, 11, 2, 0, None, "updated")],
+    }
+    edits, tables = {}, {}
+    for name, table in worked_tables.items():
+        edit = frame(spark, rows[name], schema.table(*table.schema, merge_action=schema.TEXT))
+        written = edit.where("merge_action != 'deleted'").drop("merge_action")
+        edits[name], tables[name] = edit, table.join(edit, table.columns[0], "anti").union(written)
+
+    with pytest.raises(constraints.ConstraintViolation) as raised:
+        constraints.require(tables, model.CONSTRAINTS, edits)
+    everything = constraints.count_violations(tables, model.CONSTRAINTS).where("violations > 0")
+    assert len(raised.value.broken) == 6
+    assert_same_rows(raised.value.broken, everything)
+
+
 def test_the_strict_job_leaves_the_targets_alone_if_a_bad_row_survives(spark, loaded_folder):
     raw = export(spark, {}, {"order_id": "x", "quantity": "2"})
     report = normalize.normalize_or_refuse(raw, RunOutput(spark, loaded_folder))

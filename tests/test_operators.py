@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import survivors
+from tablewright.operators import lookup, survivors
 from tablewright.operators.components import connected_components, star_edges
 from tablewright.operators.numbering import fill_ids, number_blocks, number_rows
 from tablewright.operators.quantiles import approx_quantiles, lower_median
@@ -130,6 +130,19 @@ class TestNumbering:
 
 @pytest.mark.usefixtures("either_size")
 class TestAgainstBruteForce:
+    @pytest.mark.parametrize("filter_words", [1, 64, 2**22])
+    def test_lookups_however_full_the_filter_is(self, spark, monkeypatch, filter_words):
+        monkeypatch.setattr(lookup, "_FILTER_WORDS", filter_words)
+        rows = [(0, None), *[(n, f"key {n}") for n in range(2_000)]]
+        keys = {f"key {n}" for n in range(0, 3_000, 7)}
+        table = frame(spark, rows, "n int, key string")
+        wanted = frame(spark, zip([None, *keys, *keys]), "key string")
+        found = {row for row in rows if row[1] in keys}
+        assert_same_rows(lookup.rows_with_keys(table, wanted, ["key"]), found)
+        assert_same_rows(lookup.rows_without_keys(table, wanted, ["key"]), set(rows) - found)
+        narrowed = set(lookup.narrowed_to_keys(table, wanted, ["key"]).collect())
+        assert found <= narrowed and (filter_words == 1 or len(narrowed) < 1.3 * len(found))
+
     def test_running_aggregates(self, spark):
         rng = random.Random(1)
         rows = [

@@ -87,6 +87,15 @@ def test_a_delivery_counts_once_after_a_stop_or_a_repeat(spark, tmp_path, monkey
     assert load.quarantine().count() == 1
 
 
+def test_a_customer_who_loses_their_latest_order_falls_back_to_the_one_before(spark, tmp_path):
+    load = IncrementalLoad(spark, str(tmp_path))
+    second_order = {"order_id": "2", "quantity": "2", "city": "Reno"}
+    load.apply(export(spark, {"email": ""}, {"email": "", **second_order}), "monday")
+    load.apply(export(spark, second_order), "tuesday")
+    customers = load.tables()["customers"].select("customer_id", "identity_key", "city")
+    assert_same_rows(customers, [(1, "2125550101", "Austin"), (2, "ana@example.com", "Reno")])
+
+
 def test_applying_the_logs_again_changes_nothing(spark, tmp_path, awkward_data):
     stored, output = read_stored(spark, awkward_data), RunOutput(spark, str(tmp_path))
     day = date(2025, 1, 1)
