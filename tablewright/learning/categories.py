@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.learning.comparisons import split_of
 from tablewright.operators.skew import skew_join, with_group_totals
 from tablewright.operators.survivors import keep_first
+from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize_if_large
 
 # Smaller shares are noise. Leaving them out also gives every word at most twenty votes.
@@ -38,8 +39,10 @@ def learn_votes(examples: DataFrame) -> DataFrame:
 
 def predict(products: DataFrame, votes: DataFrame, default: str | None) -> DataFrame:
     """Add the ``predicted_category`` with the most votes, or ``default`` if no word is known."""
+    # A product turns into dozens of votes, so even a small table of them is worth dealing out.
+    dealt_out = products.repartition(shuffle_partitions(products.sparkSession), "product_key")
     tallies = (
-        skew_join(_words(products, "product_key"), votes, "word")
+        skew_join(_words(dealt_out, "product_key"), votes, "word", probe=_words(products))
         .groupBy("product_key", F.col("category").alias("predicted_category"))
         .agg(F.sum("vote").alias("votes"))
     )

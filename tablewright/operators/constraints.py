@@ -5,9 +5,12 @@ As in SQL, a null breaks only ``NotNull``, and text is compared exactly.
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from graphlib import TopologicalSorter
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,6 +20,7 @@ from tablewright.operators.labelled import as_rows, constant, record, union_all
 from tablewright.operators.lookup import narrowed_to_keys
 from tablewright.operators.merge import is_kept
 from tablewright.operators.skew import skew_join
+from tablewright.session import concurrently
 from tablewright.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
@@ -122,24 +126,14 @@ def of_kind(constraints: Sequence[Constraint], kind: type, table: str | None = N
     return [c for c in constraints if isinstance(c, kind) and table in (None, c.table)]
 
 
-def _per_rule(df: DataFrame, counts: Mapping[Constraint, Column]) -> DataFrame:
-    """One labelled row per constraint, from an aggregate that counts its violations."""
-    labels = constant(
-        [{"table_name": c.table, "rule_name": c.name, "column_name": c.column} for c in counts],
-        "array<struct<table_name: string, rule_name: string, column_name: string>>",
-    )
-    return (
-        df.agg(F.array(*counts.values()).alias("counts"))
-        .select(F.posexplode("counts").alias("rule", "violations"))
-        .withColumn("label", labels[F.col("rule")])
-        .select("label.*", F.coalesce("violations", F.lit(0)).alias("violations"))
-    )
-
-
-def _row_violations(tables: Tables, constraints: Sequence[Constraint]) -> Iterator[DataFrame]:
+def _row_findings(tables: Tables, constraints: Sequence[Constraint]) -> Iterator[DataFrame]:
+    """Per table, ``(rule, violations)`` for each row check that a row breaks."""
     for table, rows in tables.items():
-        if checks := of_kind(constraints, RowCheck, table):
-            yield _per_rule(rows, {check: F.count_if(check.broken()) for check in checks})
+        broken = {constraints.index(c): c.broken() for c in of_kind(constraints, RowCheck, table)}
+        if broken:
+            rules = F.array(*[F.when(breaks, rule) for rule, breaks in broken.items()])
+            bad_rows = rows.where(reduce(operator.or_, broken.values()))
+            yield bad_rows.select(F.explode(rules).alias("rule"), F.lit(1).alias("violations"))
 
 
 def _key_values(tables: Tables, key_of: Mapping[Place, Place]) -> DataFrame:
@@ -157,10 +151,13 @@ def _key_values(tables: Tables, key_of: Mapping[Place, Place]) -> DataFrame:
     return union_all(map(values_in, dict.fromkeys(place.table for place in key_of))).dropna()
 
 
-def _key_violations(
-    tables: Tables, constraints: Sequence[Constraint], edits: Tables | None = None
+def _key_findings(
+    tables: Tables, constraints: Sequence[Constraint], edits: Tables | None
 ) -> Iterator[DataFrame]:
-    """Check all keys of a type in one aggregation, where their values meet the references."""
+    """Per type of key, ``(rule, violations)`` for each value that is repeated or missing.
+
+    All keys of a type share one aggregation, in which their values meet the references to them.
+    """
     rules_by_type = defaultdict(list)
     for rule in of_kind(constraints, Unique | ForeignKey):
         rules_by_type[tables[rule.table].schema[rule.column].dataType].append(rule)
@@ -171,37 +168,54 @@ def _key_violations(
         if edits:
             values = narrowed_to_keys(values, _key_values(edits, key_of), ["key", "value"])
 
-        holders = F.col("holders")
-        tallies, counts = [F.count_if(F.col("column") == F.col("key")).alias("holders")], {}
+        tallies, findings = [F.expr("count_if(column = key) AS holders")], []
         for rule in rules:
             number = list(key_of).index(rule.place)
             if isinstance(rule, Unique):
-                counts[rule] = F.sum(F.when((F.col("key") == number) & (holders > 1), holders - 1))
+                violations = f"if(key = {number} AND holders > 1, holders - 1, 0)"
             else:
-                tallies.append(F.count_if(F.col("column") == number).alias(f"referring_{number}"))
-                counts[rule] = F.sum(F.when(holders == 0, F.col(f"referring_{number}")))
-        yield _per_rule(values.groupBy("key", "value").agg(*tallies), counts)
+                tallies.append(F.expr(f"count_if(column = {number}) AS referring_{number}"))
+                violations = f"if(holders = 0, referring_{number}, 0)"
+            findings.append(record(rule=constraints.index(rule), violations=F.expr(violations)))
+        suspects = values.groupBy("key", "value").agg(*tallies).where("holders != 1")
+        yield suspects.select(as_rows(findings))
 
 
-def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
+def count_violations(
+    tables: Tables, constraints: Sequence[Constraint], edits: Tables | None = None
+) -> DataFrame:
     """One row per constraint with the number of rows that break it, zeros included.
 
-    For ``Unique`` those are the rows beyond the first per value. Row checks take one scan per
-    table and no shuffle. Keys and references share one shuffle per type and need no join, and a
-    value that many rows refer to is summed up before it.
-    """
-    return union_all([*_row_violations(tables, constraints), *_key_violations(tables, constraints)])
-
-
-def require(tables: Tables, constraints: Sequence[Constraint], edits: Tables | None = None) -> None:
-    """Raise ``ConstraintViolation`` unless the tables keep every constraint.
+    For ``Unique`` those are the rows beyond the first per value. Row checks are filters on the
+    scan. Keys need no join, and a value that many rows refer to is summed up before the shuffle.
 
     For tables that were sound until ``edits`` were merged into them, pass those edits, deleted
     rows included. Only the rows that they wrote and the key values that they name are checked.
     """
     written = {name: rows.where(is_kept()) for name, rows in edits.items()} if edits else tables
-    reports = [*_row_violations(written, constraints), *_key_violations(tables, constraints, edits)]
-    if broken := [row for row in union_all(reports).collect() if row.violations]:
+    spark = next(iter(tables.values())).sparkSession
+    every_rule = spark.range(0, len(constraints), numPartitions=1)
+    findings = [
+        every_rule.select(F.col("id").alias("rule"), F.lit(0).alias("violations")),
+        *_row_findings(written, constraints),
+        *_key_findings(tables, constraints, edits),
+    ]
+    labels = constant([[c.table, c.name, c.column] for c in constraints], "array<array<string>>")
+    label = labels[F.col("rule")]
+    return (
+        union_all(findings)
+        .dropna()
+        .groupBy("rule")
+        .agg(F.sum("violations").alias("violations"))
+        .select(label[0], label[1], label[2], "violations")
+        .toDF("table_name", "rule_name", "column_name", "violations")
+    )
+
+
+def require(tables: Tables, constraints: Sequence[Constraint], edits: Tables | None = None) -> None:
+    """Raise ``ConstraintViolation`` unless ``count_violations`` finds nothing."""
+    report = count_violations(tables, constraints, edits).collect()
+    if broken := [row for row in report if row.violations]:
         raise ConstraintViolation(broken)
 
 
@@ -209,11 +223,13 @@ def missing_values(tables: Tables, constraints: Sequence[Constraint]) -> DataFra
     """One row per row id and required column that is null in it, with the number of copies."""
 
     def gaps(table: str) -> DataFrame:
-        null_columns = [F.when(c.broken(), c.column) for c in of_kind(constraints, NotNull, table)]
-        return tables[table].select(
+        is_null = {c.column: c.broken() for c in of_kind(constraints, NotNull, table)}
+        null_columns = F.array(*[F.when(null, column) for column, null in is_null.items()])
+        rows = tables[table].where(reduce(operator.or_, is_null.values()))
+        return rows.select(
             F.lit(table).alias("table_name"),
-            F.col(tables[table].columns[0]).alias("row_id"),
-            F.explode(F.array(*null_columns)).alias("column_name"),
+            F.col(rows.columns[0]).alias("row_id"),
+            F.explode(null_columns).alias("column_name"),
         )
 
     checked = dict.fromkeys(c.table for c in of_kind(constraints, NotNull))
@@ -303,9 +319,18 @@ def judge_rows(tables: Tables, constraints: Sequence[Constraint]) -> dict[str, D
 
     Row checks come first, then ``unique`` (the lowest id keeps a value), ``foreign_key`` and
     ``parent_removed``, which passes down any number of levels. Exact copies of a row become one
-    row. ``tables`` lists parents before their children.
+    row. Tables whose parents have been judged are judged side by side.
     """
+    parents = {name: {k.parent for k in of_kind(constraints, ForeignKey, name)} for name in tables}
+    spark = next(iter(tables.values())).sparkSession
     judged: dict[str, DataFrame] = {}
-    for name, rows in tables.items():
-        judged[name] = materialize(_judge_table(name, rows, constraints, judged), "judged")
-    return judged
+
+    def judge(name: str) -> DataFrame:
+        return materialize(_judge_table(name, tables[name], constraints, judged), "judged")
+
+    levels = TopologicalSorter(parents)
+    levels.prepare()
+    while ready := levels.get_ready():
+        judged.update(zip(ready, concurrently(spark, *[partial(judge, name) for name in ready])))
+        levels.done(*ready)
+    return {name: judged[name] for name in tables}

@@ -12,6 +12,7 @@ from tablewright.functions.noise import draw
 from tablewright.functions.text import names_where, shape
 from tablewright.operators.labelled import as_rows, record, summarize
 from tablewright.operators.survivors import top_per_group
+from tablewright.sources.scratch import materialize
 
 
 def surplus_copies(df: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
@@ -48,13 +49,19 @@ def missing_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def shape_profile(df: DataFrame, columns: Sequence[str], arrival: str) -> DataFrame:
-    """Per text column and layout of digits and letters, its rows and the earliest example."""
+    """Per text column and layout of digits and letters, its rows and the earliest example.
+
+    The examples are fetched afterwards. Carrying text in the aggregate would make it sort.
+    """
     values = df.select(arrival, as_rows(record(field_name=c, value=F.col(c)) for c in columns))
-    return (
+    shapes = materialize(
         values.dropna(subset="value")
         .groupBy("field_name", shape(F.col("value")).alias("shape"))
-        .agg(F.count("*").alias("row_count"), F.min_by("value", arrival).alias("example"))
+        .agg(F.count("*").alias("row_count"), F.min(arrival).alias(arrival)),
+        "shapes",
     )
+    example = F.coalesce(*[F.when(F.col("field_name") == c, F.col(c)) for c in columns])
+    return df.join(shapes, arrival).select(*shapes.drop(arrival).columns, example.alias("example"))
 
 
 def distinct_counts(df: DataFrame, texts: Mapping[str, Column], name: str) -> DataFrame:
@@ -64,10 +71,19 @@ def distinct_counts(df: DataFrame, texts: Mapping[str, Column], name: str) -> Da
     return summarize(values.dropna().distinct(), counts)
 
 
-def estimate_distinct(value: Column, precision_bits: int = 15) -> Column:
-    """A HyperLogLog estimate of the different non-null values, by default within about 0.6%."""
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits))
+def fingerprints(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """A 64-bit hash of each named value; null stays null.
+
+    They come out of a generator, which keeps their computation in compiled code. A projection
+    would be folded into a sketch's aggregate and be interpreted there.
+    """
+    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in values}
+    return df.withColumns(dict(values)).select(as_rows([record(**hashes)]))
+
+
+def estimate_distinct(fingerprint: Column | str, precision_bits: int = 15) -> Column:
+    """A HyperLogLog estimate of the different ``fingerprints``, by default within about 0.6%."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, precision_bits))
 
 
 def heavy_hitters(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

@@ -117,19 +117,19 @@ def spelling_profile(raw: DataFrame, staged: DataFrame) -> DataFrame:
 
 def approx_spelling_profile(raw: DataFrame) -> DataFrame:
     """Every field's estimated different values before and after cleaning, without a shuffle."""
-    rows = staging.standardize(raw, [F.struct(*schema.EXPORT_FIELDS).alias("original")])
-    return summarize(
-        rows,
-        [
-            record(
-                field_name=field,
-                filled_rows=F.count(rows.original[field]),
-                raw_distinct=profiling.estimate_distinct(rows.original[field]),
-                clean_distinct=profiling.estimate_distinct(F.col(cleaned)),
-            )
-            for field, cleaned in schema.CLEANED_COLUMN.items()
-        ],
-    )
+    values = {}
+    for field, cleaned in schema.CLEANED_COLUMN.items():
+        values |= {f"raw_{field}": F.col(field), f"clean_{field}": staging.cleaned_column(cleaned)}
+
+    def profile(field: str) -> Column:
+        return record(
+            field_name=field,
+            filled_rows=F.count(f"raw_{field}"),
+            raw_distinct=profiling.estimate_distinct(f"raw_{field}"),
+            clean_distinct=profiling.estimate_distinct(f"clean_{field}"),
+        )
+
+    return summarize(profiling.fingerprints(raw, values), map(profile, schema.EXPORT_FIELDS))
 
 
 def identity_breakdown(staged: DataFrame) -> DataFrame:
