@@ -63,19 +63,14 @@ def with_both_rows(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     """The pairs whose two rows exist, with those rows as the structs ``left`` and ``right``."""
     ends = pairs.select(F.explode(F.array("left_seq", "right_seq")).alias("row_seq"))
     verbatim = F.array(*[F.xxhash64(field) for field in EXPORT_FIELDS[1:]]).alias("verbatim")
-    rows = materialize(
-        staging.standardize(rows_with_keys(raw, ends, ["row_seq"]), [verbatim]).select(
-            "row_seq",
-            *[key.alias(name) for name, key in contact_keys().items()],
-            "order_id",
-            *SALE_FIELDS,
-            "verbatim",
-        ),
-        "compared",
-    )
+    paired = staging.standardize(rows_with_keys(raw, ends, ["row_seq"]), [verbatim])
+    # Cleaning and keying in one stage would generate more code than the JVM is willing to compile.
+    keys = contact_keys()
+    rows = materialize(paired, "paired").withColumns(keys)
+    description = F.struct(*keys, "order_id", *SALE_FIELDS, "verbatim")
     joined = pairs
     for side in ("left", "right"):
-        described = rows.select(F.col("row_seq").alias(f"{side}_seq"), F.struct("*").alias(side))
+        described = rows.select(F.col("row_seq").alias(f"{side}_seq"), description.alias(side))
         joined = skew_join(joined, described, f"{side}_seq", probe=pairs)
     return joined
 

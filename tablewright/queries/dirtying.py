@@ -10,10 +10,12 @@ from tablewright.operators.constraints import Tables
 from tablewright.plans import dirtying, model
 from tablewright.sources.data_folder import read_input, read_stored
 from tablewright.sources.scratch import materialize, scratch_folder
+from tablewright.sources.sizing import spread
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
-    return model.without_replays(read_stored(spark, data_dir))
+    tables = model.without_replays(read_stored(spark, data_dir))
+    return {**tables, "order_items": spread(tables["order_items"], "order_item_id")}
 
 
 def flatten_export(spark: SparkSession, data_dir: str) -> DataFrame:
