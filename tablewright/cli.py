@@ -43,7 +43,8 @@ def _report_load(report: DataFrame) -> int:
 
 def _normalize(spark: SparkSession, args: Namespace) -> None:
     """Turn a Parquet export into four validated tables, setting bad rows aside."""
-    normalize.run(spark, args.input, args.output, args.run_id).show(vertical=True, truncate=False)
+    audit = normalize.run(spark, args.input, args.output, args.run_id, args.keep_lines)
+    audit.show(vertical=True, truncate=False)
 
 
 def _normalize_strict(spark: SparkSession, args: Namespace) -> int:
@@ -148,7 +149,9 @@ def _parser() -> ArgumentParser:
         )
         return options
 
-    command(_normalize).add_argument("--run-id", help="use the same id to restart a stopped run")
+    whole_job = command(_normalize)
+    whole_job.add_argument("--run-id", help="use the same id to restart a stopped run")
+    whole_job.add_argument("--keep-lines", action="store_true", help="allow multi-line orders")
     for run in (_normalize_strict, _normalize_csv, _load_csv, _load_checked, _load_sound_rows):
         command(run)
     command(_export_csv)

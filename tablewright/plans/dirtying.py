@@ -17,7 +17,7 @@ from tablewright.functions import noise
 from tablewright.functions.dates import clean_date
 from tablewright.operators.constraints import Tables
 from tablewright.operators.labelled import record, summarize, union_all
-from tablewright.operators.numbering import number_rows
+from tablewright.operators.numbering import highest_id, number_rows
 from tablewright.operators.survivors import keep_first
 from tablewright.plans import lineage, model, staging
 from tablewright.sources.scratch import materialize
@@ -113,10 +113,15 @@ def resends(flat: DataFrame, picked: Column | None = None) -> DataFrame:
 
 
 def rekeyed(flat: DataFrame, orders: DataFrame, picked: Column | None = None) -> DataFrame:
-    """Copies of the picked rows, by default 25 in 625, each under an id that ``orders`` lacks."""
+    """Copies of the picked rows, by default 25 in 625, each under an id that ``orders`` lacks.
+
+    The ids follow the highest one in use, unless that is so high that they might not fit.
+    """
     copies = flat.where(_remainder("order_item_id", 625) < 25 if picked is None else picked)
     in_range = orders.where(F.col("order_id").between(0, schema.ID_LIMIT))
-    start = first_free_id(in_range, copies.count())
+    start = highest_id(in_range, "order_id") + 1
+    if start > schema.ID_LIMIT // 2:
+        start = first_free_id(in_range, copies.count())
     numbered = number_rows(copies, "fresh_id", ["order_item_id"], after=start - 1)
     return _label(numbered, REKEYED, F.col("fresh_id").cast("string"))
 

@@ -153,16 +153,20 @@ def build_order_items(staged: DataFrame, products: DataFrame) -> DataFrame:
     return number_rows(lines, "order_item_id", ["row_seq"]).select(schema.ORDER_ITEMS.names)
 
 
-def split(staged: DataFrame) -> dict[str, DataFrame]:
-    """All four tables, each computed once. ``staged`` should be a stored table."""
+def split(staged: DataFrame, lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All four tables, each computed once from rows that should be stored.
+
+    Products and items come from ``lines`` if orders have several, and else from the staged rows.
+    """
+    lines = staged if lines is None else lines
 
     def customer_side() -> tuple[DataFrame, DataFrame]:
         customers = build_customers(staged)
         return customers, materialize(build_orders(staged, customers), "orders")
 
     def product_side() -> tuple[DataFrame, DataFrame]:
-        products = build_products(staged)
-        return products, build_order_items(staged, products)
+        products = build_products(lines)
+        return products, build_order_items(lines, products)
 
     (customers, orders), (products, items) = concurrently(
         staged.sparkSession, customer_side, product_side

@@ -158,10 +158,14 @@ def second_pass(sales: DataFrame) -> DataFrame:
 
 
 def second_pass_by_line(sales: DataFrame) -> DataFrame:
-    """A second pass for multi-line orders: the best row per order and product, numbered."""
-    lines = survivors.keep_most_complete(
-        sales, ["order_id", "product_key"], PREFERRED_FIELDS, ARRIVAL
-    ).select("order_id", "product_key", "row_seq", "clean_quantity", "clean_unit_price")
+    """A second pass for multi-line orders: keep the most complete row per order and product."""
+    line = ["order_id", "product_key"]
+    return survivors.keep_most_complete(sales, line, PREFERRED_FIELDS, ARRIVAL)
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """What each row of ``second_pass_by_line`` sold, with its ``line_no`` within its order."""
+    lines = lines.select("order_id", "product_key", "row_seq", "clean_quantity", "clean_unit_price")
     numbered = with_running(
         materialize_if_large(lines),
         ["order_id"],

@@ -21,6 +21,13 @@ def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.rejoin(read_tables(spark, folder))
 
 
+def normalize_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job keeping every line of an order, and show the tables, one row per item."""
+    folder = scratch_folder(spark, "output")
+    normalize.run(spark, input_path(data_dir, "raw_orders"), folder, keep_lines=True)
+    return model.rejoin(read_tables(spark, folder))
+
+
 class _StopsAfterDimensions(RunOutput):
     """An output that takes customers and products, and stops the run at the tables after them."""
 
@@ -73,7 +80,7 @@ def dedup_most_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove duplicates but keep one line per order and product, for multi-line orders."""
-    return staging.second_pass_by_line(dedup_business_key(spark, data_dir))
+    return staging.numbered_lines(staging.second_pass_by_line(dedup_business_key(spark, data_dir)))
 
 
 def latest_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:

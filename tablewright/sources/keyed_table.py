@@ -76,7 +76,8 @@ class KeyedTable:
     def merge(self, changes: DataFrame, step: int) -> DataFrame:
         """Insert or update rows by key, and return them as stored.
 
-        An optional ``merge_action`` column is stored with them; ``deleted`` removes the key.
+        An optional ``merge_action`` column is stored with them. A row in which it is ``deleted``
+        removes its key and is not returned.
         """
         if "merge_action" not in changes.columns:
             changes = changes.withColumn("merge_action", F.lit(UPDATED))

@@ -89,6 +89,13 @@ def test_the_worked_example_replaces_an_earlier_load(spark, tmp_path, worked_exp
     assert spark.read.parquet(f"{tmp_path}/quarantine").isEmpty()
 
 
+@pytest.mark.parametrize("keep_lines, items", [(False, 1), (True, 2)])
+def test_the_second_line_of_an_order_is_kept_on_request(spark, tmp_path, keep_lines, items):
+    raw = export(spark, {}, {"email": ""}, {"product_name": "Ink Pen"})
+    audit = normalize.normalize(raw, RunOutput(spark, str(tmp_path)), keep_lines).first()
+    assert (audit.order_rows, audit.item_rows, audit.duplicates_removed) == (1, items, 3 - items)
+
+
 def test_revenue_is_the_same_before_and_after_the_split(worked_export, worked_tables):
     expected = [("Kitchen", Decimal("50.50"), 3), ("Art supplies", Decimal("16.25"), 2)]
     assert reports.revenue_by_category(worked_tables).collect() == expected
