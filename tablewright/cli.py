@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright import queries, schema
+from tablewright import queries
 from tablewright.jobs import csv_files, loading, normalize, upserts
+from tablewright.jobs.folders import open_tables
 from tablewright.jobs.incremental import IncrementalLoad
 from tablewright.jobs.output import RunOutput
+from tablewright.operators.constraints import ConstraintViolation
 from tablewright.plans import model, staging
 from tablewright.session import start_session
 from tablewright.sources.data_folder import read_raw_orders
@@ -32,10 +34,6 @@ FEED_JOBS = {
 }
 
 
-def _read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in schema.TABLES}
-
-
 def _report_load(report: DataFrame) -> int:
     report.where("violations > 0").show(len(model.CONSTRAINTS), truncate=False)
     return 0 if report.first().loaded else REFUSED
@@ -65,23 +63,23 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _load_checked(spark: SparkSession, args: Namespace) -> int:
     """Copy four Parquet tables if they keep every constraint."""
-    report = loading.load_checked(_read_tables(spark, args.input), RunOutput(spark, args.output))
+    report = loading.load_checked(open_tables(spark, args.input), RunOutput(spark, args.output))
     return _report_load(report)
 
 
 def _load_sound_rows(spark: SparkSession, args: Namespace) -> None:
     """Copy four Parquet tables without the rows that break constraints or depend on one."""
-    loading.load_sound_rows(_read_tables(spark, args.input), RunOutput(spark, args.output))
+    loading.load_sound_rows(open_tables(spark, args.input), RunOutput(spark, args.output))
 
 
 def _export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export four Parquet tables as CSV."""
-    csv_files.export_tables(_read_tables(spark, args.input), args.output)
+    csv_files.export_tables(open_tables(spark, args.input), args.output)
 
 
 def _make_dirty(spark: SparkSession, args: Namespace) -> None:
     """Turn four Parquet tables into a dirty CSV export."""
-    clean = model.without_replays(_read_tables(spark, args.input))
+    clean = model.without_replays(open_tables(spark, args.input))
     csv_files.make_dirty_export(clean, args.output, args.seed)
 
 
@@ -89,7 +87,7 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet export into a warehouse, keeping the ids in use."""
     warehouse = upserts.Warehouse(spark, args.output)
     if args.start_from:
-        warehouse.start_from(model.without_replays(_read_tables(spark, args.start_from)))
+        warehouse.start_from(model.without_replays(open_tables(spark, args.start_from)))
     upserts.upsert_all(warehouse, materialize(staging.stage(read_raw_orders(spark, args.input))))
 
 
@@ -104,7 +102,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.job == "load-csv":
         job = cleaning.LoadExports(spark, args.output)
     elif args.job == "link":
-        known = _read_tables(spark, args.dimensions)
+        known = open_tables(spark, args.dimensions)
         job = cleaning.LinkDimensions(spark, args.output, known["customers"], known["products"])
     else:
         job = FEED_JOBS[args.job](spark, args.output)
@@ -189,4 +187,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(mistake)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    return args.run(start_session(dict(args.conf)), args) or 0
+    try:
+        return args.run(start_session(dict(args.conf)), args) or 0
+    except ConstraintViolation as violation:
+        logging.getLogger(__name__).error("Nothing was loaded: %s", violation)
+        return REFUSED

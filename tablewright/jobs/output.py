@@ -64,6 +64,11 @@ class RunOutput:
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
 
+def is_run_output(spark: SparkSession, folder: str) -> bool:
+    """Whether a run has written any of the four normalized tables in a folder."""
+    return any(files.exists(spark, _stamp(folder, name)) for name in schema.TABLES)
+
+
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four normalized tables in an output folder, provided that one run finished them all."""
     stamps = {name: files.read_note(spark, _stamp(folder, name)) for name in schema.TABLES}

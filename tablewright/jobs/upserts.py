@@ -33,6 +33,10 @@ class Warehouse:
         columns = schema.TABLES[name]
         return KeyedTable(self.spark, f"{self.folder}/{name}", columns, columns.names[:1])
 
+    def exists(self) -> bool:
+        """Whether any of the tables has been merged into."""
+        return any(self.table(name).exists() for name in schema.TABLES)
+
     def read(self, before: int | None = None) -> dict[str, DataFrame]:
         """All four tables as they are, or as they were before a given step."""
         return {name: self.table(name).read(before) for name in schema.TABLES}

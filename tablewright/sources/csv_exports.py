@@ -121,14 +121,10 @@ def write_csv(table: DataFrame, path: str) -> None:
     line = join_record([F.col(name) for name in table.columns])
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     lines = table.select(F.concat_ws(LINE_END, F.when(starts_file, header), line))
-    (
-        table.sparkSession.range(0, 1, numPartitions=1)
-        .select(header)
-        .union(lines)
-        .write.option("maxRecordsPerFile", 0)
-        .mode("overwrite")
-        .text(path, lineSep=LINE_END)
-    )
+    # Spark would merge a range of one partition with a table of one, and so double the header.
+    first_file = table.sparkSession.sql("VALUES (0)").select(header)
+    writer = first_file.union(lines).write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").text(path, lineSep=LINE_END)
 
 
 def read_csv(spark: SparkSession, path: str, columns: StructType) -> DataFrame:

@@ -59,6 +59,10 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
 
+    def exists(self) -> bool:
+        """Whether any step has been started."""
+        return bool(self._steps())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a given step."""
         return self._current(before).select(*self.schema.names)
@@ -105,6 +109,8 @@ class KeyedTable:
         return f"{self._folder(step)}/_FINISHED"
 
     def _write(self, rows: DataFrame, step: int, snapshot: int) -> None:
+        if any(name.endswith(".parquet") for name in files.children(self.spark, self.path)):
+            raise ValueError(f"{self.path} holds a plain table, whose rows a merge would ignore.")
         if files.exists(self.spark, self._marker(step)):
             files.write_note(self.spark, self._marker(step), "")
         rows.write.mode("overwrite").parquet(self._folder(step))

@@ -51,6 +51,14 @@ def test_merging_delivering_and_streaming(spark, tmp_path, run):
     assert order_ids(CleanOrders(spark, f"{tmp_path}/streamed").cleaned.read()) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("command", ["upsert ~/raw ~/out", "deliver ~/raw ~/out --delivery-id {}"])
+def test_an_export_of_merged_tables_has_no_earlier_steps(spark, tmp_path, run, command):
+    for attempt in range(2):
+        assert run(command.format(attempt)) == 0
+    assert run("export-csv ~/out ~/files") == 0
+    assert order_ids(read_exported_tables(spark, f"{tmp_path}/files")["orders"]) == [1, 3]
+
+
 def test_queries_are_listed_and_run(spark, tmp_path, run, capsys):
     assert run("list") == 0
     assert "missing_profile" in capsys.readouterr().out

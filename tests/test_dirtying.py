@@ -74,6 +74,37 @@ def test_a_dirty_export_has_its_defects_in_the_stated_shares(clean_tables, tmp_p
     assert written == [{field: row[field] for field in EXPORT_FIELDS} for row in dirty]
 
 
+def test_every_dirty_value_is_a_respelling_of_its_source(spark, awkward_data):
+    def folded(text):
+        return text.replace(" ", "").lower()
+
+    def layouts(iso_date):
+        year, month, day = iso_date.split("-")
+        month_first = f"{int(month)}/{int(day)}/"
+        return iso_date, f"{day}-{month}-{year}", month_first + year, month_first + year[2:]
+
+    flat = {row.order_item_id: row for row in queries.flatten_export(spark, awkward_data).collect()}
+    dirty = queries.make_dirty_export(spark, awkward_data).collect()
+    assert sorted(row.row_seq for row in dirty) == list(range(1, len(dirty) + 1))
+    assert sorted(row.order_item_id for row in dirty if row.copy_kind == "original") == sorted(flat)
+    for row in dirty:
+        source = flat[row.order_item_id]
+        for field in ("customer_name", "city", "state", "product_name", "category", "status"):
+            assert folded(row[field]) == folded(source[field])
+        assert folded(row.email) in ("n/a", folded(source.email))
+        digits = "".join(filter(str.isdigit, row.phone))
+        assert row.phone in ("", source.phone) or digits[-10:] == source.phone
+        assert row.quantity in ("", source.quantity) and row.unit_price == source.unit_price
+        assert row.order_date in (layouts(source.order_date) if source.order_date else [""])
+        assert (row.order_id == source.order_id) == (row.copy_kind != "rekeyed")
+
+
+def test_equal_rows_and_extreme_positions_get_different_new_positions(spark, awkward_data):
+    permuted = queries.permute_rows(spark, awkward_data)
+    assert_same_rows(permuted.drop("new_seq"), read_export(spark, awkward_data))
+    assert permuted.select("new_seq").dropna().distinct().count() == permuted.count()
+
+
 def test_a_dirty_export_depends_on_the_seed_alone(clean_tables):
     reshuffled = {name: table.repartition(5) for name, table in clean_tables.items()}
     first = bag(dirtying.dirty_export(clean_tables, 42))

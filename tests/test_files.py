@@ -79,11 +79,12 @@ def test_arrival_order_survives_splitting_a_file_over_tasks(spark, tmp_path, fro
     assert_same_rows(raw.select("row_seq", "order_id"), [(n, str(n)) for n in range(1, 5_001)])
 
 
-def test_another_tool_reads_an_export_back_without_loss(spark, tmp_path):
+@pytest.mark.parametrize("tasks", [1, 20])
+def test_another_tool_reads_an_export_back_without_loss(spark, tmp_path, tasks):
     values = ["a\nb", "a\r\nb", "\r", 'q"q', '"', " pad ", "a,b", "\\", "#x", "é\t", "", None]
     path = f"{tmp_path}/table"
     csv_exports.write_csv(frame(spark, [(99, "earlier export")], PAIRS), path)
-    csv_exports.write_csv(frame(spark, enumerate(values), PAIRS).repartition(20), path)
+    csv_exports.write_csv(frame(spark, enumerate(values), PAIRS).repartition(tasks), path)
 
     records = []
     for part in Path(path).glob("part-*"):
@@ -142,6 +143,13 @@ def test_small_merges_do_not_rewrite_a_large_table(spark, tmp_path):
     assert table.read().count() == 5_000
 
 
+def test_a_plain_table_is_not_merged_into(spark, tmp_path):
+    rows = frame(spark, [(1, "old")], PAIRS)
+    rows.write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="plain table"):
+        KeyedTable(spark, f"{tmp_path}/plain", PAIRS, ["key"]).merge(rows, 0)
+
+
 def test_an_unfinished_merge_is_not_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.merge(frame(spark, [(1, "old")], PAIRS), 0)
