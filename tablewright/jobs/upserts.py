@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright import schema
 from tablewright.operators import merge
 from tablewright.operators.constraints import Tables
+from tablewright.operators.lookup import is_worth_filtering, narrowed_to_keys
 from tablewright.plans import model
 from tablewright.session import concurrently
 from tablewright.sources.keyed_table import KeyedTable
@@ -64,10 +65,17 @@ def upsert_products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return table.merge(changes, table.next_step())
 
 
+def _ids_for(staged: DataFrame, dimension: KeyedTable, key: str) -> DataFrame:
+    rows = dimension.read()
+    if is_worth_filtering(rows):
+        rows = narrowed_to_keys(rows, staged, [key])
+    return model.lowest_ids(rows, key)
+
+
 def upsert_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Merge the customers, then the orders by order id. ``staged`` should be a stored table."""
     upsert_customers(warehouse, staged)
-    customers = model.lowest_ids(warehouse.table("customers").read(), "identity_key")
+    customers = _ids_for(staged, warehouse.table("customers"), "identity_key")
     table = warehouse.table("orders")
     changes = merge.upserts(table.read(), model.build_orders(staged, customers), ["order_id"])
     return table.merge(changes, table.next_step())
@@ -76,7 +84,7 @@ def upsert_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def upsert_order_items(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Merge the products, then the items by order and product. Other items keep their prices."""
     upsert_products(warehouse, staged)
-    products = model.lowest_ids(warehouse.table("products").read(), "product_key")
+    products = _ids_for(staged, warehouse.table("products"), "product_key")
     table = warehouse.table("order_items")
     records = model.link_products(model.order_lines(staged), products)
     line = ["order_id", "product_id"]

@@ -22,9 +22,9 @@ _FILTER_WORDS = 2**22
 _BITS_PER_KEY = 4
 
 
-def _is_worth_filtering(table: DataFrame, wanted: DataFrame) -> bool:
-    threshold = setting(table.sparkSession, "bloomFilterBytes")
-    return not is_small(wanted) and estimated_bytes(table) >= threshold
+def is_worth_filtering(table: DataFrame) -> bool:
+    """Whether a table is so large that sparing its shuffle pays for building a filter."""
+    return estimated_bytes(table) >= setting(table.sparkSession, "bloomFilterBytes")
 
 
 def _bloom_join(table: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
@@ -51,7 +51,7 @@ def narrowed_to_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
     wanted = wanted.select(*keys)
     if is_small(wanted):
         return table.join(wanted, list(keys), "left_semi").select(table.columns)
-    return _bloom_join(table, wanted, "left_semi") if _is_worth_filtering(table, wanted) else table
+    return _bloom_join(table, wanted, "left_semi") if is_worth_filtering(table) else table
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +66,7 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
 def rows_without_keys(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the rows whose key is not in ``unwanted``, for stored tables with unique keys."""
     unwanted = unwanted.select(*keys)
-    if not _is_worth_filtering(table, unwanted):
+    if is_small(unwanted) or not is_worth_filtering(table):
         return table.join(unwanted, list(keys), "left_anti").select(table.columns)
     cleared = _bloom_join(table, unwanted, "left_semi").join(unwanted, list(keys), "left_anti")
     return _bloom_join(table, unwanted, "left_anti").unionByName(cleared)

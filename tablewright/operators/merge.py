@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.lookup import is_worth_filtering, narrowed_to_keys
 from tablewright.operators.numbering import fill_ids, highest_id
 from tablewright.operators.survivors import keep_first
+from tablewright.sources.scratch import materialize
 
 INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
@@ -31,6 +33,16 @@ def _action(old: Column, new: Column) -> Column:
     )
 
 
+def _narrowed(
+    target: DataFrame, source: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a merge, with a large target thinned out to what the source could match."""
+    if not is_worth_filtering(target):
+        return target, source
+    source = materialize(source, "source")
+    return narrowed_to_keys(target, source, keys), source
+
+
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys on which two versions of a table differ, each with its ``merge_action``.
 
@@ -48,6 +60,7 @@ def upserts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFr
 
     Keys are unique on both sides.
     """
+    target, source = _narrowed(target, source, keys)
     values = [name for name in target.columns if name not in keys]
     action = _action(F.col("old"), F.struct(*values))
     compared = source.join(_packed(target, keys, values, "old"), list(keys), "left")
@@ -67,6 +80,8 @@ def upserts_with_ids(
     New rows are numbered in ``order``, from ``after`` or else from the target's highest id.
     """
     row_id = target.columns[0]
+    last_id = highest_id(target, row_id) if after is None else after
+    target, source = _narrowed(target, source, keys)
     values = [name for name in target.columns[1:] if name not in keys]
     old = keep_first(target, keys, [row_id]).select(*keys, row_id, F.struct(*values).alias("old"))
     changed = (
@@ -74,7 +89,6 @@ def upserts_with_ids(
         .select(row_id, *source.columns, _action(F.col("old"), F.struct(*values)))
         .dropna(subset="merge_action")
     )
-    last_id = highest_id(target, row_id) if after is None else after
     return fill_ids(changed, row_id, order, last_id).select(*target.columns, "merge_action")
 
 
