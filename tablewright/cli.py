@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright import queries
-from tablewright.jobs import csv_files, loading, normalize, upserts
-from tablewright.jobs.folders import open_tables
-from tablewright.jobs.incremental import IncrementalLoad
-from tablewright.jobs.output import RunOutput
+from tablewright import queries, schema
+from tablewright.jobs import csv_files, loading, maintenance, normalize, people, queues, upserts
+from tablewright.jobs.folders import open_incremental_load, open_tables, open_warehouse
+from tablewright.jobs.output import ForeignFolder, IncompleteLoad, RunOutput
+from tablewright.learning.resolution import learn_rules
 from tablewright.operators.constraints import ConstraintViolation
 from tablewright.plans import model, staging
 from tablewright.session import start_session
 from tablewright.sources.data_folder import read_raw_orders
+from tablewright.sources.parquet import read_table
 from tablewright.sources.scratch import materialize
 from tablewright.streaming import cleaning, duplicates, tables
 from tablewright.streaming.base import read_feed
@@ -41,7 +43,9 @@ def _report_load(report: DataFrame) -> int:
 
 def _normalize(spark: SparkSession, args: Namespace) -> None:
     """Turn a Parquet export into four validated tables, setting bad rows aside."""
-    audit = normalize.run(spark, args.input, args.output, args.run_id, args.keep_lines)
+    audit = normalize.run(
+        spark, args.input, args.output, args.run_id, args.keep_lines, args.corrections
+    )
     audit.show(vertical=True, truncate=False)
 
 
@@ -74,27 +78,64 @@ def _load_sound_rows(spark: SparkSession, args: Namespace) -> None:
 
 def _export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export four Parquet tables as CSV."""
-    csv_files.export_tables(open_tables(spark, args.input), args.output)
+    csv_files.export_tables(open_tables(spark, args.input), RunOutput(spark, args.output))
 
 
 def _make_dirty(spark: SparkSession, args: Namespace) -> None:
     """Turn four Parquet tables into a dirty CSV export."""
     clean = model.without_replays(open_tables(spark, args.input))
-    csv_files.make_dirty_export(clean, args.output, args.seed)
+    csv_files.make_dirty_export(clean, RunOutput(spark, args.output), args.seed)
 
 
-def _upsert(spark: SparkSession, args: Namespace) -> None:
-    """Merge a Parquet export into a warehouse, keeping the ids in use."""
-    warehouse = upserts.Warehouse(spark, args.output)
+def _review(spark: SparkSession, args: Namespace) -> None:
+    """Replace the queues of doubtful rows and suggested repairs for a Parquet export."""
+    queues.queue_all(read_raw_orders(spark, args.input), RunOutput(spark, args.output))
+
+
+def _resolve_people(spark: SparkSession, args: Namespace) -> None:
+    """Resolve the rows of a Parquet export into people, with learned match rules."""
+    raw, output = read_raw_orders(spark, args.input), RunOutput(spark, args.output)
+    if args.rules_from:
+        rules = people.read_rules(spark, args.rules_from)
+    else:
+        rules = learn_rules(raw, read_table(spark, args.pairs, schema.REVIEWED_PAIRS))
+    people.write_people(raw, rules, output)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> upserts.Warehouse:
+    warehouse = open_warehouse(spark, args.output)
     if args.start_from:
         warehouse.start_from(model.without_replays(open_tables(spark, args.start_from)))
+    return warehouse
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge a Parquet export into a warehouse, keeping the ids in use."""
+    warehouse = _warehouse(spark, args)
     upserts.upsert_all(warehouse, materialize(staging.stage(read_raw_orders(spark, args.input))))
 
 
+def _fix_contacts(spark: SparkSession, args: Namespace) -> None:
+    """Apply a Parquet log of corrected phones and places to a warehouse."""
+    fixes = read_table(spark, args.input, schema.CONTACT_FIXES)
+    maintenance.fix_contacts(_warehouse(spark, args), fixes)
+
+
+def _update_prices(spark: SparkSession, args: Namespace) -> None:
+    """Apply a Parquet log of list prices to a warehouse, as of a given day."""
+    price_changes = read_table(spark, args.input, schema.PRICE_CHANGES)
+    maintenance.update_prices(_warehouse(spark, args), price_changes, args.day)
+
+
+def _merge_customers(spark: SparkSession, args: Namespace) -> None:
+    """Merge the duplicate customers of a warehouse, and move their orders along."""
+    maintenance.merge_duplicate_customers(_warehouse(spark, args))
+
+
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Add one Parquet delivery to an incremental load."""
     raw = read_raw_orders(spark, args.input)
-    IncrementalLoad(spark, args.output).apply(raw, args.delivery_id)
+    open_incremental_load(spark, args.output).apply(raw, args.delivery_id)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +175,7 @@ def _parser() -> ArgumentParser:
     def command(run: Callable, *positionals: str) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
+        options.set_defaults(run=run, input="")
         for positional in positionals or ("input", "output"):
             options.add_argument(positional)
         options.add_argument(
@@ -150,11 +191,20 @@ def _parser() -> ArgumentParser:
     whole_job = command(_normalize)
     whole_job.add_argument("--run-id", help="use the same id to restart a stopped run")
     whole_job.add_argument("--keep-lines", action="store_true", help="allow multi-line orders")
+    whole_job.add_argument("--corrections", help="raw rows that replace those with their row_seq")
     for run in (_normalize_strict, _normalize_csv, _load_csv, _load_checked, _load_sound_rows):
         command(run)
     command(_export_csv)
     command(_make_dirty).add_argument("--seed", type=int, default=42)
-    command(_upsert).add_argument("--start-from", help="the first tables of a new warehouse")
+    command(_review)
+    rules = command(_resolve_people).add_mutually_exclusive_group(required=True)
+    rules.add_argument("--pairs", help="judged pairs of the export's rows, to learn rules from")
+    rules.add_argument("--rules-from", help="the output of an earlier run, to use its rules")
+    prices = command(_update_prices)
+    prices.add_argument("--day", required=True, type=datetime.date.fromisoformat)
+    merges = [command(_upsert), command(_fix_contacts), prices, command(_merge_customers, "output")]
+    for options in merges:
+        options.add_argument("--start-from", help="the first tables of a new warehouse")
     command(_deliver).add_argument("--delivery-id", required=True, help="an id counts only once")
     stream = command(_stream)
     stream.add_argument("--job", required=True, choices=[*FEED_JOBS, "link", "load-csv"])
@@ -176,7 +226,7 @@ def _mistake_in(args: Namespace) -> str | None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 0, or ``REFUSED`` if bad data stopped a load."""
+    """Run one command. The exit status is 0, or ``REFUSED`` for bad data or a wrong folder."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.run is None:
@@ -189,6 +239,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tablewright").setLevel(logging.INFO)
     try:
         return args.run(start_session(dict(args.conf)), args) or 0
-    except ConstraintViolation as violation:
-        logging.getLogger(__name__).error("Nothing was loaded: %s", violation)
+    except (ConstraintViolation, ForeignFolder, IncompleteLoad) as refusal:
+        logging.getLogger(__name__).error("Nothing was loaded: %s", refusal)
         return REFUSED

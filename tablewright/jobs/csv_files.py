@@ -30,10 +30,13 @@ def load_exports(input_folder: str, output: RunOutput) -> DataFrame:
         return output.replace_all(tables)["raw_orders"]
 
 
-def export_tables(tables: Tables, folder: str) -> None:
+def export_tables(tables: Tables, output: RunOutput) -> None:
     """Replace one folder of CSV files per table."""
-    writes = [partial(csv_exports.write_csv, df, f"{folder}/{name}") for name, df in tables.items()]
-    concurrently(next(iter(tables.values())).sparkSession, *writes)
+
+    def export(name: str) -> None:
+        output.write_once(name, partial(csv_exports.write_csv, tables[name]))
+
+    concurrently(output.spark, *[partial(export, name) for name in tables])
 
 
 def read_exported_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -58,12 +61,12 @@ def normalize_folder(spark: SparkSession, input_folder: str, output_folder: str)
 
     with scratch_scope():
         tables, _ = concurrently(spark, build, lambda: normalize.write_quarantine(raw, output))
-        export_tables(tables, output_folder)
+        export_tables(tables, output)
 
 
-def make_dirty_export(tables: Tables, output_folder: str, seed: int = 42) -> DataFrame:
+def make_dirty_export(tables: Tables, output: RunOutput, seed: int = 42) -> DataFrame:
     """Write the tables as one dirty CSV export in arrival order, and return what each row is."""
     dirty = dirtying.dirty_export(tables, seed)
     in_order = dirty.orderBy("row_seq").select(*schema.EXPORT_FIELDS)
-    csv_exports.write_csv(in_order, f"{output_folder}/export")
+    export_tables({"export": in_order}, output)
     return dirty

@@ -1,6 +1,6 @@
-"""Jobs that keep loaded tables in order: review queues, corrections and merging duplicates.
+"""Jobs that keep a warehouse in order: applying corrections and merging duplicate customers.
 
-They write to an output folder, which must not be the one that they read from.
+Each merges only the rows that it changes, and changes nothing when it is run again.
 """
 
 from __future__ import annotations
@@ -8,53 +8,46 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.jobs.output import RunOutput
-from tablewright.plans import corrections, linking, review, staging
+from tablewright.jobs.upserts import Warehouse
+from tablewright.operators.merge import DELETED
+from tablewright.plans import corrections, linking
 from tablewright.sources.scratch import materialize
 
 
-def queue_unreadable_dates(raw: DataFrame, output: RunOutput) -> DataFrame:
-    """Replace the dead-letter table of orders whose date could not be read, and return it."""
-    return output.replace("dead_letter_dates", review.unreadable_dates(raw))
-
-
-def queue_name_only_customers(raw: DataFrame, output: RunOutput) -> DataFrame:
-    """Replace the table of customers known only by name, and return it."""
-    return output.replace("name_only_review", review.name_only_customers(staging.stage(raw)))
-
-
-def fix_contacts(customers: DataFrame, fixes: DataFrame, output: RunOutput) -> DataFrame:
-    """Write the customer table with a log of fixes applied; return it with ``fields_changed``."""
-    fixed = materialize(corrections.apply_contact_fixes(customers, fixes), "customers")
-    output.replace("customers", fixed.select(customers.columns))
+def fix_contacts(warehouse: Warehouse, fixes: DataFrame) -> DataFrame:
+    """Apply a log of fixes to the customer table, and return it with ``fields_changed``."""
+    table = warehouse.table("customers")
+    fixed = materialize(corrections.apply_contact_fixes(table.read(), fixes), "customers")
+    table.merge(fixed.where(F.col("fields_changed") > 0), table.next_step())
     return fixed
 
 
-def update_prices(
-    products: DataFrame, price_changes: DataFrame, day: datetime.date, output: RunOutput
-) -> DataFrame:
-    """Write the product table at the list prices of a day, and return how each price came about.
+def update_prices(warehouse: Warehouse, price_changes: DataFrame, day: datetime.date) -> DataFrame:
+    """Bring the product table to the list prices of a day, and return how each came about.
 
     Order items are not touched, so they keep the prices that were paid.
     """
-    priced = materialize(corrections.apply_price_changes(products, price_changes, day), "products")
-    output.replace("products", priced.select(products.columns))
+    table = warehouse.table("products")
+    priced = materialize(corrections.apply_price_changes(table.read(), price_changes, day))
+    is_same = F.col("unit_price").eqNullSafe(F.col("old_price"))
+    table.merge(priced.where(~is_same), table.next_step())
     return priced.select("product_id", "old_price", "unit_price", "change_id", "effective_date")
 
 
-def merge_duplicate_customers(
-    customers: DataFrame, orders: DataFrame, output: RunOutput
-) -> DataFrame:
-    """Write the customers without duplicates and the orders pointing at those who remain.
+def merge_duplicate_customers(warehouse: Warehouse) -> DataFrame:
+    """Point the orders of duplicate customers at the surviving record, then remove the others.
 
+    In that order, a run that stops between the two tables leaves no orphan and can be repeated.
     Returns, for every record, its survivor and the number of orders that it handed over.
     """
+    customer_table, order_table = warehouse.table("customers"), warehouse.table("orders")
+    customers, orders = customer_table.read(), order_table.read()
     survivors = materialize(linking.surviving_customers(customers), "survivors")
-    output.replace_all(
-        {
-            "customers": customers.join(linking.merged_away(survivors), "customer_id", "left_anti"),
-            "orders": linking.repoint_orders(orders, survivors),
-        }
-    )
+
+    order_table.merge(linking.repointed_orders(orders, survivors), order_table.next_step())
+    duplicates = customers.join(linking.merged_away(survivors), "customer_id", "left_semi")
+    removals = duplicates.withColumn("merge_action", F.lit(DELETED))
+    customer_table.merge(removals, customer_table.next_step())
     return linking.with_orders_moved(survivors, orders)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -15,6 +15,13 @@ from tablewright.sources import files
 from tablewright.sources.parquet import read_table, replace_table
 from tablewright.sources.scratch import scratch_folder
 
+# Marks a folder in which everything was written by runs, and may therefore be replaced by one.
+_OUTPUT_MARK = "_tablewright_output"
+
+
+class ForeignFolder(Exception):
+    """An output folder holds something else, which the job could overwrite or damage."""
+
 
 class IncompleteLoad(Exception):
     """The four tables are not the finished work of one and the same run."""
@@ -31,31 +38,45 @@ def _stamp(folder: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class RunOutput:
-    """A folder of Parquet tables, each stamped by the run that finished writing it.
+    """A folder of tables, each stamped by the run that finished writing it.
 
     A run that is started again under the same ``run_id`` keeps the tables with its stamp and
     rewrites all others, so nothing half-written is taken for data. The id must therefore stand
     for one input, like a scheduler's run id. Without one, everything is rebuilt.
+
+    The folder must be new, empty or the output of an earlier run, so that a mistyped path costs
+    nobody their files.
     """
 
     spark: SparkSession
     folder: str
     run_id: str = field(default_factory=new_run_id)
 
+    def __post_init__(self) -> None:
+        found = files.children(self.spark, self.folder)
+        if found and _OUTPUT_MARK not in found:
+            raise ForeignFolder(f"{self.folder} is neither empty nor the output of an earlier run.")
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> RunOutput:
         """An output in scratch space, for a run whose tables are only looked at."""
         return cls(spark, scratch_folder(spark, "output"))
 
-    def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
-        """Replace one table, unless this run already has, and return it as stored."""
+    def write_once(self, name: str, write: Callable[[str], object]) -> str:
+        """Have ``write`` replace one table's folder, unless this run already has; return it."""
         path, stamp = f"{self.folder}/{name}", _stamp(self.folder, name)
         stamped_by = files.read_note(self.spark, stamp)
         if stamped_by != self.run_id:
+            files.make_folder(self.spark, f"{self.folder}/{_OUTPUT_MARK}")
             if stamped_by:
                 files.write_note(self.spark, stamp, "")
-            replace_table(rows, path, **options)
+            write(path)
             files.write_note(self.spark, stamp, self.run_id)
+        return path
+
+    def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
+        """Replace one Parquet table, unless this run already has, and return it as stored."""
+        path = self.write_once(name, partial(replace_table, rows, **options))
         return read_table(self.spark, path, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -65,8 +86,8 @@ class RunOutput:
 
 
 def is_run_output(spark: SparkSession, folder: str) -> bool:
-    """Whether a run has written any of the four normalized tables in a folder."""
-    return any(files.exists(spark, _stamp(folder, name)) for name in schema.TABLES)
+    """Whether a run has begun to write to a folder."""
+    return files.exists(spark, f"{folder}/{_OUTPUT_MARK}")
 
 
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -20,6 +20,7 @@ from tablewright.plans import model
 from tablewright.session import concurrently
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.parquet import conform
+from tablewright.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,14 @@ class Warehouse:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, tables: Tables, *names: str) -> Warehouse:
+        """A warehouse in scratch space that starts from the named ones of the given tables."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
+        keyed = model.without_replays(tables)
+        warehouse.start_from({name: keyed[name] for name in names})
+        return warehouse
+
     def table(self, name: str) -> KeyedTable:
         """One of the four tables, keyed by its first column."""
         columns = schema.TABLES[name]

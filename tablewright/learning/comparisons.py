@@ -39,24 +39,53 @@ HOLD_OUT_EVERY = 5
 # What says nothing about who is meant: generational suffixes, nicknames in quotes, and accented
 # Latin letters, which are typed in more than one Unicode form.
 _NAME_NOISE = r'\b(?:jr|sr)\b|"[^"]*"|[a-z]\p{M}+|[\p{IsLatin}&&[^a-z]]'
+_NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
+
+# Most names have none of that, which is far quicker to test than to search for.
+_PLAIN_NAME = r"\A[a-z0-9]{3,}+(?: [a-z0-9]{3,}+){0,4}+\z"
+
+# The parts of a row that identify a person.
+CONTACT_KEYS = (
+    "name",
+    "given_name",
+    "family_name",
+    "initial",
+    "email",
+    "mailbox_number",
+    "phone",
+    "city",
+    "state",
+)
 
 
-def contact_keys() -> dict[str, Column]:
-    """The parts of a cleaned row that identify a person, each null where it is not known."""
-    plain = F.regexp_replace(F.lower("raw_name"), _NAME_NOISE, "")
-    name = filled(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " ")))
-    email = filled(F.regexp_replace("clean_email", r"[\s\h]+", ""))
-    return {
-        "name": name,
-        "given_name": F.substring_index(name, " ", 1),
-        "family_name": F.substring_index(name, " ", -1),
-        "initial": F.substring(name, 1, 1),
-        "email": F.when(email.contains("@"), email),
-        "mailbox_number": filled(F.regexp_extract(email, r"(?<![0-9])([0-9]{5,}+)@", 1)),
-        "phone": real_phone(F.col("clean_phone")),
-        "city": filled(F.regexp_replace(F.lower("clean_city"), r"[\s\h]+", "")),
-        "state": filled(F.regexp_replace("clean_state", r"[\s\h]+", "")),
-    }
+def with_contact_keys(cleaned: DataFrame) -> DataFrame:
+    """Add the ``CONTACT_KEYS`` of cleaned rows, each null where it is not known."""
+
+    def without_spaces(text: Column) -> Column:
+        return F.regexp_replace(text, r"[\s\h]+", "")
+
+    lowered = F.lower("raw_name")
+    words = F.regexp_replace(F.regexp_replace(lowered, _NAME_NOISE, ""), _NOT_A_WORD, " ")
+    # The patterns run in a step of their own, and so once per row however many keys use them.
+    tidied = cleaned.withColumns(
+        {
+            "name": F.when(lowered.rlike(_PLAIN_NAME), lowered).otherwise(F.trim(words)),
+            "email": without_spaces(F.col("clean_email")),
+            "city": without_spaces(F.lower("clean_city")),
+            "state": without_spaces(F.col("clean_state")),
+        }
+    ).withColumn("mailbox_number", F.regexp_extract("email", r"(?<![0-9])([0-9]{5,}+)@", 1))
+    name = filled(F.col("name"))
+    return tidied.withColumns(
+        {
+            **{key: filled(F.col(key)) for key in ("name", "mailbox_number", "city", "state")},
+            "given_name": F.substring_index(name, " ", 1),
+            "family_name": F.substring_index(name, " ", -1),
+            "initial": F.substring(name, 1, 1),
+            "email": F.when(F.col("email").contains("@"), F.col("email")),
+            "phone": real_phone(F.col("clean_phone")),
+        }
+    )
 
 
 def with_both_rows(pairs: DataFrame, raw: DataFrame) -> DataFrame:
@@ -65,9 +94,8 @@ def with_both_rows(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     verbatim = F.array(*[F.xxhash64(field) for field in EXPORT_FIELDS[1:]]).alias("verbatim")
     paired = staging.standardize(rows_with_keys(raw, ends, ["row_seq"]), [verbatim])
     # Cleaning and keying in one stage would generate more code than the JVM is willing to compile.
-    keys = contact_keys()
-    rows = materialize(paired, "paired").withColumns(keys)
-    description = F.struct(*keys, "order_id", *SALE_FIELDS, "verbatim")
+    rows = with_contact_keys(materialize(paired, "paired"))
+    description = F.struct(*CONTACT_KEYS, "order_id", *SALE_FIELDS, "verbatim")
     joined = pairs
     for side in ("left", "right"):
         described = rows.select(F.col("row_seq").alias(f"{side}_seq"), description.alias(side))

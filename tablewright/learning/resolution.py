@@ -13,7 +13,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.learning.comparisons import contact_keys, equal, split_of, with_both_rows
+from tablewright.learning.comparisons import (
+    CONTACT_KEYS,
+    equal,
+    split_of,
+    with_both_rows,
+    with_contact_keys,
+)
 from tablewright.operators.components import star_edges, with_clusters
 from tablewright.operators.skew import skew_join
 from tablewright.plans import staging
@@ -51,13 +57,12 @@ def learn_rules(
     wrong pair counted against it so that thin evidence does not pass. Only one count per pattern
     of equal keys is collected.
     """
-    keys = list(contact_keys())
     verdict = F.col("same_customer")
     judged = pairs.where(split_of(verdict.isin(0, 1), F.col("pair_id")) == "train")
-    agreed = F.array_compact(F.array(*[F.when(equal(key), key) for key in keys])).alias("keys")
+    agreed = F.array_compact(F.array(*[F.when(equal(key), key) for key in CONTACT_KEYS]))
     uncovered = (
         with_both_rows(judged, raw)
-        .groupBy(agreed)
+        .groupBy(agreed.alias("keys"))
         .agg(F.count_if(verdict == 1).alias("matches"), F.count("*").alias("pairs"))
         .collect()
     )
@@ -68,7 +73,7 @@ def learn_rules(
         wrong_cost = min_precision / (1 - min_precision)
         return matches - wrong_cost * (seen - matches + 0.5)
 
-    candidates, rules = _candidate_rules(keys, max_keys), []
+    candidates, rules = _candidate_rules(CONTACT_KEYS, max_keys), []
     while gain(best := max(candidates, key=gain)) > 0:
         rules.append(best)
         uncovered = [pattern for pattern in uncovered if not set(best) <= set(pattern["keys"])]
@@ -94,7 +99,7 @@ def resolve_people(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     contacts = rows.groupBy("contact").agg(
         F.min("row_seq").alias("node"), F.count("*").alias("rows")
     )
-    described = contacts.select("*", "contact.*").withColumns(contact_keys())
+    described = with_contact_keys(contacts.select("*", "contact.*"))
     signatures = F.array(*map(_signature, rules)).alias("signatures")
     signed = materialize(described.select(*contacts.columns, signatures), "signatures")
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.operators.labelled import constant
 from tablewright.session import setting, shuffle_partitions
@@ -54,6 +55,15 @@ def _piece_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
     return F.when(key.isin(list(hot)), pieces[key]).otherwise(1)
 
 
+def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join in which a struct key, which sorts slowly, has its hash in front of it."""
+    is_struct = isinstance(left.schema[keys[0]].dataType, StructType)
+    if not is_struct or left.select(*keys).dtypes != right.select(*keys).dtypes:
+        return left.join(right, keys, how)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -75,14 +85,14 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     hot = {} if is_small(right) else hot_keys(left if probe is None else probe, keys)
     if not hot:
-        return left.join(right, keys, how)
+        return _equi_join(left, right, keys, how)
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"The join keys {keys} must have the same types on both sides.")
     pieces = _piece_count(keys, hot)
     salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), pieces)
     salted = left.withColumn("_salt", F.when(pieces > 1, salt).otherwise(0))
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return _equi_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(df: DataFrame, key: str, **totals: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright import schema
 from tablewright.functions import amounts
 from tablewright.functions.amounts import total_count
-from tablewright.functions.text import map_vocabulary
+from tablewright.functions.text import filled, map_vocabulary
 from tablewright.operators import profiling, survivors
 from tablewright.operators.constraints import Tables
 from tablewright.operators.labelled import (
@@ -19,6 +19,7 @@ from tablewright.operators.labelled import (
     summarize,
     union_all,
 )
+from tablewright.operators.skew import skew_join
 from tablewright.plans import model, staging
 from tablewright.sources.scratch import materialize
 
@@ -190,6 +191,40 @@ def join_loss(staged: DataFrame) -> DataFrame:
     return summarize(meetings, map(loss, product_keys | customer_keys))
 
 
+def overwritten_details(staged: DataFrame) -> DataFrame:
+    """Per customer and product field, the orders that the split gives another order's value.
+
+    Of those ``changed_orders``, the ``recased_orders`` differ in case only. The ``erased_orders``
+    had a value and show none, and the ``gained_orders`` had none and show one.
+    """
+    staged = materialize(staged.select(*model.DIMENSION_SOURCE))
+    customers = skew_join(staged, model.customer_records(staged).drop("row_seq"), "identity_key")
+    products = skew_join(staged, model.product_records(staged), "product_key")
+
+    def compared(field: str, source: str) -> Column:
+        own, shown = filled(F.col(source)), filled(F.col(field))
+        return record(
+            field_name=field,
+            order_count=F.count("*"),
+            changed_orders=F.count_if(~own.eqNullSafe(shown)),
+            recased_orders=F.count_if((own != shown) & (F.lower(own) == F.lower(shown))),
+            erased_orders=F.count_if(own.isNotNull() & shown.isNull()),
+            gained_orders=F.count_if(own.isNull() & shown.isNotNull()),
+        )
+
+    of_customers = [
+        compared("full_name", "raw_name"),
+        compared("phone", "clean_phone"),
+        compared("city", "clean_city"),
+        compared("state", "clean_state"),
+    ]
+    of_products = [
+        compared("product_name", "raw_product_name"),
+        compared("category", "clean_category"),
+    ]
+    return summarize(customers, of_customers).union(summarize(products, of_products))
+
+
 def key_conflicts(sales: DataFrame) -> DataFrame:
     """The order ids that still repeat after the first pass, and the fields that drifted."""
     compared = [name for name in staging.CLEANING_RULES if name != "order_id"]

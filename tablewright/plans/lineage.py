@@ -81,6 +81,32 @@ def row_lineage(raw: DataFrame) -> DataFrame:
     )
 
 
+def order_id_crosswalk(raw: DataFrame) -> DataFrame:
+    """What became of each order id in the export, for systems that still refer to it.
+
+    It was ``loaded``, or ``merged`` into the ``final_order_id`` that stands for its earliest
+    loadable row, or all its rows were ``quarantined``.
+    """
+    ids = (
+        trace(staging.standardize(raw))
+        .dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.bool_or(F.col("fate") == KEPT).alias("loaded"),
+            F.min_by(
+                "final_order_id", F.when(F.col("fate") != QUARANTINED, F.col("row_seq"))
+            ).alias("heir"),
+        )
+    )
+    loaded, heir = F.col("loaded"), F.col("heir")
+    outcome = F.when(loaded, "loaded").when(heir.isNotNull(), "merged").otherwise(QUARANTINED)
+    final_order_id = F.when(loaded, F.col("order_id")).otherwise(heir)
+    return ids.select(
+        "order_id", outcome.alias("outcome"), final_order_id.alias("final_order_id"), "row_count"
+    )
+
+
 def revenue_reconciliation(raw: DataFrame) -> DataFrame:
     """The rows and the money that each step removed, and what is left."""
     fate, same_id = F.col("fate"), F.col("order_id") == F.col("final_order_id")

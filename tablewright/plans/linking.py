@@ -95,11 +95,10 @@ def merged_away(survivors: DataFrame) -> DataFrame:
     return moved.select("customer_id", "surviving_id")
 
 
-def repoint_orders(orders: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The orders, each referring to the record that its customer was merged into."""
-    pointed = skew_join(orders, merged_away(survivors), "customer_id", "left")
-    customer_id = F.coalesce("surviving_id", "customer_id")
-    return pointed.withColumn("customer_id", customer_id).select(orders.columns)
+def repointed_orders(orders: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The orders of the records that are merged away, each now referring to the survivor."""
+    moved = skew_join(orders, merged_away(survivors), "customer_id")
+    return moved.withColumn("customer_id", F.col("surviving_id")).select(orders.columns)
 
 
 def with_orders_moved(survivors: DataFrame, orders: DataFrame) -> DataFrame:

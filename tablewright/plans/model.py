@@ -52,6 +52,7 @@ CUSTOMER_SOURCE = (
 )
 ORDER_SOURCE = (*CUSTOMER_SOURCE, "clean_order_date", "clean_status")
 PRODUCT_VARIANT = ("raw_product_name", "clean_category", "clean_unit_price")
+DIMENSION_SOURCE = (*CUSTOMER_SOURCE, "product_key", *PRODUCT_VARIANT)
 ITEM_SOURCE = ("row_seq", "order_id", "product_key", *PRODUCT_VARIANT, "clean_quantity")
 
 

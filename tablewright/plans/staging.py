@@ -95,28 +95,32 @@ def loadable(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("_sound", once_if_sound).drop("_sound")
 
 
-def _with_original(raw: DataFrame) -> DataFrame:
-    fields = [name for name in raw.columns if name != "row_seq"]
-    return standardize(raw, [F.struct(*fields).alias("original")])
+def reasons() -> Column:
+    """The names of the rules that a cleaned row breaks, joined by commas."""
+    return text.names_where(broken_rules()).alias("reasons")
 
 
 def standardize_keeping_rejects(raw: DataFrame) -> DataFrame:
     """Like ``standardize``; rows that cannot be loaded keep their raw fields in ``original``.
 
     Stored, this yields both the loadable rows and the ``rejects`` without reading the export again.
+    The fields are one array, because a struct would be stored as twelve columns of nulls.
     """
-    return _with_original(raw).withColumn("original", F.when(is_unloadable(), F.col("original")))
+    cleaned = standardize(raw, [F.array(*schema.EXPORT_FIELDS).alias("original")])
+    return cleaned.withColumn("original", F.when(is_unloadable(), F.col("original")))
 
 
 def rejects(cleaned: DataFrame) -> DataFrame:
-    """The ``original`` fields of the unloadable rows, with their broken rules in ``reasons``."""
-    reasons = text.names_where(broken_rules()).alias("reasons")
-    return cleaned.where(is_unloadable()).select("row_seq", reasons, "original.*")
+    """The ``quarantine``, taken from the rows of ``standardize_keeping_rejects``."""
+    fields = [F.col("original")[at].alias(name) for at, name in enumerate(schema.EXPORT_FIELDS)]
+    return cleaned.where(F.col("original").isNotNull()).select("row_seq", reasons(), *fields)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """The raw rows that cannot be loaded, untouched, with their broken rules in ``reasons``."""
-    return rejects(_with_original(raw))
+    original = F.struct(*raw.drop("row_seq").columns).alias("original")
+    unloadable = standardize(raw, [original]).where(is_unloadable())
+    return unloadable.select("row_seq", reasons(), "original.*")
 
 
 def business_key() -> list[Column]:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.noise import SPELLINGS
 from tablewright.jobs import csv_files
+from tablewright.jobs.output import RunOutput
 from tablewright.operators.constraints import Tables
 from tablewright.plans import dirtying, model
 from tablewright.sources.data_folder import read_input, read_stored
-from tablewright.sources.scratch import materialize, scratch_folder
+from tablewright.sources.scratch import materialize
 from tablewright.sources.sizing import spread
 
 
@@ -70,7 +71,7 @@ def permute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def make_dirty_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored tables into a dirty CSV export with every kind of defect."""
-    return csv_files.make_dirty_export(_tables(spark, data_dir), scratch_folder(spark, "output"))
+    return csv_files.make_dirty_export(_tables(spark, data_dir), RunOutput.temporary(spark))
 
 
 def dirty_and_recover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,12 +57,12 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four stored tables as CSV, and return each record as another tool would see it."""
-    folder = scratch_folder(spark, "output")
-    csv_files.export_tables(read_stored(spark, data_dir), folder)
+    output = RunOutput.temporary(spark)
+    csv_files.export_tables(read_stored(spark, data_dir), output)
 
     def read_back(name: str) -> DataFrame:
         as_text = schema.table(**dict.fromkeys(schema.TABLES[name].names, schema.TEXT))
-        records = csv_exports.read_csv(spark, f"{folder}/{name}", as_text).fillna("")
+        records = csv_exports.read_csv(spark, f"{output.folder}/{name}", as_text).fillna("")
         label = F.lit(STORED_PREFIX + name).alias("table_name")
         return records.select(label, F.array(*records.columns).alias("fields"))
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs import maintenance
-from tablewright.jobs.output import RunOutput
+from tablewright.jobs.upserts import Warehouse
 from tablewright.plans import linking, staging
-from tablewright.sources.data_folder import read_export, read_input
+from tablewright.sources.data_folder import read_export, read_input, read_stored
 
 
 def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,8 @@ def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge duplicate stored customers and point their orders at the surviving record."""
-    customers = read_input(spark, data_dir, "stored_customers")
-    orders = read_input(spark, data_dir, "stored_orders")
-    return maintenance.merge_duplicate_customers(customers, orders, RunOutput.temporary(spark))
+    warehouse = Warehouse.temporary(spark, read_stored(spark, data_dir), "customers", "orders")
+    return maintenance.merge_duplicate_customers(warehouse)
 
 
 def duplicate_order_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.jobs import normalize
 from tablewright.jobs.output import RunOutput, read_tables
 from tablewright.operators.numbering import number_rows
-from tablewright.plans import model, staging
+from tablewright.plans import model, repairs, staging
+from tablewright.queries.reviews import suggest_repairs
 from tablewright.sources.data_folder import input_path, read_export
 from tablewright.sources.scratch import materialize, scratch_folder
 
@@ -28,6 +29,14 @@ def normalize_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.rejoin(read_tables(spark, folder))
 
 
+def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job with every suggested repair accepted, and show the finished tables."""
+    accepted = materialize(suggest_repairs(spark, data_dir))
+    output = RunOutput.temporary(spark)
+    normalize.normalize(repairs.with_corrections(read_export(spark, data_dir), accepted), output)
+    return model.rejoin(read_tables(spark, output.folder))
+
+
 class _StopsAfterDimensions(RunOutput):
     """An output that takes customers and products, and stops the run at the tables after them."""
 

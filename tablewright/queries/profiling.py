@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import profiling
-from tablewright.plans import audit, design, lineage, staging
+from tablewright.plans import audit, changes, design, lineage, staging
 from tablewright.schema import EXPORT_FIELDS
 from tablewright.sources.data_folder import read_export, read_input, read_stored
 from tablewright.sources.scratch import materialize
@@ -74,6 +74,11 @@ def join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.join_loss(staging.stage(read_export(spark, data_dir)))
 
 
+def overwritten_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the orders that show another order's details once those are stored only once."""
+    return audit.overwritten_details(staging.stage(read_export(spark, data_dir)))
+
+
 def update_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers and products whose details contradict each other across lines."""
     return audit.update_anomalies(staging.standardize(read_export(spark, data_dir)))
@@ -89,6 +94,16 @@ def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.row_lineage(read_export(spark, data_dir))
 
 
+def order_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every order id of the export to the order that stands for it in the clean tables."""
+    return lineage.order_id_crosswalk(read_export(spark, data_dir))
+
+
+def arrival_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that would come out differently had the rows arrived in reverse."""
+    return changes.arrival_order_impact(read_export(spark, data_dir))
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the gap between raw and clean revenue by the rows that each step removed."""
     return lineage.revenue_reconciliation(read_export(spark, data_dir))

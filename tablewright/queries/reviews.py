@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.jobs import maintenance
+from tablewright.jobs import queues
 from tablewright.jobs.output import RunOutput
-from tablewright.plans import lineage, review, staging
+from tablewright.plans import lineage, model, repairs, review, staging
 from tablewright.sources.data_folder import read_export
+from tablewright.sources.scratch import materialize
 
 
 def dead_letter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send orders with unreadable dates to a dead-letter table, and say why each is there."""
     raw = read_export(spark, data_dir)
-    return maintenance.queue_unreadable_dates(raw, RunOutput.temporary(spark)).drop("original")
+    return queues.queue_unreadable_dates(raw, RunOutput.temporary(spark)).drop("original")
 
 
 def name_only_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the customers known only by name, since namesakes may have been merged."""
-    raw = read_export(spark, data_dir)
-    return maintenance.queue_name_only_customers(raw, RunOutput.temporary(spark))
+    staged = staging.stage(read_export(spark, data_dir))
+    return queues.queue_name_only_customers(staged, RunOutput.temporary(spark))
 
 
 def over_merge_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,13 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.price_outliers(staging.stage(read_export(spark, data_dir)))
 
 
+def suggest_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the quarantined rows whose missing name, category or price other rows have."""
+    raw = read_export(spark, data_dir)
+    staged = materialize(staging.stage(raw).select(*model.DIMENSION_SOURCE))
+    return repairs.suggest_repairs(materialize(staging.quarantine(raw)), staged)
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of kept, removed and quarantined rows for checking by eye."""
     return lineage.review_sample(read_export(spark, data_dir))

@@ -28,6 +28,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def count_row_groups(spark: SparkSession, uri: str) -> int:
     """The row groups of a Parquet file, named as in ``DataFrame.inputFiles``."""
     parquet = spark._jvm.org.apache.parquet.hadoop

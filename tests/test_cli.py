@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+from decimal import Decimal
+
 import pytest
 
-from tablewright import cli
+from tablewright import cli, schema
 from tablewright.jobs.csv_files import read_exported_tables
+from tablewright.jobs.folders import open_tables
 from tablewright.jobs.incremental import IncrementalLoad
 from tablewright.jobs.upserts import Warehouse
 from tablewright.streaming.cleaning import CleanOrders
-from tests.support import export, sample_data
+from tests.support import assert_same_rows, export, frame, sample_data
 
 
 @pytest.fixture
@@ -20,6 +24,7 @@ def run(spark, tmp_path, monkeypatch):
         {"order_id": "2"},
         {"order_id": "3", "quantity": "2"},
         {"order_id": "4", "quantity": "0"},
+        {"order_id": "5", "quantity": "5", "category": None},
     ]
     export(spark, *rows).write.parquet(f"{tmp_path}/raw")
     return lambda line: cli.main([word.replace("~", str(tmp_path)) for word in line.split()])
@@ -59,6 +64,52 @@ def test_an_export_of_merged_tables_has_no_earlier_steps(spark, tmp_path, run, c
     assert order_ids(read_exported_tables(spark, f"{tmp_path}/files")["orders"]) == [1, 3]
 
 
+def test_suggested_repairs_are_loaded_as_corrections(spark, tmp_path, run):
+    assert run("review ~/raw ~/queues") == 0
+    assert run("normalize ~/raw ~/clean --corrections ~/queues/suggested_repairs") == 0
+    assert order_ids(open_tables(spark, f"{tmp_path}/clean")["orders"]) == [1, 3, 5]
+
+
+def test_a_warehouse_is_corrected_in_place(spark, tmp_path, run):
+    fix = (1, 1, "city", " Reno ", datetime(2024, 5, 1))
+    frame(spark, [fix], schema.CONTACT_FIXES).write.parquet(f"{tmp_path}/fixes")
+    change = (1, 1, Decimal("14.00"), date(2024, 5, 1))
+    frame(spark, [change], schema.PRICE_CHANGES).write.parquet(f"{tmp_path}/prices")
+
+    assert run("upsert ~/raw ~/shop") == 0
+    assert run("fix-contacts ~/fixes ~/shop") == 0
+    assert run("update-prices ~/prices ~/shop --day 2024-05-01") == 0
+    assert run("merge-customers ~/shop") == 0
+    tables = open_tables(spark, f"{tmp_path}/shop")
+    assert_same_rows(tables["customers"].select("city"), [("Reno",)])
+    assert_same_rows(tables["products"].select("unit_price"), [(Decimal("14.00"),)])
+    assert_same_rows(tables["order_items"].select("unit_price"), [(Decimal("12.50"),)] * 2)
+
+
+def test_learned_rules_are_kept_for_later_exports(spark, tmp_path, run):
+    frame(spark, [(1, 1, 2, 1, 1)], schema.REVIEWED_PAIRS).write.parquet(f"{tmp_path}/pairs")
+    assert run("resolve-people ~/raw ~/first --pairs ~/pairs") == 0
+    assert run("resolve-people ~/raw ~/later --rules-from ~/first") == 0
+    people = spark.read.parquet(f"{tmp_path}/later/people")
+    assert_same_rows(people.select("person_id", "person_rows"), [(1, 5)] * 5)
+
+
+@pytest.mark.parametrize("command", ["normalize", "normalize-csv", "review"])
+def test_a_folder_with_other_files_is_left_alone(tmp_path, run, command):
+    other_file = tmp_path / "home" / "orders" / "list.txt"
+    other_file.parent.mkdir(parents=True)
+    other_file.write_text("kept")
+    assert run(f"{command} ~/raw ~/home") == cli.REFUSED
+    assert list((tmp_path / "home").rglob("*")) == [other_file.parent, other_file]
+
+
+def test_merges_and_deliveries_do_not_share_a_folder(run):
+    assert run("upsert ~/raw ~/merged") == 0
+    assert run("deliver ~/raw ~/merged --delivery-id first") == cli.REFUSED
+    assert run("deliver ~/raw ~/delivered --delivery-id first") == 0
+    assert run("upsert ~/raw ~/delivered") == cli.REFUSED
+
+
 def test_queries_are_listed_and_run(spark, tmp_path, run, capsys):
     assert run("list") == 0
     assert "missing_profile" in capsys.readouterr().out

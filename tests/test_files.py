@@ -32,26 +32,12 @@ def test_loading_keeps_blanks_and_padding_and_sets_broken_lines_aside(spark, tmp
     (tmp_path / "in" / "June.csv").write_text(f"{HEADER}\n4{',' * 11}\n5;6\n")
 
     raw = csv_files.load_exports(f"{tmp_path}/in", RunOutput(spark, f"{tmp_path}/out"))
+    awkward_fields = [' Ana "A", Jr', "N/A", "", "", "", "a\\", "", "", "", "", " x "]
     assert_same_rows(
         raw,
         [
             (1, "June.csv", "4", *[""] * 11),
-            (
-                2,
-                "may 1+2.csv",
-                "1",
-                ' Ana "A", Jr',
-                "N/A",
-                "",
-                "",
-                "",
-                "a\\",
-                "",
-                "",
-                "",
-                "",
-                " x ",
-            ),
+            (2, "may 1+2.csv", "1", *awkward_fields),
             (3, "may 1+2.csv", "3", *[""] * 11),
         ],
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tablewright.jobs import maintenance, upserts
+from tablewright.jobs import maintenance, queues, upserts
 from tablewright.jobs.incremental import IncrementalLoad
 from tablewright.jobs.output import RunOutput
 from tablewright.operators import constraints
@@ -96,42 +96,44 @@ def test_a_customer_who_loses_their_latest_order_falls_back_to_the_one_before(sp
     assert_same_rows(customers, [(1, "2125550101", "Austin"), (2, "ana@example.com", "Reno")])
 
 
-def test_applying_the_logs_again_changes_nothing(spark, tmp_path, awkward_data):
-    stored, output = read_stored(spark, awkward_data), RunOutput(spark, str(tmp_path))
-    day = date(2025, 1, 1)
-    fixes, prices = (
-        read_input(spark, awkward_data, log) for log in ("contact_fixes", "price_changes")
-    )
-    maintenance.fix_contacts(stored["customers"], fixes, output)
-    maintenance.update_prices(stored["products"], prices, day, output)
+def test_applying_the_logs_again_changes_nothing(spark, awkward_data):
+    stored, day = read_stored(spark, awkward_data), date(2025, 1, 1)
+    fixes = read_input(spark, awkward_data, "contact_fixes")
+    prices = read_input(spark, awkward_data, "price_changes")
+    warehouse = upserts.Warehouse.temporary(spark, stored, "customers", "products")
+    fixed = maintenance.fix_contacts(warehouse, fixes)
+    maintenance.update_prices(warehouse, prices, day)
 
-    customers, products = (
-        spark.read.parquet(f"{tmp_path}/{name}") for name in ("customers", "products")
-    )
+    customers, products = warehouse.table("customers").read(), warehouse.table("products").read()
+    assert_same_rows(customers, fixed.drop("fields_changed"))
     assert bag(customers) != bag(stored["customers"]) and bag(products) != bag(stored["products"])
     assert corrections.apply_contact_fixes(customers, fixes).where("fields_changed > 0").isEmpty()
-    repriced = corrections.apply_price_changes(products, prices, day)
-    assert_same_rows(repriced.select(products.columns), products)
+    for version in (stored["products"], products):
+        repriced = corrections.apply_price_changes(version, prices, day)
+        assert_same_rows(repriced.select(products.columns), products)
 
 
-def test_merging_customers_loses_no_order_and_makes_no_orphan(spark, tmp_path, awkward_data):
+@pytest.mark.usefixtures("either_size")
+def test_merging_customers_loses_no_order_and_makes_no_orphan(spark, awkward_data):
     def orphans(tables):
         return tables["orders"].join(tables["customers"], "customer_id", "left_anti")
 
-    before = read_stored(spark, awkward_data)
-    output = RunOutput(spark, str(tmp_path))
-    merged = maintenance.merge_duplicate_customers(before["customers"], before["orders"], output)
-    after = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("customers", "orders")}
+    before = model.without_replays(read_stored(spark, awkward_data))
+    warehouse = upserts.Warehouse.temporary(spark, before, "customers", "orders")
+    merged = maintenance.merge_duplicate_customers(warehouse)
+    after = warehouse.read()
 
     assert_same_rows(
         after["customers"].select("customer_id"), merged.select("surviving_id").distinct()
     )
     assert_same_rows(after["orders"].drop("customer_id"), before["orders"].drop("customer_id"))
     assert_same_rows(orphans(after), orphans(before))
+    stopped_midway = {"orders": after["orders"], "customers": before["customers"]}
+    assert_same_rows(orphans(stopped_midway), orphans(before))
 
 
 def test_the_dead_letter_table_keeps_the_raw_fields(spark, tmp_path):
     raw = export(spark, {"order_date": " 2/30/2024", "city": " austin"})
-    maintenance.queue_unreadable_dates(raw, RunOutput(spark, str(tmp_path)))
+    queues.queue_unreadable_dates(raw, RunOutput(spark, str(tmp_path)))
     stored = spark.read.parquet(f"{tmp_path}/dead_letter_dates").where("reason = 'impossible'")
     assert_same_rows(stored.select("row_seq", "original.*"), raw)
