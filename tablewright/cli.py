@@ -84,7 +84,7 @@ def _export_csv(spark: SparkSession, args: Namespace) -> None:
 def _make_dirty(spark: SparkSession, args: Namespace) -> None:
     """Turn four Parquet tables into a dirty CSV export."""
     clean = model.without_replays(open_tables(spark, args.input))
-    csv_files.make_dirty_export(clean, RunOutput(spark, args.output), args.seed)
+    csv_files.make_dirty_export(clean, args.output, args.seed)
 
 
 def _review(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +149,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = FEED_JOBS[args.job](spark, args.output)
     read = cleaning.read_export_folder if args.job == "load-csv" else read_feed
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(read(spark, args.input), **trigger).awaitTermination()
+    pace = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
+    job.start(read(spark, args.input, **pace), **trigger).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -210,6 +211,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--job", required=True, choices=[*FEED_JOBS, "link", "load-csv"])
     stream.add_argument("--dimensions", help="for link: the folder of the four tables")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     command(_query, "name", "input").add_argument("--output", help="a new folder for the result")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser

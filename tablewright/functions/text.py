@@ -61,6 +61,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
 
 
+def digest(texts: Sequence[Column]) -> Column:
+    """The 32 bytes of SHA-256 that stand for a row of texts, in which null differs from empty."""
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
+
+
 def shape(text: Column) -> Column:
     """The layout of a value: ``9`` for each ASCII digit, ``a`` for each run of ASCII letters."""
     return F.regexp_replace(F.regexp_replace(text, "[A-Za-z]+", "a"), "[0-8]", "9")

@@ -64,8 +64,9 @@ def normalize_folder(spark: SparkSession, input_folder: str, output_folder: str)
         export_tables(tables, output)
 
 
-def make_dirty_export(tables: Tables, output: RunOutput, seed: int = 42) -> DataFrame:
+def make_dirty_export(tables: Tables, output_folder: str, seed: int = 42) -> DataFrame:
     """Write the tables as one dirty CSV export in arrival order, and return what each row is."""
+    output = RunOutput(tables["orders"].sparkSession, output_folder)
     dirty = dirtying.dirty_export(tables, seed)
     in_order = dirty.orderBy("row_seq").select(*schema.EXPORT_FIELDS)
     export_tables({"export": in_order}, output)

@@ -13,25 +13,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.skew import skew_join
+from tablewright.schema import INTEGER
 from tablewright.session import setting
 from tablewright.sources.sizing import estimated_bytes, is_small
 
-# The filter never has more than this many 64-bit words, which bounds what is broadcast. With 30
-# million keys in it, about one other row in thirty passes; with more it only filters less.
+# The filter never has more than this many 64-bit words, which bounds what is broadcast.
 _FILTER_WORDS = 2**22
 _BITS_PER_KEY = 4
 
+# With this many keys per word, about one other row in twenty-five passes; with more, more do.
+_KEYS_PER_WORD = 8
+
 
 def is_worth_filtering(table: DataFrame) -> bool:
     """Whether a table is so large that sparing its shuffle pays for building a filter."""
     return estimated_bytes(table) >= setting(table.sparkSession, "bloomFilterBytes")
 
 
+def _filter_hash(wanted: DataFrame) -> Column:
+    """The hash under which a key enters the filter.
+
+    Ids are given out in runs. So where there are more of them than the filter can tell apart,
+    neighbours share an entry, and a billion new ids still keep the old ones out.
+    """
+    capacity = _FILTER_WORDS * _KEYS_PER_WORD
+    ids = [field.name for field in wanted.schema if field.dataType == INTEGER]
+    if not ids or estimated_bytes(wanted) <= capacity:
+        return F.xxhash64(*wanted.columns)
+    low_bits = (wanted.count() // capacity).bit_length()
+    return F.xxhash64(*[F.shiftright(c, low_bits) if c in ids else c for c in wanted.columns])
+
+
 def _bloom_join(table: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
     """The rows that may (``left_semi``) or cannot (``left_anti``) have a wanted key."""
     if table.select(wanted.columns).dtypes != wanted.dtypes:
         raise TypeError(f"The keys {wanted.columns} must have the same types on both sides.")
-    hashed = F.xxhash64(*wanted.columns)
+    hashed = _filter_hash(wanted)
     # Each six low bits of the hash choose a bit, and the bits above them choose its word.
     places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]

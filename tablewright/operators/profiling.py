@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.amounts import total_count
 from tablewright.functions.noise import draw
-from tablewright.functions.text import names_where, shape
+from tablewright.functions.text import digest, names_where, shape
 from tablewright.operators.labelled import as_rows, record, summarize
 from tablewright.operators.survivors import top_per_group
 from tablewright.sources.scratch import materialize
 
 
 def surplus_copies(df: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
-    """One row: how many rows are exact copies of another, with and without comparing the id."""
-    content = [name for name in columns if name != id_column]
+    """One row: how many rows are exact copies of another, with and without comparing the id.
+
+    The other columns are text. They are shuffled as their ``digest``, however wide they are.
+    """
+    content = digest([F.col(name) for name in columns if name != id_column]).alias("content")
     per_content = (
-        df.groupBy(*content, id_column)
+        df.groupBy(content, id_column)
         .count()
-        .groupBy(*content)
+        .groupBy("content")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("ids"))
     )
     rows = total_count("rows")

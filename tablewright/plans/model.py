@@ -14,6 +14,7 @@ from tablewright.functions.dates import fill_sentinel
 from tablewright.functions.text import sentence_case
 from tablewright.operators import survivors
 from tablewright.operators.constraints import Domain, ForeignKey, NotNull, Positive, Tables, Unique
+from tablewright.operators.lookup import rows_with_keys
 from tablewright.operators.numbering import number_rows
 from tablewright.operators.skew import skew_join
 from tablewright.session import concurrently
@@ -199,6 +200,17 @@ def rejoin(tables: Tables) -> DataFrame:
     )
 
 
+def with_parents(items: DataFrame, tables: Tables) -> dict[str, DataFrame]:
+    """The four tables, reduced to some stored items and the rows that those refer to."""
+    orders = materialize(rows_with_keys(tables["orders"], items, ["order_id"]), "orders")
+    return {
+        "customers": materialize(rows_with_keys(tables["customers"], orders, ["customer_id"])),
+        "products": materialize(rows_with_keys(tables["products"], items, ["product_id"])),
+        "orders": orders,
+        "order_items": items,
+    }
+
+
 def without_replays(tables: Tables) -> dict[str, DataFrame]:
     """The tables with each order once, where a replayed load has written some of them twice.
 

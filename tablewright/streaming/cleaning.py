@@ -108,9 +108,9 @@ class LinkDimensions(StreamJob):
         return linked.union(self.held.read().select(*self.LINES.names, F.lit(False)))
 
 
-def read_export_folder(spark: SparkSession, inbox: str) -> DataFrame:
+def read_export_folder(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """The lines of the CSV exports that arrive in a folder, as a stream."""
-    return csv_exports.read_lines(spark.readStream, inbox, schema.EXPORT)
+    return csv_exports.read_lines(spark.readStream.options(**options), inbox, schema.EXPORT)
 
 
 class LoadExports(StreamJob):

@@ -64,6 +64,14 @@ def test_an_export_of_merged_tables_has_no_earlier_steps(spark, tmp_path, run, c
     assert order_ids(read_exported_tables(spark, f"{tmp_path}/files")["orders"]) == [1, 3]
 
 
+def test_a_backlog_is_worked_off_in_steps(spark, tmp_path, run):
+    for order_id in "12":
+        export(spark, {"order_id": order_id}).coalesce(1).write.parquet(f"{tmp_path}/in/{order_id}")
+    assert run("stream ~/in ~/out --job clean --files-per-batch 1") == 0
+    cleaned = CleanOrders(spark, f"{tmp_path}/out").cleaned
+    assert (order_ids(cleaned.read(before=1)), order_ids(cleaned.read())) == ([1], [1, 2])
+
+
 def test_suggested_repairs_are_loaded_as_corrections(spark, tmp_path, run):
     assert run("review ~/raw ~/queues") == 0
     assert run("normalize ~/raw ~/clean --corrections ~/queues/suggested_repairs") == 0

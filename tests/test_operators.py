@@ -143,6 +143,15 @@ class TestAgainstBruteForce:
         narrowed = set(lookup.narrowed_to_keys(table, wanted, ["key"]).collect())
         assert found <= narrowed and (filter_words == 1 or len(narrowed) < 1.3 * len(found))
 
+    def test_a_run_of_ids_too_long_for_the_filter_still_narrows(self, spark, monkeypatch):
+        monkeypatch.setattr(lookup, "_FILTER_WORDS", 16)
+        ids = {*range(-500, 20_000), -(2**63), 2**63 - 1}
+        keys = {*range(18_000, 21_000), -3, 77, 2**63 - 1}
+        table, wanted = (frame(spark, zip(values), "key long") for values in (ids, keys))
+        assert_same_rows(lookup.rows_with_keys(table, wanted, ["key"]), zip(ids & keys))
+        assert_same_rows(lookup.rows_without_keys(table, wanted, ["key"]), zip(ids - keys))
+        assert lookup.narrowed_to_keys(table, wanted, ["key"]).count() < len(ids) / 5
+
     def test_running_aggregates(self, spark):
         rng = random.Random(1)
         rows = [
