@@ -109,6 +109,13 @@ def _warehouse(spark: SparkSession, args: Namespace) -> upserts.Warehouse:
     return warehouse
 
 
+def _loaded_warehouse(spark: SparkSession, args: Namespace) -> upserts.Warehouse:
+    warehouse = _warehouse(spark, args)
+    if not warehouse.exists():
+        raise IncompleteLoad(f"{args.output} has no tables to correct; see --start-from.")
+    return warehouse
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet export into a warehouse, keeping the ids in use."""
     warehouse = _warehouse(spark, args)
@@ -118,18 +125,18 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 def _fix_contacts(spark: SparkSession, args: Namespace) -> None:
     """Apply a Parquet log of corrected phones and places to a warehouse."""
     fixes = read_table(spark, args.input, schema.CONTACT_FIXES)
-    maintenance.fix_contacts(_warehouse(spark, args), fixes)
+    maintenance.fix_contacts(_loaded_warehouse(spark, args), fixes)
 
 
 def _update_prices(spark: SparkSession, args: Namespace) -> None:
     """Apply a Parquet log of list prices to a warehouse, as of a given day."""
     price_changes = read_table(spark, args.input, schema.PRICE_CHANGES)
-    maintenance.update_prices(_warehouse(spark, args), price_changes, args.day)
+    maintenance.update_prices(_loaded_warehouse(spark, args), price_changes, args.day)
 
 
 def _merge_customers(spark: SparkSession, args: Namespace) -> None:
     """Merge the duplicate customers of a warehouse, and move their orders along."""
-    maintenance.merge_duplicate_customers(_warehouse(spark, args))
+    maintenance.merge_duplicate_customers(_loaded_warehouse(spark, args))
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
@@ -145,6 +152,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     elif args.job == "link":
         known = open_tables(spark, args.dimensions)
         job = cleaning.LinkDimensions(spark, args.output, known["customers"], known["products"])
+        job.release()
     else:
         job = FEED_JOBS[args.job](spark, args.output)
     read = cleaning.read_export_folder if args.job == "load-csv" else read_feed

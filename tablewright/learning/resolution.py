@@ -107,7 +107,7 @@ def resolve_people(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     people = with_clusters(
         signed.where(F.array_max("signatures").isNotNull()).drop("signatures"),
         "node",
-        star_edges(marks, "node", ["rule", "signature"]),
+        star_edges(marks, "node", ["signature", "rule"]),
         person_id=F.min("node"),
         person_rows=F.sum("rows"),
     )

@@ -23,7 +23,10 @@ from tablewright.sources.scratch import materialize
 
 
 def star_edges(members: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
-    """Edges ``(src, dst)`` from each node to the lowest node with the same ``shared`` values."""
+    """Edges ``(src, dst)`` from each node to the lowest node with the same ``shared`` values.
+
+    Name the most varied column first, since the join sorts by it.
+    """
     members = members.select(node, *shared).dropna()
     hubs = (
         members.groupBy(*shared)

@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import character_grams
 from tablewright.operators.components import star_edges
-from tablewright.operators.skew import skew_join
+from tablewright.operators.lookup import rows_with_keys
+from tablewright.operators.skew import skew_join, with_group_totals
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize
 
 # Beyond this, the added bands cost more than the comparisons that they save.
 _MAX_ROWS_PER_BAND = 7
 
+# A bucket with more spellings than this is split further before any are paired.
+_CROWDED_BUCKET = 100
+
+# Keeps a share that is exactly on a limit from being rounded below it.
+_ROUNDING = 1e-9
+
 
 def one_edit_edges(df: DataFrame, node: str, text: str) -> DataFrame:
     """Edges that connect texts which differ by one inserted, deleted or replaced code point.
@@ -96,13 +103,53 @@ def _typical_block_size(spellings: DataFrame, within: Sequence[str]) -> float:
     return blocks.agg(F.try_divide(F.sum(size * size), F.sum(size))).first()[0] or 1.0
 
 
+def _rare_grams(sets: DataFrame, threshold: float) -> DataFrame:
+    """The grams of each spelling that could be the rarest one it shares with a similar spelling.
+
+    The overlap must fit into that gram and the commoner ones. It is a larger share of the smaller
+    set, in which the gram therefore also ``leads``. This is the prefix filter of Xiao, Wang, Lin
+    and Yu ("Efficient similarity joins for near duplicate detection", 2008), and it loses no pair.
+    """
+    grams = sets.select("spelling", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    commonest_first = Window.partitionBy("spelling").orderBy(F.desc("uses"), "gram")
+    room = F.col("room") + _ROUNDING
+    return (
+        with_group_totals(materialize(grams, "grams"), "gram", uses=F.count("*"))
+        .withColumn("room", F.row_number().over(commonest_first) / F.col("size"))
+        .where(room >= threshold)
+        .select("spelling", "gram", (room >= 2 * threshold / (1 + threshold)).alias("leads"))
+    )
+
+
+def _split_crowded(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The buckets of several spellings, with crowded ones split by their members' rare grams.
+
+    Texts from one template, like "guest buyer 83f1c2", meet in a bucket without being similar.
+    """
+    sizes = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize(skew_join(buckets, sizes, "bucket"), "buckets")
+    is_crowded = F.col("count") > _CROWDED_BUCKET
+    roomy = shared.where(~is_crowded).select("spelling", "bucket", F.lit(True).alias("leads"))
+    crowded = shared.where(is_crowded)
+    if crowded.isEmpty():
+        return roomy
+    rare = _rare_grams(rows_with_keys(sets, crowded, ["spelling"]), threshold)
+    dealt_out = crowded.repartition(shuffle_partitions(sets.sparkSession), "spelling")
+    part = F.xxhash64("bucket", "gram").alias("bucket")
+    split = dealt_out.join(rare, "spelling").select("spelling", part, "leads")
+    return roomy.unionByName(materialize(split, "buckets"))
+
+
 def _candidates(buckets: DataFrame) -> DataFrame:
-    """The different pairs of spellings that share a bucket."""
-    crowded = buckets.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    shared = materialize(skew_join(buckets, crowded, "bucket", "left_semi"), "buckets")
-    left, right = (shared.withColumnRenamed("spelling", side) for side in ("left", "right"))
-    pairs = skew_join(left, right, "bucket").where(F.col("left") < F.col("right"))
-    return pairs.select("left", "right").distinct()
+    """The different pairs of spellings that share a bucket, in which one of them ``leads``."""
+    leaders = buckets.where("leads").select("bucket", F.col("spelling").alias("leader"))
+    pair = ["spelling", "leader"]
+    return (
+        skew_join(buckets.drop("leads"), leaders, "bucket")
+        .where(F.col("spelling") != F.col("leader"))
+        .select(F.least(*pair).alias("left"), F.greatest(*pair).alias("right"))
+        .distinct()
+    )
 
 
 def similar_pairs(
@@ -125,19 +172,20 @@ def similar_pairs(
     spellings = materialize(rows.groupBy(*within, text).agg(F.min(row_id).alias("spelling")))
 
     bands, rows_per_band = _banding(_typical_block_size(spellings, within), threshold, miss_rate)
-    band_hashes = _min_hash_bands(character_grams(F.col(text), gram_size), bands, rows_per_band)
+    grams = character_grams(F.col(text), gram_size)
+    band_hashes = _min_hash_bands(grams, bands, rows_per_band)
     buckets = (
         spellings.repartition(shuffle_partitions(df.sparkSession), "spelling")
         .select("spelling", *within, F.explode_outer(band_hashes).alias("band"))
         .select("spelling", F.xxhash64(*within, "band").alias("bucket"))
     )
-    candidates = materialize(_candidates(materialize(buckets, "buckets")), "candidates")
+    sets = spellings.select("spelling", grams.alias("grams"))
+    buckets = _split_crowded(materialize(buckets, "buckets"), sets, threshold)
+    candidates = materialize(_candidates(buckets), "candidates")
 
     compared = candidates
     for side in ("left", "right"):
-        grams = character_grams(F.col(text), gram_size).alias(f"{side}_grams")
-        texts = spellings.select(F.col("spelling").alias(side), grams)
-        compared = skew_join(compared, texts, side, probe=candidates)
+        compared = skew_join(compared, sets.toDF(side, f"{side}_grams"), side, probe=candidates)
     similarity = _jaccard(F.col("left_grams"), F.col("right_grams")).alias("similarity")
     close = compared.select("left", "right", similarity).where(F.col("similarity") >= threshold)
 

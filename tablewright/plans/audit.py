@@ -198,8 +198,6 @@ def overwritten_details(staged: DataFrame) -> DataFrame:
     had a value and show none, and the ``gained_orders`` had none and show one.
     """
     staged = materialize(staged.select(*model.DIMENSION_SOURCE))
-    customers = skew_join(staged, model.customer_records(staged).drop("row_seq"), "identity_key")
-    products = skew_join(staged, model.product_records(staged), "product_key")
 
     def compared(field: str, source: str) -> Column:
         own, shown = filled(F.col(source)), filled(F.col(field))
@@ -212,17 +210,15 @@ def overwritten_details(staged: DataFrame) -> DataFrame:
             gained_orders=F.count_if(own.isNull() & shown.isNotNull()),
         )
 
-    of_customers = [
-        compared("full_name", "raw_name"),
-        compared("phone", "clean_phone"),
-        compared("city", "clean_city"),
-        compared("state", "clean_state"),
-    ]
-    of_products = [
-        compared("product_name", "raw_product_name"),
-        compared("category", "clean_category"),
-    ]
-    return summarize(customers, of_customers).union(summarize(products, of_products))
+    def against(records: DataFrame, key: str, **sources: str) -> DataFrame:
+        both = skew_join(staged.select(key, *sources.values()), records.select(key, *sources), key)
+        return summarize(both, map(compared, sources, sources.values()))
+
+    contact = {name: schema.CLEANED_COLUMN[name] for name in ("phone", "city", "state")}
+    customer = {"full_name": "raw_name", **contact}
+    product = {"product_name": "raw_product_name", "category": "clean_category"}
+    of_customers = against(model.customer_records(staged), "identity_key", **customer)
+    return of_customers.union(against(model.product_records(staged), "product_key", **product))
 
 
 def key_conflicts(sales: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def surviving_customers(customers: DataFrame) -> DataFrame:
     return with_clusters(
         customers.select("customer_id"),
         "customer_id",
-        star_edges(marked, "customer_id", ["kind", "value", "name"]),
+        star_edges(marked, "customer_id", ["value", "kind", "name"]),
         surviving_id=F.min("customer_id"),
         group_size=F.count("*"),
     ).drop("cluster")

@@ -17,8 +17,6 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python line behind every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A join needs no sorts once each partition of one side has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 SETTING_PREFIX = "spark.tablewright."

@@ -25,6 +25,11 @@ from tablewright.sources.sizing import estimated_bytes, is_small
 _STEP_PREFIX = "step="
 
 
+def _started_steps(spark: SparkSession, path: str) -> list[int]:
+    names = [name for name in files.children(spark, path) if name.startswith(_STEP_PREFIX)]
+    return sorted(int(name.removeprefix(_STEP_PREFIX)) for name in names)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows: ordinary Parquet, partitioned by the step that added the rows."""
@@ -37,6 +42,10 @@ class AppendTable:
         """Store the rows of one step and return them as stored."""
         return replace_table(rows.select(*self.schema.names), f"{self.path}/{_STEP_PREFIX}{step}")
 
+    def next_step(self) -> int:
+        """The number after that of the last step that was started; 0 for a new table."""
+        return max(_started_steps(self.spark, self.path), default=-1) + 1
+
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the steps before a given one."""
         if before == 0 or not files.exists(self.spark, self.path):
@@ -117,8 +126,7 @@ class KeyedTable:
         files.write_note(self.spark, self._marker(step), str(snapshot))
 
     def _steps(self) -> list[int]:
-        names = [n for n in files.children(self.spark, self.path) if n.startswith(_STEP_PREFIX)]
-        return sorted(int(name.removeprefix(_STEP_PREFIX)) for name in names)
+        return _started_steps(self.spark, self.path)
 
     def _live_steps(self, before: int | None) -> list[int]:
         """The steps of the snapshot and of its overlay, as far as they exist."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import schema
-from tablewright.operators.lookup import rows_with_keys
+from tablewright.operators.lookup import rows_with_keys, rows_without_keys
 from tablewright.operators.skew import skew_join
 from tablewright.plans import model, staging
 from tablewright.schema import INTEGER, TEXT, TIMESTAMP
@@ -69,9 +69,14 @@ class LinkDimensions(StreamJob):
 
     @property
     def held(self) -> AppendTable:
-        """The cleaned lines that wait for their customer or product."""
+        """The cleaned lines whose customer or product was unknown when they came."""
         return self._lines("held")
 
+    @property
+    def released(self) -> AppendTable:
+        """The held lines that found both ids later."""
+        return self._lines("released")
+
     def _lines(self, name: str) -> AppendTable:
         details = [field for field in schema.CLEANED if field.name not in self.LINES.names]
         return self.append_table(name, schema.table(*self.LINES, *details))
@@ -97,15 +102,24 @@ class LinkDimensions(StreamJob):
                 lambda: self.held.append(lines.where("not found"), step),
             )
 
+    def waiting(self) -> DataFrame:
+        """The held lines that have not been released."""
+        return rows_without_keys(self.held.read(), self.released.read(), ["row_seq"])
+
     def releasable(self) -> DataFrame:
-        """The held lines that the job's dimensions can link by now, with their ids."""
-        waiting = self.held.read().drop("customer_id", "product_id")
+        """The waiting lines that the job's dimensions can link by now, with their ids."""
+        waiting = self.waiting().drop("customer_id", "product_id")
         return self._with_ids(waiting).where("found").select(*self.linked.schema.names)
 
+    def release(self) -> DataFrame:
+        """Add the releasable lines to ``released`` and return them. No line is released twice."""
+        return self.released.append(self.releasable(), self.released.next_step())
+
     def result(self) -> DataFrame:
-        """The keys and ids of every line so far, and whether it was ``linked``."""
-        linked = self.linked.read().select(*self.LINES.names, F.lit(True).alias("linked"))
-        return linked.union(self.held.read().select(*self.LINES.names, F.lit(False)))
+        """The keys and ids of every line so far, and whether it has been ``linked``."""
+        found = self.linked.read().union(self.released.read())
+        linked = found.select(*self.LINES.names, F.lit(True).alias("linked"))
+        return linked.union(self.waiting().select(*self.LINES.names, F.lit(False)))
 
 
 def read_export_folder(spark: SparkSession, inbox: str, **options: str) -> DataFrame:

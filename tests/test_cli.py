@@ -72,6 +72,15 @@ def test_a_backlog_is_worked_off_in_steps(spark, tmp_path, run):
     assert (order_ids(cleaned.read(before=1)), order_ids(cleaned.read())) == ([1], [1, 2])
 
 
+def test_held_lines_are_released_once_their_keys_are_known(spark, tmp_path, run):
+    export(spark, {"product_name": "Ink Pen"}).write.parquet(f"{tmp_path}/older")
+    link = "stream ~/raw ~/lines --job link --dimensions ~/shop"
+    for line in ("upsert ~/older ~/shop", link, "upsert ~/raw ~/shop", link, link):
+        assert run(line) == 0
+    assert order_ids(spark.read.parquet(f"{tmp_path}/lines/released")) == [1, 2, 3]
+    assert order_ids(spark.read.parquet(f"{tmp_path}/lines/linked")) == []
+
+
 def test_suggested_repairs_are_loaded_as_corrections(spark, tmp_path, run):
     assert run("review ~/raw ~/queues") == 0
     assert run("normalize ~/raw ~/clean --corrections ~/queues/suggested_repairs") == 0
@@ -84,6 +93,7 @@ def test_a_warehouse_is_corrected_in_place(spark, tmp_path, run):
     change = (1, 1, Decimal("14.00"), date(2024, 5, 1))
     frame(spark, [change], schema.PRICE_CHANGES).write.parquet(f"{tmp_path}/prices")
 
+    assert run("fix-contacts ~/fixes ~/shop") == cli.REFUSED
     assert run("upsert ~/raw ~/shop") == 0
     assert run("fix-contacts ~/fixes ~/shop") == 0
     assert run("update-prices ~/prices ~/shop --day 2024-05-01") == 0

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import lookup, survivors
+from tablewright.operators import lookup, similarity, survivors
 from tablewright.operators.components import connected_components, star_edges
 from tablewright.operators.numbering import fill_ids, number_blocks, number_rows
 from tablewright.operators.quantiles import approx_quantiles, lower_median
@@ -152,6 +152,20 @@ class TestAgainstBruteForce:
         assert_same_rows(lookup.rows_without_keys(table, wanted, ["key"]), zip(ids - keys))
         assert lookup.narrowed_to_keys(table, wanted, ["key"]).count() < len(ids) / 5
 
+    @pytest.mark.parametrize("threshold", [0.5, 0.6])
+    def test_splitting_crowded_buckets_loses_no_pair(self, spark, monkeypatch, threshold):
+        monkeypatch.setattr(similarity, "_CROWDED_BUCKET", 1)
+        rng = random.Random(1)
+        names = ["guest " + "".join(rng.choices("abcé", k=rng.randrange(9))) for _ in range(120)]
+        grams = [{name[at : at + 3] for at in range(len(name) - 2)} for name in names]
+        scored = [
+            (left, right, len(grams[left] & grams[right]) / len(grams[left] | grams[right]))
+            for left, right in itertools.combinations(range(len(names)), 2)
+        ]
+        rows = frame(spark, enumerate([*names, "", None]), "id long, name string")
+        found = similar_pairs(rows, "id", "name", [], threshold, miss_rate=1e-9)
+        assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
+
     def test_running_aggregates(self, spark):
         rng = random.Random(1)
         rows = [
