@@ -60,6 +60,11 @@ def _bloom_join(table: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
     return table.join(F.broadcast(words), passes, how)
 
 
+def bloom_filtered(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows with a wanted key and a few others, by a broadcast of bounded size."""
+    return _bloom_join(table, wanted.select(*keys), "left_semi")
+
+
 def narrowed_to_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows with a wanted key, and of the other keys as few as can be had without a shuffle.
 

@@ -43,11 +43,16 @@ def count_row_groups(spark: SparkSession, uri: str) -> int:
         return reader.getRowGroups().size()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write one short line to a file, replacing what it held."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing what it held."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(f"{text}\n".encode())
+        stream.write(content)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write one short line to a file, replacing what it held."""
+    write_bytes(spark, path, f"{text}\n".encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

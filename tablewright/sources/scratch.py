@@ -20,7 +20,8 @@ from tablewright.sources.sizing import is_small
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a local session may do without naming one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
@@ -31,7 +32,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that lasts as long as the current ``scratch_scope`` or the application."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder.path
