@@ -61,13 +61,6 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(waiting)
 
 
-def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Rows that are sorted by ``key``, one bounded group at a time."""
-    for batch in whole_groups(batches, key):
-        _, firsts, sizes = np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)
-        yield from map(batch.slice, firsts.tolist(), sizes.tolist())
-
-
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the offsets between the texts."""
     texts = texts.cast(pa.large_binary())
@@ -102,6 +95,12 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple
     return starts[opens], ends[np.roll(opens, -1)], rows[opens]
 
 
+def span_lists(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The ``(start, end)`` spans of each row, counted from that row's offset."""
+    spans = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
+    return list_array(spans, rows, len(offsets) - 1)
+
+
 def without_spans(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The bytes of each text outside some sorted, disjoint spans of their ``flat_bytes``."""
     data, offsets = flat_bytes(texts)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators.survivors import keep_first
 from tablewright.sources.data_folder import input_path
 from tablewright.sources.parquet import read_table
 from tablewright.sources.sizing import spread
@@ -25,16 +26,29 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spread(table, table.columns[0])
 
 
+def one_per_id(rows: DataFrame, row_id: str, value: str) -> DataFrame:
+    """For each id that is not null, one row with its greatest ``value``.
+
+    Only the ids are shuffled, unless one of them does repeat.
+    """
+    rows = rows.where(F.col(row_id).isNotNull())
+    if not rows.groupBy(row_id).count().where(F.col("count") > 1).count():
+        return rows
+    packed = rows.select(row_id, value, F.struct("*").alias("row"))
+    return keep_first(packed, [row_id], [F.desc(value), F.to_json("row")]).select("row.*")
+
+
+def whole_documents(docs: DataFrame) -> DataFrame:
+    """The one row of each document whose text ``texts_of`` takes, with all its columns."""
+    return one_per_id(docs, "doc_id", "text")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """One ``(doc_id, text)`` per document, neither of them null.
 
     All other columns are dropped, so their names cannot clash with anything. A null text is empty.
     A row without an id is no document. Rows with one id are one document, which has the greatest of
-    their texts. Only the ids are shuffled, unless one of them does repeat.
+    their texts.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
-    ).where(F.col("doc_id").isNotNull())
-    if not texts.groupBy("doc_id").count().where(F.col("count") > 1).count():
-        return texts
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    return whole_documents(docs.select(F.col("doc_id").cast("long"), text))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.session import shuffle_partitions
 from tablewright.sources import files
 from tablewright.sources.parquet import read_table
 from tablewright.sources.scratch import scratch_folder, scratch_scope, shared_folder
@@ -50,14 +51,14 @@ def supply_library(spark: SparkSession) -> None:
 
 
 def map_batches(
-    df: DataFrame, function: Callable[..., Iterable[dict]], columns: str, *arguments
+    df: DataFrame, function: Callable[..., Iterable[dict]], columns: str | StructType, *arguments
 ) -> DataFrame:
     """Apply ``function(batches, *arguments)`` to the Arrow batches of each partition.
 
     It yields dicts of NumPy or Arrow arrays, which are cast to the declared ``columns``.
     """
     supply_library(df.sparkSession)
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     fields = to_arrow_schema(schema)
 
     def as_field(values, field: pa.Field) -> pa.Array:
@@ -72,6 +73,11 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def gathered(df: DataFrame, key: str) -> DataFrame:
+    """The rows of each value of an integer key side by side, as ``whole_groups`` needs them."""
+    return df.repartition(shuffle_partitions(df.sparkSession), key).sortWithinPartitions(key)
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     before = spark.conf.get(_FREE_SHUFFLES)
