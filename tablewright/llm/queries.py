@@ -11,17 +11,60 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import read_corpus
 from tablewright.llm.decontamination import contamination
+from tablewright.llm.near_duplicates import near_duplicate_groups
 from tablewright.llm.packing import pack_by_length
+from tablewright.llm.repeated_bytes import remove_repeated_bytes
+from tablewright.llm.repeated_phrases import remove_repeated_phrases
 from tablewright.llm.sharding import assign_shards
 from tablewright.llm.token_files import read_token_files, write_token_files
 from tablewright.llm.tokens import Encoder, vocabulary_file
+from tablewright.llm.toxicity import train_toxicity
+from tablewright.llm.voronoi_search import quantized, top_inner_products
 from tablewright.sources.scratch import scratch_folder
 
 
-def sequence_digests(docs: DataFrame) -> DataFrame:
+def phrase_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur twice anywhere."""
+    cleaned = remove_repeated_phrases(read_corpus(spark, data_dir), window=35)
+    words = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, among those linked by sharing 75% of their five-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    vectors = quantized(read_corpus(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return top_inner_products(vectors.where(F.col("id") % 50 == 0), vectors, k=5)
+
+
+def byte_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier one has."""
+    return remove_repeated_bytes(read_corpus(spark, data_dir), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out fifth."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    score = train_toxicity(docs, labels.where(~held_out)).score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def sequence_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Pack documents into byte-level sequences of up to 1,024 ids, and give each one's checksum."""
     encoder = Encoder(vocabulary_file("byte_bpe_50k.json"), end_id=0)
-    return pack_by_length(docs, encoder, max_length=1024).select(
+    return pack_by_length(docs, encoder, max_length=1024, path=path).select(
         "doc_id",
         "start",
         "length",
