@@ -47,8 +47,7 @@ _WITNESSES_PER_EXAMPLE = 2
 _ROUNDS = 3
 _CLEAN_WORDS_PER_ROUND = 1000
 _COST = 30.0
-_DISGUISED_INSULTS = 150
-_DISGUISE_COST = 5.0
+_DISGUISE_COST = 15.0
 
 
 def _plain_words(texts: pa.Array) -> arrays.Words:
@@ -179,9 +178,9 @@ def _strongest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
 
 
-def _disguises(insults: np.ndarray) -> list[str]:
+def _disguises(insults: np.ndarray, filler: str) -> list[str]:
     """Each insult with a foreign character at each place, so that the machine relies on gaps too."""
-    return [f"{word[:at]}*{word[at:]}" for word in insults for at in range(1, len(word))]
+    return [f"{word[:at]}{filler}{word[at:]}" for word in insults for at in range(1, len(word))]
 
 
 def _fit_machine(examples: _Examples, kernel: SubsequenceKernel, landmarks: int) -> tuple[WordMachine, np.ndarray]:
@@ -200,12 +199,14 @@ def _fit_machine(examples: _Examples, kernel: SubsequenceKernel, landmarks: int)
     is_held[_strongest(seen, is_clean, _CLEAN_WORDS_PER_ROUND)] = True
     for _ in range(_ROUNDS):
         is_held[_strongest(values, is_clean & ~is_held, _CLEAN_WORDS_PER_ROUND)] = True
-        marks = _strongest(seen, offends, landmarks // 2)
-        marks = np.concatenate([marks, _strongest(values, is_held, landmarks - len(marks))])
+        insults = words[_strongest(seen, offends, landmarks // 4)]
+        # Examples and landmarks have different fillers, so nothing is learned about the filler.
+        disguised = _disguises(insults, "#")
+        marks = [*insults, *_disguises(insults, "*")[: landmarks // 4]]
+        marks += words[_strongest(values, is_held, landmarks - len(marks))].tolist()
         chosen = offends | is_held
         signs, costs = np.where(offends[chosen], 1.0, -1.0), _COST * (1 + np.log(seen[chosen]))
-        disguised = _disguises(words[_strongest(seen, offends, _DISGUISED_INSULTS)])
-        machine = Landmarks(kernel, words[marks]).fit(
+        machine = Landmarks(kernel, marks).fit(
             [*words[chosen], *disguised],
             np.pad(signs, (0, len(disguised)), constant_values=1),
             np.pad(costs, (0, len(disguised)), constant_values=_DISGUISE_COST),
