@@ -12,6 +12,7 @@ from tablewright.functions.noise import draw
 from tablewright.functions.text import digest, names_where, shape
 from tablewright.operators.labelled import as_rows, record, summarize
 from tablewright.operators.survivors import top_per_group
+from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize
 
 
@@ -120,14 +121,10 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], min_share: float) -> Da
 
 
 def drifted_fields(columns: Sequence[str]) -> Column:
-    """An aggregate: the sorted names of the columns that vary in a group, null being a value.
-
-    Values are compared by 64-bit hash, and only within their group. That keeps the aggregate's
-    state at a fixed width, so that Spark needs no sort.
-    """
+    """An aggregate: the sorted names of the columns that vary in a group, null being a value."""
 
     def varies(name: str) -> Column:
-        return F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     return names_where({name: varies(name) for name in sorted(columns)})
 
@@ -166,7 +163,11 @@ def crosswalk(df: DataFrame, column: str, cleaned: Column) -> DataFrame:
 def stratified_sample(df: DataFrame, stratum: str, row_id: str, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows of each stratum, or all, each with the same chance and repeatably.
 
-    Spark applies limits of up to a thousand rows on the map side, so strata are not gathered.
+    Strata are not gathered. Spark applies a small limit on the map side, and a larger one is first
+    applied to as many parts of each stratum as there are partitions.
     """
-    order = [draw(seed, "sample", row_id), row_id]
+    spark, order = df.sparkSession, [draw(seed, "sample", row_id), row_id]
+    if size > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.xxhash64(row_id), F.lit(shuffle_partitions(spark)))
+        df = top_per_group(df, [stratum, part], order, size, "_place").drop("_place")
     return top_per_group(df, [stratum], order, size, "_place").drop("_place")

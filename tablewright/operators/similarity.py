@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import character_grams
 from tablewright.operators.components import star_edges
-from tablewright.operators.lookup import rows_with_keys
-from tablewright.operators.skew import skew_join, with_group_totals
+from tablewright.operators.skew import skew_join, tiled_join, with_group_totals
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize
 
-# Beyond this, the added bands cost more than the comparisons that they save.
-_MAX_ROWS_PER_BAND = 7
-
-# A bucket with more spellings than this is split further before any are paired.
-_CROWDED_BUCKET = 100
-
 # Keeps a share that is exactly on a limit from being rounded below it.
 _ROUNDING = 1e-9
 
@@ -59,129 +49,61 @@ def one_edit_edges(df: DataFrame, node: str, text: str) -> DataFrame:
     return star_edges(materialize(signatures, "signatures"), node, lanes)
 
 
-def _min_hash_bands(grams: Column, bands: int, rows_per_band: int) -> Column:
-    """One hash per band of MinHash values. Sets agree in a band with chance ``jaccard ** rows``."""
-    shape = (bands, rows_per_band)
-    multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
-
-    @F.pandas_udf("array<bigint>")
-    def band_hashes(sets: pd.Series) -> pd.Series:
-        if sets.empty:
-            return sets
-        sizes = sets.map(len).to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        members = np.concatenate(sets.to_numpy()).view(np.uint64)
-        hashes = np.zeros((len(sets), bands), dtype=np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            hashes[:, band] += np.minimum.reduceat(members * multiplier, starts)
-        return pd.Series(list(hashes.view(np.int64)))
-
-    return band_hashes(F.transform(grams, lambda gram: F.xxhash64(gram)))
-
-
 def _jaccard(left: Column, right: Column) -> Column:
     shared = F.size(F.array_intersect(left, right))
     return shared / (F.size(left) + F.size(right) - shared)
 
 
-def _banding(block_size: float, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and the rows per band for blocks of that many spellings.
-
-    Each further row keeps about nine in ten unrelated spellings out of a bucket, so the rows grow
-    with the logarithm of the block size. The bands then make up for the similar ones kept out.
-    """
-    rows_per_band = min(max(math.ceil(math.log10(block_size)), 2), _MAX_ROWS_PER_BAND)
-    agreement = threshold**rows_per_band
-    bands = 1 if agreement == 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))
-    return bands, rows_per_band
-
-
-def _typical_block_size(spellings: DataFrame, within: Sequence[str]) -> float:
-    """The size of the block that an average spelling lies in."""
-    size = F.col("count").cast("double")
-    blocks = spellings.groupBy(*within).count()
-    return blocks.agg(F.try_divide(F.sum(size * size), F.sum(size))).first()[0] or 1.0
-
-
-def _rare_grams(sets: DataFrame, threshold: float) -> DataFrame:
+def _rare_grams(spellings: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
     """The grams of each spelling that could be the rarest one it shares with a similar spelling.
 
     The overlap must fit into that gram and the commoner ones. It is a larger share of the smaller
     set, in which the gram therefore also ``leads``. This is the prefix filter of Xiao, Wang, Lin
     and Yu ("Efficient similarity joins for near duplicate detection", 2008), and it loses no pair.
     """
-    grams = sets.select("spelling", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    grams = spellings.withColumn("gram", F.explode("grams")).select(
+        "spelling", F.size("grams").alias("size"), F.xxhash64(*within, "gram").alias("gram")
+    )
     commonest_first = Window.partitionBy("spelling").orderBy(F.desc("uses"), "gram")
-    room = F.col("room") + _ROUNDING
+    share = F.col("room") / F.col("size") + _ROUNDING
     return (
         with_group_totals(materialize(grams, "grams"), "gram", uses=F.count("*"))
-        .withColumn("room", F.row_number().over(commonest_first) / F.col("size"))
-        .where(room >= threshold)
-        .select("spelling", "gram", (room >= 2 * threshold / (1 + threshold)).alias("leads"))
+        .withColumn("room", F.row_number().over(commonest_first))
+        .where((share >= threshold) & (F.col("uses") > 1))
+        .withColumn("leads", share >= 2 * threshold / (1 + threshold))
+        .drop("uses")
     )
 
 
-def _split_crowded(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The buckets of several spellings, with crowded ones split by their members' rare grams.
-
-    Texts from one template, like "guest buyer 83f1c2", meet in a bucket without being similar.
-    """
-    sizes = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = materialize(skew_join(buckets, sizes, "bucket"), "buckets")
-    is_crowded = F.col("count") > _CROWDED_BUCKET
-    roomy = shared.where(~is_crowded).select("spelling", "bucket", F.lit(True).alias("leads"))
-    crowded = shared.where(is_crowded)
-    if crowded.isEmpty():
-        return roomy
-    rare = _rare_grams(rows_with_keys(sets, crowded, ["spelling"]), threshold)
-    dealt_out = crowded.repartition(shuffle_partitions(sets.sparkSession), "spelling")
-    part = F.xxhash64("bucket", "gram").alias("bucket")
-    split = dealt_out.join(rare, "spelling").select("spelling", part, "leads")
-    return roomy.unionByName(materialize(split, "buckets"))
-
-
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """The different pairs of spellings that share a bucket, in which one of them ``leads``."""
-    leaders = buckets.where("leads").select("bucket", F.col("spelling").alias("leader"))
-    pair = ["spelling", "leader"]
+def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
+    """The different pairs of spellings that share a rare gram and have room for enough others."""
+    leaders = rare.where("leads").select("gram", F.struct("spelling", "size", "room").alias("leader"))
+    most_shared = F.least("room", "leader.room")
+    best_case = most_shared / (F.col("size") + F.col("leader.size") - most_shared)
+    pair = ["spelling", "leader.spelling"]
     return (
-        skew_join(buckets.drop("leads"), leaders, "bucket")
-        .where(F.col("spelling") != F.col("leader"))
+        tiled_join(rare, leaders, "gram")
+        .where((F.col("spelling") != F.col("leader.spelling")) & (best_case + _ROUNDING >= threshold))
         .select(F.least(*pair).alias("left"), F.greatest(*pair).alias("right"))
         .distinct()
     )
 
 
 def similar_pairs(
-    df: DataFrame,
-    row_id: str,
-    text: str,
-    within: Sequence[str],
-    threshold: float,
-    gram_size: int = 3,
-    miss_rate: float = 0.005,
+    df: DataFrame, row_id: str, text: str, within: Sequence[str], threshold: float, gram_size: int = 3
 ) -> DataFrame:
-    """Pairs ``(left_id, right_id, similarity)`` whose character grams overlap by ``threshold``.
+    """All pairs ``(left_id, right_id, similarity)`` whose character grams overlap by ``threshold``.
 
     Only rows equal in the ``within`` columns are paired. Each different spelling is handled once,
-    and MinHash banding proposes which spellings to compare. The Jaccard similarity is then exact,
-    so no wrong pair is returned. A pair right at the threshold is missed with chance
-    ``miss_rate``, a closer one far less often, and one with equal sets never.
+    and compared only with those that share one of its rarest grams. The Jaccard similarity is
+    exact, and no pair is missed.
     """
     rows = df.where(F.length(text) >= gram_size).select(row_id, *within, text).dropna()
     spellings = materialize(rows.groupBy(*within, text).agg(F.min(row_id).alias("spelling")))
-
-    bands, rows_per_band = _banding(_typical_block_size(spellings, within), threshold, miss_rate)
-    grams = character_grams(F.col(text), gram_size)
-    band_hashes = _min_hash_bands(grams, bands, rows_per_band)
-    buckets = (
-        spellings.repartition(shuffle_partitions(df.sparkSession), "spelling")
-        .select("spelling", *within, F.explode_outer(band_hashes).alias("band"))
-        .select("spelling", F.xxhash64(*within, "band").alias("bucket"))
-    )
-    sets = spellings.select("spelling", grams.alias("grams"))
-    buckets = _split_crowded(materialize(buckets, "buckets"), sets, threshold)
-    candidates = materialize(_candidates(buckets), "candidates")
+    with_grams = spellings.withColumn("grams", character_grams(F.col(text), gram_size))
+    sets = with_grams.select("spelling", "grams")
+    rare = materialize(_rare_grams(with_grams, within, threshold), "grams")
+    candidates = materialize(_candidates(rare, threshold), "candidates")
 
     compared = candidates
     for side in ("left", "right"):
@@ -192,9 +114,9 @@ def similar_pairs(
     members = materialize(skew_join(rows, spellings, [*within, text]).select("spelling", row_id))
     repeated = members.where(F.col("spelling") != F.col(row_id)).select("spelling").distinct()
     close = close.union(repeated.select("spelling", "spelling", F.lit(1.0)))
-    pairs = materialize(skew_join(members.toDF("left", "one"), close, "left"), "pairs")
+    pairs = tiled_join(members.toDF("left", "one"), materialize(close, "pairs"), "left")
     return (
-        skew_join(pairs, members.toDF("right", "other"), "right")
+        tiled_join(materialize(pairs, "pairs"), members.toDF("right", "other"), "right")
         .where((F.col("left") != F.col("right")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("left_id"),

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.labelled import constant
 from tablewright.session import setting, shuffle_partitions
+from tablewright.sources.scratch import materialize
 from tablewright.sources.sizing import is_small
 
-# Keys beyond this many hold under a thousandth of the rows each and take the ordinary path.
-MAX_HOT_KEYS = 1_000
-
 # The sample is sized to see a key at the ``hotKeyRows`` limit about this many times.
 _SIGHTINGS = 200
 
@@ -33,6 +31,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         return {}
     min_rows = setting(df.sparkSession, "hotKeyRows")
     fraction = min(1.0, _SIGHTINGS / min_rows)
+    # No more keys than there are pieces can each be larger than one.
+    pieces = shuffle_partitions(df.sparkSession) * _PIECES_PER_PARTITION
     counts = dict(
         df.select(F.xxhash64(*keys).alias("key"))
         .sample(fraction, seed=0)
@@ -40,19 +40,19 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .count()
         .where(F.col("count") >= min_rows * fraction)
         .orderBy(F.desc("count"), "key")
-        .take(MAX_HOT_KEYS + 1)
+        .take(pieces + 1)
     )
-    sampled_rows = counts.pop(None, 0)
-    piece_rows = sampled_rows / (shuffle_partitions(df.sparkSession) * _PIECES_PER_PARTITION)
+    piece_rows = counts.pop(None, 0) / pieces
     return {key: math.ceil(rows / piece_rows) for key, rows in counts.items() if rows > piece_rows}
 
 
 def _piece_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
-    key = F.xxhash64(*keys)
-    pieces = F.map_from_arrays(
-        constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>")
-    )
-    return F.when(key.isin(list(hot)), pieces[key]).otherwise(1)
+    """Rounded up to a power of two, so that a few set lookups serve any number of hot keys."""
+    alike = defaultdict(list)
+    for key, pieces in hot.items():
+        alike[1 << (pieces - 1).bit_length()].append(key)
+    choices = [F.when(F.xxhash64(*keys).isin(alike[pieces]), pieces) for pieces in alike]
+    return F.coalesce(*choices, F.lit(1))
 
 
 def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -95,6 +95,39 @@ def skew_join(
     return _equi_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of stored tables in which a key may have many rows on both sides.
+
+    A key that gives more than ``hotKeyRows`` pairs is cut into tiles of about that many. So its
+    pairs are spread over tasks even if its rows are few.
+    """
+    spark = left.sparkSession
+    limit = setting(spark, "hotKeyRows")
+    on_left, on_right = (side.groupBy(key).count() for side in (left, right))
+    blocks = (
+        on_left.toDF(key, "_across")
+        .join(on_right.toDF(key, "_down"), key)
+        .where(F.col("_across").cast("double") * F.col("_down") > limit)
+        .withColumns({name: F.ceil(F.col(name) / math.sqrt(limit)) for name in ("_across", "_down")})
+    )
+    if (blocks := materialize(blocks, "tiles")).isEmpty():
+        return left.join(right, key)
+    tile = [key, "_across", "_down"]
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            skew_join(side, blocks, key, "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # A given number of partitions is not merged for having little input.
+            .repartition(shuffle_partitions(spark), *tile)
+        )
+
+    joined = in_tiles(left, "_across", "_down").join(in_tiles(right, "_down", "_across"), tile)
+    return joined.drop("_across", "_down")
+
+
 def with_group_totals(df: DataFrame, key: str, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without gathering the group.
 

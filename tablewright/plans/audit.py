@@ -19,6 +19,7 @@ from tablewright.operators.labelled import (
     summarize,
     union_all,
 )
+from tablewright.operators.lookup import rows_with_keys
 from tablewright.operators.skew import skew_join
 from tablewright.plans import model, staging
 from tablewright.sources.scratch import materialize
@@ -224,14 +225,16 @@ def overwritten_details(staged: DataFrame) -> DataFrame:
 def key_conflicts(sales: DataFrame) -> DataFrame:
     """The order ids that still repeat after the first pass, and the fields that drifted."""
     compared = [name for name in staging.CLEANING_RULES if name != "order_id"]
+    sales = materialize(sales, "sales")
+    repeated = materialize(sales.groupBy("order_id").count().where(F.col("count") > 1), "repeated")
     return (
-        sales.groupBy("order_id")
+        rows_with_keys(sales, repeated, ["order_id"])
+        .groupBy("order_id")
         .agg(
             F.count("*").alias("row_count"),
             profiling.drifted_fields(compared).alias("drifted_fields"),
             survivors.most_complete_arrival(staging.PREFERRED_FIELDS, "row_seq").alias("kept_seq"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

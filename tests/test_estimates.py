@@ -78,7 +78,7 @@ def test_similar_names_are_found(spark, data_dir):
         if len(a & b) / len(a | b) >= 0.6
     }
     found = set(map(tuple, linking.similar_customer_names(spark, data_dir).collect()))
-    assert found <= expected and len(found) >= 0.97 * len(expected) > 0
+    assert found == expected != set()
 
 
 def test_the_review_sample_is_even_and_repeatable(spark, data_dir):
@@ -102,7 +102,7 @@ def test_screening_never_overstates_violations(spark, width):
     rng = random.Random(width)
     rows = [[rng.choice([None, *range(size)]) for size in (2, 5, 40, 300)] for _ in range(500)]
     df = frame(spark, rows, "a long, b long, c long, d long")
-    screened = dependencies.screen_dependencies(df, width)
+    screened = dependencies.screen_dependencies(df, list(itertools.combinations("abcd", width)))
     assert len(screened) == 12
     for (determinant, dependent), evidence in screened.items():
         groups = defaultdict(Counter)
@@ -134,6 +134,18 @@ def test_a_known_design_is_found_despite_noise(spark):
     assert proposed.remainder.key == ("receipt",)
 
 
+@pytest.mark.parametrize("width", [3, 4])
+def test_a_wide_key_is_found_and_a_mostly_null_column_is_none(spark, width):
+    rng, key = random.Random(width), tuple("abcd"[:width])
+    rows = [
+        (None if number % 20 else number, *values, rng.randrange(3))
+        for number, values in enumerate(itertools.product(range(6), repeat=width))
+    ]
+    columns = ", ".join(f"{name} int" for name in ("voucher", *key, "amount"))
+    remainder = dependencies.propose_design(frame(spark, rows, columns)).remainder
+    assert (remainder.key, remainder.strength) == (key, 1.0)
+
+
 def test_the_proposed_split_of_an_export_is_lossless(spark, data_dir):
     rows = materialize(design.comparable_fields(staging.standardize(read_export(spark, data_dir))))
     proposed = dependencies.propose_design(rows.drop("row_seq"), min_strength=0.6)

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import lookup, similarity, survivors
+from tablewright.operators import lookup, profiling, survivors
 from tablewright.operators.components import connected_components, star_edges
 from tablewright.operators.numbering import fill_ids, number_blocks, number_rows
 from tablewright.operators.quantiles import approx_quantiles, lower_median
@@ -19,7 +19,7 @@ from tablewright.operators.rivals import earliest_rival
 from tablewright.operators.running import Running, with_running
 from tablewright.operators.similarity import one_edit_edges, similar_pairs
 from tablewright.operators.skew import hot_keys, skew_join
-from tests.support import assert_same_rows, frame, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, settings
 
 UNMERGED_PARTITIONS = {
     "spark.sql.shuffle.partitions": "16",
@@ -36,7 +36,8 @@ def groups_of(edges) -> set[frozenset]:
 
 
 def largest_partition_share(df) -> float:
-    sizes = df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    placed = df.select(F.spark_partition_id().alias("task"), F.xxhash64(*df.columns).alias("row"))
+    sizes = [row[1] for row in placed.groupBy("task").agg(F.count("*"), F.max("row")).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -80,6 +81,26 @@ class TestHotKeys:
             skew_join(facts_with_a_hot_key(spark, 2), frame(spark, [(2,)], "key int"), "key")
 
 
+def test_more_partitions_let_more_keys_be_hot(spark):
+    rows = spark.range(24_000).withColumn("key", F.col("id") % 1_500)
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "400"}):
+        assert len(hot_keys(rows, ["key"])) == 1_500
+
+
+def test_the_pairs_of_a_few_thousand_namesakes_are_spread_over_tasks(spark):
+    namesakes = spark.range(3_000).withColumn("name", F.lit("john smith"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+        pairs = similar_pairs(namesakes, "id", "name", [], 0.6)
+        assert pairs.count() == 3_000 * 2_999 // 2
+        assert largest_partition_share(pairs) < 0.15
+
+
+def test_a_large_sample_extends_a_small_one(spark):
+    rows = spark.range(9_000).withColumn("kind", F.col("id") % 9 == 0)
+    small, large = (set(profiling.stratified_sample(rows, "kind", "id", n, 0).collect()) for n in (900, 1_500))
+    assert small < large and len(large) == 1_000 + 1_500
+
+
 def test_completeness_is_a_priority_and_not_a_count(spark):
     rows = [
         (1, 1, "email", None, None),
@@ -153,8 +174,7 @@ class TestAgainstBruteForce:
         assert lookup.narrowed_to_keys(table, wanted, ["key"]).count() < len(ids) / 5
 
     @pytest.mark.parametrize("threshold", [0.5, 0.6])
-    def test_splitting_crowded_buckets_loses_no_pair(self, spark, monkeypatch, threshold):
-        monkeypatch.setattr(similarity, "_CROWDED_BUCKET", 1)
+    def test_names_from_one_template_lose_no_pair(self, spark, threshold):
         rng = random.Random(1)
         names = ["guest " + "".join(rng.choices("abcé", k=rng.randrange(9))) for _ in range(120)]
         grams = [{name[at : at + 3] for at in range(len(name) - 2)} for name in names]
@@ -163,7 +183,7 @@ class TestAgainstBruteForce:
             for left, right in itertools.combinations(range(len(names)), 2)
         ]
         rows = frame(spark, enumerate([*names, "", None]), "id long, name string")
-        found = similar_pairs(rows, "id", "name", [], threshold, miss_rate=1e-9)
+        found = similar_pairs(rows, "id", "name", [], threshold)
         assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
 
     def test_running_aggregates(self, spark):
@@ -239,9 +259,7 @@ class TestAgainstBruteForce:
         }
         expected = {pair for pair in expected if pair[2] >= 0.6}
         df = frame(spark, [*rows, (-1, "x", None)], "id long, place string, name string")
-        found = list(map(tuple, similar_pairs(df, "id", "name", ["place"], 0.6).collect()))
-        assert len(found) == len(set(found)) >= 0.98 * len(expected)
-        assert {pair for pair in expected if pair[2] == 1} <= set(found) <= expected
+        assert_same_rows(similar_pairs(df, "id", "name", ["place"], 0.6), expected)
 
     def test_earliest_rival(self, spark):
         rng = random.Random(6)
