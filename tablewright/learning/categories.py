@@ -16,9 +16,6 @@ from tablewright.operators.survivors import keep_first
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import materialize_if_large
 
-# Smaller shares are noise. Leaving them out also gives every word at most twenty votes.
-_MIN_SHARE = 0.05
-
 
 def _words(products: DataFrame, *columns: str) -> DataFrame:
     words = F.regexp_extract_all("product_key", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -26,14 +23,15 @@ def _words(products: DataFrame, *columns: str) -> DataFrame:
 
 
 def learn_votes(examples: DataFrame) -> DataFrame:
-    """The model: the ``vote`` of each ``word`` for each ``category``."""
+    """The model: one row per ``word``, with its ``votes`` for all categories it was seen in."""
     seen = _words(examples, "category").groupBy("word", "category").count()
     # Half an unseen product is added, so that a word seen once is less sure than one seen often.
     share = F.col("count") / (F.col("products") + 0.5)
+    vote = F.struct("category", (share * share).cast("decimal(19,18)").alias("vote"))
     return (
         with_group_totals(materialize_if_large(seen), "word", products=F.sum("count"))
-        .where(share >= _MIN_SHARE)
-        .select("word", "category", (share * share).cast("decimal(7,6)").alias("vote"))
+        .groupBy("word")
+        .agg(F.collect_list(vote).alias("votes"))
     )
 
 
@@ -43,6 +41,7 @@ def predict(products: DataFrame, votes: DataFrame, default: str | None) -> DataF
     dealt_out = products.repartition(shuffle_partitions(products.sparkSession), "product_key")
     tallies = (
         skew_join(_words(dealt_out, "product_key"), votes, "word", probe=_words(products))
+        .select("product_key", F.inline("votes"))
         .groupBy("product_key", F.col("category").alias("predicted_category"))
         .agg(F.sum("vote").alias("votes"))
     )

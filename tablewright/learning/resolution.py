@@ -2,7 +2,8 @@
 
 A rule says that rows are one person if they are equal in all its keys, such as phone and given
 name. Because a rule is an equality, it is applied by grouping: every match in the export is
-found, no pair is ever formed, and no block of look-alikes has to be capped.
+found, no pair is ever formed, and no block of look-alikes has to be capped. Each member of a group
+is held against the group's best known one, and is not linked if their other details contradict.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tablewright.learning.comparisons import (
     CONTACT_KEYS,
+    close,
+    differs,
     equal,
     split_of,
     with_both_rows,
     with_contact_keys,
 )
-from tablewright.operators.components import star_edges, with_clusters
+from tablewright.operators.components import with_clusters
 from tablewright.operators.skew import skew_join
 from tablewright.plans import staging
 from tablewright.sources.scratch import materialize
@@ -32,7 +35,7 @@ CONTACT_FIELDS = ("raw_name", "clean_email", "clean_phone", "clean_city", "clean
 
 # Judged pairs are look-alikes, so they cannot show that strangers share a city or a first name.
 # Every rule must therefore contain one of these combinations, which strangers seldom share.
-ANCHORS = (("email",), ("phone",), ("mailbox_number", "family_name"), ("name", "city"))
+ANCHORS = (("email",), ("phone",), ("mailbox_number", "family_name"), ("name", "city", "state"))
 
 # The rule to go by when the verdicts support none.
 FALLBACK_RULE = ("email",)
@@ -85,11 +88,46 @@ def _signature(rule: Rule) -> Column:
     return F.concat(*[F.concat(F.col(key), F.lit("\n")) for key in rule])
 
 
+def _are_strangers() -> Column:
+    """Whether two contacts that a rule matches say too much else that differs.
+
+    That is so for namesakes with other emails and phones, and for people who only typed the same
+    placeholder.
+    """
+    other_email = ~close("email") & ~F.coalesce(equal("mailbox_number"), F.lit(False))
+    other_name = ~(close("given_name", 1) | close("family_name", 1) | close("name"))
+    elsewhere = F.coalesce(differs("phone"), ~close("city", 1), F.lit(True))
+    return F.coalesce((other_email & differs("phone")) | (other_name & elsewhere), F.lit(False))
+
+
+def _claims(signed: DataFrame) -> DataFrame:
+    """Edges ``(src, dst)`` to the best known contact of each signature, some of them ``disputed``."""
+    marks = signed.select("*", F.posexplode("signatures").alias("rule", "signature")).dropna(
+        subset="signature"
+    )
+    known = [F.col("keys")[key].isNotNull().alias(key) for key in ("email", "phone", "name")]
+    standing = F.struct(*known, "rows", F.bitwise_not("node"))
+    hubs = (
+        marks.groupBy("signature", "rule")
+        .agg(F.max_by(F.struct("node", "keys"), standing).alias("hub"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+    )
+    return (
+        skew_join(marks.select("node", "keys", "signature", "rule"), hubs, ["signature", "rule"])
+        .select("node", "keys", "hub.*")
+        .toDF("src", "left", "dst", "right")
+        .where(F.col("src") != F.col("dst"))
+        .select("src", "dst", _are_strangers().alias("disputed"))
+        .distinct()
+    )
+
+
 def resolve_people(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per raw row, with the person that the rules, followed through chains, make of it.
 
     ``person_id`` is the person's earliest ``row_seq`` and ``person_rows`` their number of rows.
     ``identity_key`` is the fixed key, for comparison. A row that no rule applies to stands alone.
+    ``disputed`` marks the rows on either side of a match that was refused, for a person to look at.
     """
     cleaned = staging.with_identity(staging.standardize(raw))
     contact = F.struct(*[F.lower(name).alias(name) for name in CONTACT_FIELDS]).alias("contact")
@@ -101,13 +139,16 @@ def resolve_people(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     described = with_contact_keys(contacts.select("*", "contact.*"))
     signatures = F.array(*map(_signature, rules)).alias("signatures")
-    signed = materialize(described.select(*contacts.columns, signatures), "signatures")
+    keys = F.struct(*CONTACT_KEYS).alias("keys")
+    signed = materialize(described.select(*contacts.columns, keys, signatures), "signatures")
 
-    marks = signed.select("node", F.posexplode("signatures").alias("rule", "signature"))
+    claims = materialize(_claims(signed), "claims")
+    refused = claims.where("disputed").select(F.explode(F.array("src", "dst")).alias("node"), "disputed")
+    matchable = signed.where(F.array_max("signatures").isNotNull()).select(contacts.columns)
     people = with_clusters(
-        signed.where(F.array_max("signatures").isNotNull()).drop("signatures"),
+        matchable.join(refused.distinct(), "node", "left"),
         "node",
-        star_edges(marks, "node", ["signature", "rule"]),
+        claims.where(~F.col("disputed")).drop("disputed"),
         person_id=F.min("node"),
         person_rows=F.sum("rows"),
     )
@@ -116,4 +157,5 @@ def resolve_people(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.coalesce("person_id", "row_seq").alias("person_id"),
         F.coalesce("person_rows", F.lit(1)).alias("person_rows"),
         "identity_key",
+        F.col("disputed").isNotNull().alias("disputed"),
     )

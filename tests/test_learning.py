@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,14 @@ def test_categories_come_from_training_products_only(spark):
     assert [predicted[key] for key in ("blue pen", "", "tent")] == ["Art", "Kitchen", "Kitchen"]
 
 
+def test_a_word_that_is_spread_over_many_categories_keeps_its_votes(spark):
+    filed = [("widget", f"Kind {n}") for n in (*range(40), *range(40), 7)] + [("gadget", "Other")] * 9
+    rows = [(5 * n + 1, f"{word} {n}", category) for n, (word, category) in enumerate(filed)]
+    products = frame(spark, [*rows, (5, "widget", "")], "product_id long, product_key string, category string")
+    predicted = categories.predicted_categories(products).where("product_key = 'widget'")
+    assert predicted.first().predicted_category == "Kind 7"
+
+
 def test_resolved_people_beat_the_fixed_key_on_held_out_pairs(spark):
     data_dir = sample_data("sf0.1")
     people = {
@@ -117,7 +127,27 @@ def test_resolved_people_beat_the_fixed_key_on_held_out_pairs(spark):
         ]
         return sum(right) / len(right)
 
-    assert accuracy("person_id") > max(accuracy("identity_key"), 0.95)
+    assert accuracy("person_id") > max(accuracy("identity_key"), 0.98)
+    ((marketplace, _),) = Counter(row.identity_key for row in people.values()).most_common(1)
+    assert len({row.person_id for row in people.values() if row.identity_key == marketplace}) == 1
+
+
+def test_namesakes_and_users_of_a_placeholder_stay_apart(spark):
+    def buyer(name: str, email: str, phone: str, state: str) -> dict:
+        return {"customer_name": name, "email": email, "phone": phone, "city": "Portland", "state": state}
+
+    raw = export(
+        spark,
+        buyer("John Smith", "john@example.com", "5035550101", "OR"),
+        buyer("John Smith", "smith@example.org", "2075550102", "ME"),
+        buyer("John Smith", "jsmith@example.net", "5035550103", "OR"),
+        buyer("Ada Quill", "none@example.com", "5035550104", "OR"),
+        buyer("Bo Tanaka", "none@example.com", "5035550105", "OR"),
+        buyer("John Smith", "", "", "ME"),
+    )
+    people = resolution.resolve_people(raw, [resolution.ANCHORS[0], resolution.ANCHORS[-1]])
+    found = [(row.person_id, row.disputed) for row in sorted(people.collect())]
+    assert found == [(1, True), (2, False), (3, True), (4, True), (5, True), (2, False)]
 
 
 @pytest.mark.usefixtures("either_size")
