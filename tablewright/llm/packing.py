@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrays import binary_array, offsets_of, owners, slices
 from tablewright.llm.corpus import texts_of
 from tablewright.llm.steps import Batches, map_batches
-from tablewright.llm.tokens import Encoder
+from tablewright.llm.tokens import ENCODED_BYTES, Encoder
 from tablewright.sources.parquet import FOR_SCANNING, read_table
 from tablewright.sources.scratch import scratch_folder
 
@@ -32,7 +32,7 @@ def binary_pieces(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.nd
 
 
 def _decompose(batches: Batches, encoder: Encoder, max_length: int) -> Iterator[dict]:
-    for batch in slices(batches):
+    for batch in slices(batches, ENCODED_BYTES):
         ids, doc_offsets = encoder.encode(batch["text"])
         sizes = np.diff(doc_offsets)
         rows, lengths = binary_pieces(sizes, max_length)

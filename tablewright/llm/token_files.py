@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrays import binary_array, flat_list, list_array, slices
 from tablewright.llm.corpus import texts_of
 from tablewright.llm.steps import Batches, map_batches, store
-from tablewright.llm.tokens import Encoder
+from tablewright.llm.tokens import ENCODED_BYTES, Encoder
 from tablewright.sources import files
 
 _MANIFEST = "manifest"
@@ -78,7 +78,7 @@ def _sequence_batches(batches: Batches, encoder: Encoder, layout: _Layout) -> Ba
     """Full batches of sequences, and then one of what is left."""
     size = layout.length * layout.batch_rows
     ids, doc_ids, ends = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in slices(batches):
+    for batch in slices(batches, ENCODED_BYTES):
         new_ids, offsets = encoder.encode(batch["text"])
         doc_ids = np.concatenate([doc_ids, batch["doc_id"].to_numpy()])
         ends = np.concatenate([ends, len(ids) + offsets[1:]])

@@ -14,13 +14,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tablewright.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 
-# A worker forgets the words that it knows once they, or their ids, exceed these numbers.
-_MAX_KNOWN_WORDS = 600_000
-_MAX_KNOWN_IDS = 8_000_000
+# So much text is encoded at a time.
+ENCODED_BYTES = 2**22
+
+# Once the words that a worker knows take this much room, it forgets the less used half.
+_MAX_KNOWN_BYTES = 2**24
 
 # The library holds about a kilobyte for each text of a call.
 _TEXTS_PER_CALL = 10_000
@@ -57,7 +60,8 @@ class _LoadedTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = specials_as_text
-        self._forget()
+        self._words, self._uses = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = [_PROBE, *[f"a  {token} b{token}." for token in added]]
         self._splits_words = np.array_equal(self._whole(probe)[0], self._by_word(pa.array(probe))[0])
@@ -65,10 +69,6 @@ class _LoadedTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._by_word(texts) if self._splits_words else self._whole(texts.to_pylist())
 
-    def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
             encoding.ids
@@ -80,29 +80,36 @@ class _LoadedTokenizer:
         lengths = np.fromiter(map(len, encoded), np.int64)
         return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(lengths)
 
-    def _numbers_of(self, words: np.ndarray) -> np.ndarray:
-        """The number under which each of some different words is known, learning the new ones."""
-        if len(self._numbers) > _MAX_KNOWN_WORDS or len(self._ids) > _MAX_KNOWN_IDS:
-            self._forget()
-        numbers = np.array([self._numbers.get(word, -1) for word in words], np.int64)
-        new = np.flatnonzero(numbers < 0)
-        ids, offsets = self._whole(words[new].tolist())
-        numbers[new] = len(self._offsets) - 1 + np.arange(len(new))
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self._offsets[numbers]
+        lengths = self._offsets[numbers + 1] - starts
+        return self._ids[ranges(starts, lengths)], offsets_of(lengths)
+
+    def _forget_rare_words(self) -> None:
+        kept = np.argsort(-self._uses)[: len(self._uses) // 2]
+        self._ids, self._offsets = self._ids_of(kept)
+        self._words, self._uses = self._words.take(kept), self._uses[kept]
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """The number under which each word is known, learning the new ones."""
+        while self._words.nbytes > _MAX_KNOWN_BYTES:
+            self._forget_rare_words()
+        numbers = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
+        new = words.filter(numbers < 0).dictionary_encode()
+        numbers[numbers < 0] = len(self._words) + new.indices.to_numpy()
+        ids, offsets = self._whole(new.dictionary.cast(pa.string()).to_numpy(False).tolist())
         self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
         self._ids = np.concatenate([self._ids, ids])
-        self._numbers.update(zip(words[new], numbers[new].tolist()))
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        self._uses = np.pad(self._uses, (0, len(new.dictionary)))
+        self._uses += np.bincount(numbers, minlength=len(self._uses))
         return numbers
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
         cuts = _word_offsets(data, text_offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        spellings = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        numbers, codes = self._numbers_of(spellings), words.indices.to_numpy()
-        starts = self._offsets[numbers]
-        lengths = (self._offsets[numbers + 1] - starts)[codes]
-        ids = self._ids[ranges(starts[codes], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        ids, offsets = self._ids_of(self._numbers_of(binary_array(data, cuts)))
+        return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
 
 _load = lru_cache(maxsize=1)(_LoadedTokenizer)
