@@ -167,6 +167,17 @@ def permute(raw: DataFrame, seed: int = 42) -> DataFrame:
     return raw.select("row_seq", new_seq, *schema.EXPORT_FIELDS)
 
 
+def _in_shuffled_order(rows: DataFrame, items: DataFrame, seed: int) -> DataFrame:
+    """Add a unique ``row_seq``. That takes no sort, unless an item id has no two bits to spare."""
+    item = F.col("order_item_id")
+    position = item * 4 + F.array_position(F.lit(list(COPY_KINDS)), F.col("copy_kind"))
+    if items.where(~item.between(-(2**60), 2**60)).isEmpty():
+        placed = rows.withColumn("position", position)
+    else:
+        placed = number_rows(rows, "position", [item, "copy_kind"])
+    return placed.select(noise.scramble(F.col("position"), seed).alias("row_seq"), *rows.columns)
+
+
 def dirty_export(tables: Tables, seed: int = 42) -> DataFrame:
     """All defects at once, drawn under a seed, with a shuffled arrival order in ``row_seq``.
 
@@ -184,7 +195,7 @@ def dirty_export(tables: Tables, seed: int = 42) -> DataFrame:
         for field, (_, share) in GAPS.items()
     }
     dirty = inject_missing(copied, hit).drop("source_order_id")
-    return number_rows(dirty, "row_seq", [noise.draw(seed, "arrival", *row), *row])
+    return _in_shuffled_order(dirty, tables["order_items"], seed)
 
 
 def recovery_drill(tables: Tables) -> DataFrame:

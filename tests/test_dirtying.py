@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.jobs import csv_files
 from tablewright.plans import dirtying, model, staging
@@ -85,7 +86,7 @@ def test_every_dirty_value_is_a_respelling_of_its_source(spark, awkward_data):
 
     flat = {row.order_item_id: row for row in queries.flatten_export(spark, awkward_data).collect()}
     dirty = queries.make_dirty_export(spark, awkward_data).collect()
-    assert sorted(row.row_seq for row in dirty) == list(range(1, len(dirty) + 1))
+    assert len({row.row_seq for row in dirty}) == len(dirty)
     assert sorted(row.order_item_id for row in dirty if row.copy_kind == "original") == sorted(flat)
     for row in dirty:
         source = flat[row.order_item_id]
@@ -99,6 +100,14 @@ def test_every_dirty_value_is_a_respelling_of_its_source(spark, awkward_data):
         assert (row.order_id == source.order_id) == (row.copy_kind != "rekeyed")
 
 
+def test_arrival_positions_are_unique_even_for_extreme_item_ids(clean_tables):
+    spread_out = clean_tables["order_items"].withColumn(
+        "order_item_id", F.xxhash64("order_item_id")
+    )
+    dirty = dirtying.dirty_export({**clean_tables, "order_items": spread_out})
+    assert max(bag(dirty.select("row_seq")).values()) == 1
+
+
 def test_equal_rows_and_extreme_positions_get_different_new_positions(spark, awkward_data):
     permuted = queries.permute_rows(spark, awkward_data)
     assert_same_rows(permuted.drop("new_seq"), read_export(spark, awkward_data))
