@@ -11,19 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import queries, schema
 from tablewright.jobs import csv_files, loading, maintenance, normalize, people, queues, upserts
-from tablewright.jobs.folders import open_incremental_load, open_tables, open_warehouse
+from tablewright.jobs.folders import (
+    closing_reports,
+    open_incremental_load,
+    open_tables,
+    open_warehouse,
+)
 from tablewright.jobs.output import ForeignFolder, IncompleteLoad, RunOutput
 from tablewright.learning.resolution import learn_rules
 from tablewright.operators.constraints import ConstraintViolation
-from tablewright.plans import model, staging
+from tablewright.plans import model
 from tablewright.session import start_session
+from tablewright.sources.csv_exports import HiddenExports
 from tablewright.sources.data_folder import read_raw_orders
 from tablewright.sources.parquet import read_table
-from tablewright.sources.scratch import materialize
-from tablewright.streaming import cleaning, duplicates, tables
+from tablewright.streaming import cleaning, duplicates, exports, tables
 from tablewright.streaming.base import read_feed
 
 REFUSED = 3
+REFUSALS = (ConstraintViolation, FileNotFoundError, ForeignFolder, HiddenExports, IncompleteLoad)
 
 FEED_JOBS = {
     "clean": cleaning.CleanOrders,
@@ -34,6 +40,7 @@ FEED_JOBS = {
     "daily-revenue": tables.DailyRevenue,
     "quality": tables.QualityMonitor,
 }
+EXPORT_JOBS = {"load-csv": exports.LoadExports, "csv-to-tables": exports.ExportsToTables}
 
 
 def _report_load(report: DataFrame) -> int:
@@ -57,7 +64,10 @@ def _normalize_strict(spark: SparkSession, args: Namespace) -> int:
 
 def _normalize_csv(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of CSV exports into four clean CSV exports."""
-    csv_files.normalize_folder(spark, args.input, args.output)
+    audit = csv_files.normalize_folder(
+        spark, args.input, args.output, args.run_id, args.keep_lines, args.corrections
+    )
+    audit.where("is_total").show(vertical=True, truncate=False)
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -102,41 +112,63 @@ def _resolve_people(spark: SparkSession, args: Namespace) -> None:
     people.write_people(raw, rules, output)
 
 
-def _warehouse(spark: SparkSession, args: Namespace) -> upserts.Warehouse:
+def _change_warehouse(
+    spark: SparkSession, args: Namespace, change: Callable, *inputs, may_be_new: bool = False
+) -> None:
     warehouse = open_warehouse(spark, args.output)
-    if args.start_from:
-        warehouse.start_from(model.without_replays(open_tables(spark, args.start_from)))
-    return warehouse
-
-
-def _loaded_warehouse(spark: SparkSession, args: Namespace) -> upserts.Warehouse:
-    warehouse = _warehouse(spark, args)
-    if not warehouse.exists():
+    start = open_tables(spark, args.start_from) if args.start_from else None
+    if not (may_be_new or start or warehouse.exists()):
         raise IncompleteLoad(f"{args.output} has no tables to correct; see --start-from.")
-    return warehouse
+    if not args.skip_checks:
+        report = upserts.checked(warehouse, lambda _: change(warehouse, *inputs), start)
+        summary = report.groupBy(report.drop("row_id").columns).count()
+        summary.orderBy("outcome").show(3 * len(model.CONSTRAINTS), truncate=False)
+        return
+    if start:
+        warehouse.start_from(model.without_replays(start))
+    change(warehouse, *inputs)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet export into a warehouse, keeping the ids in use."""
-    warehouse = _warehouse(spark, args)
-    upserts.upsert_all(warehouse, materialize(staging.stage(read_raw_orders(spark, args.input))))
+    raw = read_raw_orders(spark, args.input)
+    _change_warehouse(spark, args, upserts.merge_export, raw, may_be_new=True)
 
 
 def _fix_contacts(spark: SparkSession, args: Namespace) -> None:
     """Apply a Parquet log of corrected phones and places to a warehouse."""
     fixes = read_table(spark, args.input, schema.CONTACT_FIXES)
-    maintenance.fix_contacts(_loaded_warehouse(spark, args), fixes)
+    _change_warehouse(spark, args, maintenance.fix_contacts, fixes)
 
 
 def _update_prices(spark: SparkSession, args: Namespace) -> None:
     """Apply a Parquet log of list prices to a warehouse, as of a given day."""
     price_changes = read_table(spark, args.input, schema.PRICE_CHANGES)
-    maintenance.update_prices(_loaded_warehouse(spark, args), price_changes, args.day)
+    _change_warehouse(spark, args, maintenance.update_prices, price_changes, args.day)
 
 
 def _merge_customers(spark: SparkSession, args: Namespace) -> None:
     """Merge the duplicate customers of a warehouse, and move their orders along."""
-    maintenance.merge_duplicate_customers(_loaded_warehouse(spark, args))
+    _change_warehouse(spark, args, maintenance.merge_duplicate_customers)
+
+
+def _apply_verdicts(spark: SparkSession, args: Namespace) -> None:
+    """Like normalize, with judged repeat purchases restored and judged copies removed."""
+    raw, pairs = read_raw_orders(spark, args.input), read_table(
+        spark, args.pairs, schema.REVIEWED_PAIRS
+    )
+    actions = normalize.normalize_with_verdicts(raw, pairs, RunOutput(spark, args.output))
+    actions.groupBy("action").count().show()
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take one CSV export back out of the tables that the csv-to-tables stream keeps."""
+    exports.ExportsToTables(spark, args.output).withdraw(args.file_name)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Show the first order lines and the revenue by category of any job's four tables."""
+    _show_or_write(closing_reports(spark, args.input), args, rows=1_000)
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
@@ -147,27 +179,30 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
-    if args.job == "load-csv":
-        job = cleaning.LoadExports(spark, args.output)
+    if args.job in EXPORT_JOBS:
+        job = EXPORT_JOBS[args.job](spark, args.output)
     elif args.job == "link":
         known = open_tables(spark, args.dimensions)
         job = cleaning.LinkDimensions(spark, args.output, known["customers"], known["products"])
         job.release()
     else:
         job = FEED_JOBS[args.job](spark, args.output)
-    read = cleaning.read_export_folder if args.job == "load-csv" else read_feed
+    read = exports.read_export_folder if args.job in EXPORT_JOBS else read_feed
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     pace = {"maxFilesPerTrigger": str(args.files_per_batch)} if args.files_per_batch else {}
     job.start(read(spark, args.input, **pace), **trigger).awaitTermination()
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a data folder."""
-    result = queries.catalog()[args.name](spark, args.input)
+def _show_or_write(result: DataFrame, args: Namespace, rows: int = 20) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=60)
+        result.show(rows, truncate=60)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a data folder."""
+    _show_or_write(queries.catalog()[args.name](spark, args.input), args)
 
 
 def _spark_setting(text: str) -> tuple[str, str]:
@@ -197,12 +232,15 @@ def _parser() -> ArgumentParser:
         )
         return options
 
-    whole_job = command(_normalize)
-    whole_job.add_argument("--run-id", help="use the same id to restart a stopped run")
-    whole_job.add_argument("--keep-lines", action="store_true", help="allow multi-line orders")
-    whole_job.add_argument("--corrections", help="raw rows that replace those with their row_seq")
-    for run in (_normalize_strict, _normalize_csv, _load_csv, _load_checked, _load_sound_rows):
+    for whole_job in (command(_normalize), command(_normalize_csv)):
+        whole_job.add_argument("--run-id", help="use the same id to restart a stopped run")
+        whole_job.add_argument("--keep-lines", action="store_true", help="allow multi-line orders")
+        whole_job.add_argument("--corrections", help="raw rows to replace those with their row_seq")
+    for run in (_normalize_strict, _load_csv, _load_checked, _load_sound_rows):
         command(run)
+    command(_apply_verdicts).add_argument("--pairs", required=True, help="judged pairs of rows")
+    command(_withdraw, "file_name", "output")
+    command(_report, "input").add_argument("--output", help="a new folder for the reports")
     command(_export_csv)
     command(_make_dirty).add_argument("--seed", type=int, default=42)
     command(_review)
@@ -214,9 +252,10 @@ def _parser() -> ArgumentParser:
     merges = [command(_upsert), command(_fix_contacts), prices, command(_merge_customers, "output")]
     for options in merges:
         options.add_argument("--start-from", help="the first tables of a new warehouse")
+        options.add_argument("--skip-checks", action="store_true", help="report no violations")
     command(_deliver).add_argument("--delivery-id", required=True, help="an id counts only once")
     stream = command(_stream)
-    stream.add_argument("--job", required=True, choices=[*FEED_JOBS, "link", "load-csv"])
+    stream.add_argument("--job", required=True, choices=[*FEED_JOBS, "link", *EXPORT_JOBS])
     stream.add_argument("--dimensions", help="for link: the folder of the four tables")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
@@ -249,6 +288,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tablewright").setLevel(logging.INFO)
     try:
         return args.run(start_session(dict(args.conf)), args) or 0
-    except (ConstraintViolation, ForeignFolder, IncompleteLoad) as refusal:
+    except REFUSALS as refusal:
         logging.getLogger(__name__).error("Nothing was loaded: %s", refusal)
         return REFUSED

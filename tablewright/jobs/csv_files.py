@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import schema
 from tablewright.jobs import normalize
-from tablewright.jobs.output import RunOutput
+from tablewright.jobs.output import RunOutput, new_run_id
 from tablewright.operators.constraints import Tables
-from tablewright.plans import dirtying, staging
+from tablewright.plans import audit, dirtying, repairs
 from tablewright.session import concurrently
 from tablewright.sources import csv_exports
+from tablewright.sources.data_folder import read_raw_orders
 from tablewright.sources.scratch import scratch_scope
+from tablewright.sources.sizing import describe_input
 
 
 def load_exports(input_folder: str, output: RunOutput) -> DataFrame:
@@ -47,21 +49,43 @@ def read_exported_tables(spark: SparkSession, folder: str) -> dict[str, DataFram
     }
 
 
-def normalize_folder(spark: SparkSession, input_folder: str, output_folder: str) -> None:
-    """The whole job from files to files. All input files form one export, in name order.
+def normalize_folder(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    run_id: str | None = None,
+    keep_lines: bool = False,
+    corrections_path: str | None = None,
+) -> DataFrame:
+    """The whole job from files to files, with the options of ``normalize.run``.
 
-    The four CSV exports are replaced only after validation. Beside them lie the raw and staged
-    rows and both quarantines, as Parquet.
+    All input files form one export, in name order. The four CSV exports are replaced only after
+    validation, and lie beside all that the job on Parquet writes. Returns the stored audit, which
+    has one row per file and one for the whole folder.
     """
-    output = RunOutput(spark, output_folder)
+    names = csv_exports.export_names(spark, input_folder)
+    output = RunOutput(spark, output_folder, run_id or new_run_id())
+    output = output.for_input(describe_input(names))
     raw = load_exports(input_folder, output)
-
-    def build() -> Tables:
-        return normalize.validated_tables(output.replace("staging/staged", staging.stage(raw)))
-
-    with scratch_scope():
-        tables, _ = concurrently(spark, build, lambda: normalize.write_quarantine(raw, output))
-        export_tables(tables, output)
+    if corrections_path:
+        raw = repairs.with_corrections(raw, read_raw_orders(spark, corrections_path))
+    done = normalize.load(raw, output, keep_lines)
+
+    counted = {
+        "malformed_lines": spark.read.parquet(f"{output_folder}/malformed_lines"),
+        "raw_rows": done.cleaned,
+        "quarantined_rows": done.quarantine,
+        "after_business_key": done.sales,
+        "after_order_id": done.lines,
+    }
+    _, report = concurrently(
+        spark,
+        lambda: export_tables(done.tables, done.output),
+        lambda: done.output.replace(
+            "audit", audit.file_audit(names, counted, done.lines, done.tables)
+        ),
+    )
+    return report
 
 
 def make_dirty_export(tables: Tables, output_folder: str, seed: int = 42) -> DataFrame:

@@ -12,7 +12,7 @@ from tablewright.operators.constraints import Tables
 from tablewright.operators.labelled import union_all
 from tablewright.plans import model
 from tablewright.sources.parquet import conform
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, scratch_scope
 
 
 def _typed(tables: Tables) -> dict[str, DataFrame]:
@@ -28,10 +28,12 @@ def load_checked(tables: Tables, output: RunOutput) -> DataFrame:
     report = materialize(constraints.count_violations(tables, model.CONSTRAINTS), "violations")
     sound = report.where(F.col("violations") > 0).isEmpty()
     if sound:
-        output.replace_all(tables)
+        with output.publishing() as draft:
+            draft.replace_all(tables)
     return report.withColumn("loaded", F.lit(sound))
 
 
+@scratch_scope()
 def load_sound_rows(tables: Tables, output: RunOutput) -> DataFrame:
     """Replace the four targets by the rows that break nothing and whose parents stay too.
 
@@ -50,4 +52,6 @@ def load_sound_rows(tables: Tables, output: RunOutput) -> DataFrame:
         )
         for name, rows in judged.items()
     )
-    return output.replace_all({**remaining, "quarantine": quarantine})["quarantine"]
+    with output.publishing() as draft:
+        draft.replace_all(remaining)
+        return output.replace("quarantine", quarantine)

@@ -6,6 +6,7 @@ Each merges only the rows that it changes, and changes nothing when it is run ag
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from tablewright.jobs.upserts import Warehouse
 from tablewright.operators.merge import DELETED
 from tablewright.plans import corrections, linking
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize_outcome
 
 
 def fix_contacts(warehouse: Warehouse, fixes: DataFrame) -> DataFrame:
     """Apply a log of fixes to the customer table, and return it with ``fields_changed``."""
     table = warehouse.table("customers")
-    fixed = materialize(corrections.apply_contact_fixes(table.read(), fixes), "customers")
+    fix = partial(corrections.apply_contact_fixes, table.read(), fixes)
+    fixed = materialize_outcome(warehouse.spark, fix, "customers")
     table.merge(fixed.where(F.col("fields_changed") > 0), table.next_step())
     return fixed
 
@@ -30,7 +32,8 @@ def update_prices(warehouse: Warehouse, price_changes: DataFrame, day: datetime.
     Order items are not touched, so they keep the prices that were paid.
     """
     table = warehouse.table("products")
-    priced = materialize(corrections.apply_price_changes(table.read(), price_changes, day))
+    reprice = partial(corrections.apply_price_changes, table.read(), price_changes, day)
+    priced = materialize_outcome(warehouse.spark, reprice, "products")
     is_same = F.col("unit_price").eqNullSafe(F.col("old_price"))
     table.merge(priced.where(~is_same), table.next_step())
     return priced.select("product_id", "old_price", "unit_price", "change_id", "effective_date")
@@ -44,7 +47,8 @@ def merge_duplicate_customers(warehouse: Warehouse) -> DataFrame:
     """
     customer_table, order_table = warehouse.table("customers"), warehouse.table("orders")
     customers, orders = customer_table.read(), order_table.read()
-    survivors = materialize(linking.surviving_customers(customers), "survivors")
+    choose = partial(linking.surviving_customers, customers)
+    survivors = materialize_outcome(warehouse.spark, choose, "survivors")
 
     order_table.merge(linking.repointed_orders(orders, survivors), order_table.next_step())
     duplicates = customers.join(linking.merged_away(survivors), "customer_id", "left_semi")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
+import hashlib
+import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,6 +22,10 @@ from tablewright.sources.scratch import scratch_folder
 # Marks a folder in which everything was written by runs, and may therefore be replaced by one.
 _OUTPUT_MARK = "_tablewright_output"
 
+# Runs take turns in two folders for the four tables. This file names the one that counts.
+_PUBLISHED = "_PUBLISHED"
+_TABLE_FOLDERS = ("tables-a", "tables-b")
+
 
 class ForeignFolder(Exception):
     """An output folder holds something else, which the job could overwrite or damage."""
@@ -41,8 +49,8 @@ class RunOutput:
     """A folder of tables, each stamped by the run that finished writing it.
 
     A run that is started again under the same ``run_id`` keeps the tables with its stamp and
-    rewrites all others, so nothing half-written is taken for data. The id must therefore stand
-    for one input, like a scheduler's run id. Without one, everything is rebuilt.
+    rewrites all others, so nothing half-written is taken for data. Jobs add their input and options
+    to the stamp, so a change of either rebuilds everything, as does a run without an id.
 
     The folder must be new, empty or the output of an earlier run, so that a mistyped path costs
     nobody their files.
@@ -62,6 +70,11 @@ class RunOutput:
         """An output in scratch space, for a run whose tables are only looked at."""
         return cls(spark, scratch_folder(spark, "output"))
 
+    def for_input(self, *description: object) -> RunOutput:
+        """This output for a run that keeps only what was made from the same input and options."""
+        digest = hashlib.sha256(json.dumps(description).encode()).hexdigest()
+        return dataclasses.replace(self, run_id=f"{self.run_id} {digest[:16]}")
+
     def write_once(self, name: str, write: Callable[[str], object]) -> str:
         """Have ``write`` replace one table's folder, unless this run already has; return it."""
         path, stamp = f"{self.folder}/{name}", _stamp(self.folder, name)
@@ -84,6 +97,26 @@ class RunOutput:
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
+    def kept_or_built(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """One of the four tables as stored. It is built only if this run has not finished it."""
+        if self._has_finished(name):
+            return read_table(self.spark, f"{self.folder}/{name}", schema.TABLES[name])
+        return self.replace(name, build())
+
+    @contextmanager
+    def publishing(self) -> Iterator[RunOutput]:
+        """A place for four tables that replace the last four at once, if the block ends well."""
+        marker = f"{self.folder}/{_PUBLISHED}"
+        name = published = files.read_note(self.spark, marker)
+        if not published or not self._has_finished(f"{published}/orders"):
+            name = next(other for other in _TABLE_FOLDERS if other != published)
+        files.make_folder(self.spark, f"{self.folder}/{_OUTPUT_MARK}")
+        yield dataclasses.replace(self, folder=f"{self.folder}/{name}")
+        files.write_note(self.spark, marker, name)
+
+    def _has_finished(self, name: str) -> bool:
+        return files.read_note(self.spark, _stamp(self.folder, name)) == self.run_id
+
 
 def is_run_output(spark: SparkSession, folder: str) -> bool:
     """Whether a run has begun to write to a folder."""
@@ -91,7 +124,9 @@ def is_run_output(spark: SparkSession, folder: str) -> bool:
 
 
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The four normalized tables in an output folder, provided that one run finished them all."""
+    """The four published tables of an output folder, provided that one run finished them all."""
+    if published := files.read_note(spark, f"{folder}/{_PUBLISHED}"):
+        folder = f"{folder}/{published}"
     stamps = {name: files.read_note(spark, _stamp(folder, name)) for name in schema.TABLES}
     if not all(stamps.values()) or len(set(stamps.values())) > 1:
         raise IncompleteLoad(f"The tables in {folder} were last finished by these runs: {stamps}")

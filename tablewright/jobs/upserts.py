@@ -7,20 +7,29 @@ Parents are merged first, so no merged row is ever an orphan.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import schema
-from tablewright.operators import merge
+from tablewright.operators import constraints, merge
 from tablewright.operators.constraints import Tables
 from tablewright.operators.lookup import is_worth_filtering, narrowed_to_keys
-from tablewright.plans import model
+from tablewright.plans import model, staging
 from tablewright.session import concurrently
-from tablewright.sources.keyed_table import KeyedTable
+from tablewright.sources.keyed_table import AppendTable, KeyedTable
 from tablewright.sources.parquet import conform
-from tablewright.sources.scratch import scratch_folder
+from tablewright.sources.scratch import materialize, scratch_folder, scratch_scope
+
+# The column by which a staged row finds its rows in each table.
+LOOKUPS = {
+    "customers": "identity_key",
+    "products": "product_key",
+    "orders": "order_id",
+    "order_items": "order_id",
+}
 
 
 @dataclass(frozen=True)
@@ -41,7 +50,8 @@ class Warehouse:
     def table(self, name: str) -> KeyedTable:
         """One of the four tables, keyed by its first column."""
         columns = schema.TABLES[name]
-        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, columns.names[:1])
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, columns, columns.names[:1], LOOKUPS[name])
 
     def exists(self) -> bool:
         """Whether any of the tables has been merged into."""
@@ -58,50 +68,91 @@ class Warehouse:
         concurrently(self.spark, *[partial(self.table(n).merge, rows[n], step=0) for n in new])
 
 
+def _upsert_with_ids(
+    table: KeyedTable, records: DataFrame, keys: Sequence[str], order: str
+) -> DataFrame:
+    records = materialize(records, "records") if table.has_ranges() else records
+    changes = merge.upserts_with_ids(
+        table.near(records), records, keys, [order], table.highest_id()
+    )
+    return table.merge(changes, table.next_step())
+
+
+@scratch_scope()
 def upsert_customers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Merge the staged rows' customers by identity key. The export's values win, nulls too."""
-    table = warehouse.table("customers")
     records = model.customer_records(staged)
-    changes = merge.upserts_with_ids(table.read(), records, ["identity_key"], order=["row_seq"])
-    return table.merge(changes, table.next_step())
+    return _upsert_with_ids(warehouse.table("customers"), records, ["identity_key"], "row_seq")
 
 
+@scratch_scope()
 def upsert_products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Merge the staged rows' products by product key."""
-    table = warehouse.table("products")
     records = model.product_records(staged)
-    changes = merge.upserts_with_ids(table.read(), records, ["product_key"], order=["product_key"])
-    return table.merge(changes, table.next_step())
+    return _upsert_with_ids(warehouse.table("products"), records, ["product_key"], "product_key")
 
 
 def _ids_for(staged: DataFrame, dimension: KeyedTable, key: str) -> DataFrame:
-    rows = dimension.read()
+    rows = dimension.near(staged)
     if is_worth_filtering(rows):
         rows = narrowed_to_keys(rows, staged, [key])
     return model.lowest_ids(rows, key)
 
 
+@scratch_scope()
 def upsert_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Merge the customers, then the orders by order id. ``staged`` should be a stored table."""
     upsert_customers(warehouse, staged)
     customers = _ids_for(staged, warehouse.table("customers"), "identity_key")
     table = warehouse.table("orders")
-    changes = merge.upserts(table.read(), model.build_orders(staged, customers), ["order_id"])
+    changes = merge.upserts(table.near(staged), model.build_orders(staged, customers), ["order_id"])
     return table.merge(changes, table.next_step())
 
 
+@scratch_scope()
 def upsert_order_items(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Merge the products, then the items by order and product. Other items keep their prices."""
     upsert_products(warehouse, staged)
     products = _ids_for(staged, warehouse.table("products"), "product_key")
-    table = warehouse.table("order_items")
     records = model.link_products(model.order_lines(staged), products)
     line = ["order_id", "product_id"]
-    changes = merge.upserts_with_ids(table.read(), records, line, order=["row_seq"])
-    return table.merge(changes, table.next_step())
+    return _upsert_with_ids(warehouse.table("order_items"), records, line, "row_seq")
 
 
 def upsert_all(warehouse: Warehouse, staged: DataFrame) -> None:
     """Merge stored staged rows into all four tables."""
     sides = [partial(upsert, warehouse, staged) for upsert in (upsert_orders, upsert_order_items)]
     concurrently(warehouse.spark, *sides)
+
+
+@scratch_scope()
+def merge_export(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Stage an export and merge it into all four tables."""
+    upsert_all(warehouse, materialize(staging.stage(raw), "staged"))
+
+
+@scratch_scope()
+def checked(
+    warehouse: Warehouse, change: Callable[[Warehouse], object], start: Tables | None = None
+) -> DataFrame:
+    """Make a change, and store which rows broke which constraints before it, after it or both.
+
+    Violations neither stop nor alter the change. A new warehouse first takes the ``start`` tables,
+    which then are the state before. Each report is one step of the table ``violations``.
+    """
+    earlier = start if start and not warehouse.exists() else warehouse.read()
+
+    def make_change() -> None:
+        if start:
+            warehouse.start_from(model.without_replays(start))
+        change(warehouse)
+
+    before, _ = concurrently(
+        warehouse.spark,
+        lambda: materialize(constraints.broken_rows(earlier, model.CONSTRAINTS), "violations"),
+        make_change,
+    )
+    after = constraints.broken_rows(warehouse.read(), model.CONSTRAINTS)
+    report = constraints.violation_changes(before, after)
+    reports = AppendTable(warehouse.spark, f"{warehouse.folder}/violations", report.schema)
+    return reports.append(report, reports.next_step())

@@ -101,7 +101,7 @@ def _are_strangers() -> Column:
 
 
 def _claims(signed: DataFrame) -> DataFrame:
-    """Edges ``(src, dst)`` to the best known contact of each signature, some of them ``disputed``."""
+    """Edges ``(src, dst)`` to the best known contact of each signature, some ``disputed``."""
     marks = signed.select("*", F.posexplode("signatures").alias("rule", "signature")).dropna(
         subset="signature"
     )
@@ -109,7 +109,9 @@ def _claims(signed: DataFrame) -> DataFrame:
     standing = F.struct(*known, "rows", F.bitwise_not("node"))
     hubs = (
         marks.groupBy("signature", "rule")
-        .agg(F.max_by(F.struct("node", "keys"), standing).alias("hub"), F.count("*").alias("members"))
+        .agg(
+            F.max_by(F.struct("node", "keys"), standing).alias("hub"), F.count("*").alias("members")
+        )
         .where(F.col("members") > 1)
     )
     return (
@@ -143,7 +145,9 @@ def resolve_people(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     signed = materialize(described.select(*contacts.columns, keys, signatures), "signatures")
 
     claims = materialize(_claims(signed), "claims")
-    refused = claims.where("disputed").select(F.explode(F.array("src", "dst")).alias("node"), "disputed")
+    refused = claims.where("disputed").select(
+        F.explode(F.array("src", "dst")).alias("node"), "disputed"
+    )
     matchable = signed.where(F.array_max("signatures").isNotNull()).select(contacts.columns)
     people = with_clusters(
         matchable.join(refused.distinct(), "node", "left"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.skew import skew_join, with_group_totals
 from tablewright.session import setting
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, materialize_outcome
 
 
 def star_edges(members: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -94,12 +94,7 @@ def _solve_remainder(edges: DataFrame) -> DataFrame:
     return edges.repartition(1).mapInPandas(solve, edges.toDF("node", "component").schema)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges ``(src, dst)`` with one member of its ``component``.
-
-    Every step is stored in the shared checkpoint folder. Contraction ends once no more than
-    ``spark.tablewright.edgesPerTask`` edges are left.
-    """
+def _label(edges: DataFrame) -> DataFrame:
     limit = setting(edges.sparkSession, "edgesPerTask")
     history = []
     for step in itertools.count():
@@ -109,12 +104,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         history.append(materialize(_choose_merges(edges, step), "merges"))
         edges = _contract(edges, history[-1])
 
-    labels = materialize(_solve_remainder(edges), "components")
+    labels = _solve_remainder(edges)
     for merges in reversed(history):
-        labels = materialize(_relabel(merges, ["component"], labels), "components")
+        labels = _relabel(merges, ["component"], materialize(labels, "components"))
     return labels
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the edges ``(src, dst)`` with one member of its ``component``.
+
+    Every step is stored in the shared checkpoint folder until the labels are. Contraction ends once
+    no more than ``spark.tablewright.edgesPerTask`` edges are left.
+    """
+    return materialize_outcome(edges.sparkSession, lambda: _label(edges), "components")
+
+
 def with_clusters(nodes: DataFrame, node: str, edges: DataFrame, **totals: Column) -> DataFrame:
     """Add each node's ``cluster`` and any aggregates over it. An unlinked node is its own cluster.
 

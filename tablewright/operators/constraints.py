@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.operators.labelled import as_rows, constant, record, union_all
-from tablewright.operators.lookup import narrowed_to_keys
+from tablewright.operators.lookup import rows_with_keys
 from tablewright.operators.merge import is_kept
 from tablewright.operators.skew import skew_join
 from tablewright.session import concurrently
@@ -127,13 +127,20 @@ def of_kind(constraints: Sequence[Constraint], kind: type, table: str | None = N
 
 
 def _row_findings(tables: Tables, constraints: Sequence[Constraint]) -> Iterator[DataFrame]:
-    """Per table, ``(rule, violations)`` for each row check that a row breaks."""
+    """Per table, ``(rule, row_id)`` for each row check that a row breaks."""
     for table, rows in tables.items():
         broken = {constraints.index(c): c.broken() for c in of_kind(constraints, RowCheck, table)}
         if broken:
             rules = F.array(*[F.when(breaks, rule) for rule, breaks in broken.items()])
             bad_rows = rows.where(reduce(operator.or_, broken.values()))
-            yield bad_rows.select(F.explode(rules).alias("rule"), F.lit(1).alias("violations"))
+            yield bad_rows.select(F.explode(rules), rows.columns[0]).toDF("rule", "row_id")
+
+
+def _rule_names(constraints: Sequence[Constraint]) -> list[Column]:
+    """The table, kind and column of the constraint whose number is in ``rule``."""
+    labels = constant([[c.table, c.name, c.column] for c in constraints], "array<array<string>>")
+    names = ("table_name", "rule_name", "column_name")
+    return [labels[F.col("rule")][index].alias(name) for index, name in enumerate(names)]
 
 
 def _key_values(tables: Tables, key_of: Mapping[Place, Place]) -> DataFrame:
@@ -166,7 +173,7 @@ def _key_findings(
         key_of = {rule.key: rule.key for rule in rules} | {rule.place: rule.key for rule in rules}
         values = _key_values(tables, key_of)
         if edits:
-            values = narrowed_to_keys(values, _key_values(edits, key_of), ["key", "value"])
+            values = rows_with_keys(values, _key_values(edits, key_of), ["key", "value"])
 
         tallies, findings = [F.expr("count_if(column = key) AS holders")], []
         for rule in rules:
@@ -190,25 +197,23 @@ def count_violations(
     scan. Keys need no join, and a value that many rows refer to is summed up before the shuffle.
 
     For tables that were sound until ``edits`` were merged into them, pass those edits, deleted
-    rows included. Only the rows that they wrote and the key values that they name are checked.
+    rows included. Only the rows that they wrote and the key values that they name are checked, so
+    the tables need hold no other rows.
     """
     written = {name: rows.where(is_kept()) for name, rows in edits.items()} if edits else tables
     spark = next(iter(tables.values())).sparkSession
     every_rule = spark.range(0, len(constraints), numPartitions=1)
     findings = [
         every_rule.select(F.col("id").alias("rule"), F.lit(0).alias("violations")),
-        *_row_findings(written, constraints),
+        *[rows.select("rule", F.lit(1)) for rows in _row_findings(written, constraints)],
         *_key_findings(tables, constraints, edits),
     ]
-    labels = constant([[c.table, c.name, c.column] for c in constraints], "array<array<string>>")
-    label = labels[F.col("rule")]
     return (
-        union_all(findings)
+        union_all(rows.toDF("rule", "violations") for rows in findings)
         .dropna()
         .groupBy("rule")
         .agg(F.sum("violations").alias("violations"))
-        .select(label[0], label[1], label[2], "violations")
-        .toDF("table_name", "rule_name", "column_name", "violations")
+        .select(*_rule_names(constraints), "violations")
     )
 
 
@@ -282,6 +287,39 @@ def orphans(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     return union_all(map(missing, of_kind(constraints, ForeignKey)))
 
 
+def broken_rows(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
+    """The ``row_id`` of each row that breaks each rule. The lowest id keeps a unique value."""
+
+    def key_offenders(rule: Unique | ForeignKey) -> DataFrame:
+        rows = tables[rule.table]
+        values = rows.select(rows.columns[0], rule.column).toDF("row_id", "value")
+        if isinstance(rule, ForeignKey):
+            missing = orphans(tables, [rule]).select(F.col("missing_id").alias("value"))
+            return skew_join(values, missing, "value", "left_semi")
+        holders = values.groupBy("value").agg(F.min("row_id"), F.count("value"))
+        shared = holders.toDF("value", "owner", "rows").where(F.col("rows") > 1)
+        if rule.column == rows.columns[0]:
+            return shared.withColumnRenamed("owner", "row_id")
+        return skew_join(values, shared, "value").where(F.col("row_id") > F.col("owner"))
+
+    findings = [
+        key_offenders(rule).withColumn("rule", F.lit(constraints.index(rule)))
+        for rule in of_kind(constraints, Unique | ForeignKey)
+    ]
+    findings += _row_findings(tables, constraints)
+    found = union_all(rows.select("rule", "row_id") for rows in findings).dropna(subset="rule")
+    return found.select(*_rule_names(constraints), "row_id")
+
+
+def violation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``broken_rows`` of two states, each once, as ``added``, ``cured`` or ``remaining``."""
+    both = before.withColumn("outcome", F.lit("cured")).union(
+        after.withColumn("outcome", F.lit("added"))
+    )
+    outcome = F.when(F.min("outcome") == F.max("outcome"), F.min("outcome")).otherwise("remaining")
+    return both.groupBy(before.columns).agg(outcome.alias("outcome"))
+
+
 def _judge_table(
     name: str, rows: DataFrame, constraints: Sequence[Constraint], judged: Tables
 ) -> DataFrame:

@@ -15,6 +15,16 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def rank_among(value: Column, ordered: Column, length: int) -> Column:
+    """How many elements of a sorted array of that length are at most a value, by binary search."""
+    strides = [2**bit for bit in reversed(range(length.bit_length()))]
+    return F.aggregate(
+        constant(strides, "array<int>"),
+        F.lit(0),
+        lambda low, by: F.when(F.get(ordered, low + by - 1) <= value, low + by).otherwise(low),
+    )
+
+
 def record(**fields: Column | str | int | None) -> Column:
     """A struct of the given fields. Anything but a column is a literal."""
     return F.named_struct(*[F.lit(part) for field in fields.items() for part in field])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.skew import skew_join
 from tablewright.schema import INTEGER
 from tablewright.session import setting
+from tablewright.sources.scratch import materialize
 from tablewright.sources.sizing import estimated_bytes, is_small
 
 # The filter never has more than this many 64-bit words, which bounds what is broadcast.
@@ -82,6 +83,9 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     candidates = narrowed_to_keys(table, wanted, keys)
     if is_small(wanted):
         return candidates
+    if is_worth_filtering(table):
+        # Stored, so that the search for hot keys does not scan the table again.
+        candidates = materialize(candidates, "candidates")
     return skew_join(candidates, wanted.distinct(), keys, "left_semi").select(table.columns)
 
 

@@ -44,7 +44,9 @@ def number_rows(
     return ranged.select((F.col("_row") + _of_own_range(offsets)).alias(name), *df.columns)
 
 
-def number_blocks(df: DataFrame, name: str, block: Sequence[str], place: str) -> DataFrame:
+def number_blocks(
+    df: DataFrame, name: str, block: Sequence[str], place: str, after: int = 0
+) -> DataFrame:
     """Like ``number_rows``, for stored rows that already lie in blocks, such as splits of files.
 
     The ``block`` columns identify and order the blocks, and ``place`` counts up by one inside
@@ -53,7 +55,7 @@ def number_blocks(df: DataFrame, name: str, block: Sequence[str], place: str) ->
     blocks = df.groupBy(*block).agg(F.min(place).alias("_first"), F.count("*").alias("_rows"))
     ranged = _in_ranges(blocks, block)
     sizes = dict(sorted(ranged.groupBy("_range").sum("_rows").collect()))
-    starts = dict(zip(sizes, accumulate(sizes.values(), initial=1)))
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=after + 1)))
     before = F.sum("_rows").over(Window.partitionBy("_range").orderBy("_row")) - F.col("_rows")
     offset = _of_own_range(starts) + before - F.col("_first")
     return df.join(ranged.select(*block, offset.alias("_offset")), list(block)).select(
@@ -63,8 +65,10 @@ def number_blocks(df: DataFrame, name: str, block: Sequence[str], place: str) ->
 
 def fill_ids(df: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
     """Number the rows whose id is null as ``number_rows`` does. The others keep theirs."""
-    numbered = number_rows(df, "_fresh_id", [F.col(name).asc_nulls_first(), *order], after)
-    return numbered.withColumn(name, F.coalesce(name, "_fresh_id")).drop("_fresh_id")
+    stored, is_new = materialize(df, "edits"), F.col(name).isNull()
+    return stored.where(~is_new).unionByName(
+        number_rows(stored.where(is_new).drop(name), name, order, after)
+    )
 
 
 def highest_id(df: DataFrame, name: str) -> int:

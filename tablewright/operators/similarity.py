@@ -77,20 +77,29 @@ def _rare_grams(spellings: DataFrame, within: Sequence[str], threshold: float) -
 
 def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
     """The different pairs of spellings that share a rare gram and have room for enough others."""
-    leaders = rare.where("leads").select("gram", F.struct("spelling", "size", "room").alias("leader"))
+    leaders = rare.where("leads").select(
+        "gram", F.struct("spelling", "size", "room").alias("leader")
+    )
     most_shared = F.least("room", "leader.room")
     best_case = most_shared / (F.col("size") + F.col("leader.size") - most_shared)
     pair = ["spelling", "leader.spelling"]
     return (
         tiled_join(rare, leaders, "gram")
-        .where((F.col("spelling") != F.col("leader.spelling")) & (best_case + _ROUNDING >= threshold))
+        .where(
+            (F.col("spelling") != F.col("leader.spelling")) & (best_case + _ROUNDING >= threshold)
+        )
         .select(F.least(*pair).alias("left"), F.greatest(*pair).alias("right"))
         .distinct()
     )
 
 
 def similar_pairs(
-    df: DataFrame, row_id: str, text: str, within: Sequence[str], threshold: float, gram_size: int = 3
+    df: DataFrame,
+    row_id: str,
+    text: str,
+    within: Sequence[str],
+    threshold: float,
+    gram_size: int = 3,
 ) -> DataFrame:
     """All pairs ``(left_id, right_id, similarity)`` whose character grams overlap by ``threshold``.
 

@@ -108,7 +108,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         on_left.toDF(key, "_across")
         .join(on_right.toDF(key, "_down"), key)
         .where(F.col("_across").cast("double") * F.col("_down") > limit)
-        .withColumns({name: F.ceil(F.col(name) / math.sqrt(limit)) for name in ("_across", "_down")})
+        .withColumns(
+            {name: F.ceil(F.col(name) / math.sqrt(limit)) for name in ("_across", "_down")}
+        )
     )
     if (blocks := materialize(blocks, "tiles")).isEmpty():
         return left.join(right, key)

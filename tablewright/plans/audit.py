@@ -65,18 +65,53 @@ def sentinel_dates(orders: DataFrame) -> DataFrame:
     return flagged.agg(F.count("*").alias("sentinel_dates"))
 
 
+def _statuses() -> Column:
+    return F.array_join(F.sort_array(F.collect_set("status")), ",").alias("statuses")
+
+
 def audit_report(funnel: DataFrame, tables: Tables) -> DataFrame:
     """One row with a run's funnel and the key figures of its validated tables."""
-    statuses = F.array_join(F.sort_array(F.collect_set("status")), ",").alias("statuses")
     return side_by_side(
         funnel,
         table_counts(tables),
         distinct_emails(tables["customers"]),
-        tables["orders"].agg(statuses),
+        tables["orders"].agg(_statuses()),
         sentinel_dates(tables["orders"]),
     )
 
 
+def file_audit(names: DataFrame, counted: Tables, lines: DataFrame, tables: Tables) -> DataFrame:
+    """For each file in ``names`` and for all together, its rows at each stage and what they became.
+
+    ``counted`` has the stages by the name of their count, and ``lines`` the rows that became items.
+    """
+    sizes = [
+        rows.groupBy("file_name").agg(F.count("*").alias(name)) for name, rows in counted.items()
+    ]
+    line = ["order_id", "product_key"]
+    items = model.rejoin(tables).join(lines.select(*line, "file_name"), line)
+    # A row of no file makes sure of a total, even for an empty folder.
+    facts = names.union(names.sparkSession.sql("VALUES (string(NULL))"))
+    for part in (*sizes, items):
+        facts = facts.unionByName(part, allowMissingColumns=True)
+
+    raw, set_aside, left = map(total_count, ("raw_rows", "quarantined_rows", "after_order_id"))
+    figures = facts.rollup("file_name").agg(
+        (F.grouping("file_name") == 1).alias("is_total"),
+        *[total_count(name).alias(name) for name in counted],
+        (raw - set_aside - left).alias("duplicates_removed"),
+        F.count_distinct("customer_id").alias("customer_rows"),
+        F.count_distinct("product_id").alias("product_rows"),
+        F.count_distinct("order_id").alias("order_rows"),
+        F.count("order_item_id").alias("item_rows"),
+        F.count_distinct("email").alias("distinct_emails"),
+        _statuses(),
+        F.count_if(F.col("order_date") == F.lit(schema.SENTINEL_DATE)).alias("sentinel_dates"),
+    )
+    shown = figures.where("is_total OR file_name IS NOT NULL").fillna("", "file_name")
+    return shown.select("is_total", *shown.drop("is_total").columns)
+
+
 def cell_footprint(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """One row: the cells of the flat export against those of the four tables it splits into."""
     sizes = side_by_side(

@@ -6,6 +6,8 @@ on the item as well, because what was paid must survive later changes of the lis
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,20 +157,22 @@ def build_order_items(staged: DataFrame, products: DataFrame) -> DataFrame:
     return number_rows(lines, "order_item_id", ["row_seq"]).select(schema.ORDER_ITEMS.names)
 
 
-def split(staged: DataFrame, lines: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All four tables, each computed once from rows that should be stored.
+def split(
+    staged: DataFrame, lines: DataFrame, store: Callable[[str, Callable[[], DataFrame]], DataFrame]
+) -> dict[str, DataFrame]:
+    """All four tables, from stored rows. Products and items come from ``lines``.
 
-    Products and items come from ``lines`` if orders have several, and else from the staged rows.
+    ``store`` takes a table's name and a function that builds it, and returns the table as stored.
+    Orders and items take their ids from the customers and products that it returned.
     """
-    lines = staged if lines is None else lines
 
     def customer_side() -> tuple[DataFrame, DataFrame]:
-        customers = build_customers(staged)
-        return customers, materialize(build_orders(staged, customers), "orders")
+        customers = store("customers", lambda: build_customers(staged))
+        return customers, store("orders", lambda: build_orders(staged, customers))
 
     def product_side() -> tuple[DataFrame, DataFrame]:
-        products = build_products(lines)
-        return products, build_order_items(lines, products)
+        products = store("products", lambda: build_products(lines))
+        return products, store("order_items", lambda: build_order_items(lines, products))
 
     (customers, orders), (products, items) = concurrently(
         staged.sparkSession, customer_side, product_side

@@ -60,6 +60,6 @@ def with_corrections(raw: DataFrame, corrected: DataFrame) -> DataFrame:
     corrected = corrected.select(schema.RAW_ORDERS.names)
     one_per_row = [NotNull("corrections", "row_seq"), Unique("corrections", "row_seq")]
     require({"corrections": corrected}, one_per_row)
-    replaced = rows_with_keys(raw.select("row_seq"), corrected, ["row_seq"])
-    untouched = rows_without_keys(raw.select(corrected.columns), corrected, ["row_seq"])
-    return untouched.unionByName(corrected.join(replaced, "row_seq", "left_semi"))
+    replaced = rows_with_keys(raw.drop(*schema.EXPORT_FIELDS), corrected, ["row_seq"])
+    untouched = rows_without_keys(raw, corrected, ["row_seq"])
+    return untouched.unionByName(corrected.join(replaced, "row_seq"))

@@ -104,16 +104,20 @@ def standardize_keeping_rejects(raw: DataFrame) -> DataFrame:
     """Like ``standardize``; rows that cannot be loaded keep their raw fields in ``original``.
 
     Stored, this yields both the loadable rows and the ``rejects`` without reading the export again.
-    The fields are one array, because a struct would be stored as twelve columns of nulls.
+    The fields are one array, because a struct would be stored as twelve columns of nulls. Other
+    columns, such as a file name, are passed along.
     """
-    cleaned = standardize(raw, [F.array(*schema.EXPORT_FIELDS).alias("original")])
+    others = raw.drop(*schema.RAW_ORDERS.names).columns
+    cleaned = standardize(raw, [*others, F.array(*schema.EXPORT_FIELDS).alias("original")])
     return cleaned.withColumn("original", F.when(is_unloadable(), F.col("original")))
 
 
 def rejects(cleaned: DataFrame) -> DataFrame:
     """The ``quarantine``, taken from the rows of ``standardize_keeping_rejects``."""
     fields = [F.col("original")[at].alias(name) for at, name in enumerate(schema.EXPORT_FIELDS)]
-    return cleaned.where(F.col("original").isNotNull()).select("row_seq", reasons(), *fields)
+    others = cleaned.drop(*schema.CLEANED.names, "original").columns
+    set_aside = cleaned.where(F.col("original").isNotNull())
+    return set_aside.select("row_seq", reasons(), *fields, *others)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def _restored_exports(spark: SparkSession, data_dir: str) -> str:
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the records of the archived CSV exports as text, keeping blanks and padding."""
-    lines = csv_exports.read_lines(spark.read, _restored_exports(spark, data_dir), schema.EXPORT)
+    lines = csv_exports.read_lines(spark, _restored_exports(spark, data_dir), schema.EXPORT)
     return csv_exports.records(lines, schema.EXPORT)
 
 
@@ -48,6 +48,12 @@ def normalize_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.rejoin({name: materialize_if_large(rows) for name, rows in exported.items()})
 
 
+def audit_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on CSV files, and report what became of the lines of each."""
+    folder = scratch_folder(spark, "output")
+    return csv_files.normalize_folder(spark, _restored_exports(spark, data_dir), folder)
+
+
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored customers as CSV, and read the files back with their types."""
     path = f"{scratch_folder(spark, 'output')}/customers"

@@ -11,7 +11,7 @@ from tablewright.jobs.output import RunOutput, read_tables
 from tablewright.operators.numbering import number_rows
 from tablewright.plans import model, repairs, staging
 from tablewright.queries.reviews import suggest_repairs
-from tablewright.sources.data_folder import input_path, read_export
+from tablewright.sources.data_folder import input_path, read_export, read_input
 from tablewright.sources.scratch import materialize, scratch_folder
 
 
@@ -60,6 +60,12 @@ def normalize_or_refuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.normalize_or_refuse(read_export(spark, data_dir), RunOutput.temporary(spark))
 
 
+def apply_sale_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job with judged repeat purchases restored and judged copies removed."""
+    raw, pairs = read_export(spark, data_dir), read_input(spark, data_dir, "reviewed_pairs")
+    return normalize.normalize_with_verdicts(raw, pairs, RunOutput.temporary(spark))
+
+
 def run_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job and report the rows at each stage and the key figures of its tables."""
     return normalize.run(spark, input_path(data_dir, "raw_orders"), scratch_folder(spark, "output"))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.data_folder import read_feed_archive, read_input
-from tablewright.sources.scratch import scratch_folder
+from tablewright.jobs import upserts
+from tablewright.plans import model, staging
+from tablewright.sources.data_folder import read_export, read_feed_archive, read_input, read_stored
+from tablewright.sources.scratch import materialize, scratch_folder
 from tablewright.streaming.backfill import backfill_exports, backfill_feed
 from tablewright.streaming.base import StreamJob
-from tablewright.streaming.cleaning import CleanOrders, LinkDimensions, LoadExports
+from tablewright.streaming.cleaning import CleanOrders, LinkDimensions
 from tablewright.streaming.duplicates import BestOrderVersion, DropCopies, RekeyedAlerts
+from tablewright.streaming.exports import ExportsToTables, LoadExports
 from tablewright.streaming.tables import CustomerUpsert, DailyRevenue, QualityMonitor
 
 
@@ -62,7 +65,43 @@ def stream_link_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_on_feed(spark, data_dir, LinkDimensions, customers, products)
 
 
+def release_held_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release held live lines once the export's customers, and then its products, are merged in."""
+    warehouse = upserts.Warehouse.temporary(
+        spark, read_stored(spark, data_dir), "customers", "products"
+    )
+    folder = scratch_folder(spark, "stream")
+
+    def linker() -> LinkDimensions:
+        known = warehouse.read()
+        return LinkDimensions(spark, folder, known["customers"], known["products"])
+
+    backfill_feed(linker(), read_feed_archive(spark, data_dir))
+    staged = materialize(
+        staging.stage(read_export(spark, data_dir)).select(*model.DIMENSION_SOURCE)
+    )
+    for upsert in (upserts.upsert_customers, upserts.upsert_products):
+        upsert(warehouse, staged)
+        linker().release()
+    return linker().status()
+
+
 def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder for CSV exports, load each file exactly once, and return the load log."""
     job = LoadExports(spark, scratch_folder(spark, "stream"))
     return backfill_exports(job, read_input(spark, data_dir, "export_lines"))
+
+
+def stream_csv_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the four tables current from a watched folder of CSV exports, and put them together."""
+    job = ExportsToTables(spark, scratch_folder(spark, "stream"))
+    return backfill_exports(job, read_input(spark, data_dir, "export_lines"))
+
+
+def withdraw_export_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all CSV exports into the four tables, and then take the earliest one back out."""
+    job = ExportsToTables(spark, scratch_folder(spark, "stream"))
+    backfill_exports(job, read_input(spark, data_dir, "export_lines"), deliveries=1)
+    if earliest := job.log.read().where("first_seq = 1").first():
+        job.withdraw(earliest.file_name)
+    return job.result()

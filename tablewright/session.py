@@ -21,7 +21,7 @@ SESSION_DEFAULTS = {
 
 SETTING_PREFIX = "spark.tablewright."
 
-# Settings change how work is spread over tasks, never a result.
+# Settings change how work is spread and stored, never a result.
 DEFAULT_SETTINGS = {
     # A key with fewer rows than this is never split, whatever its share of the table.
     "hotKeyRows": 20_000,
@@ -29,6 +29,10 @@ DEFAULT_SETTINGS = {
     "edgesPerTask": 250_000,
     # A table of this size is thinned out with a Bloom filter before it is shuffled for a lookup.
     "bloomFilterBytes": 2**30,
+    # A table that is merged into is stored in ranges of its lookup key from this size on.
+    "keyRangeBytes": 2**28,
+    # With 1, a job removes the steps of such a table that it wrote itself and no longer needs.
+    "removeSupersededSteps": 0,
 }
 
 

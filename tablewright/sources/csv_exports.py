@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tablewright.functions.csv_text import is_record, join_record, split_record
 from tablewright.operators.labelled import record
 from tablewright.operators.numbering import number_blocks
+from tablewright.sources import files
 from tablewright.sources.scratch import materialize
 
 LINE_END = "\r\n"
@@ -24,71 +24,110 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ROWS_PER_TASK = 2**33
 
 
+class HiddenExports(Exception):
+    """An input folder has exports that would silently be left out of the load."""
+
+
 def _unescape(text: Column) -> Column:
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), decoded).otherwise(text)
 
 
-def _export_name(path: Column, part: Column) -> Column:
-    """An export is one file, or the parts in a folder ``file_name=<name>``."""
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    escaped = F.replace(F.substring_index(folder, "=", -1), F.lit(_EMPTY_PARTITION))
+def _export_name(spark: SparkSession, folder: str) -> Column:
+    """An export is one file, or the parts in a folder ``file_name=<name>``.
+
+    Its name is its path below the input folder, so that files of one name stay apart.
+    """
+    path = F.col("_metadata.file_path")
+    fixed_part = re.split(r"[*?{\[]", f"{files.qualified(spark, folder)}/")[0]
+    above = F.substring_index(path, "/", fixed_part.count("/"))
+    below = F.substr(path, F.length(above) + 2)
+    last_two = F.substring_index(below, "/", -2)
+    escaped = F.substring_index(F.substring_index(last_two, "/", 1), "=", -1)
     # A folder's name is escaped twice: as a partition value, and again as part of a URI.
-    in_folder = F.when(folder.startswith("file_name="), _unescape(escaped))
-    return _unescape(in_folder.otherwise(part))
+    of_parts = F.concat(
+        F.left(below, F.length(below) - F.length(last_two)),
+        _unescape(F.replace(escaped, F.lit(_EMPTY_PARTITION))),
+    )
+    name = F.when(below == "", F.col("_metadata.file_name"))
+    return _unescape(name.when(last_two.like("file\\_name=%/%"), of_parts).otherwise(below))
+
+
+def hidden_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files that Spark skips, for a dot or underscore before their or a folder's name."""
+    found, level = [], folder.rstrip("/")
+    while files.count_matches(spark, f"{level}/*"):
+        for hidden in ("[._]*", "[._]*/*"):
+            found += files.matches(spark, f"{level}/{hidden}.[cC][sS][vV]")
+        level += "/*"
+    return sorted(set(found))
+
+
+def export_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each export in a folder, from the listing alone."""
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return listing.select(_export_name(spark, folder).alias("file_name")).distinct()
 
 
 def read_lines(
-    reader: DataFrameReader | DataStreamReader,
-    folder: str,
-    columns: StructType,
-    carry: Sequence[Column] = (),
+    spark: SparkSession, folder: str, columns: StructType, stream: DataStreamReader | None = None
 ) -> DataFrame:
     """The lines of the UTF-8 CSV files in a folder, less empty ones and headers.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. No record may span lines, so large files
-    are split over tasks and a broken quote cannot swallow its neighbours. Each line has its
-    ``file_name``, ``line_text`` and ``is_record``, and whatever ``carry`` takes from the scan.
+    They are read at once, or through ``stream`` as they arrive. No record may span lines, so large
+    files are split over tasks and a broken quote cannot swallow its neighbours. Each line has its
+    ``file_name``, the ``split`` of that file, its ``line_text`` and ``is_record``.
     """
-    name = _export_name(F.col("_metadata.file_path"), F.col("_metadata.file_name"))
-    line = F.col("value")
+    if stream is None and (hidden := hidden_exports(spark, folder)):
+        raise HiddenExports(f"Rename or remove these files, which Spark skips: {', '.join(hidden)}")
+    part, line = F.col("_metadata.file_name"), F.col("value")
+    # Part numbers are not padded beyond five digits, so shorter names come first.
+    split = record(width=F.length(part), part=part, start=F.col("_metadata.file_block_start"))
     without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     skipped = [text + end for text in ("", ",".join(columns.names)) for end in ("", "\r")]
     return (
-        reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+        (stream or spark.read)
+        .text(folder, lineSep="\n", recursiveFileLookup=True)
         .where(~line.isin(skipped))
-        .select(name.alias("file_name"), without_line_end.alias("line_text"), *carry)
+        .select(_export_name(spark, folder), split, without_line_end)
+        .toDF("file_name", "split", "line_text")
         .withColumn("is_record", is_record(F.col("line_text"), len(columns)))
     )
 
 
-def read_lines_in_order(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
-    """``read_lines``, scanned once and stored with the positions that ``numbered_records`` needs.
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add the positions that ``numbered_records`` needs to lines that come straight from the scan.
 
     Each ``split`` of a file is read by one task from start to end, so counting its records there
-    gives their ``place`` in it.
+    gives their ``place`` in it. The result must be stored before it is used.
     """
-    part = F.col("_metadata.file_name")
-    # Part numbers are not padded beyond five digits, so shorter names come first.
-    split = record(width=F.length(part), part=part, start=F.col("_metadata.file_block_start"))
-    position = [split.alias("split"), F.monotonically_increasing_id().alias("place")]
-    lines = read_lines(spark.read, folder, columns, position)
-    records_together = lines.sortWithinPartitions(F.when(F.col("is_record"), F.col("place")))
-    return materialize(records_together.withColumn("place", F.monotonically_increasing_id()))
+    place = F.monotonically_increasing_id()
+    records_together = F.when(F.col("is_record"), F.col("place"))
+    as_read = lines.withColumn("place", place)
+    return as_read.sortWithinPartitions(records_together).withColumn("place", place)
+
+
+def read_lines_in_order(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+    """``read_lines``, scanned once and stored ``with_places``."""
+    return materialize(with_places(read_lines(spark, folder, columns)))
 
 
 def records(lines: DataFrame, columns: StructType) -> DataFrame:
     """The well-formed lines, split into the declared text columns. Blanks and padding are kept."""
     fields = [F.col("fields")[index].alias(name) for index, name in enumerate(columns.names)]
-    origin = [name for name in lines.columns if name not in ("line_text", "is_record")]
+    origin = [
+        name for name in lines.columns if name not in ("split", "place", "line_text", "is_record")
+    ]
     split = lines.where("is_record").withColumn("fields", split_record(F.col("line_text")))
     return split.select(*origin, *fields)
 
 
-def numbered_records(lines: DataFrame, columns: StructType) -> DataFrame:
-    """The records with their arrival order in ``row_seq``: from 1, by file name and then line."""
-    numbered = number_blocks(lines.where("is_record"), "row_seq", ["file_name", "split"], "place")
-    return records(numbered.drop("split", "place"), columns)
+def numbered_records(lines: DataFrame, columns: StructType, after: int = 0) -> DataFrame:
+    """The records with their arrival order in ``row_seq``, by file name and then line."""
+    block = ["file_name", "split"]
+    return records(
+        number_blocks(lines.where("is_record"), "row_seq", block, "place", after), columns
+    )
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

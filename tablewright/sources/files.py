@@ -34,6 +34,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the few files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they are there."""
     file_system, location = _locate(spark, path)
@@ -71,6 +83,26 @@ def read_note(spark: SparkSession, path: str) -> str | None:
     return content[:-1].decode() if content.endswith(b"\n") else None
 
 
+class OwnFolders:
+    """The folders that this application made, and that it may therefore remove."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def make(self, spark: SparkSession, path: str) -> None:
+        """Make a folder. One that is there already does not become this application's."""
+        if not exists(spark, path):
+            make_folder(spark, path)
+            self._paths.add(path)
+
+    def remove_if_own(self, spark: SparkSession, path: str) -> None:
+        """Remove a folder if ``make`` made it."""
+        if path in self._paths:
+            self._paths.remove(path)
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
 class TemporaryFolder:
     """A new folder with a random name. It is removed on request, or when the application ends."""
 

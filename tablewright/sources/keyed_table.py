@@ -2,6 +2,9 @@
 
 Each step has a number, such as a micro-batch id, and writes only its own folder. Repeating a step
 rewrites that folder, so it counts once, and a step can read the table as it was before it began.
+
+A table's ``lookup`` is the SQL expression by which new rows find their old ones. A large step is
+stored in ranges of it, and ``near`` reads only the files that some rows could touch.
 """
 
 from __future__ import annotations
@@ -16,14 +19,18 @@ from pyspark.sql.types import StructType
 from tablewright.operators.labelled import union_all
 from tablewright.operators.lookup import rows_without_keys
 from tablewright.operators.merge import UNCHANGED, UPDATED, is_kept
+from tablewright.operators.numbering import highest_id
 from tablewright.operators.survivors import keep_latest
 from tablewright.schema import INTEGER, TEXT, table
-from tablewright.sources import files
+from tablewright.session import setting
+from tablewright.sources import files, key_ranges
 from tablewright.sources.parquet import empty_table, read_table, replace_table
 from tablewright.sources.sizing import estimated_bytes, is_small
 
 _STEP_PREFIX = "step="
 
+_own_steps = files.OwnFolders()
+
 
 def _started_steps(spark: SparkSession, path: str) -> list[int]:
     names = [name for name in files.children(spark, path) if name.startswith(_STEP_PREFIX)]
@@ -37,10 +44,25 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: StructType
+    lookup: str | None = None
 
     def append(self, rows: DataFrame, step: int) -> DataFrame:
         """Store the rows of one step and return them as stored."""
-        return replace_table(rows.select(*self.schema.names), f"{self.path}/{_STEP_PREFIX}{step}")
+        rows, folder = rows.select(*self.schema.names), f"{self.path}/{_STEP_PREFIX}{step}"
+        if self.lookup and key_ranges.is_worth_sorting(rows):
+            rows = key_ranges.in_ranges(rows, self.lookup)
+        stored = replace_table(rows, folder)
+        if self.lookup:
+            key_ranges.note_ranges(stored, folder, self.lookup)
+        return stored
+
+    def near(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Of the rows before a step, at least all with the ``lookup`` of a ``wanted`` row."""
+        if not key_ranges.is_worth_sorting(rows := self.read(before)):
+            return rows
+        steps = [step for step in _started_steps(self.spark, self.path) if step < before]
+        folders = [f"{self.path}/{_STEP_PREFIX}{step}" for step in steps]
+        return key_ranges.read_near(folders, self.schema, self.lookup, wanted)
 
     def next_step(self) -> int:
         """The number after that of the last step that was started; 0 for a new table."""
@@ -67,6 +89,7 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
+    lookup: str | None = None
 
     def exists(self) -> bool:
         """Whether any step has been started."""
@@ -76,6 +99,25 @@ class KeyedTable:
         """The table as it is, or as it was before a given step."""
         return self._current(before).select(*self.schema.names)
 
+    def has_ranges(self, before: int | None = None) -> bool:
+        """Whether ``near`` can skip files, for which it reads the wanted rows."""
+        return self._snapshot_note(before) is not None
+
+    def near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Part of ``read``, with at least all rows that have the ``lookup`` of a ``wanted`` row."""
+        return self._current(before, wanted).select(*self.schema.names)
+
+    def highest_id(self, before: int | None = None) -> int:
+        """The highest value of an integer key, or 0, without a scan of a snapshot in ranges."""
+        key, noted = self.keys[0], (self._snapshot_note(before) or {}).get("highest_id")
+        overlay = [self._layer(step) for step in self._live_steps(before)[1:]]
+        if noted is None or any(
+            rows.where(~is_kept() & (rows[key] == noted)).count() for rows in overlay
+        ):
+            return highest_id(self.read(before), key)
+        kept = [rows.where(is_kept()).agg(F.max(key)).first()[0] for rows in overlay]
+        return max(value for value in (noted, *kept) if value is not None)
+
     def read_with_actions(self) -> DataFrame:
         """The table as it is, with what the last step did to each row in ``merge_action``."""
         is_recent = F.col("merge_step") == self.next_step() - 1
@@ -102,6 +144,9 @@ class KeyedTable:
         if absorbed := [layer for live, layer in layers.items() if live != snapshot]:
             rows = keep_latest(union_all([rows, *absorbed]), self.keys, ["merge_step"])
         self._write(rows.where(is_kept()) if snapshot == step else rows, step, snapshot)
+        if setting(self.spark, "removeSupersededSteps"):
+            for folder in self.superseded_folders():
+                _own_steps.remove_if_own(self.spark, folder)
         return self._layer(step).where(is_kept() & (F.col("merge_step") == step)).drop("merge_step")
 
     def superseded_folders(self) -> list[str]:
@@ -122,7 +167,13 @@ class KeyedTable:
             raise ValueError(f"{self.path} holds a plain table, whose rows a merge would ignore.")
         if files.exists(self.spark, self._marker(step)):
             files.write_note(self.spark, self._marker(step), "")
-        rows.write.mode("overwrite").parquet(self._folder(step))
+        folder = self._folder(step)
+        _own_steps.make(self.spark, folder)
+        if snapshot == step and self.lookup and key_ranges.is_worth_sorting(rows):
+            stored = replace_table(key_ranges.in_ranges(rows, self.lookup), folder)
+            key_ranges.note_ranges(stored, folder, self.lookup, self.keys[0])
+        else:
+            rows.write.mode("overwrite").parquet(folder)
         files.write_note(self.spark, self._marker(step), str(snapshot))
 
     def _steps(self) -> list[int]:
@@ -142,8 +193,17 @@ class KeyedTable:
     def _layer(self, step: int) -> DataFrame:
         return read_table(self.spark, self._folder(step), self._stored_schema())
 
-    def _current(self, before: int | None) -> DataFrame:
-        match [self._layer(step) for step in self._live_steps(before)]:
+    def _snapshot_note(self, before: int | None) -> dict | None:
+        steps = self._live_steps(before)
+        return key_ranges.read_note(self.spark, self._folder(steps[0])) if steps else None
+
+    def _current(self, before: int | None, wanted: DataFrame | None = None) -> DataFrame:
+        steps = self._live_steps(before)
+        layers = [self._layer(step) for step in steps]
+        if wanted is not None and self.has_ranges(before):
+            folders = [self._folder(steps[0])]
+            layers[0] = key_ranges.read_near(folders, self._stored_schema(), self.lookup, wanted)
+        match layers:
             case [snapshot, overlay]:
                 untouched = rows_without_keys(snapshot, overlay, self.keys)
                 return overlay.where(is_kept()).unionByName(untouched)

@@ -7,7 +7,7 @@ and as Parquet they give later steps column pruning and true sizes to plan joins
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,9 +56,18 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
     """Compute a DataFrame once and return it with its lineage cut."""
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.options(**FOR_SCANNING).parquet(path)
-    return read_table(df.sparkSession, path, df.schema)
+    return materialize_outcome(df.sparkSession, lambda: df, purpose)
+
+
+def materialize_outcome(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str = "step"
+) -> DataFrame:
+    """Like ``materialize`` for what ``build`` returns. What it stored on the way is removed."""
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    with scratch_scope():
+        df = build()
+        df.write.options(**FOR_SCANNING).parquet(path)
+    return read_table(spark, path, df.schema)
 
 
 def materialize_if_large(df: DataFrame, purpose: str = "step") -> DataFrame:

@@ -18,6 +18,17 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that a DataFrame reads, which joins do not inflate."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+
+
+def describe_input(df: DataFrame) -> list:
+    """The files that a DataFrame reads and their size, or a hash of its plan if there are none."""
+    return [sorted(df.inputFiles()) or df.semanticHash(), input_bytes(df)]
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether the DataFrame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

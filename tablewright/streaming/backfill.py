@@ -15,7 +15,7 @@ from tablewright.functions.noise import draw
 from tablewright.sources import csv_exports
 from tablewright.sources.parquet import FOR_SCANNING
 from tablewright.streaming.base import StreamJob, read_feed
-from tablewright.streaming.cleaning import read_export_folder
+from tablewright.streaming.exports import read_export_folder
 
 # How many rows per delivery are drawn to find where to cut.
 _PROBES_PER_DELIVERY = 100

@@ -81,9 +81,11 @@ class StreamJob:
         """One of the job's tables that only grow."""
         return AppendTable(self.spark, f"{self.folder}/{name}", columns)
 
-    def keyed_table(self, name: str, columns: StructType, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, columns: StructType, keys: Sequence[str], lookup: str | None = None
+    ) -> KeyedTable:
         """One of the job's tables that are merged into."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", columns, keys, lookup)
 
     @contextmanager
     def stored(self, batch: DataFrame) -> Iterator[DataFrame]:

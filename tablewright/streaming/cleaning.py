@@ -1,11 +1,12 @@
-"""Streaming jobs that handle each row on its own: cleaning, linking and loading files."""
+"""Streaming jobs that handle each row on its own: cleaning and linking."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType
 
 from tablewright import schema
 from tablewright.operators.lookup import rows_with_keys, rows_without_keys
@@ -13,9 +14,8 @@ from tablewright.operators.skew import skew_join
 from tablewright.plans import model, staging
 from tablewright.schema import INTEGER, TEXT, TIMESTAMP
 from tablewright.session import concurrently
-from tablewright.sources import csv_exports
 from tablewright.sources.keyed_table import AppendTable
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.streaming.base import StreamJob
 
 
@@ -74,12 +74,12 @@ class LinkDimensions(StreamJob):
 
     @property
     def released(self) -> AppendTable:
-        """The held lines that found both ids later."""
-        return self._lines("released")
+        """The held lines that found both ids later, with the number of that release."""
+        return self._lines("released", release_no=IntegerType())
 
-    def _lines(self, name: str) -> AppendTable:
+    def _lines(self, name: str, **more: DataType) -> AppendTable:
         details = [field for field in schema.CLEANED if field.name not in self.LINES.names]
-        return self.append_table(name, schema.table(*self.LINES, *details))
+        return self.append_table(name, schema.table(*self.LINES, *details, **more))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return staging.with_identity(staging.loadable(staging.standardize(stream)))
@@ -113,57 +113,26 @@ class LinkDimensions(StreamJob):
 
     def release(self) -> DataFrame:
         """Add the releasable lines to ``released`` and return them. No line is released twice."""
-        return self.released.append(self.releasable(), self.released.next_step())
-
-    def result(self) -> DataFrame:
-        """The keys and ids of every line so far, and whether it has been ``linked``."""
-        found = self.linked.read().union(self.released.read())
-        linked = found.select(*self.LINES.names, F.lit(True).alias("linked"))
-        return linked.union(self.waiting().select(*self.LINES.names, F.lit(False)))
-
-
-def read_export_folder(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
-    """The lines of the CSV exports that arrive in a folder, as a stream."""
-    return csv_exports.read_lines(spark.readStream.options(**options), inbox, schema.EXPORT)
-
-
-class LoadExports(StreamJob):
-    """Load every file of ``read_export_folder`` exactly once, and keep a log of what it held."""
-
-    COUNTS = ("record_count", "malformed_lines", "unloadable_records")
-
-    @property
-    def raw(self) -> AppendTable:
-        """The records, as text, with the name of their file."""
-        return self.append_table("raw_orders", schema.table(*schema.EXPORT, file_name=TEXT))
+        step = self.released.next_step()
+        with scratch_scope():
+            return self.released.append(
+                self.releasable().withColumn("release_no", F.lit(step + 1)), step
+            )
 
-    @property
-    def malformed(self) -> AppendTable:
-        """The lines that are not records."""
-        return self.append_table("malformed_lines", schema.table(file_name=TEXT, line_text=TEXT))
+    def all_linked(self) -> DataFrame:
+        """The lines that have both ids, whether from the start or since their ``release_no``."""
+        return self.linked.read().unionByName(self.released.read(), allowMissingColumns=True)
 
-    @property
-    def log(self) -> AppendTable:
-        """What each micro-batch found in each file."""
-        columns = schema.table(file_name=TEXT, **dict.fromkeys(self.COUNTS, INTEGER))
-        return self.append_table("load_log", columns)
+    def status(self) -> DataFrame:
+        """``result`` with each line's ``release_no``, and the ids that its keys have by now."""
+        lines = self._with_ids(self._all_lines().drop("customer_id", "product_id"))
+        return lines.select(*self.LINES.names, "linked", "release_no")
 
-    def write(self, batch: DataFrame, step: int) -> None:
-        records, malformed = concurrently(
-            self.spark,
-            lambda: self.raw.append(csv_exports.records(batch, schema.EXPORT), step),
-            lambda: self.malformed.append(csv_exports.malformed_lines(batch), step),
-        )
-        cleaned = staging.standardize(records.withColumn("row_seq", F.lit(None)), ["file_name"])
-        judged = cleaned.select("file_name", staging.is_unloadable().alias("unloadable"))
-        lines = judged.unionByName(malformed.select("file_name"), allowMissingColumns=True)
-        counts = lines.groupBy("file_name").agg(
-            F.count("unloadable").alias("record_count"),
-            F.count_if(F.col("unloadable").isNull()).alias("malformed_lines"),
-            F.count_if("unloadable").alias("unloadable_records"),
-        )
-        self.log.append(counts, step)
+    def _all_lines(self) -> DataFrame:
+        waiting = self.waiting().withColumn("linked", F.lit(False))
+        linked = self.all_linked().withColumn("linked", F.lit(True))
+        return linked.unionByName(waiting, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
-        """The load log, with one row per file even if its parts arrived at different times."""
-        return self.log.read().groupBy("file_name").agg(*[F.sum(c).alias(c) for c in self.COUNTS])
+        """The keys and ids of every line so far, and whether it has been ``linked``."""
+        return self._all_lines().select(*self.LINES.names, "linked")

@@ -23,18 +23,22 @@ from tablewright.sources.scratch import materialize, scratch_scope
 from tablewright.streaming.base import StreamJob
 
 
-def new_sales(feed: DataFrame) -> DataFrame:
-    """The first duplicate pass on a feed that arrives in ``row_seq`` order, for update mode.
+def with_sale_counts(feed: DataFrame) -> DataFrame:
+    """The feed's loadable rows, and beside them how many rows each of their sales has had so far.
 
-    Update mode emits a sale whenever a copy touches its state. The sale is new only while all its
-    rows bear the time of one micro-batch, so only then is its earliest row passed on.
+    The state is that one count per business key. ``new_sales`` takes a micro-batch of the result.
     """
     rows = staging.loadable(staging.standardize(feed))
-    is_new = F.min("batch_time") == F.max("batch_time")
+    keyed = rows.select(*staging.business_key(), F.struct(*rows.columns).alias("row"))
+    counts = keyed.groupBy(*staging.SALE.names).agg(F.count("*").alias("rows_so_far"))
+    return keyed.unionByName(counts, allowMissingColumns=True)
+
+
+def new_sales(batch: DataFrame) -> DataFrame:
+    """The earliest row of each sale that has had no rows but those of this micro-batch."""
+    is_new = F.count("row") == F.max("rows_so_far")
     return (
-        rows.select(*staging.business_key(), F.struct(*rows.columns).alias("row"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*staging.SALE.names)
+        batch.groupBy(F.xxhash64(*staging.SALE.names), *staging.SALE.names)
         .agg(F.min("row").alias("earliest"), is_new.alias("is_new"))
         .where("is_new")
         .select("earliest.*")
@@ -50,10 +54,10 @@ class DropCopies(StreamJob):
         return self.append_table("sales", schema.CLEANED)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return new_sales(stream)
+        return with_sale_counts(stream)
 
     def write(self, batch: DataFrame, step: int) -> None:
-        self.sales.append(batch, step)
+        self.sales.append(new_sales(batch), step)
 
     def result(self) -> DataFrame:
         return self.sales.read()
@@ -118,10 +122,10 @@ class RekeyedAlerts(StreamJob):
             return
         reach = self.tolerance // datetime.timedelta(microseconds=1)
         nearby = self.sightings.read(step).where(F.col("sent").between(first - reach, last + reach))
-        known = rows_with_keys(nearby, arrived, ["sale"]).unionByName(arrived)
         several_ids = (F.min("order_id") != F.max("order_id")).alias("contested")
-        contested = known.groupBy("sale").agg(several_ids).where("contested")
         with scratch_scope():
+            known = rows_with_keys(nearby, arrived, ["sale"]).unionByName(arrived)
+            contested = known.groupBy("sale").agg(several_ids).where("contested")
             events = materialize(rows_with_keys(known, contested, ["sale"]), "events")
             suspects = rows_with_keys(arrived, events, ["sale"])
             found = earliest_rival(suspects, events, "sale", "sent", "order_id", "row_seq", reach)

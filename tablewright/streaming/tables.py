@@ -11,14 +11,13 @@ from tablewright import schema
 from tablewright.functions.dates import fill_sentinel
 from tablewright.operators import merge
 from tablewright.operators.lookup import rows_with_keys
-from tablewright.operators.numbering import highest_id
 from tablewright.plans import changes, model, staging
 from tablewright.schema import AMOUNT, DATE, INTEGER, TEXT, TIMESTAMP
 from tablewright.session import concurrently
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.scratch import materialize
 from tablewright.streaming.base import StreamJob
-from tablewright.streaming.duplicates import new_sales
+from tablewright.streaming.duplicates import new_sales, with_sale_counts
 
 LATE_AFTER = datetime.timedelta(hours=1)
 
@@ -29,7 +28,7 @@ class CustomerUpsert(StreamJob):
     @property
     def customers(self) -> KeyedTable:
         """The customer table."""
-        return self.keyed_table("customers", schema.CUSTOMERS, ["customer_id"])
+        return self.keyed_table("customers", schema.CUSTOMERS, ["customer_id"], "identity_key")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = staging.with_identity(staging.loadable(staging.standardize(stream)))
@@ -38,10 +37,9 @@ class CustomerUpsert(StreamJob):
         return model.as_customers(winners.select("latest.*"))
 
     def write(self, batch: DataFrame, step: int) -> None:
-        known, key = self.customers.read(step), ["identity_key"]
+        key, last_id = ["identity_key"], self.customers.highest_id(step)
         with self.stored(batch) as records:
-            touched = rows_with_keys(known, records, key)
-            last_id = highest_id(known, "customer_id")
+            touched = rows_with_keys(self.customers.near(records, step), records, key)
             edits = merge.upserts_with_ids(touched, records, key, ["row_seq"], last_id)
             self.customers.merge(edits, step)
 
@@ -62,7 +60,7 @@ class DailyRevenue(StreamJob):
     def staged(self) -> KeyedTable:
         """The row that counts for each order."""
         columns = schema.table(*schema.CLEANED, identity_key=TEXT)
-        return self.keyed_table("staged", columns, ["order_id"])
+        return self.keyed_table("staged", columns, ["order_id"], "order_id")
 
     @property
     def revenue(self) -> KeyedTable:
@@ -71,11 +69,13 @@ class DailyRevenue(StreamJob):
         return self.keyed_table("revenue", columns, self.GROUP)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return new_sales(stream)
+        return with_sale_counts(stream)
 
     def write(self, batch: DataFrame, step: int) -> None:
-        with self.stored(batch) as sales:
-            moves = materialize(changes.displacements(self.staged.read(step), sales), "moves")
+        with self.stored(new_sales(batch)) as sales:
+            moves = materialize(
+                changes.displacements(self.staged.near(sales, step), sales), "moves"
+            )
             concurrently(
                 self.spark,
                 lambda: self.staged.merge(changes.entering(moves), step),

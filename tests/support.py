@@ -19,14 +19,18 @@ from tablewright.queries import sql
 from tablewright.sources.data_folder import INPUT_TABLES, input_path
 
 # Makes small inputs take the paths meant for large ones: no broadcasts, salted and sliced hot
-# keys, graph contraction and Bloom filters.
+# keys, graph contraction, Bloom filters and tables in key ranges.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.tablewright.hotKeyRows": "8",
     "spark.tablewright.edgesPerTask": "12",
     "spark.tablewright.bloomFilterBytes": "0",
+    "spark.tablewright.keyRangeBytes": "0",
 }
 
+# Each surrogate id, and the natural key that it stands for.
+IDS = {"customer_id": "identity_key", "product_id": "product_key", "order_item_id": "order_id"}
+
 # An export row that breaks nothing. Like all people and products in the tests, it is made up.
 SOUND_ROW = {
     "order_id": "1",
@@ -126,3 +130,13 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     actual = to_arrow_schema(result.schema.toNullable())
     assert list(zip(actual.names, actual.types)) == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(result, [tuple(row.values()) for row in expected.to_pylist()])
+
+
+def assert_equals_rebuild(orders: DataFrame, statement: str, data_dir: str) -> None:
+    """Rejoined tables equal a statement but for ``IDS``, which go one to one with their keys."""
+    expected = run_sql(statement, data_dir).drop_columns(list(IDS)).to_pylist()
+    assert_same_rows(orders.drop(*IDS), [tuple(row.values()) for row in expected])
+    rows = orders.collect()
+    for row_id, key in IDS.items():
+        pairs = {(row[row_id], row[key]) for row in rows}
+        assert len(pairs) == len({i for i, _ in pairs} - {None}) == len({k for _, k in pairs})

@@ -13,7 +13,7 @@ from tablewright.jobs.folders import open_tables
 from tablewright.jobs.incremental import IncrementalLoad
 from tablewright.jobs.upserts import Warehouse
 from tablewright.streaming.cleaning import CleanOrders
-from tests.support import assert_same_rows, export, frame, sample_data
+from tests.support import SOUND_ROW, assert_same_rows, export, frame, sample_data
 
 
 @pytest.fixture
@@ -42,6 +42,28 @@ def test_tables_survive_being_dirtied_and_cleaned_again(spark, tmp_path, run):
     assert order_ids(read_exported_tables(spark, f"{tmp_path}/again")["orders"]) == [1, 3]
 
 
+def test_watched_files_are_loaded_reported_on_and_withdrawn(spark, tmp_path, run):
+    (tmp_path / "in").mkdir()
+    for number in "12":
+        row = {**SOUND_ROW, "order_id": number}
+        (tmp_path / "in" / f"{number}.csv").write_text(",".join(row.values()))
+    assert run("stream ~/in ~/shop --job csv-to-tables") == 0
+    assert order_ids(open_tables(spark, f"{tmp_path}/shop")["orders"]) == [1]
+    assert run("withdraw 3.csv ~/shop") == cli.REFUSED
+    assert run("deliver ~/raw ~/shop --delivery-id first") == cli.REFUSED
+    assert run("withdraw 1.csv ~/shop") == 0
+    assert order_ids(open_tables(spark, f"{tmp_path}/shop")["orders"]) == [2]
+    assert run("report ~/shop --output ~/report") == 0
+    report = spark.read.parquet(f"{tmp_path}/report").select("report_name", "quantity", "revenue")
+    assert_same_rows(report, [("sample", 1, None), ("revenue", None, Decimal("12.50"))])
+
+
+def test_a_verdict_brings_a_repeat_purchase_back(spark, tmp_path, run):
+    frame(spark, [(1, 1, 2, 1, 0)], schema.REVIEWED_PAIRS).write.parquet(f"{tmp_path}/pairs")
+    assert run("apply-verdicts ~/raw ~/clean --pairs ~/pairs") == 0
+    assert order_ids(open_tables(spark, f"{tmp_path}/clean")["orders"]) == [1, 2, 3]
+
+
 def test_a_refused_load_has_its_own_exit_status(tmp_path, run):
     assert run("normalize-strict ~/raw ~/clean") == cli.REFUSED
     assert not (tmp_path / "clean").exists()

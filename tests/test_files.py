@@ -65,6 +65,31 @@ def test_arrival_order_survives_splitting_a_file_over_tasks(spark, tmp_path, fro
     assert_same_rows(raw.select("row_seq", "order_id"), [(n, str(n)) for n in range(1, 5_001)])
 
 
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_files_of_one_name_are_numbered_in_path_order(spark, tmp_path, tasks):
+    names = ["2024/orders.csv", "2025/q 1/orders.csv", "z.csv"]
+    for number, name in enumerate(names):
+        path = tmp_path / "my in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(f"{2 * number + line}{',' * 11}\n" for line in (1, 2)))
+    with settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        raw = csv_files.load_exports(f"{tmp_path}/my in/", RunOutput(spark, f"{tmp_path}/out"))
+    expected = [(n + 1, names[n // 2], str(n + 1)) for n in range(6)]
+    assert_same_rows(raw.select("row_seq", "file_name", "order_id"), expected)
+    for location, found in (("z.csv", names[2:]), ("202*", names[:2])):
+        assert_same_rows(
+            csv_exports.export_names(spark, f"{tmp_path}/my in/{location}"), zip(found)
+        )
+
+
+@pytest.mark.parametrize("name", ["_late.csv", "may/.late.CSV", "_late/orders.csv"])
+def test_an_export_that_spark_would_skip_stops_the_load(spark, tmp_path, name):
+    (tmp_path / "in" / name).parent.mkdir(parents=True)
+    (tmp_path / "in" / name).write_text(HEADER)
+    with pytest.raises(csv_exports.HiddenExports, match=name):
+        csv_files.load_exports(f"{tmp_path}/in", RunOutput(spark, f"{tmp_path}/out"))
+
+
 @pytest.mark.parametrize("tasks", [1, 20])
 def test_another_tool_reads_an_export_back_without_loss(spark, tmp_path, tasks):
     values = ["a\nb", "a\r\nb", "\r", 'q"q', '"', " pad ", "a,b", "\\", "#x", "é\t", "", None]
@@ -129,6 +154,46 @@ def test_small_merges_do_not_rewrite_a_large_table(spark, tmp_path):
     assert table.read().count() == 5_000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_opens_only_the_files_of_its_keys(spark, tmp_path):
+    rows = frame(spark, [(key, f"välue {key}") for key in range(2_000)], PAIRS)
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", PAIRS, ["key"], lookup="value")
+    growing = AppendTable(spark, f"{tmp_path}/growing", PAIRS, lookup="key div 10")
+    many_files = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_files):
+        keyed.merge(rows, 0)
+        growing.append(rows, 0)
+
+    wanted = [(0, "välue 0"), (999, "välue 999"), (None, None), (9_999, "zero")]
+    for table in (keyed, growing):
+        near = table.near(frame(spark, wanted, PAIRS), 1)
+        assert set(wanted[:2]) <= set(near.collect())
+        assert len(near.inputFiles()) <= 3 < len(table.read().inputFiles())
+
+    assert keyed.highest_id() == 1_999
+    for step, (key, action, highest) in enumerate(
+        [(1_999, "deleted", 1_998), (5_000, "inserted", 5_000)], 1
+    ):
+        keyed.merge(
+            frame(spark, [(key, "välue 0")], PAIRS).withColumn("merge_action", F.lit(action)), step
+        )
+        assert keyed.highest_id() == highest
+    assert (5_000, "välue 0") in keyed.near(frame(spark, wanted, PAIRS)).collect()
+
+
+def test_superseded_steps_are_removed_on_request_if_this_application_made_them(spark, tmp_path):
+    (tmp_path / "step=0").mkdir()
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    with settings(spark, {"spark.tablewright.removeSupersededSteps": "1"}):
+        for step in range(5):
+            table.merge(frame(spark, [(step, "x")], PAIRS), step)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["step=0", "step=3", "step=4"]
+    assert table.read().count() == 5
+
+
 def test_a_plain_table_is_not_merged_into(spark, tmp_path):
     rows = frame(spark, [(1, "old")], PAIRS)
     rows.write.parquet(f"{tmp_path}/plain")

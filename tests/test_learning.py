@@ -104,9 +104,12 @@ def test_categories_come_from_training_products_only(spark):
 
 
 def test_a_word_that_is_spread_over_many_categories_keeps_its_votes(spark):
-    filed = [("widget", f"Kind {n}") for n in (*range(40), *range(40), 7)] + [("gadget", "Other")] * 9
+    filed = [("widget", f"Kind {n}") for n in (*range(40), *range(40), 7)]
+    filed += [("gadget", "Other")] * 9
     rows = [(5 * n + 1, f"{word} {n}", category) for n, (word, category) in enumerate(filed)]
-    products = frame(spark, [*rows, (5, "widget", "")], "product_id long, product_key string, category string")
+    products = frame(
+        spark, [*rows, (5, "widget", "")], "product_id long, product_key string, category string"
+    )
     predicted = categories.predicted_categories(products).where("product_key = 'widget'")
     assert predicted.first().predicted_category == "Kind 7"
 
@@ -134,7 +137,13 @@ def test_resolved_people_beat_the_fixed_key_on_held_out_pairs(spark):
 
 def test_namesakes_and_users_of_a_placeholder_stay_apart(spark):
     def buyer(name: str, email: str, phone: str, state: str) -> dict:
-        return {"customer_name": name, "email": email, "phone": phone, "city": "Portland", "state": state}
+        return {
+            "customer_name": name,
+            "email": email,
+            "phone": phone,
+            "city": "Portland",
+            "state": state,
+        }
 
     raw = export(
         spark,

@@ -133,6 +133,41 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, tmp_path, wo
     assert set(tmp_path.glob("staging/cleaned/*")) == finished
 
 
+def test_a_restart_builds_on_the_finished_dimensions(spark, tmp_path, worked_export, monkeypatch):
+    with pytest.raises(InterruptedError):
+        normalize.normalize(
+            worked_export, DiesWhileWriting(spark, str(tmp_path), "night", "orders")
+        )
+    for builder in ("build_customers", "build_products"):
+        monkeypatch.delattr(model, builder)
+    normalize.normalize(worked_export, RunOutput(spark, str(tmp_path), "night"))
+    assert_holds_worked_tables(spark, tmp_path)
+
+
+def test_a_restart_with_other_options_or_input_starts_over(spark, tmp_path):
+    path, folder = f"{tmp_path}/raw", f"{tmp_path}/out"
+    export(spark, {"product_name": "Ink Pen"}, {}).write.parquet(path)
+    export(spark, {"product_name": "Tent"}).write.parquet(f"{tmp_path}/corrections")
+    with pytest.raises(InterruptedError):
+        normalize.normalize(
+            spark.read.parquet(path), DiesWhileWriting(spark, folder, "night", "order_items")
+        )
+
+    for corrections, product in ((None, "Ink Pen"), (f"{tmp_path}/corrections", "Tent")):
+        normalize.run(spark, path, folder, "night", keep_lines=True, corrections_path=corrections)
+        items = model.rejoin(read_tables(spark, folder)).select("order_item_id", "product_name")
+        assert_same_rows(items, [(1, product), (2, "Tea Pot")])
+
+
+def test_the_published_tables_stay_readable_while_a_run_is_stopped(spark, tmp_path, worked_tables):
+    loading.load_checked(worked_tables, RunOutput(spark, str(tmp_path)))
+    with pytest.raises(InterruptedError):
+        normalize.normalize(
+            export(spark, {}), DiesWhileWriting(spark, str(tmp_path), "night", "orders")
+        )
+    assert_holds_worked_tables(spark, tmp_path)
+
+
 def test_tables_of_different_runs_are_not_read_together(spark, loaded_folder, worked_tables):
     RunOutput(spark, loaded_folder).replace("customers", worked_tables["customers"])
     with pytest.raises(IncompleteLoad):

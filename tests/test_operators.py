@@ -89,7 +89,9 @@ def test_more_partitions_let_more_keys_be_hot(spark):
 
 def test_the_pairs_of_a_few_thousand_namesakes_are_spread_over_tasks(spark):
     namesakes = spark.range(3_000).withColumn("name", F.lit("john smith"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+    with settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    ):
         pairs = similar_pairs(namesakes, "id", "name", [], 0.6)
         assert pairs.count() == 3_000 * 2_999 // 2
         assert largest_partition_share(pairs) < 0.15
@@ -97,7 +99,9 @@ def test_the_pairs_of_a_few_thousand_namesakes_are_spread_over_tasks(spark):
 
 def test_a_large_sample_extends_a_small_one(spark):
     rows = spark.range(9_000).withColumn("kind", F.col("id") % 9 == 0)
-    small, large = (set(profiling.stratified_sample(rows, "kind", "id", n, 0).collect()) for n in (900, 1_500))
+    small, large = (
+        set(profiling.stratified_sample(rows, "kind", "id", n, 0).collect()) for n in (900, 1_500)
+    )
     assert small < large and len(large) == 1_000 + 1_500
 
 

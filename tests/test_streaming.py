@@ -5,13 +5,22 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewright.plans import changes, staging
 from tablewright.queries import streams
 from tablewright.sources import csv_exports
 from tablewright.sources.data_folder import read_input, read_stored
-from tablewright.streaming import cleaning, duplicates, tables
-from tablewright.streaming.backfill import cut_into_deliveries
+from tablewright.streaming import cleaning, duplicates, exports, tables
+from tablewright.streaming.backfill import backfill_exports, cut_into_deliveries
 from tablewright.streaming.base import read_feed
-from tests.support import assert_matches_sql, assert_same_rows, export, frame, sample_data
+from tests.support import (
+    IDS,
+    assert_equals_rebuild,
+    assert_matches_sql,
+    assert_same_rows,
+    export,
+    frame,
+    sample_data,
+)
 
 FEED_JOBS = {
     "stream_clean_orders": cleaning.CleanOrders,
@@ -99,17 +108,52 @@ def test_a_held_line_is_released_once_its_product_is_known(spark, tmp_path):
 
 
 def test_no_file_is_loaded_twice(spark, tmp_path, awkward_data, monkeypatch):
-    job, inbox = cleaning.LoadExports(spark, str(tmp_path)), f"{tmp_path}/inbox"
+    job, inbox = exports.LoadExports(spark, str(tmp_path)), f"{tmp_path}/inbox"
     archive = read_input(spark, awkward_data, "export_lines")
     csv_exports.restore_files(archive.where("file_name < 'a'"), inbox)
-    die_after_writing(job, cleaning.read_export_folder(spark, inbox), monkeypatch)
+    die_after_writing(job, exports.read_export_folder(spark, inbox), monkeypatch)
     csv_exports.restore_files(archive.where("file_name >= 'a'"), inbox)
     for _ in range(2):
-        job.catch_up(cleaning.read_export_folder(spark, inbox))
+        job.catch_up(exports.read_export_folder(spark, inbox))
 
     assert_matches_sql(job.result(), "stream_csv_folder", awkward_data)
     raw = job.raw.read()
-    assert_matches_sql(raw.select("file_name", *raw.columns[:-1]), "scan_csv", awkward_data)
+    in_order = raw.select("row_seq", "file_name", *raw.columns[1:-1])
+    assert_matches_sql(in_order, "load_export_csv", awkward_data)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_watched_exports_reach_the_tables_and_one_is_withdrawn(
+    spark, tmp_path, awkward_data, monkeypatch
+):
+    def ids() -> dict:
+        return {
+            (key, row[key]): row[row_id]
+            for row in job.result().collect()
+            for row_id, key in IDS.items()
+        }
+
+    def stop(*_):
+        raise InterruptedError
+
+    job = exports.ExportsToTables(spark, str(tmp_path))
+    orders = backfill_exports(job, read_input(spark, awkward_data, "export_lines"))
+    assert_equals_rebuild(orders, "orders_from_all_files", awkward_data)
+    before, faulty = ids(), job.records().where("row_seq = 1").first().file_name
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(changes, "redescribe_customers", stop)
+        job.withdraw(faulty)
+    assert job.withdraw(faulty) and not job.withdraw(faulty)
+    assert_equals_rebuild(job.result(), "orders_from_later_files", awkward_data)
+    after, used = ids(), {(key, row_id) for (key, _), row_id in before.items()}
+    assert all(after[key] == before[key] for key in after.keys() & before.keys())
+    assert not {(key[0], after[key]) for key in after.keys() - before.keys()} & used
+    sizes = [job.load.tables()[name].count() for name in ("customers", "products", "orders")]
+    assert sizes == [sum(own == key for own, _ in after) for key in IDS.values()]
+    assert_same_rows(job.load.quarantine(), staging.quarantine(job.records().drop("file_name")))
+    for rows in (job.records(), job.malformed_lines()):
+        assert rows.where(rows.file_name == faulty).isEmpty()
 
 
 def test_deliveries_hold_every_row_once_and_in_order(spark, awkward_data):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 
+from tablewright import schema
 from tablewright.jobs import maintenance, queues, upserts
 from tablewright.jobs.incremental import IncrementalLoad
 from tablewright.jobs.output import RunOutput
@@ -14,18 +16,16 @@ from tablewright.plans import corrections, model, staging
 from tablewright.queries import updating
 from tablewright.sources.data_folder import read_export, read_input, read_stored
 from tablewright.sources.scratch import materialize
-from tests.support import assert_same_rows, bag, export, run_sql, sample_data
-
-IDS = {"customer_id": "identity_key", "product_id": "product_key", "order_item_id": "order_id"}
-
-
-def assert_equals_rebuild(orders, statement, data_dir):
-    expected = run_sql(statement, data_dir).drop_columns(list(IDS)).to_pylist()
-    assert_same_rows(orders.drop(*IDS), [tuple(row.values()) for row in expected])
-    rows = orders.collect()
-    for row_id, key in IDS.items():
-        pairs = {(row[row_id], row[key]) for row in rows}
-        assert len(pairs) == len({i for i, _ in pairs} - {None}) == len({k for _, k in pairs})
+from tests.support import (
+    IDS,
+    assert_equals_rebuild,
+    assert_same_rows,
+    bag,
+    export,
+    frame,
+    sample_data,
+    settings,
+)
 
 
 def test_merging_the_same_export_again_changes_nothing(spark, tmp_path, awkward_data):
@@ -40,6 +40,16 @@ def test_merging_the_same_export_again_changes_nothing(spark, tmp_path, awkward_
     assert upserts.upsert_customers(warehouse, staged).isEmpty()
 
 
+def test_a_checked_merge_reports_the_second_holder_of_an_email_once(spark, tmp_path):
+    start = {name: frame(spark, [], columns) for name, columns in schema.TABLES.items()}
+    holder = (1, "Ana", "ana@example.com", None, None, None, "ana")
+    start["customers"] = frame(spark, [holder], schema.CUSTOMERS)
+    merge = partial(upserts.merge_export, raw=export(spark, {}))
+    for outcome in ("added", "remaining"):
+        report = upserts.checked(upserts.Warehouse(spark, str(tmp_path)), merge, start)
+        assert_same_rows(report, [("customers", "unique", "email", 2, outcome)])
+
+
 def test_the_export_and_two_deliveries_equal_a_full_rebuild(spark):
     data_dir = sample_data("sf0.01")
     assert_equals_rebuild(
@@ -51,8 +61,9 @@ def test_the_export_and_two_deliveries_equal_a_full_rebuild(spark):
 def test_ids_stay_and_cuts_do_not_matter(spark, tmp_path, awkward_data):
     raw, load = read_export(spark, awkward_data), IncrementalLoad(spark, str(tmp_path))
     given: dict = {}
-    for rows in ("row_seq < 500", "row_seq between 500 and 2999", "row_seq >= 3000"):
-        load.apply(raw.where(rows), rows)
+    for rows in ("row_seq < 2950", "row_seq between 2950 and 2999", "row_seq >= 3000"):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            load.apply(raw.where(rows), rows)
         orders = model.rejoin(load.tables())
         now = {
             (key, row[key]): row[row_id] for row in orders.collect() for row_id, key in IDS.items()
