@@ -1,9 +1,10 @@
 """From raw documents to training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir`` is
-the folder of the corpus, where a stage finds its labels or its benchmark. All stages but the last
-return the columns that they were given. Nulls, empty texts and repeated ids are judged as by the
-stage's operator; a row without a ``doc_id`` cannot be told apart, and goes with the near duplicates.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
+is the folder of the corpus, where a stage finds its labels or its benchmark. All stages but the
+last return the columns that they were given. Nulls, empty texts and repeated ids are judged as by
+the stage's operator; a row without a ``doc_id`` cannot be told apart, and goes with the near
+duplicates.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, each to the stored result of the one before it."""
+    """Apply all stages to the folder's documents, each to the stored result of the one before."""
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES[:-1]:
         docs = store_outcome(spark, name, partial(stage, spark, docs, sf_dir))

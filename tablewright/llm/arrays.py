@@ -95,9 +95,13 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple
     return starts[opens], ends[np.roll(opens, -1)], rows[opens]
 
 
-def span_lists(starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def span_lists(
+    starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, offsets: np.ndarray
+) -> pa.Array:
     """The ``(start, end)`` spans of each row, counted from that row's offset."""
-    spans = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
+    spans = pa.StructArray.from_arrays(
+        [starts - offsets[rows], ends - offsets[rows]], ["start", "end"]
+    )
     return list_array(spans, rows, len(offsets) - 1)
 
 
@@ -140,8 +144,8 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 class Words:
     """The words of a batch of texts: what lies between ASCII white space.
 
-    ``starts`` and ``ends`` locate each word in the texts' ``flat_bytes``, ``offsets`` has the number
-    of each text's first word, and ``codes`` the place of each word in ``vocabulary``.
+    ``starts`` and ``ends`` locate each word in the texts' ``flat_bytes``, ``offsets`` has the
+    number of each text's first word, and ``codes`` the place of each word in ``vocabulary``.
     """
 
     def __init__(self, texts: pa.Array):

@@ -35,12 +35,14 @@ def _covered_words(matches: DataFrame) -> DataFrame:
 def contamination_in_index(
     index: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, slop: int = 0
 ) -> DataFrame:
-    """What ``contamination`` returns, from an index that is kept for one benchmark after another."""
+    """What ``contamination`` returns, from an index that is kept for several benchmarks."""
     windows = store(_windows(benchmark, window), "windows")
     phrases = store(windows.select("phrase_id", "terms").distinct(), "phrases")
     matches = store(find_phrases(index, phrases, slop), "matches")
     items = (
-        skew_join(matches.select("phrase_id", "doc_id"), windows.drop("terms").distinct(), "phrase_id")
+        skew_join(
+            matches.select("phrase_id", "doc_id"), windows.drop("terms").distinct(), "phrase_id"
+        )
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -64,10 +66,10 @@ def contamination(
 ) -> DataFrame:
     """How much of each document is quoted from the ``(item_id, text)`` of a benchmark.
 
-    Each ``window`` consecutive words of an item are searched for, and a shorter item as a whole. With
-    ``slop``, that many other words may interrupt them. A row has its ``doc_id``, its ``n_words``, the
-    ``n_hit`` of them that lie in a match, and the sorted ``item_ids`` that matched. It is
-    ``contaminated`` if the hits are at least ``percent`` of its words, and not none.
+    Each ``window`` consecutive words of an item are searched for, and a shorter item as a whole.
+    With ``slop``, that many other words may interrupt them. A row has its ``doc_id``, its
+    ``n_words``, the ``n_hit`` of them that lie in a match, and the sorted ``item_ids`` that
+    matched. It is ``contaminated`` if the hits are at least ``percent`` of its words, and not none.
 
     Documents are read by ``texts_of``; one without words is clean. An item without words matches
     nothing, a repeated one counts once, and one without an id gives hits but is not listed. With an

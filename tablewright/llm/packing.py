@@ -51,10 +51,10 @@ def pack_by_length(
 ) -> DataFrame:
     """Write the sequences of all documents, one Parquet folder per ``length``, and return them.
 
-    A row has its ``doc_id``, its ``start`` among that document's ``doc_tokens`` ids, its ``length``,
-    its ``ids`` as little-endian unsigned 32-bit integers, and a unique ``sequence_id``. Every id is
-    in exactly one sequence. No text or token is shuffled. ``path`` must not exist yet, and without
-    it the buckets go to scratch space.
+    A row has its ``doc_id``, its ``start`` among that document's ``doc_tokens`` ids, its
+    ``length``, its ``ids`` as little-endian unsigned 32-bit integers, and a unique ``sequence_id``.
+    Every id is in exactly one sequence. No text or token is shuffled. ``path`` must not exist yet,
+    and without it the buckets go to scratch space.
 
     Documents are read by ``texts_of``. An empty or null text gives one sequence, of the end id
     alone. Equal texts are each packed, and no documents give no sequences.

@@ -102,7 +102,9 @@ def _candidates(index: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
     postings = store(bloom_filtered(index.drop("term"), keys, ["term_key"]), "rare-postings")
     return (
         skew_join(postings, rarest.select("phrase_id", "first.*", "second"), "term_key")
-        .select("phrase_id", "doc_id", (F.col("position") - F.col("offset")).alias("origin"), "second.*")
+        .select(
+            "phrase_id", "doc_id", (F.col("position") - F.col("offset")).alias("origin"), "second.*"
+        )
         .withColumn("position", _around(F.col("origin") + F.col("offset"), slop))
         .join(postings, ["doc_id", "position", "term_key"], "left_semi")
         .select("phrase_id", "doc_id", "origin")
@@ -152,7 +154,9 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     )
     wanted = store(wanted, "wanted-postings")
     nearby = bloom_filtered(
-        index.withColumn("stretch", stretch), wanted.withColumn("stretch", stretch), ["doc_id", "stretch"]
+        index.withColumn("stretch", stretch),
+        wanted.withColumn("stretch", stretch),
+        ["doc_id", "stretch"],
     )
     matches = _shortest_matches(wanted.join(nearby, ["doc_id", "position", "term"]), slop)
     return matches.distinct() if slop else matches

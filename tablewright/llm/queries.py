@@ -82,7 +82,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes, with equal texts side by side."""
+    """Each document's place in eight shards of nearly equal bytes, equal texts side by side."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     docs = read_corpus(spark, data_dir).select(
         "doc_id",

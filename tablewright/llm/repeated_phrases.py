@@ -120,7 +120,9 @@ def recurring_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
 def _passages_by_document(texts: DataFrame, window: int) -> DataFrame:
     regions = recurring_regions(texts, word_runs, window)
-    passages = store(_confirm_passages(regions, window).select("fingerprint", "passage"), "passages")
+    passages = store(
+        _confirm_passages(regions, window).select("fingerprint", "passage"), "passages"
+    )
     windows = map_batches(regions, _fingerprint_windows, _WINDOWS, window)
     openings = bloom_filtered(windows.select("doc_id", "fingerprint"), passages, ["fingerprint"])
     routed = skew_join(store(openings.distinct(), "openings"), passages, "fingerprint")
@@ -170,5 +172,7 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 35) -> DataFrame:
     stays as it is. Equal texts under different ids remove each other. No documents give no rows.
     """
     texts = texts_of(docs)
-    routes = store_outcome(docs.sparkSession, "routes", lambda: _passages_by_document(texts, window))
+    routes = store_outcome(
+        docs.sparkSession, "routes", lambda: _passages_by_document(texts, window)
+    )
     return map_batches(texts.join(routes, "doc_id", "left"), _remove_passages, _CLEANED)

@@ -1,9 +1,9 @@
 """Sketches of sets that can be merged and compared (Ertl, "SetSketch", 2021).
 
 Each element throws points at the registers, at exponentially spaced times. A register keeps the
-earliest time, truncated to a power of ``BASE`` so that it fits into 16 bits. The sketch of a union is
-the maximum of the sketches, and two sketches agree in a register about as often as a random element
-of the union lies in both sets.
+earliest time, truncated to a power of ``BASE`` so that it fits into 16 bits. The sketch of a union
+is the maximum of the sketches, and two sketches agree in a register about as often as a random
+element of the union lies in both sets.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ REGISTER = np.dtype("<u2")
 def sketch(elements: np.ndarray, rows: np.ndarray, count: int, registers: int) -> np.ndarray:
     """One row of registers for each of ``count`` sets, from the 64-bit hashes of their elements.
 
-    An element stops once its time has passed that of every register of its set. So a large set costs
-    little more than one point per element, however many registers there are.
+    An element stops once its time has passed that of every register of its set. So a large set
+    costs little more than one point per element, however many registers there are.
     """
     earliest = np.full((count, registers), np.inf)
     times, thrown = np.zeros(len(elements)), 0
@@ -50,9 +50,10 @@ def estimate_jointly(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest Jaccard similarity of each pair, and the evidence that it is below ``least``.
 
-    Given the sizes of both sets, the similarity fixes how often a register is higher, lower or equal,
-    and so the likelihood of the counts that are seen. ``BASE`` is so near 1 that its maximum has a
-    closed form. The evidence is the logarithm of the ratio to the best likelihood from ``least`` up.
+    Given the sizes of both sets, the similarity fixes how often a register is higher, lower or
+    equal, and so the likelihood of the counts that are seen. ``BASE`` is so near 1 that its maximum
+    has a closed form. The evidence is the logarithm of the ratio to the best likelihood from
+    ``least`` up.
     """
     higher, lower = (one > other).sum(axis=1), (one < other).sum(axis=1)
     equal = one.shape[1] - higher - lower

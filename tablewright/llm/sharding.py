@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from tablewright.llm.steps import store
-from tablewright.operators.labelled import constant
+from tablewright.operators.labelled import constant, rank_among
 from tablewright.session import shuffle_partitions
 from tablewright.sources.scratch import scratch_scope
 
@@ -33,12 +33,7 @@ _OVERFULL = 2
 def _range_of(place: Column, splitters: list[str], place_type: DataType) -> Column:
     """How many of the sorted splitters, given as JSON, are at or before a place."""
     listed = F.from_json(F.lit(f"[{','.join(splitters)}]"), ArrayType(place_type))
-    strides = [2**bit for bit in reversed(range(len(splitters).bit_length()))]
-    return F.aggregate(
-        constant(strides, "array<int>"),
-        F.lit(0),
-        lambda low, step: F.when(F.get(listed, low + step - 1) <= place, low + step).otherwise(low),
-    )
+    return rank_among(place, listed, len(splitters))
 
 
 def _measure(ranged: DataFrame) -> list[Row]:
@@ -129,11 +124,12 @@ def assign_shards(
 
     Rows run through the shards in order of ``key`` and then ``tie_break``, which are numbers or
     strings. Rows with one key share a shard, unless that would move a boundary by more than
-    ``tolerance`` of a shard's size. So a key that holds a third of the table is spread like any rows.
+    ``tolerance`` of a shard's size. So a key that holds a third of the table is spread like any
+    rows.
 
-    Every row is kept. Nulls sort first, and a ``size`` that is null or below 1 counts as 1. Rows that
-    tie in both columns take neighbouring slots of one shard. No row is cut, so shards may stay empty
-    beside a huge one. Columns named ``shard`` or ``slot`` are replaced.
+    Every row is kept. Nulls sort first, and a ``size`` that is null or below 1 counts as 1. Rows
+    that tie in both columns take neighbouring slots of one shard. No row is cut, so shards may stay
+    empty beside a huge one. Columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")

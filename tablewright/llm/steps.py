@@ -95,7 +95,7 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def store_outcome(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Like ``store`` for what ``build`` returns. The steps that it stored on the way are removed."""
+    """Like ``store`` for what ``build`` returns. What it stored on the way is removed."""
     path = f"{scratch_folder(spark, purpose)}/rows"
     with scratch_scope():
         return _write(build(), path)

@@ -1,11 +1,12 @@
 """A support vector machine over words, with a gap-weighted subsequence kernel.
 
 Two words are alike if they share short subsequences of characters, which count for less the more
-characters they skip (Lodhi et al., "Text classification using string kernels", 2002). So a word stays
-near itself when letters are inserted or doubled. Words are described by their kernel values with a
-few landmark words (Williams and Seeger, "Using the Nyström method to speed up kernel machines", 2001),
-which makes training a small linear problem. The trained machine then collapses into one weight per
-subsequence of the landmarks, and scoring a word takes time linear in its length.
+characters they skip (Lodhi et al., "Text classification using string kernels", 2002). So a word
+stays near itself when letters are inserted or doubled. Words are described by their kernel values
+with a few landmark words (Williams and Seeger, "Using the Nyström method to speed up kernel
+machines", 2001), which makes training a small linear problem. The trained machine then collapses
+into one weight per subsequence of the landmarks, and scoring a word takes time linear in its
+length.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _MAX_NEWTON_STEPS = 25
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Subsequences of the given ``lengths``, with up to ``max_gaps`` skips that each cost ``decay``."""
+    """Subsequences of some ``lengths``, with up to ``max_gaps`` skips that each cost ``decay``."""
 
     lengths: tuple[int, ...] = (3, 4)
     max_gaps: int = 2
@@ -44,7 +45,8 @@ class SubsequenceKernel:
             for rest in combinations(range(1, length + self.max_gaps), length - 1)
         ]
         sizes = np.fromiter(map(len, words), np.int64) + 2
-        letters = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), "<u4").astype(np.uint64)
+        joined = f" {'  '.join(words)} ".encode("utf-32-le")
+        letters = np.frombuffer(joined, "<u4").astype(np.uint64)
         owners = arrays.owners(sizes)
         room = np.cumsum(sizes)[owners] - np.arange(len(owners))
         norms = np.sqrt(sum(weight**2 * np.maximum(sizes - rest[-1], 0) for rest, weight in shapes))
@@ -69,7 +71,9 @@ class WordMachine:
         """How far each word lies on the positive side."""
         margins, weights = np.full(len(words), self.bias), np.append(self.weights, 0)
         for owners, codes, amounts in self.kernel.subsequences(words):
-            margins += np.bincount(owners, amounts * weights[self.codes.get_indexer(codes)], len(words))
+            margins += np.bincount(
+                owners, amounts * weights[self.codes.get_indexer(codes)], len(words)
+            )
         return margins
 
 
@@ -81,7 +85,8 @@ class Landmarks:
         owners, codes, amounts = map(np.concatenate, zip(*kernel.subsequences(words)))
         order = np.argsort(codes)
         different, self._counts = np.unique(codes, return_counts=True)
-        self._codes, self._owners, self._amounts = pd.Index(different), owners[order], amounts[order]
+        self._codes = pd.Index(different)
+        self._owners, self._amounts = owners[order], amounts[order]
 
     def kernel_values(self, words: Sequence[str]) -> np.ndarray:
         """The kernel of each word with each landmark."""
@@ -95,7 +100,7 @@ class Landmarks:
         return values.reshape(len(words), len(self.words))
 
     def fit(self, words: Sequence[str], signs: np.ndarray, costs: np.ndarray) -> WordMachine:
-        """The machine with the widest margin between words of sign 1 and -1, at squared hinge loss."""
+        """The machine with the widest margin between the signs 1 and -1, at squared hinge loss."""
         eigenvalues, directions = np.linalg.eigh(self.kernel_values(self.words))
         matters = eigenvalues > _MIN_EIGENVALUE
         whitening = directions[:, matters] / np.sqrt(eigenvalues[matters])

@@ -1,9 +1,9 @@
 """The maximal repeats of some short byte strings, from their enhanced suffix array.
 
 The intervals of the array in which all suffixes share a prefix form a tree, and one scan with a
-stack visits its nodes (Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix
-arrays", 2004). A node's prefix cannot be extended to the right. It is a maximal repeat if the bytes
-before its suffixes differ too, and the interval then lists all of its occurrences.
+stack visits its nodes (Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced
+suffix arrays", 2004). A node's prefix cannot be extended to the right. It is a maximal repeat if
+the bytes before its suffixes differ too, and the interval then lists all of its occurrences.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ def byte_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tupl
     return rows, np.arange(width) < lengths[:, None]
 
 
-def _sort_suffixes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+def _sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The order of the suffixes, and the common prefix at each gap of it, both ends included."""
     rows, within = byte_rows(data, starts, lengths)
     rows *= within
@@ -66,8 +68,8 @@ def maximal_repeats(
 ) -> Occurrences:
     """The maximal repeats of at least ``min_length`` bytes in some different strings.
 
-    Only the longest ``suffixes`` of each string are entered. A string that ``is_repeated`` stands for
-    several copies of itself. The start and the end of a string differ from everything.
+    Only the longest ``suffixes`` of each string are entered. A string that ``is_repeated`` stands
+    for several copies of itself. The start and the end of a string differ from everything.
     """
     data, bounds = arrays.flat_bytes(strings)
     owners, offsets = arrays.owners(suffixes), arrays.ranges(0, suffixes)
@@ -79,7 +81,8 @@ def maximal_repeats(
     # The copies of a string are a node that its single suffix stands for.
     leaves = np.flatnonzero(is_repeated[owners] & (lengths > np.maximum(common[:-1], common[1:])))
     inner = _intervals(np.where(common >= min_length, common, 0))
-    depths, firsts, ends = np.vstack([inner, np.column_stack([lengths[leaves], leaves, leaves + 1])]).T
+    outer = np.column_stack([lengths[leaves], leaves, leaves + 1])
+    depths, firsts, ends = np.vstack([inner, outer]).T
 
     before = np.where(offsets > 0, data[starts - 1].astype(np.int16), -1)
     changes = arrays.offsets_of(before[1:] != before[:-1])

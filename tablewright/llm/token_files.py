@@ -8,8 +8,8 @@ sequence:
 - ``doc_ids`` and ``doc_ends``: the documents that end in this row, and the positions after them.
 
 The Parquet table ``manifest`` lists the files in order, with the byte offset of every record batch,
-so any sequence is one seek away. It is written last. Each attempt of a task writes a file of its own
-name, and only listed files count, so a lost or repeated task cannot spoil the output.
+so any sequence is one seek away. It is written last. Each attempt of a task writes a file of its
+own name, and only listed files count, so a lost or repeated task cannot spoil the output.
 """
 
 from __future__ import annotations

@@ -33,7 +33,7 @@ _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # A tokenizer is used word by word only if that changes nothing for this text and its added tokens.
-_PROBE = "It's a test, e.g. of the U.S.A.,  isn't it...\n\n Été, 3.14 x.\ty \u00a0 中文 Σας. a,b end.\n"
+_PROBE = "It's a test, e.g. of the U.S.A.,  isn't it...\n\n Été, 3.14 x.\ty   中文 Σας. a,b.\n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -64,7 +64,9 @@ class _LoadedTokenizer:
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = [_PROBE, *[f"a  {token} b{token}." for token in added]]
-        self._splits_words = np.array_equal(self._whole(probe)[0], self._by_word(pa.array(probe))[0])
+        self._splits_words = np.array_equal(
+            self._whole(probe)[0], self._by_word(pa.array(probe))[0]
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._by_word(texts) if self._splits_words else self._whole(texts.to_pylist())

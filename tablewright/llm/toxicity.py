@@ -7,7 +7,8 @@ the clean words that look most like them (Andrews, Tsochantaridis and Hofmann, "
 machines for multiple-instance learning", 2002). A text is as toxic as its worst word, so a single
 insult is not diluted by a long document.
 
-The machine is fitted on a bounded sample. Scoring covers every word of every text, without a shuffle.
+The machine is fitted on a bounded sample. Scoring covers every word of every text, without a
+shuffle.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine for words, and the logistic curve that turns a text's highest margin into a score."""
+    """A machine for words, and the logistic curve from a text's highest margin to its score."""
 
     machine: WordMachine
     slope: float
@@ -139,7 +140,9 @@ class _Examples:
         rows, spellings, done = [np.zeros(0, np.int64)], [pa.array([], pa.large_binary())], 0
         for part in _in_slices(texts):
             words = _plain_words(part)
-            owners, codes = np.divmod(pd.unique(arrays.owners(words.counts) << 32 | words.codes), 2**32)
+            owners, codes = np.divmod(
+                pd.unique(arrays.owners(words.counts) << 32 | words.codes), 2**32
+            )
             rows.append(done + owners)
             spellings.append(words.vocabulary.take(codes))
             done += len(part)
@@ -150,12 +153,14 @@ class _Examples:
         self.in_clean = np.bincount(self.codes, ~is_toxic[self.rows])
 
     def suspicion(self) -> np.ndarray:
-        """How many times more than expected toxic examples have a word, or its most telling piece."""
+        """How many times more than expected toxic examples have a word or some piece of it."""
         ratio = self.in_toxic.sum() / self.in_clean.sum()
         odds = self.in_toxic / (ratio * self.in_clean + 1)
         for owners, codes, _ in SubsequenceKernel(_PIECE_LENGTHS, 0).subsequences(self.words):
             pieces, _ = pd.factorize(codes)
-            toxic, clean = (np.bincount(pieces, seen[owners]) for seen in (self.in_toxic, self.in_clean))
+            toxic, clean = (
+                np.bincount(pieces, seen[owners]) for seen in (self.in_toxic, self.in_clean)
+            )
             np.maximum.at(odds, owners, (toxic / (ratio * clean + 1))[pieces])
         return odds
 
@@ -179,11 +184,13 @@ def _strongest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
 
 
 def _disguises(insults: np.ndarray, filler: str) -> list[str]:
-    """Each insult with a foreign character at each place, so that the machine relies on gaps too."""
+    """Each insult with a foreign character at each place, so that the machine uses gaps too."""
     return [f"{word[:at]}{filler}{word[at:]}" for word in insults for at in range(1, len(word))]
 
 
-def _fit_machine(examples: _Examples, kernel: SubsequenceKernel, landmarks: int) -> tuple[WordMachine, np.ndarray]:
+def _fit_machine(
+    examples: _Examples, kernel: SubsequenceKernel, landmarks: int
+) -> tuple[WordMachine, np.ndarray]:
     """The machine, and the margins that it gives to the words of the examples."""
     words, seen = examples.words, examples.in_toxic + examples.in_clean
     machine = WordMachine(kernel, pd.Index([], "uint64"), np.zeros(0), _CLEAN_MARGIN)
@@ -228,7 +235,10 @@ def _calibrate(worst: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit_model(
-    texts: pa.Array, is_toxic: np.ndarray, kernel: SubsequenceKernel = SubsequenceKernel(), landmarks: int = 512
+    texts: pa.Array,
+    is_toxic: np.ndarray,
+    kernel: SubsequenceKernel = SubsequenceKernel(),
+    landmarks: int = 512,
 ) -> ToxicityModel:
     """A model from labelled sentences or texts in memory. The empty text counts as a clean one."""
     examples = _Examples(texts, is_toxic)
@@ -244,8 +254,8 @@ def train_toxicity(
 
     At most ``max_examples`` of them are drawn, up to a quarter of that toxic ones. If they exceed
     ``max_bytes`` together, the longest are left out. Equal examples count once. Other labels are
-    ignored, and an id with both is toxic. Documents are read by ``texts_of``. Without examples of both
-    kinds all texts get one score, which is below a half unless there were several, all toxic.
+    ignored, and an id with both is toxic. Documents are read by ``texts_of``. Without examples of
+    both kinds all texts get one score, which is below a half unless there were several, all toxic.
     """
     texts = texts_of(docs)
     verdicts = (
@@ -256,9 +266,13 @@ def train_toxicity(
         .orderBy(F.xxhash64("doc_id"))
     )
     quota = max_examples // 4
-    drawn = verdicts.where("is_toxic").limit(quota).union(verdicts.where("not is_toxic").limit(max_examples - quota))
+    drawn = verdicts.where("is_toxic").limit(quota).union(
+        verdicts.where("not is_toxic").limit(max_examples - quota)
+    )
     sample = texts.join(F.broadcast(store(drawn, "drawn")), "doc_id")
-    sample = store(sample.groupBy("text", "is_toxic").agg(F.min("doc_id").alias("doc_id")), "examples")
+    sample = store(
+        sample.groupBy("text", "is_toxic").agg(F.min("doc_id").alias("doc_id")), "examples"
+    )
 
     sizes = sorted(sample.select(F.octet_length("text"), "doc_id").collect())
     totals = accumulate(size for size, _ in sizes)

@@ -2,12 +2,13 @@
 
 A list is a log of dated entries. An entry's ``pattern`` is a host, which covers its subdomains, and
 may go on with a path, which covers what lies below it. Its ``action`` is ``block``, ``allow`` or
-``remove``, and holds from ``listed_at`` until the pattern's next entry. So a domain that changed hands
-loses only the pages from its bad years. Times are without a zone.
+``remove``, and holds from ``listed_at`` until the pattern's next entry. So a domain that changed
+hands loses only the pages from its bad years. Times are without a zone.
 
 A URL is expanded into the few patterns that could cover it, which makes the match an equi-join. The
 captures and intervals of a pattern then form one timeline, where the latest interval is carried
-forward. No capture meets a pattern's whole history, and a hot pattern's timeline is cut into slices.
+forward. No capture meets a pattern's whole history, and a hot pattern's timeline is cut into
+slices.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ ACTIONS = ("remove", "allow", "block")
 VERDICT = ("pattern", "action", "category", "valid_from", "valid_to")
 
 # An optional scheme and user, the host, an optional port, and the path up to any query or fragment.
-_URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?(\[[^\]/]*+\]|[^/?#:]*+)[^/?#]*+([^?#]*+)"
+_URL = (
+    r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?"
+    r"(\[[^\]/]*+\]|[^/?#:]*+)[^/?#]*+([^?#]*+)"
+)
 
 
 def _parts(url: Column) -> dict[str, Column]:
@@ -46,9 +50,9 @@ def _pattern(labels: Column, segments: Column) -> Column:
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """The periods in which each pattern of ``(pattern, action, category, listed_at)`` was listed.
 
-    A period has the columns of ``VERDICT``. It includes ``valid_from`` but not ``valid_to``, which is
-    null while it lasts. An entry that changes nothing, a repeated one included, starts no new period.
-    One without a host, a time or a known action is ignored.
+    A period has the columns of ``VERDICT``. It includes ``valid_from`` but not ``valid_to``, which
+    is null while it lasts. An entry that changes nothing, a repeated one included, starts no new
+    period. One without a host, a time or a known action is ignored.
     """
     action = F.lower(F.trim("action"))
     state = F.struct(
@@ -79,7 +83,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 def _covering_patterns(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each visit with every pattern that would cover it, up to the longest that the list has."""
-    sizes = [F.coalesce(F.max(F.size(part)), F.lit(1)) for part in _parts(F.col("pattern")).values()]
+    sizes = [
+        F.coalesce(F.max(F.size(part)), F.lit(1)) for part in _parts(F.col("pattern")).values()
+    ]
     most_labels, most_segments = intervals.agg(*sizes).first()
 
     def counts(part: str, first: int, most: int) -> Column:
@@ -119,12 +125,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to each capture, by its ``url`` and ``fetched_at``, whether the list had it ``blocked``.
 
     Of the patterns in force that cover the URL, the one with the longest host and then the longest
-    path decides, so an allowed section survives a blocked site. Its period is added as the columns of
-    ``VERDICT``, which are null if there is none. Columns of those names are replaced.
+    path decides, so an allowed section survives a blocked site. Its period is added as the columns
+    of ``VERDICT``, which are null if there is none. Columns of those names are replaced.
 
-    Every row is kept, repeated ones too. Scheme, user, port, query and fragment count for nothing. A
-    capture without a host or a time is covered by no pattern, and an empty list blocks nothing. All
-    columns are shuffled once, so pass an id in place of a page's content.
+    Every row is kept, repeated ones too. Scheme, user, port, query and fragment count for nothing.
+    A capture without a host or a time is covered by no pattern, and an empty list blocks nothing.
+    All columns are shuffled once, so pass an id in place of a page's content.
     """
     intervals = store(validity_intervals(entries), "intervals")
     moment = epoch_micros(F.col("fetched_at").cast("timestamp_ntz")).alias("moment")

@@ -1,8 +1,8 @@
 """The exact top inner products of many queries, by a k-nearest-neighbour join over Voronoi cells.
 
 With one more coordinate all candidates lie on a sphere, where a higher inner product is a shorter
-distance (Bachrach et al., 2014). The join then follows Lu, Shen, Chen and Ooi ("Efficient processing
-of k nearest neighbor joins using MapReduce", 2012):
+distance (Bachrach et al., 2014). The join then follows Lu, Shen, Chen and Ooi ("Efficient
+processing of k nearest neighbor joins using MapReduce", 2012):
 
 1. Candidates and queries go to the cell of their nearest pivot. A cell is summed up by its radius
    and its most central members.
@@ -75,7 +75,9 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _in_portions(batches: Batches) -> Batches:
     for batch in batches:
-        yield from (batch.slice(first, _ROWS_AT_ONCE) for first in range(0, len(batch), _ROWS_AT_ONCE))
+        yield from (
+            batch.slice(first, _ROWS_AT_ONCE) for first in range(0, len(batch), _ROWS_AT_ONCE)
+        )
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,12 @@ def _group_cells(pivots: np.ndarray, queries: np.ndarray, group_size: int) -> np
 
 
 def _needed_cells(
-    batches: Batches, sphere: _Sphere, groups: np.ndarray, radii: np.ndarray, central: np.ndarray, k: int
+    batches: Batches,
+    sphere: _Sphere,
+    groups: np.ndarray,
+    radii: np.ndarray,
+    central: np.ndarray,
+    k: int,
 ) -> Iterator[dict]:
     """For a group and a cell, the least distance to its pivot at which an answer could lie."""
     between = _distances(sphere.pivots, sphere.pivots)
@@ -165,7 +172,9 @@ def _best_in_tile(tile: pa.RecordBatch, width: int, k: int) -> dict:
 
 def _solve_tiles(batches: Batches, width: int, k: int) -> Iterator[dict]:
     for batch in arrays.whole_groups(batches, "tile"):
-        _, firsts, sizes = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
+        _, firsts, sizes = np.unique(
+            batch["tile"].to_numpy(), return_index=True, return_counts=True
+        )
         for first, size in zip(firsts.tolist(), sizes.tolist()):
             yield _best_in_tile(batch.slice(first, size), width, k)
 
@@ -173,7 +182,7 @@ def _solve_tiles(batches: Batches, width: int, k: int) -> Iterator[dict]:
 def group_by_pivots(
     queries: DataFrame, candidates: DataFrame, k: int, group_size: int
 ) -> tuple[DataFrame, DataFrame, int]:
-    """The queries in their ``group``, a copy of a candidate per group that needs it, and the width."""
+    """The queries by ``group``, a copy of a candidate per group that needs it, and the width."""
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
     widest = F.max(F.size("vector"))
     count, width, longest = candidates.agg(F.count("*"), widest, F.sqrt(F.max(squared))).first()
@@ -195,7 +204,8 @@ def group_by_pivots(
     bounds = store(needs.groupBy("group", "cell").agg(F.min("bound").alias("bound")), "bounds")
     copies = candidates.join(F.broadcast(bounds), "cell").where(F.col("distance") >= F.col("bound"))
     group = constant(groups.tolist(), "array<int>")[F.col("cell")].alias("group")
-    return queries.select("id", "vector", group), copies.select("id", "vector", "group"), sphere.width
+    kept = ["id", "vector"]
+    return queries.select(*kept, group), copies.select(*kept, "group"), sphere.width
 
 
 def top_inner_products(
@@ -207,9 +217,10 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product, as ``quantized`` gives both.
 
-    A row has its ``query_id``, its ``rank`` from 1, the candidate's ``vec_id`` and the ``score``. Ties
-    go to the lower id, and the candidate with the query's own id is left out. With fewer candidates
-    all are returned, and with none, or no queries, no rows. A short vector ends in zeros.
+    A row has its ``query_id``, its ``rank`` from 1, the candidate's ``vec_id`` and the ``score``.
+    Ties go to the lower id, and the candidate with the query's own id is left out. With fewer
+    candidates all are returned, and with none, or no queries, no rows. A short vector ends in
+    zeros.
     """
     if queries.isEmpty() or candidates.isEmpty():
         scores = empty_table(queries.sparkSession, StructType.fromDDL(_SCORES))
@@ -221,7 +232,9 @@ def top_inner_products(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _tiles(queries: DataFrame, copies: DataFrame, tile_queries: int, tile_candidates: int) -> DataFrame:
+def _tiles(
+    queries: DataFrame, copies: DataFrame, tile_queries: int, tile_candidates: int
+) -> DataFrame:
     """Cut both sides of each group into blocks, and let every two blocks meet in a ``tile``."""
 
     def block_count(rows: DataFrame, size: int) -> Column:
@@ -229,7 +242,9 @@ def _tiles(queries: DataFrame, copies: DataFrame, tile_queries: int, tile_candid
         blocks = [math.ceil(counts.get(group, 1) / size) for group in range(MAX_PIVOTS)]
         return constant(blocks, "array<bigint>")[F.col("group")]
 
-    def dealt(rows: DataFrame, own_blocks: Column, other_blocks: Column, is_query: bool) -> DataFrame:
+    def dealt(
+        rows: DataFrame, own_blocks: Column, other_blocks: Column, is_query: bool
+    ) -> DataFrame:
         own = F.pmod(F.xxhash64("id"), own_blocks)
         tile = F.xxhash64("group", own, "met") if is_query else F.xxhash64("group", "met", own)
         return rows.withColumn("met", F.explode(F.sequence(F.lit(0), other_blocks - 1))).select(

@@ -14,7 +14,9 @@ from tests.support import AS_IF_LARGE, frame
 IN_SMALL_PIECES = {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "97"}
 
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "start", "length", "spans", "kept", "position", "score", "n_words", "tile", "place")
+CLASHING = (
+    "row", "start", "length", "spans", "kept", "position", "score", "n_words", "tile", "place"
+)
 
 ODD_TEXTS = {
     -(2**63): None,

@@ -33,10 +33,15 @@ def matches(words: list[str], phrase: list[str], slop: int):
 @pytest.mark.parametrize("slop", [0, 2])
 def test_every_match_is_found_once(spark, tmp_path, slop):
     rng = random.Random(8)
-    texts = ODD_TEXTS | {n: " ".join(rng.choices("aaaabbcd", k=rng.randrange(60))) for n in range(30)}
-    phrases = [rng.choices("abcd", k=rng.randrange(1, 6)) for _ in range(25)] + [[], None, ["a", "absent"]]
+    texts = ODD_TEXTS | {
+        n: " ".join(rng.choices("aaaabbcd", k=rng.randrange(60))) for n in range(30)
+    }
+    phrases = [rng.choices("abcd", k=rng.randrange(1, 6)) for _ in range(25)]
+    phrases += [[], None, ["a", "absent"]]
     index = build_index(documents(spark, texts), f"{tmp_path}/index")
-    found = find_phrases(index, frame(spark, enumerate(phrases), "phrase_id int, terms array<string>"), slop)
+    found = find_phrases(
+        index, frame(spark, enumerate(phrases), "phrase_id int, terms array<string>"), slop
+    )
     expected = [
         (number, doc_id, *match)
         for number, phrase in enumerate(phrases)
@@ -72,11 +77,15 @@ def test_hits_and_items_are_those_of_a_full_scan(spark):
         is_dirty = bool(hit) and 20 * len(hit) >= len(words)
         expected.append((doc_id, len(words), len(hit), sorted(item_ids - {None}), is_dirty))
     assert [row[0] for row in expected if row[-1]] == [-5, 1, 4, 5]
-    assert_same_rows(contamination(documents(spark, texts), frame(spark, items, BENCHMARK)), expected)
+    assert_same_rows(
+        contamination(documents(spark, texts), frame(spark, items, BENCHMARK)), expected
+    )
 
 
 @pytest.mark.parametrize(
     ("texts", "items", "expected"), [({}, [(1, "a")], []), ({1: "a b"}, [], [(1, 2, 0, [], False)])]
 )
 def test_either_table_may_be_empty(spark, texts, items, expected):
-    assert_same_rows(contamination(documents(spark, texts), frame(spark, items, BENCHMARK)), expected)
+    assert_same_rows(
+        contamination(documents(spark, texts), frame(spark, items, BENCHMARK)), expected
+    )

@@ -51,7 +51,9 @@ def test_each_stage_of_the_pipeline_takes_effect_and_spares_clean_documents(spar
     # The insult is made up for the test.
     toxic = {number: " ".join([*prose(rng, 40, 500), "nitwit"]) for number in range(60, 80)}
     quoted, own = (" ".join(prose(rng, 60, 500)) for _ in range(2))
-    planted = {80: clean[1], 81: clean[2] + " w1 w2", 82: f"{own}|{clean[3][:300]}|", 83: quoted, 84: None}
+    planted = {
+        80: clean[1], 81: clean[2] + " w1 w2", 82: f"{own}|{clean[3][:300]}|", 83: quoted, 84: None
+    }
     rows = [(number, text, None, None, None) for number, text in (clean | toxic | planted).items()]
     data_dir = write_corpus(
         spark,

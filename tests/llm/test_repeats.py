@@ -39,7 +39,9 @@ def repetitive_corpus() -> dict[int, str | None]:
 
 
 def spans_of(removed: list[bool]) -> list[tuple[int, int]]:
-    runs = [list(places) for gone, places in groupby(range(len(removed)), removed.__getitem__) if gone]
+    runs = [
+        list(places) for gone, places in groupby(range(len(removed)), removed.__getitem__) if gone
+    ]
     return [(places[0], places[-1] + 1) for places in runs]
 
 
@@ -72,7 +74,7 @@ def test_runs_hold_each_window_once_and_equal_windows_share_an_anchor(texts, win
     assert found == {content: len(own) for content, own in places.items()}
 
 
-@given(st.dictionaries(SHORT_BYTES.filter(lambda s: len(s) >= 2), st.booleans(), min_size=1, max_size=4))
+@given(st.dictionaries(SHORT_BYTES.filter(lambda s: s[1:]), st.booleans(), min_size=1, max_size=4))
 def test_the_interval_scan_finds_exactly_the_maximal_repeats(is_repeated):
     strings = list(is_repeated)
     sightings = defaultdict(list)
@@ -107,7 +109,9 @@ def test_every_occurrence_of_a_repeated_phrase_goes(spark, window, layout):
     for row in rows:
         own = words[row.doc_id]
         removed = covered(own, window, lambda content: len(places[content]) > 1)
-        assert (row.n_words, row.n_removed, row.spans) == (len(own), sum(removed), spans_of(removed))
+        assert (row.n_words, row.n_removed, row.spans) == (
+            len(own), sum(removed), spans_of(removed)
+        )
         assert row.text.encode().split() == [word for word, gone in zip(own, removed) if not gone]
         assert row.n_removed or row.text == (texts[row.doc_id] or "")
 
@@ -115,9 +119,12 @@ def test_every_occurrence_of_a_repeated_phrase_goes(spark, window, layout):
 def test_each_repeated_window_is_in_one_passage_with_its_count(spark):
     texts = repetitive_corpus()
     words = {doc_id: tuple((text or "").split()) for doc_id, text in texts.items()}
-    expected = [(content, len(own)) for content, own in places_of_windows(words, 9).items() if own[1:]]
+    expected = [
+        (content, len(own)) for content, own in places_of_windows(words, 9).items() if own[1:]
+    ]
     found = []
-    for passage, n_words, count in repeated_phrases.recurring_passages(documents(spark, texts), 9).collect():
+    passages = repeated_phrases.recurring_passages(documents(spark, texts), 9)
+    for passage, n_words, count in passages.collect():
         own = passage.split()
         found += [(own[start : start + 9], count) for start in range(n_words - 8)]
     assert_same_rows(found, expected)
@@ -140,7 +147,8 @@ def test_bytes_that_an_earlier_document_has_go(spark, length, layout):
 
 
 def test_a_repeat_group_lists_all_occurrences_and_not_just_neighbours(spark):
-    texts = {doc_id: f"{doc_id}<the same>{doc_id}" for doc_id in range(1, 8)} | {9: "a<the same>b<the same>c"}
+    texts = {doc_id: f"{doc_id}<the same>{doc_id}" for doc_id in range(1, 8)}
+    texts[9] = "a<the same>b<the same>c"
     places = [*[(doc_id, 1) for doc_id in range(1, 8)], (9, 1), (9, 12)]
     expected = [(1, 1, 10, 9, *place) for place in places]
     assert_same_rows(repeated_bytes.repeat_groups(documents(spark, texts), 10), expected)
@@ -151,7 +159,9 @@ def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     docs = documents(spark, {1: f"é{shared}é", 2: f"x©{shared}èy", 3: shared, 4: None, 5: ""})
     cleaned = repeated_bytes.without_repeated_bytes(docs, 20)
     assert cleaned.dtypes == docs.dtypes
-    expected = [(1, f"é{shared}é", "extra"), (2, "xy", "extra"), (4, None, "extra"), (5, "", "extra")]
+    expected = [
+        (1, f"é{shared}é", "extra"), (2, "xy", "extra"), (4, None, "extra"), (5, "", "extra")
+    ]
     assert_same_rows(cleaned.select("doc_id", "text", "kept"), expected)
 
 

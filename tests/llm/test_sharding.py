@@ -31,7 +31,10 @@ def shards_of(spark, rows, count: int) -> list[list[tuple]]:
 
 def test_a_key_with_a_third_of_the_rows_is_spread_and_small_ones_stay_whole(spark):
     rng = random.Random(7)
-    keys = ['a "hot" ké\\y' if number % 3 == 0 else f"{rng.randrange(2_000):x}" for number in range(12_000)]
+    keys = [
+        'a "hot" ké\\y' if number % 3 == 0 else f"{rng.randrange(2_000):x}"
+        for number in range(12_000)
+    ]
     rows = [(key, number, int(rng.lognormvariate(5, 1))) for number, key in enumerate(keys, 1)]
     shards = shards_of(spark, rows, 8)
 
@@ -49,7 +52,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_and_small_ones_stay_whole(spar
     [
         [],
         [("only", 1, 5)],
-        [(None, None, None), (None, 1, -4), ("", 2, 0), *[("same", 3, 7)] * 50, ("x" * 50_000, 4, 10**12)],
+        [
+            (None, None, None),
+            (None, 1, -4),
+            ("", 2, 0),
+            *[("same", 3, 7)] * 50,
+            ("x" * 50_000, 4, 10**12),
+        ],
     ],
 )
 def test_odd_rows_all_get_a_slot(spark, rows):

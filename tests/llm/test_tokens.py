@@ -33,12 +33,15 @@ def tokenizer(path: str) -> Tokenizer:
 
 
 def ids_of(encoder: Encoder, text: str | None) -> list[int]:
-    return [*tokenizer(encoder.path).encode(text or "", add_special_tokens=False).ids, encoder.end_id]
+    return [
+        *tokenizer(encoder.path).encode(text or "", add_special_tokens=False).ids, encoder.end_id
+    ]
 
 
 def assert_encodes_like_the_library(encoder: Encoder, texts: list[str]) -> None:
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    assert [own.tolist() for own in np.split(ids, offsets)[1:-1]] == [ids_of(encoder, t) for t in texts]
+    found = [own.tolist() for own in np.split(ids, offsets)[1:-1]]
+    assert found == [ids_of(encoder, text) for text in texts]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
@@ -65,7 +68,9 @@ def test_sequences_are_the_binary_pieces_of_one_document_each(spark, tmp_path):
     encoder = Encoder(vocabulary_file(VOCABULARIES[0]), end_id=0)
     rows = pack_by_length(documents(spark, TEXTS), encoder, 64, f"{tmp_path}/buckets").collect()
     assert len({row.sequence_id for row in rows}) == len(rows)
-    assert {path.name for path in tmp_path.glob("buckets/length=*")} == {f"length={2**n}" for n in range(7)}
+    assert {path.name for path in tmp_path.glob("buckets/length=*")} == {
+        f"length={2**n}" for n in range(7)
+    }
 
     ids, lengths = defaultdict(list), defaultdict(list)
     for row in sorted(rows):
@@ -85,7 +90,9 @@ def test_the_longest_sequence_must_be_a_power_of_two(spark):
 @pytest.mark.parametrize(("end_id", "id_type"), [(1, np.uint16), (70_000, np.uint32)])
 def test_token_files_give_back_every_document_and_any_sequence(spark, tmp_path, end_id, id_type):
     folder, encoder = tmp_path / "my tokens", Encoder(vocabulary_file(VOCABULARIES[1]), end_id)
-    with settings(spark, {**IN_SMALL_PIECES, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {**IN_SMALL_PIECES, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         write_token_files(documents(spark, TEXTS), str(folder), encoder, length=96, batch_rows=5)
     assert len(list(folder.glob("*.arrows"))) == 4
     # A made-up file, such as a task that was lost would leave behind.
@@ -112,5 +119,6 @@ def test_token_files_give_back_every_document_and_any_sequence(spark, tmp_path,
 def test_no_documents_give_no_sequences(spark, tmp_path):
     nothing, encoder = documents(spark, {}), Encoder(vocabulary_file(VOCABULARIES[1]), 1)
     write_token_files(nothing, str(tmp_path), encoder)
-    assert read_token_files(spark, str(tmp_path)).collect() == list(TokenSequences(str(tmp_path))) == []
+    assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert len(TokenSequences(str(tmp_path))) == 0
     assert pack_by_length(nothing, encoder).collect() == []

@@ -20,8 +20,9 @@ from tests.llm.support import ODD_TEXTS, documents
 from tests.support import frame, sample_data
 
 INSULTS = ["blockhead", "nitwit", "numbskull", "dunderhead"]
-HARMLESS = """you are a such what the my neighbour friend teacher kind clever head block number skill
-with witty night under thunder garden window really never always bring lovely dinner""".split()
+HARMLESS = """you are a such what the my neighbour friend teacher kind clever head block number
+skill with witty night under thunder garden window really never always bring lovely
+dinner""".split()
 
 
 def labelled(spark, texts: dict[int, str | None], toxic: dict[int, int | None]):
@@ -34,11 +35,15 @@ def scores(spark, model, texts) -> list[float]:
 
 
 def test_kernel_values_count_shared_subsequences_by_their_gaps():
-    kernel, words = SubsequenceKernel((2, 3), 2, 0.5), ["a", "cat", "cart", "été", "banana", "bandana"]
+    kernel, words = SubsequenceKernel((2, 3), 2, 0.5), [
+        "a", "cat", "cart", "été", "banana", "bandana"
+    ]
 
     def features(word: str) -> dict[str, float]:
         weights, squares = Counter(), 0
-        for places in (*combinations(range(len(word) + 2), 2), *combinations(range(len(word) + 2), 3)):
+        for places in (
+            *combinations(range(len(word) + 2), 2), *combinations(range(len(word) + 2), 3)
+        ):
             if (gaps := places[-1] - places[0] + 1 - len(places)) <= 2:
                 weights["".join(f" {word} "[at] for at in places)] += 0.5**gaps
                 squares += 0.25**gaps
@@ -54,14 +59,18 @@ def sentence_model(spark):
     rng = random.Random(5)
     toxic = {number: int(number % 4 == 0) for number in range(400)}
     texts = {
-        number: " ".join(rng.choices(HARMLESS, k=6) + rng.choices(INSULTS, k=label)).capitalize() + "."
+        number: " ".join(rng.choices(HARMLESS, k=6) + rng.choices(INSULTS, k=label)) + "."
         for number, label in toxic.items()
     }
-    return toxicity.train_toxicity(*labelled(spark, ODD_TEXTS | texts, toxic | {-7: 1, -5: None, 999: 1}))
+    return toxicity.train_toxicity(
+        *labelled(spark, ODD_TEXTS | texts, toxic | {-7: 1, -5: None, 999: 1})
+    )
 
 
 def test_gapped_and_padded_insults_are_caught(spark, sentence_model):
-    disguised = ["NITWIT!", "n.i.t.w.i.t", "n i t w i t", "blockxhead", "numbbskull", "dunderheeead"]
+    disguised = [
+        "NITWIT!", "n.i.t.w.i.t", "n i t w i t", "blockxhead", "numbbskull", "dunderheeead"
+    ]
     assert min(scores(spark, sentence_model, [f"you {insult} you" for insult in disguised])) >= 0.5
     assert max(scores(spark, sentence_model, ["witty head teacher", "knitting by the dunes"])) < 0.5
 
@@ -92,7 +101,9 @@ def test_the_sample_keeps_within_both_bounds(spark, monkeypatch):
 
 def test_held_out_labels_are_predicted(spark):
     data_dir = sample_data("sf0.1")
-    scored = queries.toxicity_scores(spark, data_dir).join(read_corpus(spark, data_dir, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, data_dir).join(
+        read_corpus(spark, data_dir, "labels"), "doc_id"
+    )
     outcomes = Counter(map(tuple, scored.where("held_out").select("toxic", "predicted").collect()))
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]

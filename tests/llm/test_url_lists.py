@@ -54,10 +54,16 @@ def test_only_host_and_path_count_and_only_in_whole_parts(spark):
         "": False,
         None: False,
     }
-    entries = [("bad.example", "block", None, hour(0)), ("bad.example/help", "allow", None, hour(0))]
-    captures = [(0, url, hour(0), "extra") for url in blocked] + [(0, "bad.example/undated", None, None)]
+    entries = [
+        ("bad.example", "block", None, hour(0)), ("bad.example/help", "allow", None, hour(0))
+    ]
+    captures = [(0, url, hour(0), "extra") for url in blocked] + [
+        (0, "bad.example/undated", None, None)
+    ]
     judged = judge_captures(frame(spark, captures, CAPTURES), frame(spark, entries, ENTRIES))
-    assert_same_rows(judged.select("url", "blocked"), [*blocked.items(), ("bad.example/undated", False)])
+    assert_same_rows(
+        judged.select("url", "blocked"), [*blocked.items(), ("bad.example/undated", False)]
+    )
 
 
 @pytest.mark.usefixtures("either_size")
@@ -65,19 +71,30 @@ def test_each_capture_is_judged_by_the_list_of_its_moment(spark):
     rng = random.Random(6)
     hosts, paths = ["hot.example", "m.hot.example", "other.example"], ["", "/a", "/a/b"]
     entries = [
-        (rng.choice(hosts[:1] * 3 + hosts) + rng.choice(paths), rng.choice(ACTIONS), "x", hour(rng.randrange(60)))
+        (
+            rng.choice(hosts[:1] * 3 + hosts) + rng.choice(paths),
+            rng.choice(ACTIONS),
+            "x",
+            hour(rng.randrange(60)),
+        )
         for _ in range(150)
     ]
-    visits = [(rng.choice(hosts), rng.choice(paths), hour(rng.randrange(-5, 65))) for _ in range(500)]
+    visits = [
+        (rng.choice(hosts), rng.choice(paths), hour(rng.randrange(-5, 65))) for _ in range(500)
+    ]
 
     def verdict(host: str, path: str, moment: datetime) -> tuple:
-        so_far = sorted((at, ACTIONS.index(act), pattern) for pattern, act, _, at in entries if at <= moment)
+        so_far = sorted(
+            (at, ACTIONS.index(act), pattern) for pattern, act, _, at in entries if at <= moment
+        )
         state = {pattern: ACTIONS[number] for _, number, pattern in so_far}
         covering = [h + p for h in hosts if host.endswith(h) for p in paths if path.startswith(p)]
         listed = [pattern for pattern in covering if state.get(pattern, "remove") != "remove"]
         return (state[listed[-1]] == "block", listed[-1]) if listed else (False, None)
 
-    captures = [(n, f"https://{host}{path}", at, "extra") for n, (host, path, at) in enumerate(visits)]
+    captures = [
+        (n, f"https://{host}{path}", at, "extra") for n, (host, path, at) in enumerate(visits)
+    ]
     judged = judge_captures(frame(spark, captures * 2, CAPTURES), frame(spark, entries, ENTRIES))
     expected = [(number, *verdict(*visit)) for number, visit in enumerate(visits)]
     assert_same_rows(judged.select("row", "blocked", "pattern"), expected * 2)

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, frame, settings
 
 
 def vectors_of(spark, rows):
-    table = frame(spark, [(*row, "extra") for row in rows], "key long, values array<double>, vector string")
+    table = frame(
+        spark, [(*row, "extra") for row in rows], "key long, values array<double>, vector string"
+    )
     return quantized(table, "key", "values", scale=4)
 
 
@@ -21,8 +23,10 @@ def by_all_products(rows, k):
     vectors = {key: [math.floor(4 * x) for x in values] for key, values in rows}
     expected = []
     for query in (key for key in vectors if key % 5 == 0):
-        scores = {key: sum(a * b for a, b in zip(vectors[query], own)) for key, own in vectors.items()}
-        best = sorted(vectors.keys() - {query}, key=lambda key, known=scores: (-known[key], key))[:k]
+        scores = {
+            key: sum(a * b for a, b in zip(vectors[query], own)) for key, own in vectors.items()
+        }
+        best = [key for _, key in sorted((-scores[key], key) for key in scores if key != query)][:k]
         expected += [(query, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
     return expected
 
@@ -38,7 +42,9 @@ def test_the_best_are_found_among_ties_copies_and_odd_vectors(spark):
     rows = [(key, [rng.gauss(0, 1) * (1 + key % 3) for _ in range(3)]) for key in range(-50, 350)]
     rows += [(key, [2.0, -1.0, 3.0]) for key in range(400, 600)]
     rows += [(600, [0.0] * 3), (605, []), (610, [5.0]), (615, [1.0] * 5)]
-    unusable = [(700, None), (705, [1.0, None]), (710, [math.nan]), (715, [-math.inf]), (720, [1e30])]
+    unusable = [
+        (700, None), (705, [1.0, None]), (710, [math.nan]), (715, [-math.inf]), (720, [1e30])
+    ]
     with settings(spark, IN_SMALL_PIECES):
         vectors = vectors_of(spark, [*rows, *rows[:9], *unusable, (None, [9.0] * 3)])
         found = top_inner_products(vectors.where("id % 5 = 0"), vectors, 4, 16, 50)
@@ -50,12 +56,18 @@ def test_clusters_are_pruned_without_losing_an_answer(spark):
     vectors = vectors_of(spark, rows)
     queries, copies, _ = group_by_pivots(vectors.where("id % 5 = 0"), vectors, 3, group_size=15)
     assert copies.count() < queries.select("group").distinct().count() * len(rows) / 4
-    assert_same_rows(top_inner_products(queries.drop("group"), vectors, 3, 15), by_all_products(rows, 3))
+    assert_same_rows(
+        top_inner_products(queries.drop("group"), vectors, 3, 15), by_all_products(rows, 3)
+    )
 
 
 @pytest.mark.parametrize(
-    "rows", [[], [(0, [1.0])], [(0, [2.0**28 + 0.25] * 2), (1, [2.0**28, 0.25]), (2, [2.0**28, 0.5])]]
+    "rows", [
+        [], [(0, [1.0])], [(0, [2.0**28 + 0.25] * 2), (1, [2.0**28, 0.25]), (2, [2.0**28, 0.5])]
+    ]
 )
 def test_few_candidates_are_all_returned_with_exact_scores(spark, rows):
     vectors = vectors_of(spark, rows)
-    assert_same_rows(top_inner_products(vectors.where("id % 5 = 0"), vectors, 5), by_all_products(rows, 5))
+    assert_same_rows(
+        top_inner_products(vectors.where("id % 5 = 0"), vectors, 5), by_all_products(rows, 5)
+    )
