@@ -2,47 +2,51 @@
 
 Documents with equal sets are first folded into one. The others meet in a bucket wherever a band of
 their registers is equal. A pair from a bucket is estimated from its sketches, and unless that rules
-it out, verified on its full sets. Buckets are worked off in two rounds, so that a large one costs no
-more than its size where that is possible:
+it out, verified on its full sets. Buckets are worked off in two rounds, so that a large one costs
+no more than its size where that is possible:
 
-1. Each member is compared with the bucket's smallest set. That joins nearly all of a family.
+1. Each member is compared with the bucket's most central one. That joins nearly all of a family.
 2. Where members still lie in different components, those are compared with each other, in tiles of
    bounded size. A crowded bucket first sheds the members that have too much text of their own to
    match anyone, such as documents that only share a long footer.
 
-No bucket is capped, so a link is missed only if its sketches agree in no band or mislead the
-estimate. At the threshold the defaults make that less likely than one in a million.
+Pairs never leave their tile, only the links that join two components do. No bucket is capped, so a
+link is missed only if its sketches agree in no band or mislead the estimate. At the threshold the
+defaults make that less likely than one in a million.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays, setsketch
 from tablewright.llm.corpus import texts_of
 from tablewright.llm.steps import Batches, gathered, map_batches, store, store_outcome
 from tablewright.operators.components import connected_components
+from tablewright.operators.labelled import as_rows, record
 from tablewright.operators.lookup import bloom_filtered
 from tablewright.operators.skew import skew_join, with_group_totals
 
 # A pair goes unverified if its sketches are e**16 times likelier below the threshold than above.
 _DECISIVE_EVIDENCE = 16.0
 
+_PAIRS_AT_ONCE = 20_000
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Which documents are linked, and how the search for them is laid out.
 
-    ``tile_size`` and ``crowded_bucket`` change how the work is spread, and never the result.
+    ``tile_size`` and ``crowded_pairs`` change how the work is spread, and never the result.
     """
 
     percent: int = 75
@@ -50,7 +54,7 @@ class Similarity:
     bands: int = 40
     band_registers: int = 4
     tile_size: int = 256
-    crowded_bucket: int = 2048
+    crowded_pairs: int = 2**22
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -81,37 +85,45 @@ def _sketch_texts(batches: Batches, rule: Similarity) -> Iterator[dict]:
         }
 
 
-def _likely_pairs(batches: Batches, rule: Similarity) -> Iterator[dict]:
-    """The pairs of a left and a right member of a tile that their sketches do not rule out."""
-    for batch in arrays.whole_groups(batches, "tile"):
-        tiles, bands, doc_ids, components, sizes, is_left, is_right = (
-            np.asarray(batch[name])
-            for name in ("tile", "band", "doc_id", "component", "n_shingles", "is_left", "is_right")
+def _likely_pairs(batch: pa.RecordBatch, rule: Similarity) -> Iterator[np.ndarray]:
+    """The rows of a left and a right member of a tile that their sketches do not rule out."""
+    tiles, bands, components, sizes, is_left, is_right = (
+        np.asarray(batch[name])
+        for name in ("tile", "band", "component", "n_shingles", "is_left", "is_right")
+    )
+    registers = arrays.flat_bytes(batch["registers"])[0].view(setsketch.REGISTER)
+    registers = registers.reshape(len(batch), -1)
+    lefts, rights = np.flatnonzero(is_left), np.flatnonzero(is_right)
+    firsts = np.searchsorted(tiles[rights], tiles[lefts])
+    counts = np.searchsorted(tiles[rights], tiles[lefts], "right") - firsts
+    for begin, end in arrays.portions(counts, _PAIRS_AT_ONCE):
+        one = np.repeat(lefts[begin:end], counts[begin:end])
+        other = rights[arrays.ranges(firsts[begin:end], counts[begin:end])]
+        smaller, larger = np.sort([sizes[one], sizes[other]], axis=0)
+        is_open = (components[one] != components[other]) & (~is_left[other] | (one < other))
+        is_open &= 100 * smaller >= rule.percent * larger
+        one, other = one[is_open], other[is_open]
+
+        a, b = registers[one], registers[other]
+        estimates, evidence = setsketch.estimate_jointly(
+            a, b, sizes[one], sizes[other], rule.percent / 100
         )
-        registers = arrays.flat_bytes(batch["registers"])[0].view(setsketch.REGISTER)
-        registers = registers.reshape(len(batch), -1)
-        lefts, rights = np.flatnonzero(is_left), np.flatnonzero(is_right)
-        firsts = np.searchsorted(tiles[rights], tiles[lefts])
-        counts = np.searchsorted(tiles[rights], tiles[lefts], "right") - firsts
-        for begin, end in arrays.portions(counts, 20_000):
-            one = np.repeat(lefts[begin:end], counts[begin:end])
-            other = rights[arrays.ranges(firsts[begin:end], counts[begin:end])]
-            smaller, larger = np.sort([sizes[one], sizes[other]], axis=0)
-            is_open = (components[one] != components[other]) & (~is_left[other] | (one < other))
-            is_open &= 100 * smaller >= rule.percent * larger
-            one, other = one[is_open], other[is_open]
-
-            a, b = registers[one], registers[other]
-            _, evidence = setsketch.estimate_jointly(a, b, sizes[one], sizes[other], rule.percent / 100)
-            # A pair that also shares an earlier band is dealt with there.
-            agree = (a == b).reshape(-1, rule.bands, rule.band_registers).all(axis=2)
-            is_likely = (evidence < _DECISIVE_EVIDENCE) & (agree.argmax(axis=1) >= bands[one])
-            ends = np.sort([doc_ids[one[is_likely]], doc_ids[other[is_likely]]], axis=0)
-            yield {"tile": tiles[one[is_likely]], "src": ends[1], "dst": ends[0]}
+        # A pair that also shares an earlier band is dealt with there.
+        agree = (a == b).reshape(-1, rule.bands, rule.band_registers).all(axis=2)
+        is_likely = (evidence < _DECISIVE_EVIDENCE) & (agree.argmax(axis=1) >= bands[one])
+        yield np.column_stack([one, other])[is_likely][np.argsort(-estimates[is_likely])]
+
+
+def _members_with_likely_partners(batches: Batches, rule: Similarity) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.whole_groups(batches, "tile"):
+        has_partner = np.zeros(len(batch), bool)
+        for pairs in _likely_pairs(batch, rule):
+            has_partner[pairs] = True
+        yield batch.filter(has_partner)
 
 
 def _verified_links(batches: Batches, rule: Similarity) -> Iterator[dict]:
-    """Compare full sets, but for pairs that the links so far already connect."""
+    """Compare the full sets of likely pairs, unless the links so far already connect them."""
     parents: dict[int, int] = {}
 
     def root(component: int) -> int:
@@ -122,14 +134,11 @@ def _verified_links(batches: Batches, rule: Similarity) -> Iterator[dict]:
 
     for batch in arrays.whole_groups(arrays.slices(batches, 4 * arrays.SLICE_BYTES), "tile"):
         parents.clear()
-        doc_ids = batch["doc_id"].to_pylist()
-        components, sets = dict(zip(doc_ids, batch["component"].to_pylist())), {}
+        doc_ids, components = batch["doc_id"].to_numpy(), batch["component"].to_pylist()
+        sets, links = [], []
         for part in arrays.slices([batch]):
-            sets.update(zip(part["doc_id"].to_pylist(), shingle_sets(part["text"], rule.shingle_words)))
-        partners, rows = arrays.flat_list(batch["partners"])
-        links = []
-        for row, other in zip(rows.tolist(), partners.to_numpy().tolist()):
-            one = doc_ids[row]
+            sets += shingle_sets(part["text"], rule.shingle_words)
+        for one, other in chain.from_iterable(p.tolist() for p in _likely_pairs(batch, rule)):
             roots = root(components[one]), root(components[other])
             if roots[0] == roots[1]:
                 continue
@@ -137,7 +146,8 @@ def _verified_links(batches: Batches, rule: Similarity) -> Iterator[dict]:
             if 100 * shared >= rule.percent * (len(sets[one]) + len(sets[other]) - shared):
                 parents[max(roots)] = min(roots)
                 links.append((one, other))
-        yield {"src": [link[0] for link in links], "dst": [link[1] for link in links]}
+        src, dst = doc_ids[np.array(links, np.int64).reshape(-1, 2).T]
+        yield {"src": src, "dst": dst}
 
 
 def _list_shingles(batches: Batches, rule: Similarity) -> Iterator[dict]:
@@ -166,7 +176,8 @@ class _Search:
             "bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
         )
         divided = self._in_divided_buckets(labelled)
-        is_crowded = F.col("outsiders") > self.rule.crowded_bucket
+        open_pairs = F.col("outsiders").cast("double") * (F.col("outsiders") + F.col("insiders"))
+        is_crowded = open_pairs > self.rule.crowded_pairs
         if divided.where(is_crowded).count():
             hopeful = self._without_loners(divided.where(is_crowded)).select(labelled.columns)
             divided = self._in_divided_buckets(
@@ -177,35 +188,34 @@ class _Search:
         return connected_components(links.union(more)).toDF("doc_id", "component")
 
     def _seats(self) -> DataFrame:
-        """The members of each bucket that has several, with its smallest set as the ``hub``."""
+        """The members of each bucket that has several, with the most central one as its ``hub``.
+
+        The nearer a text is to the original of its family, the more company it has over all bands.
+        """
         width = self.rule.band_registers * setsketch.REGISTER.itemsize
         values = F.substring("registers", F.col("band") * width + 1, width)
-        seats = self.sketches.withColumn(
+        banded = self.sketches.withColumn(
             "band", F.explode(F.sequence(F.lit(0), F.lit(self.rule.bands - 1)))
-        ).select(F.xxhash64("band", values).alias("bucket"), "band", "doc_id", "n_shingles")
-        # Among equally small sets the same one wins in every band, so that pairs coincide.
-        rank = F.shiftleft("n_shingles", 32) + F.hash("doc_id")
-        buckets = seats.groupBy("bucket").agg(
-            F.count("*").alias("members"), F.min_by("doc_id", rank).alias("hub")
-        )
+        ).select(F.xxhash64("band", values).alias("bucket"), "band", "doc_id")
+        buckets = banded.groupBy("bucket").agg(F.count("*").alias("members"))
         shared = store(buckets.where(F.col("members") > 1), "buckets")
-        seated = bloom_filtered(seats.drop("n_shingles"), shared, ["bucket"])
-        return store(skew_join(seated, shared, "bucket"), "seats")
+        company = F.sum(F.col("members") - 1).over(Window.partitionBy("doc_id"))
+        seats = store(skew_join(banded, shared, "bucket").withColumn("company", company), "seats")
+        hub = F.max(F.struct("company", "doc_id"))["doc_id"].alias("hub")
+        return skew_join(seats, store(seats.groupBy("bucket").agg(hub), "hubs"), "bucket")
 
     def _blocks(self, members: str) -> Column:
         return F.ceil(F.col(members) / self.rule.tile_size)
 
     def _tiles_around_hubs(self, seats: DataFrame) -> DataFrame:
-        is_hub, blocks = F.col("doc_id") == F.col("hub"), self._blocks("members")
-        own = F.array(F.pmod(F.xxhash64("doc_id"), blocks))
-        visited = F.when(is_hub, F.sequence(F.lit(0), blocks - 1)).otherwise(own)
-        return seats.withColumn("block", F.explode(visited)).select(
-            F.xxhash64("bucket", "block").alias("tile"),
-            F.lit(0).alias("band"),
-            "doc_id",
-            F.col("doc_id").alias("component"),
-            is_hub.alias("is_left"),
-            (~is_hub).alias("is_right"),
+        """A tile for each hub with each block of the documents that share a bucket with it."""
+        spokes = store(seats.where("doc_id != hub").select("hub", "doc_id").distinct(), "spokes")
+        sizes = store(spokes.groupBy("hub").count(), "hubs")
+        tile = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), self._blocks("count"))).alias("tile")
+        ends = [record(doc_id=F.col(end), is_left=end == "hub") for end in ("hub", "doc_id")]
+        members = skew_join(spokes, sizes, "hub").select(tile, as_rows(ends)).distinct()
+        return members.withColumns(
+            {"is_right": ~F.col("is_left"), "band": F.lit(0), "component": F.col("doc_id")}
         )
 
     def _in_divided_buckets(self, seats: DataFrame) -> DataFrame:
@@ -221,12 +231,14 @@ class _Search:
                 (F.sum("count") - F.max("count")).alias("outsiders"),
             )
         )
-        return store(skew_join(seats, buckets.where(F.col("outsiders") > 0), "bucket"), "divided")
+        divided = store(buckets.where(F.col("outsiders") > 0), "buckets")
+        return store(skew_join(seats, divided, "bucket"), "seats")
 
     def _tiles_across(self, seats: DataFrame) -> DataFrame:
         """A tile for each block of outsiders with itself, each later one and each of insiders."""
         is_insider = F.col("component") == F.col("largest")
-        outer, inner, chance = self._blocks("outsiders"), self._blocks("insiders"), F.xxhash64("doc_id")
+        outer, inner = self._blocks("outsiders"), self._blocks("insiders")
+        chance = F.xxhash64("doc_id")
         block = F.when(is_insider, outer + F.pmod(chance, inner)).otherwise(F.pmod(chance, outer))
         met = F.sequence(F.lit(0), F.when(is_insider, outer).otherwise(outer + inner) - 1)
         return seats.withColumn("met", F.explode(met)).select(
@@ -239,7 +251,7 @@ class _Search:
         )
 
     def _without_loners(self, seats: DataFrame) -> DataFrame:
-        """Drop the seats of documents whose unshared shingles alone keep them below the threshold."""
+        """Drop the documents whose unshared shingles alone keep them below the threshold."""
         involved = bloom_filtered(self.texts, seats, ["doc_id"]).join(seats, "doc_id", "left_semi")
         unshared = (
             map_batches(involved, _list_shingles, "doc_id bigint, shingle bigint", self.rule)
@@ -257,21 +269,14 @@ class _Search:
         )
 
     def _links(self, tiles: DataFrame) -> DataFrame:
-        """Verified edges ``(src, dst)``. A text goes to a tile once, and only for a likely pair."""
-        sketched = gathered(tiles.join(self.sketches.drop("digest"), "doc_id"), "tile")
-        likely = map_batches(sketched, _likely_pairs, "tile bigint, src bigint, dst bigint", self.rule)
-        wanted = (
-            likely.groupBy("src", "dst")
-            .agg(F.min("tile").alias("tile"))
-            .select("tile", "dst", F.explode(F.array("src", "dst")).alias("doc_id"))
-            .groupBy("tile", "doc_id")
-            .agg(F.collect_list(F.nullif("dst", "doc_id")).alias("partners"))
-            .join(tiles.select("tile", "doc_id", "component"), ["tile", "doc_id"])
-        )
-        wanted = store(wanted, "likely-pairs")
-        with_texts = bloom_filtered(self.texts, wanted, ["doc_id"]).join(wanted, "doc_id")
-        by_tile = gathered(with_texts, "tile")
-        return store(map_batches(by_tile, _verified_links, "src bigint, dst bigint", self.rule), "links")
+        """Verified edges ``(src, dst)``. A text goes to a tile only if it has a likely partner."""
+        members = gathered(tiles.join(self.sketches.drop("digest"), "doc_id"), "tile")
+        hopeful = map_batches(members, _members_with_likely_partners, members.schema, self.rule)
+        hopeful = store(hopeful, "members")
+        with_texts = bloom_filtered(self.texts, hopeful, ["doc_id"]).join(hopeful, "doc_id")
+        edge = "src bigint, dst bigint"
+        links = map_batches(gathered(with_texts, "tile"), _verified_links, edge, self.rule)
+        return store(links, "links")
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -279,12 +284,12 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
 
     Words lie between ASCII white space, with A to Z in lower case. Two documents are linked if the
     shingles that they share are at least ``rule.percent`` of those that either has. A row has its
-    ``doc_id``, its ``n_shingles``, the lowest id of its group as ``component_id``, and whether it is
-    that one and so ``kept``.
+    ``doc_id``, its ``n_shingles``, the lowest id of its group as ``component_id``, and whether it
+    is that one and so ``kept``.
 
     Documents are read by ``texts_of``. A text with too few words for a shingle is one shingle. One
-    without words has none and is linked to nothing, not even to another such text. No documents give
-    no rows.
+    without words has none and is linked to nothing, not even to another such text. No documents
+    give no rows.
     """
     texts = texts_of(docs)
 

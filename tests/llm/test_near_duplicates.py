@@ -30,7 +30,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
     assert not sketches(sets[:, :0]).any()
 
 
-@pytest.mark.parametrize(("only_one", "both", "only_other"), [(0, 3, 1), (50, 300, 50), (500, 200, 100)])
+@pytest.mark.parametrize(
+    ("only_one", "both", "only_other"), [(0, 3, 1), (50, 300, 50), (500, 200, 100)]
+)
 def test_the_joint_estimate_is_centred_and_no_worse_than_counting(only_one, both, only_other):
     sets = random_sets(500, only_one + both + only_other)
     one, other = sets[:, : only_one + both], sets[:, only_one:]
@@ -74,12 +76,16 @@ def groups_by_all_pairs(texts: dict[int, str | None]) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("rule", "layout"), [(Similarity(), {}), (Similarity(tile_size=4, crowded_bucket=5), IN_SMALL_PIECES)]
+    ("rule", "layout"), [
+        (Similarity(), {}), (Similarity(tile_size=4, crowded_pairs=40), IN_SMALL_PIECES)
+    ]
 )
 def test_groups_are_those_of_all_pairs(spark, rule, layout):
     texts = corpus_with_families()
     with settings(spark, layout):
-        assert_same_rows(near_duplicate_groups(documents(spark, texts), rule), groups_by_all_pairs(texts))
+        assert_same_rows(
+            near_duplicate_groups(documents(spark, texts), rule), groups_by_all_pairs(texts)
+        )
 
 
 def test_no_documents_give_no_rows(spark):
