@@ -49,24 +49,30 @@ def _measure(ranged: DataFrame) -> list[Row]:
 
 
 def _sample_splitters(
-    ranged: DataFrame, overfull: list[int], range_size: float, seed: int
+    ranged: DataFrame, overfull: list[Row], range_size: float, seed: int
 ) -> dict[int, list[str]]:
-    """New splitters inside each overfull range, about ``range_size`` apart."""
+    """New splitters inside each overfull range, about ``range_size`` apart.
+
+    A splitter lies before all rows of its key, unless that key has filled a range by itself.
+    """
     spacing = range_size / _SAMPLES_PER_RANGE
-    chance = F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(2**53)) / 2**53
+    chance = F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(2**53)) / 2**53
+    opened_by = {total.range: total.first_key for total in overfull}
+    key = F.col("place.key")
     sample = (
         ranged.where(chance * spacing < F.col("size"))
-        .where(F.col("range").isin(overfull))
+        .where(F.col("range").isin(list(opened_by)))
+        .groupBy("range", "place")
+        # A sampled row stands for all the bytes among which it was drawn.
+        .agg(F.sum(F.greatest("size", F.lit(spacing))).alias("weight"))
         .orderBy("place")
-        .select("range", F.to_json("place"), "size")
+        .select("range", "weight", F.xxhash64(key), F.to_json(F.struct(key)), F.to_json("place"))
     )
     splitters, filled = defaultdict(list), defaultdict(float)
-    for number, place, size in sample.collect():
-        # A sampled row stands for all the bytes among which it was drawn.
-        weight = max(size, spacing)
+    for number, weight, key_hash, before_key, before_row in sample.collect():
         if filled[number] + weight > range_size:
-            splitters[number].append(place)
-            filled[number] = 0
+            splitters[number].append(before_row if key_hash == opened_by[number] else before_key)
+            filled[number], opened_by[number] = 0, key_hash
         filled[number] += weight
     return splitters
 
@@ -78,7 +84,7 @@ def _find_ranges(places: DataFrame, count: int) -> tuple[list[str], list[Row]]:
         ranged = places.withColumn("range", _range_of(F.col("place"), splitters, place_type))
         totals = _measure(ranged)
         share = sum(total.size for total in totals) / count
-        overfull = [t.range for t in totals if t.size > _OVERFULL * share and t.is_divisible]
+        overfull = [t for t in totals if t.size > _OVERFULL * share and t.is_divisible]
         if not overfull:
             return splitters, totals
         added = _sample_splitters(ranged, overfull, share, seed=len(splitters))
@@ -134,11 +140,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
     place = F.struct(key.alias("key"), tie_break.alias("tie_break"))
-    places = df.select(
-        place.alias("place"),
-        F.greatest(size.cast("long"), F.lit(1)).alias("size"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+    places = df.select(place.alias("place"), F.greatest(size.cast("long"), F.lit(1)).alias("size"))
     count = max(shards * _RANGES_PER_SHARD, shuffle_partitions(df.sparkSession) * _RANGES_PER_TASK)
     with scratch_scope():
         splitters, totals = _find_ranges(store(places, "places"), count)
