@@ -1,13 +1,13 @@
 """Grouping documents whose sets of word shingles nearly coincide, by banded SetSketch registers.
 
 Documents with equal sets are first folded into one. The others meet in a bucket wherever a band of
-their registers is equal. A pair from a bucket is estimated from its sketches, and unless that rules
-it out, verified on its full sets. Buckets are worked off in two rounds, so that a large one costs
-no more than its size where that is possible:
+their registers is equal. The most central member of a bucket is its hub, and all buckets of one hub
+form its circle, so a family that meets in twenty bands is dealt with once. A pair from a circle is
+estimated from its sketches, and unless that rules it out, verified on its full sets:
 
-1. Each member is compared with the bucket's most central one. That joins nearly all of a family.
+1. Each member is compared with the hub. That joins nearly all of a family, at a cost of its size.
 2. Where members still lie in different components, those are compared with each other, in tiles of
-   bounded size. A crowded bucket first sheds the members that have too much text of their own to
+   bounded size. A crowded circle first sheds the members that have too much text of their own to
    match anyone, such as documents that only share a long footer.
 
 Pairs never leave their tile, only the links that join two components do. No bucket is capped, so a
@@ -87,9 +87,9 @@ def _sketch_texts(batches: Batches, rule: Similarity) -> Iterator[dict]:
 
 def _likely_pairs(batch: pa.RecordBatch, rule: Similarity) -> Iterator[np.ndarray]:
     """The rows of a left and a right member of a tile that their sketches do not rule out."""
-    tiles, bands, components, sizes, is_left, is_right = (
+    tiles, components, sizes, is_left, is_right = (
         np.asarray(batch[name])
-        for name in ("tile", "band", "component", "n_shingles", "is_left", "is_right")
+        for name in ("tile", "component", "n_shingles", "is_left", "is_right")
     )
     registers = arrays.flat_bytes(batch["registers"])[0].view(setsketch.REGISTER)
     registers = registers.reshape(len(batch), -1)
@@ -104,13 +104,10 @@ def _likely_pairs(batch: pa.RecordBatch, rule: Similarity) -> Iterator[np.ndarra
         is_open &= 100 * smaller >= rule.percent * larger
         one, other = one[is_open], other[is_open]
 
-        a, b = registers[one], registers[other]
         estimates, evidence = setsketch.estimate_jointly(
-            a, b, sizes[one], sizes[other], rule.percent / 100
+            registers[one], registers[other], sizes[one], sizes[other], rule.percent / 100
         )
-        # A pair that also shares an earlier band is dealt with there.
-        agree = (a == b).reshape(-1, rule.bands, rule.band_registers).all(axis=2)
-        is_likely = (evidence < _DECISIVE_EVIDENCE) & (agree.argmax(axis=1) >= bands[one])
+        is_likely = evidence < _DECISIVE_EVIDENCE
         yield np.column_stack([one, other])[is_likely][np.argsort(-estimates[is_likely])]
 
 
@@ -167,28 +164,27 @@ class _Search:
 
     def components(self) -> DataFrame:
         """A label in ``component`` for each ``doc_id`` that has any link."""
-        seats = self._seats()
-        links = self._links(self._tiles_around_hubs(seats))
+        circles = self._circles()
+        links = self._links(self._tiles_around_hubs(circles))
         components = connected_components(links).toDF("doc_id", "component")
 
-        others = seats.where((F.col("members") > 2) & (F.col("doc_id") != F.col("hub")))
-        labelled = others.join(components, "doc_id", "left").select(
-            "bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        labelled = circles.join(components, "doc_id", "left").select(
+            "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")
         )
-        divided = self._in_divided_buckets(labelled)
+        divided = self._in_divided_circles(labelled)
         open_pairs = F.col("outsiders").cast("double") * (F.col("outsiders") + F.col("insiders"))
         is_crowded = open_pairs > self.rule.crowded_pairs
         if divided.where(is_crowded).count():
             hopeful = self._without_loners(divided.where(is_crowded)).select(labelled.columns)
-            divided = self._in_divided_buckets(
+            divided = self._in_divided_circles(
                 divided.where(~is_crowded).select(labelled.columns).union(hopeful)
             )
         if not divided.count() or not (more := self._links(self._tiles_across(divided))).count():
             return components
         return connected_components(links.union(more)).toDF("doc_id", "component")
 
-    def _seats(self) -> DataFrame:
-        """The members of each bucket that has several, with the most central one as its ``hub``.
+    def _circles(self) -> DataFrame:
+        """Each ``doc_id`` with the ``hub`` of each of its buckets, unless it is that hub itself.
 
         The nearer a text is to the original of its family, the more company it has over all bands.
         """
@@ -196,77 +192,73 @@ class _Search:
         values = F.substring("registers", F.col("band") * width + 1, width)
         banded = self.sketches.withColumn(
             "band", F.explode(F.sequence(F.lit(0), F.lit(self.rule.bands - 1)))
-        ).select(F.xxhash64("band", values).alias("bucket"), "band", "doc_id")
-        buckets = banded.groupBy("bucket").agg(F.count("*").alias("members"))
-        shared = store(buckets.where(F.col("members") > 1), "buckets")
-        company = F.sum(F.col("members") - 1).over(Window.partitionBy("doc_id"))
+        ).select(F.xxhash64("band", values).alias("bucket"), "doc_id")
+        shared = store(banded.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+        company = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
         seats = store(skew_join(banded, shared, "bucket").withColumn("company", company), "seats")
         hub = F.max(F.struct("company", "doc_id"))["doc_id"].alias("hub")
-        return skew_join(seats, store(seats.groupBy("bucket").agg(hub), "hubs"), "bucket")
+        seated = skew_join(seats, store(seats.groupBy("bucket").agg(hub), "hubs"), "bucket")
+        return store(seated.where("doc_id != hub").select("hub", "doc_id").distinct(), "circles")
 
     def _blocks(self, members: str) -> Column:
         return F.ceil(F.col(members) / self.rule.tile_size)
 
-    def _tiles_around_hubs(self, seats: DataFrame) -> DataFrame:
-        """A tile for each hub with each block of the documents that share a bucket with it."""
-        spokes = store(seats.where("doc_id != hub").select("hub", "doc_id").distinct(), "spokes")
-        sizes = store(spokes.groupBy("hub").count(), "hubs")
+    def _tiles_around_hubs(self, circles: DataFrame) -> DataFrame:
+        """A tile for each hub with each block of its circle."""
+        sizes = store(circles.groupBy("hub").count(), "hubs")
         tile = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), self._blocks("count"))).alias("tile")
         ends = [record(doc_id=F.col(end), is_left=end == "hub") for end in ("hub", "doc_id")]
-        members = skew_join(spokes, sizes, "hub").select(tile, as_rows(ends)).distinct()
-        return members.withColumns(
-            {"is_right": ~F.col("is_left"), "band": F.lit(0), "component": F.col("doc_id")}
-        )
-
-    def _in_divided_buckets(self, seats: DataFrame) -> DataFrame:
-        """The seats of the buckets that have ``outsiders`` beside their ``largest`` component."""
-        seats = store(seats, "labelled-seats")
-        buckets = (
-            seats.groupBy("bucket", "component")
+        members = skew_join(circles, sizes, "hub").select(tile, as_rows(ends)).distinct()
+        return members.withColumns({"is_right": ~F.col("is_left"), "component": F.col("doc_id")})
+
+    def _in_divided_circles(self, members: DataFrame) -> DataFrame:
+        """The members of circles that have ``outsiders`` beside their ``largest`` component."""
+        members = store(members, "circles")
+        parts = (
+            members.groupBy("hub", "component")
             .count()
-            .groupBy("bucket")
+            .groupBy("hub")
             .agg(
                 F.max(F.struct("count", "component"))["component"].alias("largest"),
                 F.max("count").alias("insiders"),
                 (F.sum("count") - F.max("count")).alias("outsiders"),
             )
         )
-        divided = store(buckets.where(F.col("outsiders") > 0), "buckets")
-        return store(skew_join(seats, divided, "bucket"), "seats")
+        divided = store(parts.where(F.col("outsiders") > 0), "hubs")
+        return store(skew_join(members, divided, "hub"), "circles")
 
-    def _tiles_across(self, seats: DataFrame) -> DataFrame:
+    def _tiles_across(self, members: DataFrame) -> DataFrame:
         """A tile for each block of outsiders with itself, each later one and each of insiders."""
         is_insider = F.col("component") == F.col("largest")
         outer, inner = self._blocks("outsiders"), self._blocks("insiders")
         chance = F.xxhash64("doc_id")
         block = F.when(is_insider, outer + F.pmod(chance, inner)).otherwise(F.pmod(chance, outer))
         met = F.sequence(F.lit(0), F.when(is_insider, outer).otherwise(outer + inner) - 1)
-        return seats.withColumn("met", F.explode(met)).select(
-            F.xxhash64("bucket", F.least(block, "met"), F.greatest(block, "met")).alias("tile"),
-            "band",
+        return members.withColumn("met", F.explode(met)).select(
+            F.xxhash64("hub", F.least(block, "met"), F.greatest(block, "met")).alias("tile"),
             "doc_id",
             "component",
             (block <= F.col("met")).alias("is_left"),
             (block >= F.col("met")).alias("is_right"),
         )
 
-    def _without_loners(self, seats: DataFrame) -> DataFrame:
+    def _without_loners(self, members: DataFrame) -> DataFrame:
         """Drop the documents whose unshared shingles alone keep them below the threshold."""
-        involved = bloom_filtered(self.texts, seats, ["doc_id"]).join(seats, "doc_id", "left_semi")
+        texts = bloom_filtered(self.texts, members, ["doc_id"]).join(members, "doc_id", "left_semi")
         unshared = (
-            map_batches(involved, _list_shingles, "doc_id bigint, shingle bigint", self.rule)
+            map_batches(texts, _list_shingles, "doc_id bigint, shingle bigint", self.rule)
             .groupBy("shingle")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
             .groupBy("doc_id")
             .agg(F.count_if(F.col("holders") == 1).alias("unshared"))
         )
-        sized = seats.join(self.sketches.select("doc_id", "n_shingles"), "doc_id")
+        sized = members.join(self.sketches.select("doc_id", "n_shingles"), "doc_id")
         measured = store(sized.join(unshared, "doc_id", "left").fillna(0, "unshared"), "unshared")
+        fewest = store(measured.groupBy("hub").agg(F.min("unshared").alias("fewest")), "hubs")
         most_shared = F.col("n_shingles") - F.col("unshared")
-        least_union = F.col("n_shingles") + F.col("fewest_unshared")
-        return with_group_totals(measured, "bucket", fewest_unshared=F.min("unshared")).where(
-            100 * most_shared >= self.rule.percent * least_union
-        )
+        least_union = F.col("n_shingles") + F.col("fewest")
+        may_link = 100 * most_shared >= self.rule.percent * least_union
+        return skew_join(measured, fewest, "hub").where(may_link)
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Verified edges ``(src, dst)``. A text goes to a tile only if it has a likely partner."""
