@@ -1,6 +1,6 @@
 """Narrowing a corpus down to the regions in which a window could occur twice.
 
-The anchor of a window is the least hash among its pieces of half its length (Schleimer, Wilkerson
+The anchor of a window is the least hash among its pieces of a fixed length (Schleimer, Wilkerson
 and Aiken, "Winnowing", 2003). It depends on nothing outside the window, so equal windows have equal
 anchors. Neighbouring windows mostly owe theirs to the same piece, and form a run. A run whose
 anchor no other run has holds no repeated window. So one short record per run is shuffled, in place
@@ -9,6 +9,7 @@ of one per window, and nothing that repeats is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from tablewright.llm import arrays
 from tablewright.llm.steps import Batches, gathered, map_batches, store, store_outcome
 
+# Shorter pieces give fewer runs, but more of them recur by chance.
+_PIECE_SHARE = 0.6
+
 # Anchors that repeat within this much text are settled before the shuffle.
-_COMBINED_BYTES = 2**23
+_COMBINED_BYTES = 2**22
 
 # So much text is hashed at a time, which keeps the work in the processor's cache.
 _HASHED_BYTES = 2**18
@@ -41,7 +45,7 @@ RunFinder = Callable[[pa.Array, int], Runs]
 
 
 def _runs(units: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
-    piece = (window + 1) // 2
+    piece = math.ceil(_PIECE_SHARE * window)
     pieces = arrays.scrambled(arrays.window_hashes(units, piece), 0)
     anchors = arrays.window_minima(pieces, window - piece + 1)
     # A run ends where another piece becomes the least or ties with it, and at the edges of texts.
@@ -127,12 +131,16 @@ def recurring_regions(texts: DataFrame, find_runs: RunFinder, window: int) -> Da
 
     def regions() -> DataFrame:
         columns = "doc_id bigint, recurs boolean, anchor bigint, span bigint"
-        records = map_batches(texts, _anchor_records, columns, find_runs, window)
+        # A task that runs again must form the same batches, to send each record to the same place.
+        in_order = texts.sortWithinPartitions("doc_id")
+        records = map_batches(in_order, _anchor_records, columns, find_runs, window)
         recurring = map_batches(
             gathered(records, "anchor"), _recurring_records, "doc_id bigint, span bigint"
         )
         by_doc = gathered(recurring, "doc_id").groupBy("doc_id")
-        marked = texts.join(store(by_doc.agg(F.collect_list("span").alias("spans")), "runs"), "doc_id")
+        marked = texts.join(
+            store(by_doc.agg(F.collect_list("span").alias("spans")), "runs"), "doc_id"
+        )
         cut = map_batches(marked, _cut_regions, "doc_id bigint, start int, text binary")
         return cut.withColumn("region_id", F.monotonically_increasing_id())
 

@@ -27,6 +27,7 @@ from tablewright.llm.steps import Batches, gathered, map_batches, store, store_o
 from tablewright.llm.suffix_array import byte_rows, maximal_repeats
 from tablewright.operators.skew import skew_join
 from tablewright.session import setting
+from tablewright.sources.parquet import empty_table
 
 # The sample is sized to see an anchor at the ``hotKeyRows`` limit about this many times.
 _SIGHTINGS = 100
@@ -127,42 +128,60 @@ def _single_windows(runs: DataFrame, min_length: int) -> DataFrame:
     return runs.withColumn("offset", offsets).withColumns(cut).drop("offset")
 
 
-def _occurrences(runs: DataFrame, min_length: int, are_folded: bool = False) -> DataFrame:
-    def scanned(rows: DataFrame) -> DataFrame:
-        return map_batches(gathered(rows, "anchor"), _scan_shards, _OCCURRENCES, min_length)
-
+def _set_crowds_aside(
+    runs: DataFrame, min_length: int, are_folded: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The runs that can be scanned, gathered by anchor, and the occurrences in all others."""
     anchors = _crowded_anchors(runs)
     if anchors.isEmpty():
-        return scanned(runs)
+        nothing = empty_table(runs.sparkSession, StructType.fromDDL(_OCCURRENCES))
+        return gathered(runs, "anchor"), nothing
+    others = gathered(skew_join(runs, anchors, "anchor", "left_anti"), "anchor")
     crowded = store(skew_join(runs, anchors, "anchor", "left_semi"), "crowded-runs")
     if are_folded:
-        rest = _occurrences(_single_windows(crowded, min_length), min_length)
-    else:
-        rest = _through_folded_copies(crowded, min_length)
-    return scanned(skew_join(runs, anchors, "anchor", "left_anti")).unionByName(rest)
+        return others, _occurrences(_single_windows(crowded, min_length), min_length)
+    return others, _through_folded_copies(crowded, min_length)
 
 
-def _repeat_groups(texts: DataFrame, min_length: int) -> DataFrame:
+def _occurrences(runs: DataFrame, min_length: int, are_folded: bool = False) -> DataFrame:
+    shards, in_crowds = _set_crowds_aside(runs, min_length, are_folded)
+    return map_batches(shards, _scan_shards, _OCCURRENCES, min_length).unionByName(in_crowds)
+
+
+def _recurring_runs(texts: DataFrame, min_length: int) -> DataFrame:
     regions = recurring_regions(texts, byte_runs, min_length).drop("region_id")
-    found = _occurrences(map_batches(regions, _cut_runs, _RUNS, min_length), min_length)
-    return found.select(*_GROUP, "doc_id", "start")
+    return map_batches(regions, _cut_runs, _RUNS, min_length)
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """One row for each occurrence of each repeat of at least ``min_length`` UTF-8 bytes.
 
-    A repeat is named by its earliest place, ``first_doc_id`` and ``first_start``, with its ``length``.
-    ``occurrences`` counts its rows, and ``doc_id`` and ``start`` say where this one is. Repeats within
-    one document count. Documents are read by ``texts_of``.
+    A repeat is named by its earliest place, ``first_doc_id`` and ``first_start``, with its
+    ``length``. ``occurrences`` counts its rows, and ``doc_id`` and ``start`` say where this one is.
+    Repeats within one document count. Documents are read by ``texts_of``.
     """
-    return _repeat_groups(texts_of(docs), min_length)
+    runs = _recurring_runs(texts_of(docs), min_length)
+    return _occurrences(runs, min_length).select(*_GROUP, "doc_id", "start")
+
+
+def _scan_for_later_spans(batches: Batches, min_length: int) -> Iterator[dict]:
+    """The occurrences outside their repeat's first document, with nested ones merged."""
+    for found in _scan_shards(batches, min_length):
+        is_later = found["doc_id"] > found["first_doc_id"]
+        doc_ids, rows = np.unique(found["doc_id"][is_later], return_inverse=True)
+        starts = (rows << 32) + found["start"][is_later]
+        starts, ends, rows = arrays.merge_spans(starts, starts + found["length"][is_later], rows)
+        yield {"doc_id": doc_ids[rows], "start": starts - (rows << 32), "length": ends - starts}
 
 
 def _later_spans(texts: DataFrame, min_length: int) -> DataFrame:
     """The ``spans`` of each document that an earlier one has too, stored."""
 
     def spans() -> DataFrame:
-        later = _repeat_groups(texts, min_length).where(F.col("doc_id") > F.col("first_doc_id"))
+        shards, in_crowds = _set_crowds_aside(_recurring_runs(texts, min_length), min_length)
+        columns = "doc_id bigint, start int, length int"
+        later = map_batches(shards, _scan_for_later_spans, columns, min_length)
+        later = later.union(in_crowds.where("doc_id > first_doc_id").select(later.columns))
         listed = F.collect_list(F.struct("start", "length")).alias("spans")
         return gathered(later, "doc_id").groupBy("doc_id").agg(listed)
 
@@ -192,12 +211,12 @@ def _remove_spans(batches: Batches, whole_characters: bool) -> Iterator[dict]:
 def remove_repeated_bytes(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """Remove each byte that lies in ``min_length`` bytes which a document with a lower id also has.
 
-    A row has its ``doc_id``, the ``n_bytes`` of its text in UTF-8, how many are ``n_removed``, their
-    maximal ``spans``, and the bytes that are ``kept``.
+    A row has its ``doc_id``, the ``n_bytes`` of its text in UTF-8, how many are ``n_removed``,
+    their maximal ``spans``, and the bytes that are ``kept``.
 
-    Documents are read by ``texts_of``. One that is shorter than ``min_length``, an empty one included,
-    stays as it is, and so does one that only repeats itself. Of equal texts the lowest id keeps its
-    own. No documents give no rows.
+    Documents are read by ``texts_of``. One that is shorter than ``min_length``, an empty one
+    included, stays as it is, and so does one that only repeats itself. Of equal texts the lowest id
+    keeps its own. No documents give no rows.
     """
     texts = texts_of(docs)
     marked = texts.join(_later_spans(texts, min_length), "doc_id", "left")
