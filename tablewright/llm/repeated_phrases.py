@@ -31,8 +31,8 @@ from tablewright.operators.skew import skew_join
 # A longer passage becomes several that overlap, which bounds the depth of an automaton.
 _MAX_PASSAGE_WINDOWS = 2048
 
-# The text of the documents that share one automaton.
-_SHARD_BYTES = 2**19
+# The text of the documents that share one automaton. A larger one is slower at every word.
+_SHARD_BYTES = 2**17
 
 _WINDOWS = (
     "doc_id bigint, region_id bigint, position int, fingerprint bigint, check int, next_word bigint"
