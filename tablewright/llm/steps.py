@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -24,6 +25,7 @@ Batches = Iterable[pa.RecordBatch]
 
 _PACKAGE = "tablewright"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -36,8 +38,14 @@ def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Let the executors import this library, even if it is installed only where the job starts."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library, even if it is installed only where the job starts.
+
+    Unless the session has its own limit, they also get smaller Arrow batches than Spark's 64 MB,
+    of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()
@@ -50,6 +58,18 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+@contextmanager
+def one_heap() -> Iterator[None]:
+    """Let Arrow and NumPy reuse each other's memory during a task, and hand it back at the end."""
+    before = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.system_memory_pool().release_unused()
+        pa.set_memory_pool(before)
+
+
 def map_batches(
     df: DataFrame, function: Callable[..., Iterable[dict]], columns: str | StructType, *arguments
 ) -> DataFrame:
@@ -57,7 +77,7 @@ def map_batches(
 
     It yields dicts of NumPy or Arrow arrays, which are cast to the declared ``columns``.
     """
-    supply_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     fields = to_arrow_schema(schema)
 
@@ -66,8 +86,9 @@ def map_batches(
         return values.cast(field.type) if is_arrow else pa.array(values, field.type)
 
     def run(batches: Batches) -> Batches:
-        for result in function(batches, *arguments):
-            yield pa.record_batch([as_field(result[f.name], f) for f in fields], schema=fields)
+        with one_heap():
+            for result in function(batches, *arguments):
+                yield pa.record_batch([as_field(result[f.name], f) for f in fields], schema=fields)
 
     run.__name__ = function.__name__
     return df.mapInArrow(run, schema)

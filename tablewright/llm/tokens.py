@@ -20,13 +20,13 @@ from tokenizers import Tokenizer
 from tablewright.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 
 # So much text is encoded at a time.
-ENCODED_BYTES = 2**22
+ENCODED_BYTES = 2**21
 
 # Once the words that a worker knows take this much room, it forgets the less used half.
 _MAX_KNOWN_BYTES = 2**24
 
 # The library holds about a kilobyte for each text of a call.
-_TEXTS_PER_CALL = 10_000
+_TEXTS_PER_CALL = 2_000
 
 # First bytes of UTF-8 characters that may be white space.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -56,6 +56,8 @@ class _LoadedTokenizer:
     """A tokenizer together with the ids of the words that it has seen."""
 
     def __init__(self, path: str, specials_as_text: bool):
+        # A task has one core, so more threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

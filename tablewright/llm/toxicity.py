@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import arrays
 from tablewright.llm.corpus import texts_of
-from tablewright.llm.steps import store, supply_library
+from tablewright.llm.steps import one_heap, prepare_workers, store
 from tablewright.llm.string_kernel import Landmarks, SubsequenceKernel, WordMachine
 
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
@@ -124,10 +124,11 @@ class ToxicityModel:
 
         It depends on the text alone, so any table can be scored, with any rows and other columns.
         """
-        supply_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         def score_toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return self.scores(batches)
+            with one_heap():
+                yield from self.scores(batches)
 
         # Declared so that Spark does not score a text again for each use of its score.
         return F.arrow_udf(score_toxicity, "double").asNondeterministic()(text)
