@@ -94,5 +94,11 @@ def rows_without_keys(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]
     unwanted = unwanted.select(*keys)
     if is_small(unwanted) or not is_worth_filtering(table):
         return table.join(unwanted, list(keys), "left_anti").select(table.columns)
+    return bloom_anti_join(table, unwanted, keys)
+
+
+def bloom_anti_join(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An exact anti-join that scans a table twice, but shuffles only the rows that may go."""
+    unwanted = unwanted.select(*keys)
     cleared = _bloom_join(table, unwanted, "left_semi").join(unwanted, list(keys), "left_anti")
     return _bloom_join(table, unwanted, "left_anti").unionByName(cleared)
