@@ -49,6 +49,7 @@ _ROUNDS = 3
 _CLEAN_WORDS_PER_ROUND = 1000
 _COST = 30.0
 _DISGUISE_COST = 15.0
+_CALIBRATING_INSULTS = 30
 
 
 def _plain_words(texts: pa.Array) -> arrays.Words:
@@ -235,6 +236,7 @@ def _calibrate(worst: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
+@one_heap()
 def fit_model(
     texts: pa.Array,
     is_toxic: np.ndarray,
@@ -245,7 +247,12 @@ def fit_model(
     examples = _Examples(texts, is_toxic)
     machine, margins = _fit_machine(examples, kernel, landmarks)
     worst = _highest(margins[examples.codes], examples.rows, len(is_toxic) + 1)
-    return ToxicityModel(machine, *_calibrate(worst, np.append(is_toxic, False)))
+    # A few disguised insults count as examples, which lowers the bar where clean texts leave room.
+    insults = examples.words[_strongest(examples.in_toxic, margins > 1, _CALIBRATING_INSULTS)]
+    disguised = np.array(_disguises(insults, "#")[: is_toxic.sum() // 10], object)
+    worst = np.concatenate([worst, _margins(machine, disguised)])
+    labels = np.concatenate([is_toxic, [False], np.ones(len(disguised), bool)])
+    return ToxicityModel(machine, *_calibrate(worst, labels))
 
 
 def train_toxicity(
