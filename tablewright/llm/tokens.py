@@ -98,16 +98,22 @@ class _LoadedTokenizer:
         """The number under which each word is known, learning the new ones."""
         while self._words.nbytes > _MAX_KNOWN_BYTES:
             self._forget_rare_words()
-        numbers = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
-        new = words.filter(numbers < 0).dictionary_encode()
-        numbers[numbers < 0] = len(self._words) + new.indices.to_numpy()
-        ids, offsets = self._whole(new.dictionary.cast(pa.string()).to_numpy(False).tolist())
+        encoded = words.dictionary_encode()
+        different, codes = encoded.dictionary, encoded.indices.to_numpy()
+        # The known words are looked up among these, whose hash table is far smaller.
+        places = pc.index_in(self._words, different)
+        numbers = np.full(len(different), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+
+        new = different.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        ids, offsets = self._whole(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
         self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
         self._ids = np.concatenate([self._ids, ids])
-        self._words = pa.concat_arrays([self._words, new.dictionary])
-        self._uses = np.pad(self._uses, (0, len(new.dictionary)))
-        self._uses += np.bincount(numbers, minlength=len(self._uses))
-        return numbers
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[numbers] += 1
+        return numbers[codes]
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
