@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.corpus import read_corpus, whole_documents
+from tablewright.llm.corpus import read_corpus, whole_documents, without_documents
 from tablewright.llm.decontamination import contamination
 from tablewright.llm.near_duplicates import near_duplicate_groups
 from tablewright.llm.queries import sequence_digests
@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row for the lowest id of each group of near duplicates."""
     copies = near_duplicate_groups(docs).where(~F.col("kept"))
-    return whole_documents(docs).join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without_documents(whole_documents(docs), copies)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is quoted from the benchmark."""
     quoting = contamination(docs, read_corpus(spark, sf_dir, "benchmark")).where("contaminated")
-    return docs.join(quoting, "doc_id", "left_anti").select(docs.columns)
+    return without_documents(docs, quoting)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:

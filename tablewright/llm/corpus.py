@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators.lookup import bloom_anti_join
 from tablewright.operators.survivors import keep_first
 from tablewright.sources.data_folder import input_path
 from tablewright.sources.parquet import read_table
@@ -43,6 +44,12 @@ def whole_documents(docs: DataFrame) -> DataFrame:
     return one_per_id(docs, "doc_id", "text")
 
 
+def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in a stored table. Hardly any that stay are shuffled."""
+    ids = rejected.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    return bloom_anti_join(docs, ids, ["doc_id"])
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """One ``(doc_id, text)`` per document, neither of them null.
 
