@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -28,6 +29,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
@@ -38,6 +40,16 @@ def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
+def _ship_library(spark: SparkSession) -> None:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
+            archive.writestr(name, source)
+    path = f"{files.TemporaryFolder(spark, shared_folder(spark), 'code').path}/{_PACKAGE}-tasks.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this library, even if it is installed only where the job starts.
 
@@ -46,16 +58,11 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, source)
-    path = f"{files.TemporaryFolder(spark, shared_folder(spark), 'code').path}/{_PACKAGE}-tasks.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    # Spark refuses a second file of one name, so jobs that start together must take turns.
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            _ship_library(spark)
+            _supplied.add(spark.sparkContext)
 
 
 @contextmanager
