@@ -11,12 +11,13 @@ estimated from its sketches, and unless that rules it out, verified on its full
    match anyone, such as documents that only share a long footer.
 
 Pairs never leave their tile, only the links that join two components do. No bucket is capped, so a
-link is missed only if its sketches agree in no band or mislead the estimate. At the threshold the
-defaults make that less likely than one in a million.
+link is missed only if its sketches agree in no band or mislead the estimate. The bands follow
+from the threshold, so that even a pair right at it is missed less than once in a million times.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -41,6 +42,13 @@ _DECISIVE_EVIDENCE = 16.0
 
 _PAIRS_AT_ONCE = 20_000
 
+# The highest chance that a pair at the threshold agrees in no band.
+_UNSEEN_CHANCE = 5e-7
+
+# A sketch has enough registers for a sharp estimate. Bands are narrowed before it gets too many.
+_FEWEST_REGISTERS = 160
+_MOST_REGISTERS = 400
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -51,11 +59,27 @@ class Similarity:
 
     percent: int = 75
     shingle_words: int = 5
-    bands: int = 40
-    band_registers: int = 4
     tile_size: int = 256
     crowded_pairs: int = 2**22
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.percent <= 100:
+            raise ValueError(f"The similarity must be from 1 to 100 percent, not {self.percent}.")
+
+    def _bands_of(self, registers: int) -> int:
+        differs = max(1 - (self.percent / 100) ** registers, _UNSEEN_CHANCE)
+        return math.ceil(max(math.log(_UNSEEN_CHANCE, differs), _FEWEST_REGISTERS / registers))
+
+    @property
+    def band_registers(self) -> int:
+        """The width of a band. A wider one brings fewer strangers together."""
+        return next((n for n in (4, 3, 2) if n * self._bands_of(n) <= _MOST_REGISTERS), 1)
+
+    @property
+    def bands(self) -> int:
+        """How many bands the threshold needs: 40 of four registers at 75%."""
+        return self._bands_of(self.band_registers)
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's different shingles."""

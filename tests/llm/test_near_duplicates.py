@@ -90,3 +90,22 @@ def test_groups_are_those_of_all_pairs(spark, rule, layout):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, {})).collect() == []
+
+
+def test_pairs_right_at_a_low_threshold_are_linked(spark):
+    rng, texts = random.Random(8), {}
+    for pair in range(100):
+        # Of the 100 shingles of both texts, 30 are shared.
+        shared = prose(rng, 34, 10**9)
+        texts |= {2 * pair + side: " ".join(shared + prose(rng, 35, 10**9)) for side in (0, 1)}
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(30))
+    found = {row.doc_id: row.component_id for row in groups.collect()}
+    assert found == {doc_id: doc_id - doc_id % 2 for doc_id in texts}
+
+
+def test_the_bands_suffice_for_every_threshold():
+    for rule in map(Similarity, range(1, 101)):
+        assert (1 - (rule.percent / 100) ** rule.band_registers) ** rule.bands < 1e-6
+    assert (Similarity().bands, Similarity().band_registers) == (40, 4)
+    with pytest.raises(ValueError, match="from 1 to 100"):
+        Similarity(0)
