@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.decontamination import contamination
 from tablewright.llm.near_duplicates import Similarity, near_duplicate_groups
 from tablewright.llm.packing import pack_by_length
-from tablewright.llm.repeated_bytes import without_repeated_bytes
+from tablewright.llm.repeated_bytes import repeat_groups, without_repeated_bytes
 from tablewright.llm.repeated_phrases import remove_repeated_phrases
 from tablewright.llm.sharding import assign_shards, write_shards
 from tablewright.llm.token_files import write_token_files
@@ -32,6 +32,11 @@ def _cut_bytes(docs: DataFrame, args: Namespace) -> DataFrame:
     return without_repeated_bytes(docs, args.bytes)
 
 
+def _list_repeats(docs: DataFrame, args: Namespace) -> DataFrame:
+    """List the repeated byte strings, each with all its occurrences."""
+    return repeat_groups(docs, args.bytes)
+
+
 def _group_near_duplicates(docs: DataFrame, args: Namespace) -> DataFrame:
     """Give each document its group of near duplicates."""
     return near_duplicate_groups(docs, Similarity(args.percent))
@@ -99,6 +104,7 @@ def _parser() -> ArgumentParser:
 
     command(_cut_phrases, words=35)
     command(_cut_bytes, bytes=50)
+    command(_list_repeats, bytes=50)
     command(_group_near_duplicates, percent=75)
     command(_score_toxicity, labels=str, max_examples=4000)
     command(_judge_urls, entries=str)

@@ -3,8 +3,8 @@
 A suffix array of the whole corpus would sort every byte, though few lie in a long repeat. So the
 corpus is cut into runs of windows that share an anchor, and only the runs whose anchor recurs are
 kept. Equal windows have equal anchors, so the runs can be sharded by anchor, and each shard's own
-suffix array finds all occurrences in the corpus. A repeat is maximal within its runs; one that is
-longer comes out as a chain of overlapping repeats.
+suffix array finds all occurrences in the corpus. A repeat is maximal within its runs, and the parts
+of a longer one are joined again by having the same occurrences.
 
 An anchor with more runs than ``spark.tablewright.hotKeyRows`` is not given to one task. Its equal
 runs are first folded into one, and if too many are left, they are cut into single windows and
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -153,15 +153,45 @@ def _recurring_runs(texts: DataFrame, min_length: int) -> DataFrame:
     return map_batches(regions, _cut_runs, _RUNS, min_length)
 
 
+def _joined_across_runs(parts: DataFrame) -> DataFrame:
+    """Make one repeat of those that overlap or touch in the same way at all their occurrences."""
+    layout = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first_start")))
+    alike = ["first_doc_id", "occurrences", "layout"]
+    in_order = Window.partitionBy(*alike).orderBy("first_start", "length")
+    end = F.col("first_start") + F.col("length")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    heads = (
+        parts.groupBy(*_GROUP)
+        .agg(layout.alias("layout"))
+        .withColumn("follows_gap", F.col("first_start") > reached)
+        .withColumn("chain", F.count_if("follows_gap").over(in_order))
+        .groupBy(*alike, "chain")
+        .agg(F.min(F.struct("first_start", "length")).alias("head"), F.max(end).alias("end"))
+        .select("first_doc_id", "head.*", "end")
+    )
+    return (
+        skew_join(parts, store(heads, "heads"), ["first_doc_id", "first_start", "length"])
+        .withColumn("length", F.col("end") - F.col("first_start"))
+        .select(*_GROUP, "doc_id", "start")
+    )
+
+
 def repeat_groups(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """One row for each occurrence of each repeat of at least ``min_length`` UTF-8 bytes.
 
     A repeat is named by its earliest place, ``first_doc_id`` and ``first_start``, with its
     ``length``. ``occurrences`` counts its rows, and ``doc_id`` and ``start`` say where this one is.
-    Repeats within one document count. Documents are read by ``texts_of``.
+    A repeat goes on for as long as it has the same occurrences. A stretch of it that stands in more
+    places is a repeat of its own, and may interrupt it.
+
+    Repeats within one document count. Documents are read by ``texts_of``, and none give no rows.
     """
-    runs = _recurring_runs(texts_of(docs), min_length)
-    return _occurrences(runs, min_length).select(*_GROUP, "doc_id", "start")
+
+    def groups() -> DataFrame:
+        runs = _recurring_runs(texts_of(docs), min_length)
+        return _joined_across_runs(store(_occurrences(runs, min_length), "parts"))
+
+    return store_outcome(docs.sparkSession, "repeats", groups)
 
 
 def _scan_for_later_spans(batches: Batches, min_length: int) -> Iterator[dict]:

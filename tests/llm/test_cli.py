@@ -24,6 +24,7 @@ def run(spark, tmp_path, monkeypatch):
     [
         ("cut-bytes --bytes 10", "text", [TEXTS[0][1], "so ", "a dog"]),
         ("cut-phrases --words 4", "text", ["", "so ", "a dog"]),
+        ("list-repeats --bytes 10", "length", [22, 22]),
         ("shard --shards 1", "slot", [0, 1, 2]),
     ],
 )

@@ -154,6 +154,26 @@ def test_a_repeat_group_lists_all_occurrences_and_not_just_neighbours(spark):
     assert_same_rows(repeated_bytes.repeat_groups(documents(spark, texts), 10), expected)
 
 
+@pytest.mark.parametrize("layout", [{}, IN_SMALL_PIECES])
+def test_a_long_repeat_is_one_group_and_each_group_has_all_its_occurrences(spark, layout):
+    texts = repetitive_corpus()
+    content = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
+    places, groups, inside = places_of_windows(content, 30), defaultdict(list), set()
+    with settings(spark, layout):
+        for row in repeated_bytes.repeat_groups(documents(spark, texts), 30).collect():
+            groups[row[:4]].append((row.doc_id, row.start))
+            inside.update((row.doc_id, row.start + at) for at in range(row.length - 29))
+
+    assert (300, 40_000, 20_000, 2) in groups and (100, 0, len(content[100]), 20) in groups
+    for (doc_id, start, length, count), found in groups.items():
+        repeat = content[doc_id][start : start + length]
+        expected = [
+            (doc, at) for doc, at in places[repeat[:30]] if content[doc].startswith(repeat, at)
+        ]
+        assert (sorted(found), count, (doc_id, start)) == (expected, len(expected), expected[0])
+    assert inside == {place for own in places.values() if own[1:] for place in own}
+
+
 def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     shared = "a passage that is shared"
     docs = documents(spark, {1: f"é{shared}é", 2: f"x©{shared}èy", 3: shared, 4: None, 5: ""})
@@ -166,7 +186,12 @@ def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
 
 
 @pytest.mark.parametrize(
-    "remove", [repeated_phrases.remove_repeated_phrases, repeated_bytes.remove_repeated_bytes]
+    "operator",
+    [
+        repeated_phrases.remove_repeated_phrases,
+        repeated_bytes.remove_repeated_bytes,
+        repeated_bytes.repeat_groups,
+    ],
 )
-def test_no_documents_give_no_rows(spark, remove):
-    assert remove(documents(spark, {})).collect() == []
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(documents(spark, {})).collect() == []
