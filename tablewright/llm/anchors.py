@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm import arrays
+from tablewright.llm import arrays, blocks
 from tablewright.llm.steps import Batches, gathered, map_batches, store, store_outcome
 
 # Shorter pieces give fewer runs, but more of them recur by chance.
@@ -74,7 +74,10 @@ def word_runs(texts: pa.Array, window: int) -> Runs:
     return runs._replace(starts=words.starts[runs.starts], ends=words.ends[runs.ends - 1])
 
 
-def _anchor_records(batches: Batches, find_runs: RunFinder, window: int) -> Iterator[dict]:
+def _anchor_records(
+    batches: Batches, find_runs: RunFinder, window: int, buckets: int
+) -> Iterator[dict]:
+    """The anchor, span and document of each run. The span is negated if it is known to recur."""
     for batch in arrays.slices(batches, _COMBINED_BYTES):
         found = []
         for part in arrays.slices([batch], _HASHED_BYTES):
@@ -86,25 +89,15 @@ def _anchor_records(batches: Batches, find_runs: RunFinder, window: int) -> Iter
         codes, _ = pd.factorize(anchors)
         is_later = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
         scattered = arrays.scrambled(doc_ids.view(np.uint64), 0).view(np.int64) + spans
-        yield {
-            "doc_id": doc_ids,
-            "recurs": np.bincount(codes)[codes] > 1,
-            "anchor": np.where(is_later, scattered, anchors),
-            "span": spans,
-        }
+        marked = np.where(np.bincount(codes)[codes] > 1, -spans, spans)
+        yield blocks.pack(buckets, np.where(is_later, scattered, anchors), marked, doc_ids)
 
 
-def _recurring_records(batches: Batches) -> Iterator[dict]:
-    """Of records that are sorted by anchor, those that are marked or have an equal neighbour."""
-    last, is_out = [], False
-    for batch in batches:
-        batch = pa.concat_batches([*last, batch])
-        anchors = batch["anchor"].to_numpy()
-        same = anchors[1:] == anchors[:-1]
-        recurs = np.asarray(batch["recurs"]) | np.append(same, False) | np.append(False, same)
-        recurs[0] &= not is_out
-        yield {name: batch[name].filter(recurs) for name in ("doc_id", "span")}
-        last, is_out = [batch.slice(len(batch) - 1)], recurs[-1]
+def _recurring_records(batches: Batches, buckets: int) -> Iterator[dict]:
+    """The document and span of the records that are marked or share their anchor."""
+    for anchors, spans, doc_ids in blocks.unpack(batches, 3):
+        recurs = (spans < 0) | pd.Series(anchors).duplicated(keep=False).to_numpy()
+        yield blocks.pack(buckets, doc_ids[recurs], np.abs(spans[recurs]))
 
 
 def _cut_regions(batches: Batches) -> Iterator[dict]:
@@ -130,17 +123,14 @@ def recurring_regions(texts: DataFrame, find_runs: RunFinder, window: int) -> Da
     """
 
     def regions() -> DataFrame:
-        columns = "doc_id bigint, recurs boolean, anchor bigint, span bigint"
+        buckets = blocks.bucket_count(texts)
         # A task that runs again must form the same batches, to send each record to the same place.
         in_order = texts.sortWithinPartitions("doc_id")
-        records = map_batches(in_order, _anchor_records, columns, find_runs, window)
+        records = map_batches(in_order, _anchor_records, blocks.BLOCKS, find_runs, window, buckets)
         recurring = map_batches(
-            gathered(records, "anchor"), _recurring_records, "doc_id bigint, span bigint"
-        )
-        by_doc = gathered(recurring, "doc_id").groupBy("doc_id")
-        marked = texts.join(
-            store(by_doc.agg(F.collect_list("span").alias("spans")), "runs"), "doc_id"
+            gathered(records, "bucket"), _recurring_records, blocks.BLOCKS, buckets
         )
+        marked = texts.join(store(blocks.spans_by_document(recurring), "runs"), "doc_id")
         cut = map_batches(marked, _cut_regions, "doc_id bigint, start int, text binary")
         return cut.withColumn("region_id", F.monotonically_increasing_id())
 

@@ -13,14 +13,14 @@ sharded by those. Either way the same bytes are covered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.llm import arrays
+from tablewright.llm import arrays, blocks
 from tablewright.llm.anchors import byte_runs, recurring_regions
 from tablewright.llm.corpus import texts_of, whole_documents
 from tablewright.llm.steps import Batches, gathered, map_batches, store, store_outcome
@@ -194,14 +194,21 @@ def repeat_groups(docs: DataFrame, min_length: int = 50) -> DataFrame:
     return store_outcome(docs.sparkSession, "repeats", groups)
 
 
-def _scan_for_later_spans(batches: Batches, min_length: int) -> Iterator[dict]:
+def _pack_later_spans(occurrences: Iterable, buckets: int) -> Iterator[dict]:
     """The occurrences outside their repeat's first document, with nested ones merged."""
-    for found in _scan_shards(batches, min_length):
-        is_later = found["doc_id"] > found["first_doc_id"]
-        doc_ids, rows = np.unique(found["doc_id"][is_later], return_inverse=True)
-        starts = (rows << 32) + found["start"][is_later]
-        starts, ends, rows = arrays.merge_spans(starts, starts + found["length"][is_later], rows)
-        yield {"doc_id": doc_ids[rows], "start": starts - (rows << 32), "length": ends - starts}
+    for found in occurrences:
+        doc_ids, first_docs, starts, lengths = (
+            np.asarray(found[name]) for name in ("doc_id", "first_doc_id", "start", "length")
+        )
+        is_later = doc_ids > first_docs
+        doc_ids, rows = np.unique(doc_ids[is_later], return_inverse=True)
+        starts = (rows << 32) + starts[is_later]
+        starts, ends, rows = arrays.merge_spans(starts, starts + lengths[is_later], rows)
+        yield blocks.pack(buckets, doc_ids[rows], (ends - starts) << 32 | (starts - (rows << 32)))
+
+
+def _scan_for_later_spans(batches: Batches, min_length: int, buckets: int) -> Iterator[dict]:
+    return _pack_later_spans(_scan_shards(batches, min_length), buckets)
 
 
 def _later_spans(texts: DataFrame, min_length: int) -> DataFrame:
@@ -209,11 +216,10 @@ def _later_spans(texts: DataFrame, min_length: int) -> DataFrame:
 
     def spans() -> DataFrame:
         shards, in_crowds = _set_crowds_aside(_recurring_runs(texts, min_length), min_length)
-        columns = "doc_id bigint, start int, length int"
-        later = map_batches(shards, _scan_for_later_spans, columns, min_length)
-        later = later.union(in_crowds.where("doc_id > first_doc_id").select(later.columns))
-        listed = F.collect_list(F.struct("start", "length")).alias("spans")
-        return gathered(later, "doc_id").groupBy("doc_id").agg(listed)
+        buckets = blocks.bucket_count(texts)
+        later = map_batches(shards, _scan_for_later_spans, blocks.BLOCKS, min_length, buckets)
+        crowded = map_batches(in_crowds, _pack_later_spans, blocks.BLOCKS, buckets)
+        return blocks.spans_by_document(later.union(crowded))
 
     return store_outcome(texts.sparkSession, "spans", spans)
 
@@ -222,8 +228,9 @@ def _remove_spans(batches: Batches, whole_characters: bool) -> Iterator[dict]:
     for batch in arrays.slices(batches):
         data, offsets = arrays.flat_bytes(batch["text"])
         spans, rows = arrays.flat_list(batch["spans"])
-        starts = offsets[rows] + spans.field("start").to_numpy()
-        ends = starts + spans.field("length").to_numpy()
+        lengths, starts = np.divmod(spans.to_numpy(), 2**32)
+        starts += offsets[rows]
+        ends = starts + lengths
         if whole_characters:
             continues = np.append(data & 0xC0 == 0x80, False)
             for _ in range(3):
