@@ -13,10 +13,11 @@ sharded by those. Either way the same bytes are covered.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,10 +97,18 @@ def _scan_shards(batches: Batches, min_length: int) -> Iterator[dict]:
         }
 
 
-def _crowded_anchors(runs: DataFrame) -> DataFrame:
-    limit = max(setting(runs.sparkSession, "hotKeyRows"), 2)
+def _sample_anchors(batches: Batches, min_length: int, fraction: float) -> Iterator[dict]:
+    for batch in arrays.slices(batches, arrays.SLICE_BYTES // 4):
+        anchors = byte_runs(batch["text"], min_length).anchors
+        chances = np.random.default_rng(batch["region_id"][0].as_py()).random(len(anchors))
+        yield {"anchor": anchors[chances < fraction]}
+
+
+def _crowded_anchors(spark: SparkSession, sample: Callable[[float], DataFrame]) -> DataFrame:
+    """The anchors with too many runs for a task, going by a ``sample`` of a fraction of all."""
+    limit = max(setting(spark, "hotKeyRows"), 2)
     fraction = min(1.0, _SIGHTINGS / limit)
-    counts = runs.select("anchor").sample(fraction, seed=0).groupBy("anchor").count()
+    counts = sample(fraction).groupBy("anchor").count()
     return store(counts.where(F.col("count") > limit * fraction).select("anchor"), "crowded")
 
 
@@ -129,10 +138,9 @@ def _single_windows(runs: DataFrame, min_length: int) -> DataFrame:
 
 
 def _set_crowds_aside(
-    runs: DataFrame, min_length: int, are_folded: bool = False
+    runs: DataFrame, anchors: DataFrame, min_length: int, are_folded: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The runs that can be scanned, gathered by anchor, and the occurrences in all others."""
-    anchors = _crowded_anchors(runs)
+    """The runs that can be scanned, gathered by anchor, and the occurrences under ``anchors``."""
     if anchors.isEmpty():
         nothing = empty_table(runs.sparkSession, StructType.fromDDL(_OCCURRENCES))
         return gathered(runs, "anchor"), nothing
@@ -144,13 +152,20 @@ def _set_crowds_aside(
 
 
 def _occurrences(runs: DataFrame, min_length: int, are_folded: bool = False) -> DataFrame:
-    shards, in_crowds = _set_crowds_aside(runs, min_length, are_folded)
+    anchors = _crowded_anchors(runs.sparkSession, partial(runs.select("anchor").sample, seed=0))
+    return _scanned(*_set_crowds_aside(runs, anchors, min_length, are_folded), min_length)
+
+
+def _scanned(shards: DataFrame, in_crowds: DataFrame, min_length: int) -> DataFrame:
     return map_batches(shards, _scan_shards, _OCCURRENCES, min_length).unionByName(in_crowds)
 
 
-def _recurring_runs(texts: DataFrame, min_length: int) -> DataFrame:
-    regions = recurring_regions(texts, byte_runs, min_length).drop("region_id")
-    return map_batches(regions, _cut_runs, _RUNS, min_length)
+def _recurring_runs(texts: DataFrame, min_length: int) -> tuple[DataFrame, DataFrame]:
+    """The runs whose anchor recurs, as ``_set_crowds_aside`` divides them."""
+    regions = recurring_regions(texts, byte_runs, min_length)
+    sample = partial(map_batches, regions, _sample_anchors, "anchor bigint", min_length)
+    runs = map_batches(regions.drop("region_id"), _cut_runs, _RUNS, min_length)
+    return _set_crowds_aside(runs, _crowded_anchors(texts.sparkSession, sample), min_length)
 
 
 def _joined_across_runs(parts: DataFrame) -> DataFrame:
@@ -188,8 +203,8 @@ def repeat_groups(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """
 
     def groups() -> DataFrame:
-        runs = _recurring_runs(texts_of(docs), min_length)
-        return _joined_across_runs(store(_occurrences(runs, min_length), "parts"))
+        parts = _scanned(*_recurring_runs(texts_of(docs), min_length), min_length)
+        return _joined_across_runs(store(parts, "parts"))
 
     return store_outcome(docs.sparkSession, "repeats", groups)
 
@@ -215,7 +230,7 @@ def _later_spans(texts: DataFrame, min_length: int) -> DataFrame:
     """The ``spans`` of each document that an earlier one has too, stored."""
 
     def spans() -> DataFrame:
-        shards, in_crowds = _set_crowds_aside(_recurring_runs(texts, min_length), min_length)
+        shards, in_crowds = _recurring_runs(texts, min_length)
         buckets = blocks.bucket_count(texts)
         later = map_batches(shards, _scan_for_later_spans, blocks.BLOCKS, min_length, buckets)
         crowded = map_batches(in_crowds, _pack_later_spans, blocks.BLOCKS, buckets)
