@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm import arrays, blocks
-from tablewright.llm.steps import Batches, gathered, map_batches, store, store_outcome
+from tablewright.llm.steps import Batches, map_batches, store, store_outcome
 
 # Shorter pieces give fewer runs, but more of them recur by chance.
 _PIECE_SHARE = 0.6
@@ -61,6 +61,11 @@ def _runs(units: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     return Runs(rows[inside], starts[inside], ends[inside], anchors[starts[inside]].view(np.int64))
 
 
+def longest_run(window: int) -> int:
+    """The most bytes or words that a run can have, since all its windows hold the same piece."""
+    return 2 * window - math.ceil(_PIECE_SHARE * window)
+
+
 def byte_runs(texts: pa.Array, window: int) -> Runs:
     """The runs of the windows of so many bytes."""
     data, offsets = arrays.flat_bytes(texts)
@@ -74,9 +79,7 @@ def word_runs(texts: pa.Array, window: int) -> Runs:
     return runs._replace(starts=words.starts[runs.starts], ends=words.ends[runs.ends - 1])
 
 
-def _anchor_records(
-    batches: Batches, find_runs: RunFinder, window: int, buckets: int
-) -> Iterator[dict]:
+def _marked_runs(batches: Batches, find_runs: RunFinder, window: int) -> Iterator[tuple]:
     """The anchor, span and document of each run. The span is negated if it is known to recur."""
     for batch in arrays.slices(batches, _COMBINED_BYTES):
         found = []
@@ -90,14 +93,24 @@ def _anchor_records(
         is_later = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
         scattered = arrays.scrambled(doc_ids.view(np.uint64), 0).view(np.int64) + spans
         marked = np.where(np.bincount(codes)[codes] > 1, -spans, spans)
-        yield blocks.pack(buckets, np.where(is_later, scattered, anchors), marked, doc_ids)
+        yield np.where(is_later, scattered, anchors), marked, doc_ids
+
+
+def _anchor_records(
+    batches: Batches, find_runs: RunFinder, window: int, buckets: int
+) -> Iterator[dict]:
+    return blocks.pack_all(buckets, _marked_runs(batches, find_runs, window))
 
 
 def _recurring_records(batches: Batches, buckets: int) -> Iterator[dict]:
     """The document and span of the records that are marked or share their anchor."""
-    for anchors, spans, doc_ids in blocks.unpack(batches, 3):
-        recurs = (spans < 0) | pd.Series(anchors).duplicated(keep=False).to_numpy()
-        yield blocks.pack(buckets, doc_ids[recurs], np.abs(spans[recurs]))
+
+    def recurring() -> Iterator[tuple]:
+        for anchors, spans, doc_ids in blocks.unpack(batches, 3):
+            recurs = (spans < 0) | pd.Series(anchors).duplicated(keep=False).to_numpy()
+            yield doc_ids[recurs], np.abs(spans[recurs])
+
+    return blocks.pack_all(buckets, recurring())
 
 
 def _cut_regions(batches: Batches) -> Iterator[dict]:
@@ -128,7 +141,7 @@ def recurring_regions(texts: DataFrame, find_runs: RunFinder, window: int) -> Da
         in_order = texts.sortWithinPartitions("doc_id")
         records = map_batches(in_order, _anchor_records, blocks.BLOCKS, find_runs, window, buckets)
         recurring = map_batches(
-            gathered(records, "bucket"), _recurring_records, blocks.BLOCKS, buckets
+            blocks.by_bucket(records), _recurring_records, blocks.BLOCKS, buckets
         )
         marked = texts.join(store(blocks.spans_by_document(recurring), "runs"), "doc_id")
         cut = map_batches(marked, _cut_regions, "doc_id bigint, start int, text binary")

@@ -6,27 +6,35 @@ the records of a batch that go to one bucket travel as a single row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tablewright.llm import arrays
-from tablewright.llm.steps import Batches, gathered, map_batches
+from tablewright.llm.steps import Batches, map_batches
 from tablewright.session import shuffle_partitions
 from tablewright.sources.sizing import estimated_bytes
 
 BLOCKS = "bucket int, records binary"
 
-# A task holds one whole bucket, so there is one for each so many stored bytes of the corpus.
-_BYTES_PER_BUCKET = 2**18
-_BUCKETS_PER_TASK = 16
+# A task holds one whole bucket, so there is one for each so many bytes of the corpus.
+_BYTES_PER_BUCKET = 2**21
 
+# So many bytes of records are packed at a time, so that blocks stay full among many buckets.
+_PACKED_BYTES = 2**25
 
-def bucket_count(texts: DataFrame) -> int:
-    """Enough buckets to keep each one small, and to fill all tasks evenly."""
-    even = _BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
-    return min(max(even, estimated_bytes(texts) // _BYTES_PER_BUCKET), 2**31 - 1)
+
+def bucket_count(texts: DataFrame, size: int | None = None) -> int:
+    """The fewest buckets that keep each one small and give all tasks equally many.
+
+    Every task sends a block to every bucket, so spare buckets multiply the rows of a shuffle.
+    ``size`` is the bytes of the texts, where that is known better than from their files.
+    """
+    tasks = shuffle_partitions(texts.sparkSession)
+    size = estimated_bytes(texts) if size is None else size
+    return min(tasks * max(math.ceil(size / (tasks * _BYTES_PER_BUCKET)), 1), 2**31 - 1)
 
 
 def pack(buckets: int, keys: np.ndarray, *values: np.ndarray) -> dict:
@@ -42,6 +50,31 @@ def pack(buckets: int, keys: np.ndarray, *values: np.ndarray) -> dict:
     return {"bucket": chosen[firsts], "records": content}
 
 
+def pack_all(buckets: int, parts: Iterable[Sequence[np.ndarray]]) -> Iterator[dict]:
+    """Like ``pack`` for columns that come in many parts, which then share their blocks."""
+    waiting, size = [], 0
+
+    def flushed() -> dict:
+        columns = [np.concatenate(column) for column in zip(*waiting)]
+        waiting.clear()
+        return pack(buckets, *columns)
+
+    for part in parts:
+        waiting.append(part)
+        size += sum(column.nbytes for column in part)
+        if size >= _PACKED_BYTES:
+            yield flushed()
+            size = 0
+    if size:
+        yield flushed()
+
+
+def by_bucket(blocks: DataFrame) -> DataFrame:
+    """The blocks of each bucket side by side. Buckets are dealt to the tasks in turn."""
+    dealt = blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "bucket")
+    return dealt.sortWithinPartitions("bucket")
+
+
 def unpack(batches: Batches, width: int) -> Iterator[np.ndarray]:
     """The ``width`` columns of a few whole buckets at a time, from blocks gathered by bucket."""
     for batch in arrays.whole_groups(batches, "bucket"):
@@ -59,4 +92,4 @@ def _list_spans(batches: Batches) -> Iterator[dict]:
 def spans_by_document(blocks: DataFrame) -> DataFrame:
     """Each ``doc_id`` of packed records with its ``spans``, each one ``length << 32 | start``."""
     columns = "doc_id bigint, spans array<bigint>"
-    return map_batches(gathered(blocks, "bucket"), _list_spans, columns)
+    return map_batches(by_bucket(blocks), _list_spans, columns)

@@ -7,7 +7,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tablewright.llm import blocks
+from tablewright.llm import anchors, blocks
+from tests.support import settings
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(-2, 2)
 
@@ -18,3 +19,14 @@ def test_records_come_back_with_each_key_in_one_bucket(records, buckets):
     groups = list(blocks.unpack(packed.to_batches(1), 2))
     assert sorted(tuple(row) for group in groups for row in group.T.tolist()) == sorted(records)
     assert sum(len(set(keys)) for keys, _ in groups) == len(dict(records))
+
+
+def test_a_task_sends_one_block_to_each_task_however_many_records_recur(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        buckets = blocks.bucket_count(spark.range(10))
+    ids = np.arange(40_000)
+    gathered = pa.table(blocks.pack(buckets, ids % 500, ids + 1, ids)).to_batches(1)
+    sent = pa.concat_tables(map(pa.table, anchors._recurring_records(gathered, buckets)))
+    assert len(sent) == 50
+    doc_ids, _ = np.hstack(list(blocks.unpack(sent.to_batches(), 2)))
+    assert sorted(doc_ids) == list(ids)
