@@ -17,15 +17,17 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.llm import arrays, blocks
-from tablewright.llm.anchors import byte_runs, recurring_regions
+from tablewright.llm.anchors import byte_runs, longest_run, recurring_regions
 from tablewright.llm.corpus import texts_of, whole_documents
 from tablewright.llm.steps import Batches, gathered, map_batches, store, store_outcome
-from tablewright.llm.suffix_array import byte_rows, maximal_repeats
+from tablewright.llm.suffix_array import maximal_repeats
 from tablewright.operators.skew import skew_join
 from tablewright.session import setting
 from tablewright.sources.parquet import empty_table
@@ -33,6 +35,13 @@ from tablewright.sources.parquet import empty_table
 # The sample is sized to see an anchor at the ``hotKeyRows`` limit about this many times.
 _SIGHTINGS = 100
 
+# Tasks know crowded anchors by their slot among so many, which bounds what they are sent. An anchor
+# that shares the slot of a crowded one is handled like it, with the same result.
+_CROWD_SLOTS = 2**22
+
+# About so many runs share one suffix array.
+_SHARD_RUNS = 10_000
+
 # A row stands for so many ``copies``, and was cut ``shift`` bytes into a longer row.
 _RUNS = "doc_id bigint, copies bigint, shift int, start int, anchor bigint, content binary"
 _GROUP = ("first_doc_id", "first_start", "length", "occurrences")
@@ -46,21 +55,62 @@ _CLEANED = (
 )
 
 
-def _cut_runs(batches: Batches, min_length: int) -> Iterator[dict]:
+def _content_integers(min_length: int) -> int:
+    return (longest_run(min_length) + 7) // 8
+
+
+def _run_records(
+    batches: Batches, min_length: int, slots: np.ndarray, in_slots: bool
+) -> Iterator[tuple]:
+    """The anchor, document, span and padded bytes of the runs in some slots, or of all others."""
+    is_wanted = np.full(_CROWD_SLOTS, not in_slots)
+    is_wanted[slots] = in_slots
+    width = 8 * _content_integers(min_length)
     for batch in arrays.slices(batches, arrays.SLICE_BYTES // 4):
         data, offsets = arrays.flat_bytes(batch["text"])
+        from_each_byte = sliding_window_view(np.pad(data, (0, width)), width)
         runs = byte_runs(batch["text"], min_length)
-        for first, end in arrays.portions(runs.ends - runs.starts, 4 * arrays.SLICE_BYTES):
-            rows, starts, ends, anchors = (column[first:end] for column in runs)
-            content, within = byte_rows(data, starts, ends - starts)
-            yield {
-                "doc_id": batch["doc_id"].take(rows),
-                "copies": np.ones_like(rows),
-                "shift": np.zeros_like(rows),
-                "start": batch["start"].to_numpy()[rows] + starts - offsets[rows],
-                "anchor": anchors,
-                "content": arrays.binary_array(content[within], arrays.offsets_of(ends - starts)),
-            }
+        wanted = np.flatnonzero(is_wanted[runs.anchors % _CROWD_SLOTS])
+        for first, end in arrays.portions(np.full(len(wanted), width), 4 * arrays.SLICE_BYTES):
+            rows, starts, ends, anchors = (column[wanted[first:end]] for column in runs)
+            content = from_each_byte[starts]
+            content *= np.arange(width) < (ends - starts)[:, None]
+            places = batch["start"].to_numpy()[rows] + starts - offsets[rows]
+            spans = (ends - starts) << 32 | places
+            yield anchors, batch["doc_id"].to_numpy()[rows], spans, content.view("<i8")
+
+
+def _as_runs(records: np.ndarray) -> dict:
+    """The columns of ``_RUNS`` from a matrix with a row for each of some ``_run_records``."""
+    lengths, starts = np.divmod(records[:, 2], 2**32)
+    padded = records[:, 3:].view(np.uint8)
+    content = padded[np.arange(padded.shape[1]) < lengths[:, None]]
+    return {
+        "doc_id": records[:, 1],
+        "copies": np.ones_like(starts),
+        "shift": np.zeros_like(starts),
+        "start": starts,
+        "anchor": records[:, 0],
+        "content": arrays.binary_array(content, arrays.offsets_of(lengths)),
+    }
+
+
+def _cut_crowded_runs(batches: Batches, min_length: int, crowds: np.ndarray) -> Iterator[dict]:
+    for columns in _run_records(batches, min_length, crowds, in_slots=True):
+        yield _as_runs(np.column_stack(columns))
+
+
+def _pack_runs(
+    batches: Batches, min_length: int, crowds: np.ndarray, buckets: int
+) -> Iterator[dict]:
+    return blocks.pack_all(buckets, _run_records(batches, min_length, crowds, in_slots=False))
+
+
+def _unpack_runs(batches: Batches, min_length: int) -> Batches:
+    for columns in blocks.unpack(batches, 3 + _content_integers(min_length)):
+        by_anchor = np.argsort(columns[0])
+        for first in range(0, len(by_anchor), _SHARD_RUNS):
+            yield pa.record_batch(_as_runs(columns.T[by_anchor[first : first + _SHARD_RUNS]]))
 
 
 def _scan_shards(batches: Batches, min_length: int) -> Iterator[dict]:
@@ -97,6 +147,10 @@ def _scan_shards(batches: Batches, min_length: int) -> Iterator[dict]:
         }
 
 
+def _scan_blocks(batches: Batches, min_length: int) -> Iterator[dict]:
+    return _scan_shards(_unpack_runs(batches, min_length), min_length)
+
+
 def _sample_anchors(batches: Batches, min_length: int, fraction: float) -> Iterator[dict]:
     for batch in arrays.slices(batches, arrays.SLICE_BYTES // 4):
         anchors = byte_runs(batch["text"], min_length).anchors
@@ -137,35 +191,36 @@ def _single_windows(runs: DataFrame, min_length: int) -> DataFrame:
     return runs.withColumn("offset", offsets).withColumns(cut).drop("offset")
 
 
-def _set_crowds_aside(
-    runs: DataFrame, anchors: DataFrame, min_length: int, are_folded: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """The runs that can be scanned, gathered by anchor, and the occurrences under ``anchors``."""
-    if anchors.isEmpty():
-        nothing = empty_table(runs.sparkSession, StructType.fromDDL(_OCCURRENCES))
-        return gathered(runs, "anchor"), nothing
-    others = gathered(skew_join(runs, anchors, "anchor", "left_anti"), "anchor")
-    crowded = store(skew_join(runs, anchors, "anchor", "left_semi"), "crowded-runs")
-    if are_folded:
-        return others, _occurrences(_single_windows(crowded, min_length), min_length)
-    return others, _through_folded_copies(crowded, min_length)
-
-
 def _occurrences(runs: DataFrame, min_length: int, are_folded: bool = False) -> DataFrame:
-    anchors = _crowded_anchors(runs.sparkSession, partial(runs.select("anchor").sample, seed=0))
-    return _scanned(*_set_crowds_aside(runs, anchors, min_length, are_folded), min_length)
+    """The occurrences in rows of ``_RUNS``, of which the crowded ones are thinned out further."""
 
+    def scanned(rows: DataFrame) -> DataFrame:
+        return map_batches(gathered(rows, "anchor"), _scan_shards, _OCCURRENCES, min_length)
 
-def _scanned(shards: DataFrame, in_crowds: DataFrame, min_length: int) -> DataFrame:
-    return map_batches(shards, _scan_shards, _OCCURRENCES, min_length).unionByName(in_crowds)
+    anchors = _crowded_anchors(runs.sparkSession, partial(runs.select("anchor").sample, seed=0))
+    if anchors.isEmpty():
+        return scanned(runs)
+    others = scanned(skew_join(runs, anchors, "anchor", "left_anti"))
+    crowded = store(skew_join(runs, anchors, "anchor", "left_semi"), "crowded-runs")
+    if are_folded:
+        return others.unionByName(_occurrences(_single_windows(crowded, min_length), min_length))
+    return others.unionByName(_through_folded_copies(crowded, min_length))
 
 
 def _recurring_runs(texts: DataFrame, min_length: int) -> tuple[DataFrame, DataFrame]:
-    """The runs whose anchor recurs, as ``_set_crowds_aside`` divides them."""
-    regions = recurring_regions(texts, byte_runs, min_length)
+    """The runs whose anchor recurs, as gathered blocks, and the occurrences in crowded ones."""
+    spark, regions = texts.sparkSession, recurring_regions(texts, byte_runs, min_length)
     sample = partial(map_batches, regions, _sample_anchors, "anchor bigint", min_length)
-    runs = map_batches(regions.drop("region_id"), _cut_runs, _RUNS, min_length)
-    return _set_crowds_aside(runs, _crowded_anchors(texts.sparkSession, sample), min_length)
+    slots = _crowded_anchors(spark, sample).select(F.pmod("anchor", F.lit(_CROWD_SLOTS)))
+    crowds = np.array([slot for (slot,) in slots.distinct().collect()], np.int32)
+
+    buckets = blocks.bucket_count(regions, regions.agg(F.sum(F.length("text"))).first()[0] or 0)
+    packed = map_batches(regions, _pack_runs, blocks.BLOCKS, min_length, crowds, buckets)
+    if not len(crowds):
+        return blocks.by_bucket(packed), empty_table(spark, StructType.fromDDL(_OCCURRENCES))
+    crowded = map_batches(regions, _cut_crowded_runs, _RUNS, min_length, crowds)
+    in_crowds = _through_folded_copies(store(crowded, "crowded-runs"), min_length)
+    return blocks.by_bucket(packed), in_crowds
 
 
 def _joined_across_runs(parts: DataFrame) -> DataFrame:
@@ -203,13 +258,14 @@ def repeat_groups(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """
 
     def groups() -> DataFrame:
-        parts = _scanned(*_recurring_runs(texts_of(docs), min_length), min_length)
+        shards, in_crowds = _recurring_runs(texts_of(docs), min_length)
+        parts = map_batches(shards, _scan_blocks, _OCCURRENCES, min_length).unionByName(in_crowds)
         return _joined_across_runs(store(parts, "parts"))
 
     return store_outcome(docs.sparkSession, "repeats", groups)
 
 
-def _pack_later_spans(occurrences: Iterable, buckets: int) -> Iterator[dict]:
+def _later_occurrences(occurrences: Iterable) -> Iterator[tuple]:
     """The occurrences outside their repeat's first document, with nested ones merged."""
     for found in occurrences:
         doc_ids, first_docs, starts, lengths = (
@@ -219,11 +275,15 @@ def _pack_later_spans(occurrences: Iterable, buckets: int) -> Iterator[dict]:
         doc_ids, rows = np.unique(doc_ids[is_later], return_inverse=True)
         starts = (rows << 32) + starts[is_later]
         starts, ends, rows = arrays.merge_spans(starts, starts + lengths[is_later], rows)
-        yield blocks.pack(buckets, doc_ids[rows], (ends - starts) << 32 | (starts - (rows << 32)))
+        yield doc_ids[rows], (ends - starts) << 32 | (starts - (rows << 32))
+
+
+def _pack_later_spans(occurrences: Iterable, buckets: int) -> Iterator[dict]:
+    return blocks.pack_all(buckets, _later_occurrences(occurrences))
 
 
 def _scan_for_later_spans(batches: Batches, min_length: int, buckets: int) -> Iterator[dict]:
-    return _pack_later_spans(_scan_shards(batches, min_length), buckets)
+    return _pack_later_spans(_scan_blocks(batches, min_length), buckets)
 
 
 def _later_spans(texts: DataFrame, min_length: int) -> DataFrame:

@@ -195,3 +195,14 @@ def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
 )
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(documents(spark, {})).collect() == []
+
+
+def test_the_runs_of_copied_texts_are_shuffled_in_a_few_blocks(spark):
+    rng = random.Random(2)
+    # Made-up texts of random digits, each of which comes twice.
+    texts = [rng.randbytes(5_000).hex() for _ in range(10)] * 2
+    docs = documents(spark, dict(enumerate(texts))).select("doc_id", "text")
+    shuffled, _ = repeated_bytes._recurring_runs(docs, 50)
+    assert shuffled.count() < 100
+    removed = repeated_bytes.remove_repeated_bytes(docs).select("doc_id", "n_removed")
+    assert_same_rows(removed, enumerate([0] * 10 + [10_000] * 10))
