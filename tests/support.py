@@ -69,6 +69,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def rows_given_to(monkeypatch, owner: object, name: str) -> list[int]:
+    """A list that gets the size of the first argument at each later call of a function."""
+    function, sizes = getattr(owner, name), []
+
+    def counting(rows: DataFrame, *arguments, **options):
+        sizes.append(rows.count())
+        return function(rows, *arguments, **options)
+
+    monkeypatch.setattr(owner, name, counting)
+    return sizes
+
+
 def _arrow_table(rows: Iterable[tuple | dict], columns: StructType) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(columns))
