@@ -16,6 +16,9 @@ from tablewright.sources.scratch import materialize
 # Keeps a share that is exactly on a limit from being rounded below it.
 _ROUNDING = 1e-9
 
+# The 64-bit words of the bitmap in which each gram of a spelling sets one bit.
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
+
 
 def one_edit_edges(df: DataFrame, node: str, text: str) -> DataFrame:
     """Edges that connect texts which differ by one inserted, deleted or replaced code point.
@@ -60,15 +63,23 @@ def _rare_grams(spellings: DataFrame, within: Sequence[str], threshold: float) -
     The overlap must fit into that gram and the commoner ones. It is a larger share of the smaller
     set, in which the gram therefore also ``leads``. This is the prefix filter of Xiao, Wang, Lin
     and Yu ("Efficient similarity joins for near duplicate detection", 2008), and it loses no pair.
+    Each row also has the ``_BITMAP`` of all the grams of its spelling.
     """
     grams = spellings.withColumn("gram", F.explode("grams")).select(
         "spelling", F.size("grams").alias("size"), F.xxhash64(*within, "gram").alias("gram")
     )
     commonest_first = Window.partitionBy("spelling").orderBy(F.desc("uses"), "gram")
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word = F.pmod(F.shiftright("gram", 6), F.lit(len(_BITMAP)))
+    bit = F.expr("shiftleft(1L, int(gram & 63))")
+    bitmap = {
+        name: F.bit_or(F.when(word == index, bit).otherwise(0)).over(whole)
+        for index, name in enumerate(_BITMAP)
+    }
     share = F.col("room") / F.col("size") + _ROUNDING
     return (
         with_group_totals(materialize(grams, "grams"), "gram", uses=F.count("*"))
-        .withColumn("room", F.row_number().over(commonest_first))
+        .withColumns({"room": F.row_number().over(commonest_first), **bitmap})
         .where((share >= threshold) & (F.col("uses") > 1))
         .withColumn("leads", share >= 2 * threshold / (1 + threshold))
         .drop("uses")
@@ -76,11 +87,18 @@ def _rare_grams(spellings: DataFrame, within: Sequence[str], threshold: float) -
 
 
 def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
-    """The different pairs of spellings that share a rare gram and have room for enough others."""
+    """The different pairs of spellings that share a rare gram and could share enough others.
+
+    Each bit in which two bitmaps differ is owed to a gram that only one spelling has (Sandes,
+    Teodoro and Melo, "Bitmap filter", 2020). That rules out nearly all pairs that share a gram by
+    chance as they are formed, before any is shuffled or stored, and it loses no similar pair.
+    """
     leaders = rare.where("leads").select(
-        "gram", F.struct("spelling", "size", "room").alias("leader")
+        "gram", F.struct("spelling", "size", "room", *_BITMAP).alias("leader")
     )
-    most_shared = F.least("room", "leader.room")
+    unshared = sum(F.bit_count(F.col(name).bitwiseXOR(F.col("leader")[name])) for name in _BITMAP)
+    by_bitmaps = F.shiftright(F.col("size") + F.col("leader.size") - unshared, 1)
+    most_shared = F.least("room", "leader.room", by_bitmaps)
     best_case = most_shared / (F.col("size") + F.col("leader.size") - most_shared)
     pair = ["spelling", "leader.spelling"]
     return (

@@ -11,7 +11,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import lookup, profiling, survivors
+from tablewright.functions.text import character_grams
+from tablewright.operators import lookup, profiling, similarity, survivors
 from tablewright.operators.components import connected_components, star_edges
 from tablewright.operators.numbering import fill_ids, number_blocks, number_rows
 from tablewright.operators.quantiles import approx_quantiles, lower_median
@@ -97,6 +98,16 @@ def test_the_pairs_of_a_few_thousand_namesakes_are_spread_over_tasks(spark):
         assert largest_partition_share(pairs) < 0.15
 
 
+def test_names_that_only_share_a_part_do_not_become_candidates(spark):
+    rng = random.Random(1)
+    # Made-up names: each of 30 random given names with each of 30 random family names.
+    parts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(60)]
+    names = map(" ".join, itertools.product(parts[:30], parts[30:]))
+    spellings = frame(spark, enumerate(names), "spelling long, name string")
+    spellings = spellings.withColumn("grams", character_grams(F.col("name"), 3))
+    assert similarity._candidates(similarity._rare_grams(spellings, [], 0.6), 0.6).count() < 50
+
+
 def test_a_large_sample_extends_a_small_one(spark):
     rows = spark.range(9_000).withColumn("kind", F.col("id") % 9 == 0)
     small, large = (
