@@ -148,3 +148,12 @@ def test_the_dead_letter_table_keeps_the_raw_fields(spark, tmp_path):
     queues.queue_unreadable_dates(raw, RunOutput(spark, str(tmp_path)))
     stored = spark.read.parquet(f"{tmp_path}/dead_letter_dates").where("reason = 'impossible'")
     assert_same_rows(stored.select("row_seq", "original.*"), raw)
+
+
+def test_an_earlier_row_that_a_source_delivers_late_takes_its_sale_over(spark, tmp_path):
+    feed = export(spark, {"order_id": "1"}, {"order_id": "2"}, {"order_id": "3"})
+    load = IncrementalLoad(spark, str(tmp_path))
+    for position, standing in ((3, 3), (1, 1), (2, 1)):
+        load.apply(feed.where(feed.row_seq == position), f"row {position}", source="feed")
+        for name in ("orders", "order_items"):
+            assert_same_rows(load.tables()[name].select("order_id"), [(standing,)])
