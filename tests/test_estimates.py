@@ -15,7 +15,7 @@ from tablewright.plans import design, lineage, staging
 from tablewright.queries import linking, profiling, reports, reviews
 from tablewright.sources.data_folder import read_export, read_input, read_stored
 from tablewright.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, sample_data
+from tests.support import assert_same_rows, frame, rows_given_to, sample_data
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -161,3 +161,16 @@ def test_the_proposal_for_the_sample_export_has_customers_products_and_orders(sp
     assert tables["product_name"] == {"category"}
     assert tables["order_id"] >= {"email", "order_date"}
     assert tables["order_id,product_name"] >= {"quantity"}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_split_compares_only_the_rows_that_share_their_key(spark, monkeypatch):
+    rows = [*[(n, n, "a") for n in range(300)], (300, 0, "a"), (301, 0, "b"), (302, None, "c")]
+    entity = dependencies.Relation(("key",), ("value",), 1.0)
+    proposed = dependencies.Design((entity,), dependencies.Relation(("key",), (), 1.0))
+    compared = rows_given_to(monkeypatch, dependencies, "most_frequent_variant")
+    df = frame(spark, rows, "id long, key long, value string")
+    tables = dependencies.decompose(df, "id", proposed)
+    assert_same_rows(tables["by_key"], [(n, "a") for n in range(300)])
+    assert_same_rows(tables["by_key_exceptions"], [(301, "b"), (302, "c")])
+    assert max(compared) < 30
