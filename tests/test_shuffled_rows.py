@@ -47,3 +47,8 @@ def test_a_merge_ranks_only_rivals_and_writes_compact_tables(spark, few_copies,
 def test_staging_ranks_only_rivals(spark, few_copies, passes):
     assert QUERIES["rebuild_staging"](spark, few_copies).count() == ORDERS
     assert_few(*passes)
+
+
+def test_a_load_with_verdicts_ranks_only_rivals(spark, few_copies, passes):
+    assert QUERIES["apply_sale_verdicts"](spark, few_copies).count() == ORDERS
+    assert_few(*passes)
