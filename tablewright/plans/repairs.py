@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright import schema
 from tablewright.functions.text import names_where
 from tablewright.operators.constraints import NotNull, Unique, require
-from tablewright.operators.lookup import narrowed_to_keys, rows_with_keys, rows_without_keys
+from tablewright.operators.lookup import rows_with_keys, rows_without_keys, split_by_keys
 from tablewright.operators.skew import skew_join
 from tablewright.plans import model, staging
 from tablewright.sources.scratch import materialize
@@ -35,7 +35,8 @@ def suggest_repairs(quarantine: DataFrame, staged: DataFrame) -> DataFrame:
     described = lacking
     dimensions = {"identity_key": model.customer_records, "product_key": model.product_records}
     for key, records_of in dimensions.items():
-        records = records_of(narrowed_to_keys(staged, lacking, [key])).drop("row_seq")
+        related, _ = split_by_keys(staged, lacking, [key])
+        records = records_of(related).drop("row_seq")
         described = skew_join(described, records, key, "left", probe=lacking)
 
     is_broken = {field: staging.broken_rules()[field] for field in SUPPLIED_BY}

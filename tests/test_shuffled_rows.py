@@ -52,3 +52,9 @@ def test_staging_ranks_only_rivals(spark, few_copies, passes):
 def test_a_load_with_verdicts_ranks_only_rivals(spark, few_copies, passes):
     assert QUERIES["apply_sale_verdicts"](spark, few_copies).count() == ORDERS
     assert_few(*passes)
+
+
+def test_repairs_are_suggested_by_ranking_only_rivals(spark, few_copies, passes):
+    repairs = QUERIES["suggest_repairs"](spark, few_copies).collect()
+    assert [(row.order_id, row.category) for row in repairs] == [("2", "Kitchen")]
+    assert_few(*passes)
