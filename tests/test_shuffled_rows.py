@@ -58,3 +58,9 @@ def test_repairs_are_suggested_by_ranking_only_rivals(spark, few_copies, passes)
     repairs = QUERIES["suggest_repairs"](spark, few_copies).collect()
     assert [(row.order_id, row.category) for row in repairs] == [("2", "Kitchen")]
     assert_few(*passes)
+
+
+def test_a_load_of_all_lines_ranks_only_rival_lines(spark, few_copies, monkeypatch):
+    ranked = rows_given_to(monkeypatch, staging, "second_pass_by_line")
+    assert QUERIES["normalize_order_lines"](spark, few_copies).count() == ORDERS
+    assert_few(ranked)
