@@ -64,3 +64,9 @@ def test_a_load_of_all_lines_ranks_only_rival_lines(spark, few_copies, monkeypat
     ranked = rows_given_to(monkeypatch, staging, "second_pass_by_line")
     assert QUERIES["normalize_order_lines"](spark, few_copies).count() == ORDERS
     assert_few(ranked)
+
+
+def test_changes_are_listed_by_ranking_only_rivals(spark, few_copies, monkeypatch):
+    ranked = rows_given_to(monkeypatch, staging, "first_pass")
+    assert QUERIES["refresh_changes"](spark, few_copies).isEmpty()
+    assert_few(ranked)
