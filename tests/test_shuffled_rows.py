@@ -70,3 +70,9 @@ def test_changes_are_listed_by_ranking_only_rivals(spark, few_copies, monkeypatc
     ranked = rows_given_to(monkeypatch, staging, "first_pass")
     assert QUERIES["refresh_changes"](spark, few_copies).isEmpty()
     assert_few(ranked)
+
+
+def test_a_restart_does_not_rank_the_rows_of_finished_stages_again(spark, few_copies, passes):
+    assert QUERIES["normalize_after_stop"](spark, few_copies).count() == ORDERS
+    assert [len(calls) for calls in passes] == [1, 1]
+    assert_few(*passes)
