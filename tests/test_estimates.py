@@ -8,6 +8,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright import schema
 from tablewright.operators import dependencies
@@ -174,3 +175,20 @@ def test_a_split_compares_only_the_rows_that_share_their_key(spark, monkeypatch)
     assert_same_rows(tables["by_key"], [(n, "a") for n in range(300)])
     assert_same_rows(tables["by_key_exceptions"], [(301, "b"), (302, "c")])
     assert max(compared) < 30
+
+
+@pytest.mark.parametrize("collide", [False, True])
+def test_combinations_are_counted_by_hash_only_where_that_is_exact(spark, monkeypatch, collide):
+    count, types = dependencies._repeated_combinations, set()
+
+    def noting_types(df, *arguments):
+        types.update(dict(df.dtypes).values())
+        return count(df, *arguments)
+
+    monkeypatch.setattr(dependencies, "_repeated_combinations", noting_types)
+    if collide:
+        monkeypatch.setattr(dependencies, "_hashed", lambda name: F.length(name).alias(name))
+    df = frame(spark, [*zip("xxxy", "ppqq"), ("z", None)], "a string, b string")
+    measured = dependencies.measure_dependencies(df, [("a", "b")])
+    assert_same_rows(measured, [(["a"], "b", 4, 2, 1), (["b"], "a", 4, 2, 1)])
+    assert types == {"string" if collide else "bigint"}
