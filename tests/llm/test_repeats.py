@@ -13,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tablewright.llm import anchors, repeated_bytes, repeated_phrases
+from tablewright.llm.corpus import texts_of
 from tablewright.llm.suffix_array import maximal_repeats
 from tests.llm.support import IN_SMALL_PIECES, ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, settings
@@ -201,7 +202,7 @@ def test_the_runs_of_copied_texts_are_shuffled_in_a_few_blocks(spark):
     rng = random.Random(2)
     # Made-up texts of random digits, each of which comes twice.
     texts = [rng.randbytes(5_000).hex() for _ in range(10)] * 2
-    docs = documents(spark, dict(enumerate(texts))).select("doc_id", "text")
+    docs = texts_of(documents(spark, dict(enumerate(texts))))
     shuffled, _ = repeated_bytes._recurring_runs(docs, 50)
     assert shuffled.count() < 100
     removed = repeated_bytes.remove_repeated_bytes(docs).select("doc_id", "n_removed")
