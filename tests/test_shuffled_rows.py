@@ -76,3 +76,9 @@ def test_a_restart_does_not_rank_the_rows_of_finished_stages_again(spark, few_co
     assert QUERIES["normalize_after_stop"](spark, few_copies).count() == ORDERS
     assert [len(calls) for calls in passes] == [1, 1]
     assert_few(*passes)
+
+
+def test_the_whole_job_ranks_only_rivals_and_keeps_the_later_version(spark, few_copies, passes):
+    orders = QUERIES["normalize_orders"](spark, few_copies).select("order_id", "quantity")
+    assert sorted(orders.collect()) == [(n, 2 if n == 1 else 1) for n in range(ORDERS)]
+    assert_few(*passes)
