@@ -127,10 +127,10 @@ def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order headers, each linked to its customer by surrogate id."""
     staged = materialize(staging.stage(read_export(spark, data_dir)).select(*model.ORDER_SOURCE))
-    return model.build_orders(staged, model.build_customers(staged))
+    return model.build_orders(staged, model.build_customers(staged), stored=True)
 
 
 def build_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order lines, each linked to its product and keeping the price paid."""
     staged = materialize(staging.stage(read_export(spark, data_dir)).select(*model.ITEM_SOURCE))
-    return model.build_order_items(staged, model.build_products(staged))
+    return model.build_order_items(staged, model.build_products(staged), stored=True)
